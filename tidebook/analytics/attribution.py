@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.analytics.book import Book
+from tidebook.analytics.securities import sector_levels
 from tidebook.conventions import (
     HOLDING_KEY,
     NEGLIGIBLE,
@@ -11,6 +12,7 @@ from tidebook.conventions import (
     TRADING_DAYS_PER_QUARTER,
     TRADING_DAYS_PER_YEAR,
 )
+from tidebook.operators.skew import broadcast_if_small
 from tidebook.silver.securities import with_sector
 
 _CONTRIBUTION = "(position_value - previous_position_value) / previous_portfolio_value"
@@ -18,7 +20,7 @@ _CONTRIBUTION = "(position_value - previous_position_value) / previous_portfolio
 
 def security_contributions(book: Book) -> DataFrame:
     """Each holding's daily weight, and its share of the portfolio's daily return."""
-    return book.positions().selectExpr(
+    return book.positions(book.priced()).selectExpr(
         *SNAPSHOT,
         "trade_date",
         "ticker",
@@ -29,19 +31,9 @@ def security_contributions(book: Book) -> DataFrame:
 
 
 def sector_positions(book: Book, profiles: DataFrame) -> DataFrame:
-    """``Book.positions`` summed to one position per sector, with its ``holding_count``."""
+    """``Book.positions`` with each snapshot's holdings added up to one basket per sector."""
     sectors = with_sector(book.curves.select("ticker"), profiles).select("ticker", "sector")
-    summed = ("position_value", "previous_position_value", "first_position_value")
-    shared = ("previous_date", "portfolio_value", "previous_portfolio_value")
-    return (
-        book.positions(ticker_labels=sectors)
-        .groupBy(*SNAPSHOT, "trade_date", "sector")
-        .agg(
-            F.expr("int(count(*)) AS holding_count"),
-            *(F.expr(f"sum({column}) AS {column}") for column in summed),
-            *(F.expr(f"max({column}) AS {column}") for column in shared),
-        )
-    )
+    return book.positions(book.baskets(book.priced(sectors), "sector"))
 
 
 def sector_weights(sectors: DataFrame) -> DataFrame:
@@ -50,7 +42,7 @@ def sector_weights(sectors: DataFrame) -> DataFrame:
         *SNAPSHOT,
         "trade_date",
         "sector",
-        "holding_count",
+        "members AS holding_count",
         "position_value AS sector_value",
         "100 * position_value / portfolio_value AS exposure_pct",
     )
@@ -68,21 +60,23 @@ def sector_returns(sectors: DataFrame) -> DataFrame:
     )
 
 
-def allocation_and_selection(
-    sectors: DataFrame, levels: DataFrame, benchmark: DataFrame
-) -> DataFrame:
+def allocation_and_selection(book: Book, profiles: DataFrame) -> DataFrame:
     """Monthly excess return split into choice of sectors and choice within them.
 
     Allocation is the weight times what the sector's index gained over the benchmark; selection
     is the weight times what the holdings gained over that index. Where the index has no level,
-    the benchmark stands in for it. ``levels`` are the ``sector_levels``.
+    the benchmark stands in for it.
     """
+    benchmark = book.calendar.with_day(book.market.benchmark).select("day", "benchmark_close")
     benchmark = F.broadcast(benchmark)
+    levels = broadcast_if_small(sector_levels(book.market, profiles))
+    previous_levels = levels.toDF("sector", "previous_day", "previous_level")
     return (
-        sectors.join(benchmark, "trade_date")
-        .join(benchmark.toDF("previous_date", "previous_close"), "previous_date")
-        .join(levels, ["sector", "trade_date"], "left")
-        .join(levels.toDF("sector", "previous_date", "previous_level"), ["sector", "previous_date"], "left")
+        sector_positions(book, profiles)
+        .join(benchmark, "day")
+        .join(benchmark.toDF("previous_day", "previous_close"), "previous_day")
+        .join(levels, ["sector", "day"], "left")
+        .join(previous_levels, ["sector", "previous_day"], "left")
         .selectExpr(
             *SNAPSHOT,
             "trunc(trade_date, 'month') AS month_start",
@@ -107,7 +101,7 @@ def best_and_worst(book: Book, count: int = 3) -> DataFrame:
     ranking = Window.partitionBy(*SNAPSHOT, "side").orderBy(F.abs("gain").desc(), "ticker")
     change = "curve[element_at(days, -1) - first_day] - curve[days[0] - first_day]"
     return (
-        book.with_history()
+        book.with_snapshot_columns(book.priced(), book.histories)
         .selectExpr(
             *HOLDING_KEY,
             f"quantity * ({change}) AS gain",
@@ -128,7 +122,8 @@ def volatility_shares(book: Book, days: int = TRADING_DAYS_PER_QUARTER) -> DataF
     that return's variance. The shares sum to 1 and no pair of holdings is ever compared.
     """
     return (
-        book.positions(last_returns=days)
+        book.positions(book.priced())
+        .where(f"days_after < {days} AND days_before + days_after >= {days}")
         .selectExpr(
             "*", f"{_CONTRIBUTION} AS c", "portfolio_value / previous_portfolio_value - 1 AS r"
         )

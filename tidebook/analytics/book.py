@@ -1,8 +1,9 @@
 """Valuation of holdings on every trading day.
 
-Holdings times days is by far the largest relation in the system, and it is never shuffled row
-by row. Each ticker's prices are packed into one array, a curve. Holdings pick up their curve,
-are placed by snapshot, and only then expand into days, inside the task that also sums them.
+Holdings times days is by far the largest relation in the system, and valuation never shuffles
+it. Each ticker's prices are packed into one array, a curve. Holdings are placed by snapshot,
+pick up their curves, and the curves are added up inside the task. Days become rows only at the
+end, by looking them up in those arrays.
 
 A snapshot is bought and held from its as-of date. It is valued only on days when every one of
 its tickers has a price, so a missing price never looks like a loss.
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from tidebook.analytics.market import Market
 from tidebook.conventions import BENCHMARK, HOLDING_KEY, SNAPSHOT
 from tidebook.functions.numbers import hash_bucket, is_usable
-from tidebook.operators.series import daily_return
 from tidebook.operators.skew import BROADCAST_BYTES, spread_join
 from tidebook.session import concurrently, cores, materialize
 from tidebook.silver.holdings import clean_holdings
@@ -40,8 +40,8 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     return spread_join(usable, newest, SNAPSHOT, ["ticker"], "left_semi")
 
 
-def of_next_snapshot(column: str, default: int | None = None) -> Column:
-    """On one row per snapshot: ``column`` of the name's next snapshot."""
+def of_next_snapshot(column: str, default: int) -> Column:
+    """On one row per snapshot: ``column`` of the name's next snapshot, or ``default``."""
     successive = Window.partitionBy("portfolio_name").orderBy("as_of_date")
     return F.lead(column, 1, default).over(successive)
 
@@ -50,7 +50,8 @@ class Book:
     """All portfolios' Silver holdings, priced in one market.
 
     With ``carry`` a ticker keeps its last price over the days it lacks; without it those days
-    are not valued. Making a book computes and checkpoints its holdings and curves.
+    are not valued. Making a book computes and checkpoints its ``holdings`` and ``curves``, and
+    its own ``market`` reads those curves instead of the source.
     """
 
     def __init__(
@@ -61,18 +62,19 @@ class Book:
         holdings_per_part: int = HOLDINGS_PER_PART,
         broadcast_bytes: int = BROADCAST_BYTES,
     ):
-        self.market = market
+        if holdings_per_part < 2:
+            raise ValueError("a part must have room for at least two holdings")
         self.spark = market.spark
-        (self.curves, curve_bytes), (self.holdings, self._sizes, rows, parts) = concurrently(
+        self._per_part = holdings_per_part
+        curve_bytes, holding_count = concurrently(
             self.spark,
-            lambda: _pack_curves(market, carry),
-            lambda: _cut_into_parts(holdings, holdings_per_part),
+            lambda: self._pack_curves(market, carry),
+            lambda: self._cut_into_parts(holdings),
         )
-        self.calendar = market.calendar
         self._curves_fit = curve_bytes <= broadcast_bytes
-        self.is_split = parts > 1
+        self.is_split = self._most_parts > 1
         self._placement = [*SNAPSHOT, "part"] if self.is_split else SNAPSHOT
-        positions = rows * self.calendar.last_day
+        positions = holding_count * self.calendar.last_day
         self.tasks = max(cores(self.spark), math.ceil(positions / POSITIONS_PER_TASK))
 
     @classmethod
@@ -83,16 +85,44 @@ class Book:
         holdings = clean_holdings(read_raw(spark, data_dir, "raw_holdings"))
         return cls(Market.from_raw(spark, data_dir, benchmark), holdings, carry)
 
+    def _pack_curves(self, market: Market, carry: bool) -> int:
+        """Checkpoint the price curves and return their size in bytes."""
+        self.calendar = market.calendar
+        self.curves = materialize(self.calendar.pack(market.usable, "adj_close", carry=carry))
+        prices = self.calendar.unpack(self.curves, "adj_close")
+        self.market = Market(prices, market.benchmark_ticker, self.calendar)
+        size = "coalesce(sum(64 + octet_length(ticker) + 9L * size(curve)), 0)"
+        return self.curves.selectExpr(size).first()[0]
+
+    def _cut_into_parts(self, holdings: DataFrame) -> int:
+        """Checkpoint the usable holdings with their ``part`` and return how many there are."""
+        usable = materialize(usable_holdings(holdings))
+        self._sizes = usable.groupBy(*SNAPSHOT).agg(
+            F.expr("int(count(*)) AS holding_count"),
+            F.expr(f"int(ceil(count(*) / {self._per_part})) AS parts"),
+        )
+        totals = self._sizes.selectExpr("coalesce(sum(holding_count), 0)", "nvl(max(parts), 1)")
+        rows, self._most_parts = totals.first()
+        if self._most_parts == 1:
+            count = F.count("*").over(Window.partitionBy(*SNAPSHOT)).cast("int")
+            sized = usable.withColumns({"holding_count": count, "parts": F.lit(1)})
+        else:
+            sized = spread_join(usable, self._sizes, SNAPSHOT, ["ticker"])
+        part = hash_bucket(["ticker"], F.col("parts"))
+        self.holdings = materialize(sized.withColumn("part", part))
+        return rows
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        """One row per snapshot, with ``holding_count``, ``start_day`` and ``base_day``."""
+        """Each snapshot's ``holding_count``, ``parts``, ``start_day`` and ``base_day``."""
         return self.calendar.with_nearest_days(self._sizes, "as_of_date")
 
     def priced(self, ticker_labels: DataFrame | None = None) -> DataFrame:
         """The holdings, placed by snapshot, each with its ticker's ``curve`` and ``first_day``.
 
         Curves are broadcast if their measured size allows. Otherwise they are joined by ticker,
-        with widely held tickers salted. Holdings that were never priced drop out.
+        with widely held tickers salted. ``ticker_labels``, a few short columns per ticker, travel
+        with the curves. Holdings that were never priced drop out.
         """
         curves = self.curves
         if ticker_labels is not None:
@@ -104,66 +134,80 @@ class Book:
         joined = spread_join(self.holdings, curves, ["ticker"], SNAPSHOT, rows_per_salt=per_salt)
         return joined.repartition(self.tasks, *self._placement)
 
-    def with_snapshot_columns(self, priced: DataFrame, per_snapshot: DataFrame) -> DataFrame:
+    def with_snapshot_columns(self, placed: DataFrame, per_snapshot: DataFrame) -> DataFrame:
         """Join placed holdings to one row per snapshot, repeated for each of its ``parts``."""
         if self.is_split:
             per_snapshot = per_snapshot.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
         per_part = per_snapshot.drop("parts").repartition(self.tasks, *self._placement)
-        return priced.join(per_part.hint("shuffle_hash"), self._placement)
+        return placed.join(per_part.hint("shuffle_hash"), self._placement)
 
-    def value_between(self, priced: DataFrame, first: str, last: str, *extra: Column) -> DataFrame:
-        """Each snapshot's ``portfolio_value`` on its fully priced days in a span.
+    def baskets(self, priced: DataFrame, *labels: str) -> DataFrame:
+        """Add up priced holdings per snapshot and ``labels``, from the as-of date on.
 
-        ``first`` and ``last`` are SQL expressions for the span's day numbers. ``extra`` are
-        further aggregates over a day's holdings, which have a ``price``.
+        A basket looks like one share whose ``curve`` is the value of its ``members``, null on
+        days when any of them lacks a price. Parts are added up first and then merged in a tree,
+        so no task gathers more curves than a part holds.
         """
-        return (
-            priced.withColumn("_from", F.expr(f"greatest({first}, first_day)"))
-            .where(f"_from <= {last}")
-            .selectExpr("*", f"explode(sequence(_from, {last})) AS day")
-            .withColumn("price", F.expr("curve[day - first_day]"))
-            .groupBy(*SNAPSHOT, "holding_count", "parts", "day")
-            .agg(
-                F.expr("sum(quantity * price) AS portfolio_value"),
-                F.expr("count(price) AS _priced"),
-                *extra,
+        days = f"{self.calendar.last_day} - first_day + 1"
+        # The cast makes the elements nullable; without it a missing price would count as 0.
+        total = f"""aggregate(
+            held,
+            CAST(array_repeat(0D, {days}) AS array<double>),
+            (total, h) -> zip_with(
+                total,
+                slice(h.curve, first_day - h.first_day + 1, {days}),
+                (value, price) -> value + h.quantity * price))"""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return (
+                rows.groupBy(*SNAPSHOT, *labels, "holding_count", "parts", "start_day", "part")
+                .agg(
+                    F.expr("collect_list(struct(quantity, first_day, curve)) AS held"),
+                    F.expr("max(greatest(first_day, start_day)) AS first_day"),
+                    F.expr("int(sum(members)) AS members"),
+                )
+                .selectExpr("* EXCEPT (held)", "1D AS quantity", f"{total} AS curve")
             )
-            .where("_priced = holding_count")
-            .drop("_priced")
-            .transform(self.calendar.with_date)
-        )
+
+        started = self.calendar.with_nearest_days(priced, "as_of_date")
+        started = started.where(f"start_day <= {self.calendar.last_day}")
+        baskets, parts = add_up(started.withColumn("members", F.lit(1))), self._most_parts
+        while parts > 1:
+            baskets = add_up(baskets.withColumn("part", F.expr(f"int(part DIV {self._per_part})")))
+            parts = math.ceil(parts / self._per_part)
+        return baskets
 
     @cached_property
-    def _valued_days(self) -> DataFrame:
-        priced = self.calendar.with_nearest_days(self.priced(), "as_of_date")
-        return self.value_between(priced, "start_day", str(self.calendar.last_day))
+    def _histories(self) -> DataFrame:
+        every_day = f"sequence(first_day, {self.calendar.last_day})"
+        return (
+            self.baskets(self.priced())
+            .where("members = holding_count")
+            .selectExpr(
+                *SNAPSHOT,
+                "holding_count",
+                "parts",
+                f"filter({every_day}, (day, i) -> curve[i] IS NOT NULL) AS days",
+                "array_compact(curve) AS totals",
+            )
+        )
 
     @cached_property
     def values(self) -> DataFrame:
         """One row per snapshot and valued day, with its value and the return since the last."""
-        return self._valued_days.select(
+        days = self._histories.selectExpr("*", "posexplode_outer(days) AS (i, day)")
+        return self.calendar.with_date(days).selectExpr(
             *SNAPSHOT,
             "trade_date",
             "holding_count",
-            "portfolio_value",
-            daily_return("portfolio_value", SNAPSHOT).alias("daily_return"),
+            "totals[i] AS portfolio_value",
+            "try_divide(totals[i], get(totals, i - 1)) - 1 AS daily_return",
         )
 
     @cached_property
     def histories(self) -> DataFrame:
-        """One row per valued snapshot, with arrays of its ``days``, ``dates`` and ``totals``."""
-        history = "sort_array(collect_list(struct(day, trade_date, portfolio_value))) AS history"
-        return materialize(
-            self._valued_days.groupBy(*SNAPSHOT, "parts")
-            .agg(F.expr(history))
-            .selectExpr(
-                *SNAPSHOT,
-                "parts",
-                "history.day AS days",
-                "history.trade_date AS dates",
-                "history.portfolio_value AS totals",
-            )
-        )
+        """Each valued snapshot's ``days`` and its value on them, ``totals``; computed once."""
+        return materialize(self._histories.drop("holding_count")).where("size(days) > 0")
 
     @cached_property
     def coverage(self) -> DataFrame:
@@ -187,66 +231,29 @@ class Book:
         days = self.coverage.selectExpr(*SNAPSHOT, "explode_outer(unvalued_days) AS day")
         return self.calendar.with_date(days).drop("day")
 
-    def with_history(
-        self, ticker_labels: DataFrame | None = None, snapshot_labels: DataFrame | None = None
-    ) -> DataFrame:
-        """The holdings of valued snapshots, each with its curve and its snapshot's history.
+    def positions(self, held: DataFrame, snapshot_labels: DataFrame | None = None) -> DataFrame:
+        """One row per priced holding or basket in ``held`` and valued day of its snapshot.
 
-        Labels have one row per ticker or per snapshot and are joined at that grain.
+        A row carries the position's and the portfolio's value that day, on the previous valued
+        day and on the first, all looked up by index, so callers need no window and no join.
+        ``days_before`` and ``days_after`` count the snapshot's other valued days.
         """
         histories = self.histories
         if snapshot_labels is not None:
             histories = histories.join(snapshot_labels, SNAPSHOT, "left")
-        return self.with_snapshot_columns(self.priced(ticker_labels), histories)
-
-    def positions(
-        self,
-        ticker_labels: DataFrame | None = None,
-        snapshot_labels: DataFrame | None = None,
-        last_returns: int | None = None,
-    ) -> DataFrame:
-        """One row per holding and valued day of its snapshot.
-
-        A row carries the position's and the portfolio's value that day, on the previous valued
-        day and on the first, all looked up by index, so callers need no window and no join.
-        ``last_returns`` keeps that many final days, of the snapshots with as many returns.
-        """
-        held = self.with_history(ticker_labels, snapshot_labels)
-        first = "0"
-        if last_returns:
-            held, first = held.where(f"size(days) > {last_returns}"), f"size(days) - {last_returns}"
-        return held.selectExpr("*", f"explode(sequence({first}, size(days) - 1)) AS i").selectExpr(
-            "* EXCEPT (holding_count, parts, part, first_day, curve, days, dates, totals, i)",
-            "dates[i] AS trade_date",
-            "get(dates, i - 1) AS previous_date",
-            "curve[days[i] - first_day] AS adj_close",
-            "quantity * adj_close AS position_value",
-            "quantity * curve[get(days, i - 1) - first_day] AS previous_position_value",
-            "quantity * curve[days[0] - first_day] AS first_position_value",
-            "totals[i] AS portfolio_value",
-            "get(totals, i - 1) AS previous_portfolio_value",
+        return (
+            self.with_snapshot_columns(held, histories)
+            .selectExpr("*", "posexplode(days) AS (days_before, day)")
+            .selectExpr(
+                "* EXCEPT (first_day, curve, days, totals)",
+                "size(days) - days_before - 1 AS days_after",
+                "get(days, days_before - 1) AS previous_day",
+                "curve[day - first_day] AS adj_close",
+                "quantity * adj_close AS position_value",
+                "quantity * curve[previous_day - first_day] AS previous_position_value",
+                "quantity * curve[days[0] - first_day] AS first_position_value",
+                "totals[days_before] AS portfolio_value",
+                "get(totals, days_before - 1) AS previous_portfolio_value",
+            )
+            .transform(self.calendar.with_date)
         )
-
-
-def _pack_curves(market: Market, carry: bool) -> tuple[DataFrame, int]:
-    """The market's price curves, and their size in bytes."""
-    curves = materialize(market.calendar.pack(market.usable, "adj_close", carry=carry))
-    size = curves.selectExpr("sum(64 + octet_length(ticker) + 9L * size(curve))").first()[0]
-    return curves, size or 0
-
-
-def _cut_into_parts(holdings: DataFrame, per_part: int) -> tuple[DataFrame, DataFrame, int, int]:
-    """Usable holdings with their ``part``, the snapshots' sizes, all rows and the most parts."""
-    usable = materialize(usable_holdings(holdings))
-    sizes = usable.groupBy(*SNAPSHOT).agg(
-        F.expr("int(count(*)) AS holding_count"),
-        F.expr(f"int(ceil(count(*) / {per_part})) AS parts"),
-    )
-    rows, parts = sizes.selectExpr("sum(holding_count)", "max(parts)").first()
-    if not rows or parts == 1:
-        count = F.count("*").over(Window.partitionBy(*SNAPSHOT)).cast("int")
-        sized = usable.withColumns({"holding_count": count, "parts": F.lit(1)})
-    else:
-        sized = spread_join(usable, sizes, SNAPSHOT, ["ticker"])
-    parted = sized.withColumn("part", hash_bucket(["ticker"], F.col("parts")))
-    return materialize(parted), sizes, rows or 0, parts or 1

@@ -13,10 +13,33 @@ LOWEST_RATE = -0.99
 HIGHEST_RATE = 10.0
 
 
+def _value_between(book: Book, priced: DataFrame, first: str, last: str, *extra: Column) -> DataFrame:
+    """Each snapshot's ``portfolio_value`` on the days of a span by which all of it is priced.
+
+    ``first`` and ``last`` are SQL expressions for the span's day numbers. ``extra`` are further
+    aggregates over a day's holdings, which have a ``price``.
+    """
+    return (
+        priced.withColumn("from_day", F.expr(f"greatest({first}, first_day)"))
+        .where(f"from_day <= {last}")
+        .selectExpr("*", f"explode(sequence(from_day, {last})) AS day")
+        .withColumn("price", F.expr("curve[day - first_day]"))
+        .groupBy(*SNAPSHOT, "day")
+        .agg(
+            F.expr("sum(quantity * price) AS portfolio_value"),
+            F.expr("count(*) = max(holding_count) AS is_complete"),
+            *extra,
+        )
+        .where("is_complete")
+        .transform(book.calendar.with_date)
+    )
+
+
 def carried_values(book: Book) -> DataFrame:
     """Each snapshot's value on every trading day, and how much of it rests on stale prices."""
     is_stale = "NOT is_quoted[day - first_day]"
-    valued = book.value_between(
+    valued = _value_between(
+        book,
         book.calendar.with_nearest_days(book.priced(), "as_of_date"),
         "start_day",
         str(book.calendar.last_day),
@@ -48,7 +71,7 @@ def time_weighted_returns(book: Book) -> DataFrame:
     priced = book.with_snapshot_columns(book.priced(), in_force)
     compounded = F.product(1 + F.col("daily_return")).over(so_far(["portfolio_name"]))
     return (
-        book.value_between(priced, "base_day", "end_day")
+        _value_between(book, priced, "base_day", "end_day")
         .withColumn("daily_return", daily_return("portfolio_value", SNAPSHOT))
         .where("daily_return IS NOT NULL")
         .select("portfolio_name", "trade_date", "as_of_date", "portfolio_value", "daily_return")

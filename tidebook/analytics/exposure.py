@@ -10,7 +10,8 @@ from tidebook.operators.skew import spread_join
 from tidebook.session import materialize
 from tidebook.silver.securities import with_sector
 
-_ROLLUP = ["level", "sector", "industry", "ticker"]
+_GROUP = ["level", "sector", "industry"]
+_EACH_DAY = "explode(sequence(start_day, end_day)) AS day"
 
 
 def concentration(book: Book) -> DataFrame:
@@ -19,22 +20,22 @@ def concentration(book: Book) -> DataFrame:
     Weights are gathered per part of a snapshot, whose size is bounded, and each part passes on
     only its sums and its five largest.
     """
-    weights_on = "transform(held, h -> h.quantity * h.curve[days[{0}] - h.first_day] / totals[{0}])"
+    weights = """transform(days, (day, i) ->
+        transform(held, h -> h.quantity * h.curve[day - h.first_day] / totals[i]))"""
+    figures = """zip_with(days, weights, (day, ws) -> struct(
+        day AS day,
+        slice(sort_array(ws, false), 1, 5) AS top,
+        aggregate(ws, 0D, (total, w) -> total + w * w) AS hhi,
+        aggregate(zip_with(ws, weights[0], (w, w0) -> abs(w - w0)), 0D, (total, gap) -> total + gap)
+            / 2 AS drift))"""
     per_part = (
         book.priced()
         .groupBy(*SNAPSHOT, "part")
         .agg(F.expr("collect_list(struct(quantity, first_day, curve)) AS held"))
         .transform(book.with_snapshot_columns, book.histories)
-        .withColumn("first_weights", F.expr(weights_on.format(0)))
-        .selectExpr("*", "posexplode(dates) AS (i, trade_date)")
-        .withColumn("weights", F.expr(weights_on.format("i")))
-        .select(
-            *SNAPSHOT,
-            "trade_date",
-            F.expr("slice(sort_array(weights, false), 1, 5) AS top"),
-            array_total(F.expr("transform(weights, w -> w * w)")).alias("hhi"),
-            array_total(F.expr("zip_with(weights, first_weights, (w, f) -> abs(w - f) / 2)")).alias("drift"),
-        )
+        .selectExpr(*SNAPSHOT, "days", f"{weights} AS weights")
+        .selectExpr(*SNAPSHOT, f"inline_outer({figures})")
+        .transform(book.calendar.with_date)
     )
     if book.is_split:
         per_part = per_part.groupBy(*SNAPSHOT, "trade_date").agg(
@@ -97,7 +98,7 @@ def shock_losses(book: Book, count: int = 10) -> DataFrame:
     )
     shock_list = shocks.selectExpr("collect_list(struct(*))").scalar()
     return (
-        book.with_history(ticker_labels=reactions)
+        book.with_snapshot_columns(book.priced(reactions), book.histories)
         .selectExpr(
             *SNAPSHOT,
             "reactions",
@@ -136,38 +137,23 @@ def book_rollup(book: Book, profiles: DataFrame) -> DataFrame:
         .where("start_day <= end_day")
         .select(*HOLDING_KEY, "sector", "industry", "quantity", "start_day", "end_day")
     )
-    each_day = "explode(sequence(start_day, end_day)) AS day"
-
-    portfolios = (
-        _at_every_level(held)
-        .groupBy(*SNAPSHOT, *_ROLLUP, "end_day")
-        .agg(F.expr("min(start_day) AS start_day"))
-        .groupBy(*_ROLLUP, "start_day", "end_day")
-        .count()
-        .repartition(book.tasks, *_ROLLUP)
-        .selectExpr(*_ROLLUP, "count", each_day)
-        .groupBy("day", *_ROLLUP)
-        .agg(F.expr("sum(count) AS portfolios"))
-    )
-    ticker_values = (
-        held.groupBy("sector", "industry", "ticker", "start_day", "end_day")
-        .agg(F.expr("sum(quantity) AS quantity"))
-        .repartition(book.tasks, "ticker")
-        .join(book.curves, "ticker")
-        .selectExpr("*", each_day)
-        .groupBy("day", "sector", "industry", "ticker")
-        .agg(F.expr("sum(quantity * curve[day - first_day]) AS value"))
+    tickers = materialize(_ticker_exposure(book, held, labels))
+    ticker_days = tickers.selectExpr("* EXCEPT (days)", "inline(days)")
+    groups = materialize(
+        _above_tickers(ticker_days)
+        .groupBy("day", *_GROUP)
+        .agg(F.expr("sum(market_value) AS market_value"))
+        .join(_names_per_group(book, held), ["day", *_GROUP])
+        .withColumn("ticker", F.lit(ALL))
     )
-    totals = ticker_values.groupBy("day").agg(F.expr("sum(value) AS total"))
+    totals = groups.where("level = 'total'").selectExpr("day", "market_value AS total")
     return (
-        _at_every_level(ticker_values)
-        .groupBy("day", *_ROLLUP)
-        .agg(F.expr("sum(value) AS market_value"))
-        .join(portfolios, ["day", *_ROLLUP])
+        groups.unionByName(ticker_days.withColumn("level", F.lit("ticker")))
         .join(F.broadcast(book.calendar.with_date(totals)), "day")
         .selectExpr(
             "trade_date",
-            *_ROLLUP,
+            *_GROUP,
+            "ticker",
             "market_value",
             "portfolios",
             "100 * market_value / total AS exposure_pct",
@@ -175,11 +161,42 @@ def book_rollup(book: Book, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _at_every_level(rows: DataFrame) -> DataFrame:
-    """Repeat each row per level of the roll-up, blanking the columns that the level ignores."""
-    groups = f"""stack(4,
-        'ticker', sector, industry, ticker,
-        'industry', sector, industry, '{ALL}',
-        'sector', sector, '{ALL}', '{ALL}',
-        'total', '{ALL}', '{ALL}', '{ALL}') AS ({", ".join(_ROLLUP)})"""
-    return rows.selectExpr("* EXCEPT (sector, industry, ticker)", groups)
+def _ticker_exposure(book: Book, held: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each held ticker with its ``days``: the value held and the number of names holding it."""
+    day = "struct(d.day, d.quantity * curve[d.day - first_day] AS market_value, d.portfolios)"
+    return (
+        held.groupBy("ticker", "start_day", "end_day")
+        .agg(F.expr("sum(quantity) AS quantity"), F.expr("count(*) AS portfolios"))
+        .repartition(book.tasks, "ticker")
+        .selectExpr("*", _EACH_DAY)
+        .groupBy("ticker", "day")
+        .agg(F.expr("sum(quantity) AS quantity"), F.expr("sum(portfolios) AS portfolios"))
+        .groupBy("ticker")
+        .agg(F.expr("collect_list(struct(day, quantity, portfolios)) AS days"))
+        .join(book.curves.join(labels, "ticker"), "ticker")
+        .selectExpr("sector", "industry", "ticker", f"transform(days, d -> {day}) AS days")
+    )
+
+
+def _names_per_group(book: Book, held: DataFrame) -> DataFrame:
+    """How many names hold something in each industry, each sector and at all, by day."""
+    return (
+        _above_tickers(held)
+        .groupBy(*SNAPSHOT, *_GROUP, "end_day")
+        .agg(F.expr("min(start_day) AS start_day"))
+        .groupBy(*_GROUP, "start_day", "end_day")
+        .count()
+        .repartition(book.tasks, *_GROUP, "start_day")
+        .selectExpr(*_GROUP, "count", _EACH_DAY)
+        .groupBy("day", *_GROUP)
+        .agg(F.expr("sum(count) AS portfolios"))
+    )
+
+
+def _above_tickers(rows: DataFrame) -> DataFrame:
+    """Repeat each row for its industry, its sector and the total."""
+    groups = f"""stack(3,
+        'industry', sector, industry,
+        'sector', sector, '{ALL}',
+        'total', '{ALL}', '{ALL}') AS (level, sector, industry)"""
+    return rows.selectExpr("* EXCEPT (sector, industry)", groups)

@@ -19,7 +19,10 @@ class Market:
     Any Silver row makes its date a trading date, but only a finite price above zero is usable.
     """
 
-    def __init__(self, prices: DataFrame, benchmark: str = BENCHMARK):
+    def __init__(
+        self, prices: DataFrame, benchmark: str = BENCHMARK, calendar: TradingCalendar | None = None
+    ):
+        self._known_calendar = calendar
         self.spark = prices.sparkSession
         self.benchmark_ticker = benchmark
         self.closes = prices.select(*PRICE_KEY, "adj_close")
@@ -33,7 +36,7 @@ class Market:
     @cached_property
     def calendar(self) -> TradingCalendar:
         """The dates on which anything was priced."""
-        return TradingCalendar(self.spark, distinct_dates(self.closes))
+        return self._known_calendar or TradingCalendar(self.spark, distinct_dates(self.closes))
 
     @cached_property
     def benchmark(self) -> DataFrame:

@@ -147,12 +147,8 @@ def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_attribution(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Each portfolio's monthly excess return, explained by choice of sectors and of securities."""
-    book, profiles = Book.from_raw(spark, data_dir, benchmark=benchmark), _profiles(spark, data_dir)
-    return attribution.allocation_and_selection(
-        attribution.sector_positions(book, profiles),
-        securities.sector_levels(book.market, profiles),
-        book.market.benchmark,
-    )
+    book = Book.from_raw(spark, data_dir, benchmark=benchmark)
+    return attribution.allocation_and_selection(book, _profiles(spark, data_dir))
 
 
 def top_contributors(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

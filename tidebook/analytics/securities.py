@@ -80,9 +80,9 @@ def sector_index(returns: DataFrame) -> DataFrame:
 
 
 def sector_levels(market: Market, profiles: DataFrame) -> DataFrame:
-    """Each sector's ``index_level`` by date, computed once."""
+    """Each sector's ``index_level`` by trading ``day``."""
     index = sector_index(returns_by_sector(market, profiles))
-    return materialize(index.select(*SECTOR_DAY, "index_level"))
+    return market.calendar.with_day(index).select("sector", "day", "index_level")
 
 
 def sector_index_with_medians(market: Market, profiles: DataFrame) -> DataFrame:

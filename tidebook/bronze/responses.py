@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.bronze.runs import REQUEST
-from tidebook.functions.feed_json import parse_bars, string_value
+from tidebook.functions.feed_json import bar_count, parse_bars, string_value
 from tidebook.functions.rules import first_broken
 from tidebook.functions.text import date_prefix, decimal_number, whole_number
 from tidebook.operators.skew import spread_join
@@ -13,6 +13,8 @@ from tidebook.session import materialize
 # How much of an unusable body a log keeps as evidence.
 DETAIL_CHARACTERS = 500
 
+_DATE_PRICE_VOLUME = "struct<date variant, adjClose string, volume string>"
+
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Each response with the ``reason`` it is unusable and a ``detail``; both null if good."""
@@ -21,7 +23,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         "rate_limited": F.expr("http_status = 429"),
         "server_error": F.expr("http_status IN (500, 502, 503, 504)"),
         "other_status": F.expr("http_status != 200"),
-        "bad_body": parse_bars(F.col("body")).isNull(),
+        "bad_body": bar_count(F.col("body")).isNull(),
     }
     return responses.withColumn("reason", first_broken(rules)).selectExpr(
         "response_id",
@@ -49,23 +51,26 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_bars(responses: DataFrame) -> DataFrame:
+def response_bars(responses: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per dated bar of each good response, beside the response's own columns.
 
     ``bar_no`` is the bar's position from 1, and ``partition_date`` the start of its date string.
+    With ``keep_text`` the bar's whole JSON is in ``text``.
     """
+    arrays = [parse_bars(F.col("body"), _DATE_PRICE_VOLUME).alias("bar")]
+    if keep_text:
+        arrays.append(F.from_json("body", "array<string>").alias("text"))
     return (
         responses.where("http_status = 200")
-        # An inner explode would make Spark infer a filter that parses each body twice more.
-        .select("*", F.posexplode_outer(parse_bars(F.col("body"))).alias("position", "bar"))
+        .select("*", F.posexplode(F.arrays_zip(*arrays)).alias("position", "element"))
+        .selectExpr("* EXCEPT (body, position, element)", "position + 1 AS bar_no", "element.*")
         .withColumns(
             {
-                "bar_no": F.col("position") + 1,
                 "partition_date": date_prefix(string_value(F.col("bar.date"))),
                 "adj_close": decimal_number(F.col("bar.adjClose")),
                 "volume": whole_number(F.col("bar.volume")),
             }
         )
         .where("partition_date IS NOT NULL")
-        .drop("position", "bar", "body")
+        .drop("bar")
     )

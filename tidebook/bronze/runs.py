@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.conventions import BENCHMARK
-from tidebook.functions.feed_json import parse_bars
+from tidebook.functions.feed_json import bar_count
 from tidebook.functions.rules import first_broken
 from tidebook.functions.text import exact_date, ticker_list
 from tidebook.operators.skew import spread_join
@@ -23,8 +23,8 @@ def check_runs(runs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         "run_id",
         "run_mode",
         ticker_list(F.when(unnamed, benchmark).otherwise(F.col("tickers"))).alias("tickers"),
-        exact_date(F.col("start_date")).alias("start_date"),
-        exact_date(F.col("end_date")).alias("end_date"),
+        exact_date("start_date").alias("start_date"),
+        exact_date("end_date").alias("end_date"),
     )
     rules = {
         "bad_mode": F.expr("run_mode NOT IN ('backfill', 'daily')"),
@@ -84,7 +84,7 @@ def unsettled_requests(
         "fetched_at",
         "http_status",
         F.expr("http_status <=> 200 AND body IS NOT NULL AS answered"),
-        (F.expr("http_status <=> 200") & parse_bars(F.col("body")).isNotNull()).alias("has_bars"),
+        (F.expr("http_status <=> 200") & bar_count(F.col("body")).isNotNull()).alias("has_bars"),
     ).distinct()
     outcomes = attempts.groupBy(*REQUEST).agg(
         F.expr("count(*) AS attempts"),

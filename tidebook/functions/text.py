@@ -3,24 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 _ASCII_WHITE_SPACE = " \t\n\r\f\v"
 
 
-def leading_date(text: Column) -> Column:
-    """The real ``YYYY-MM-DD`` date that opens ``text``, alone or before ``T`` or a space.
+def leading_date(column: str) -> Column:
+    """The real ``YYYY-MM-DD`` date that opens a text column, alone or before ``T`` or a space.
 
-    A time and zone after it are ignored, so a bar never moves to a neighbouring day.
+    A time and zone after it are ignored, so a bar never moves to a neighbouring day. The cast
+    checks digits and calendar; the conditions shut out the shorter forms that it also takes.
+    This runs on every bar, where a regular expression would double the cost of the scan.
     """
-    day = F.substring(F.ltrim(text), 1, 10).try_cast("date")
-    return F.when(text.rlike(rf"^ *{_DATE}(?:[T ]|\z)"), day)
-
-
-def exact_date(text: Column) -> Column:
-    """The date, if ``text`` is a real ``YYYY-MM-DD`` date and nothing else."""
-    return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
+    text = f"ltrim({column})"
+    return F.expr(
+        f"""CASE WHEN substring({text}, 5, 1) = '-' AND substring({text}, 8, 1) = '-'
+                  AND substring({text}, 10, 1) BETWEEN '0' AND '9'
+                  AND substring({text}, 11, 1) IN ('T', '', ' ') AND {text} >= '0001'
+                 THEN try_cast(substring({text}, 1, 10) AS date) END"""
+    )
+
+
+def exact_date(column: str) -> Column:
+    """The date, if a text column holds a real ``YYYY-MM-DD`` date and nothing else."""
+    return F.when(F.length(column) == 10, leading_date(column))
 
 
 def date_prefix(text: Column) -> Column:

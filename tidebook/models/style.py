@@ -11,6 +11,7 @@ from tidebook.analytics.book import Book
 from tidebook.conventions import SNAPSHOT, TRADING_DAYS_PER_QUARTER
 from tidebook.operators.kernels import best_mix, to_lists
 from tidebook.operators.skew import BROADCAST_BYTES
+from tidebook.session import materialize
 
 _FIT = """
     portfolio_name string, as_of_date date, return_days int, weights array<double>,
@@ -59,10 +60,11 @@ def style_weights(
 
 def _level_matrix(book: Book, levels: DataFrame) -> tuple[list[str], np.ndarray]:
     """The sectors, and their levels as trading days by sectors with NaN where one is missing."""
+    levels = materialize(levels)
     width = levels.select("sector").distinct().count()
     if 8 * width * max(width, book.calendar.last_day) > BROADCAST_BYTES:
         raise ValueError(f"{width} sectors are too many to fit; group them more coarsely")
-    known = book.calendar.with_day(levels).toArrow()
+    known = levels.toArrow()
     sectors, columns = np.unique(known["sector"].to_numpy(), return_inverse=True)
     matrix = np.full((book.calendar.last_day, width), np.nan)
     matrix[known["day"].to_numpy() - 1, columns] = known["index_level"].to_numpy()

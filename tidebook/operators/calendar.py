@@ -82,6 +82,17 @@ class TradingCalendar:
             .selectExpr("* EXCEPT (points)", "points[0].day AS first_day", *arrays)
         )
 
+    def unpack(self, curves: DataFrame, value: str) -> DataFrame:
+        """The series that ``pack`` was given, partitioned by ticker."""
+        is_own = "is_quoted[i]" if "is_quoted" in curves.columns else f"{value} IS NOT NULL"
+        return (
+            curves.repartition("ticker")
+            .selectExpr("*", f"posexplode(curve) AS (i, {value})")
+            .where(is_own)
+            .selectExpr("ticker", "first_day + i AS day", value)
+            .transform(self.with_date)
+        )
+
 
 def full_curve() -> Column:
     """A packed ``curve`` padded with nulls so that it starts on day 1."""

@@ -1,9 +1,10 @@
-"""Joins that split their hot keys over many tasks."""
+"""Joins that stay balanced: a measured broadcast, or hot keys split over many tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.numbers import hash_bucket
+from tidebook.session import materialize
 
 # The most that the library broadcasts of data that grows with its input.
 BROADCAST_BYTES = 64 * 2**20
@@ -13,6 +14,16 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute ``rows`` and mark them for broadcast if they measure at most ``limit`` bytes.
+
+    Larger rows are left to a shuffle join. The rows' JSON text serves as their measure.
+    """
+    rows = materialize(rows)
+    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(rows) if size <= limit else rows
+
+
 def spread_join(
     many: DataFrame,
     other: DataFrame,

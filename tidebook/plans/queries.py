@@ -64,7 +64,7 @@ def daily_increment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all but the latest trading day, add it twice as a retry would, and return its KPIs."""
     bars = read_raw(spark, data_dir, "price_bars")
     day = valid_bars(bars).select(F.max("trade_date")).first()[0]
-    earlier = bars.where(leading_date(bars.bar_date) < F.lit(day))
+    earlier = bars.where(leading_date("bar_date") < F.lit(day))
     star = _loaded_star(spark, earlier, read_raw(spark, data_dir, "raw_holdings"))
     if day:
         run_daily(star, bars, day)

@@ -11,12 +11,19 @@ from tidebook.functions.numbers import is_usable
 from tidebook.functions.rules import all_broken
 from tidebook.functions.text import clean_ticker
 from tidebook.operators.series import by_date, so_far
+from tidebook.operators.skew import broadcast_if_small
 from tidebook.silver.prices import clean_prices, valid_bars
 
 
 def conflicts(bars: DataFrame) -> DataFrame:
-    """Ticker days landed with different prices, and whether Silver kept the latest delivery."""
-    deliveries = valid_bars(bars).select(*PRICE_KEY, "adj_close", "landed_at", "bar_id").distinct()
+    """Ticker days landed with different prices, and whether Silver kept the latest delivery.
+
+    A cheap first pass finds the few disputed days, and only their deliveries are examined.
+    """
+    valid = valid_bars(bars).select(*PRICE_KEY, "adj_close", "landed_at", "bar_id")
+    spreads = valid.groupBy(*PRICE_KEY).agg(F.expr("min(adj_close) < max(adj_close) AS differs"))
+    disputed = broadcast_if_small(spreads.where("differs").drop("differs"))
+    deliveries = valid.join(disputed, PRICE_KEY, "left_semi").distinct()
     versions = deliveries.groupBy(*PRICE_KEY, "adj_close").agg(
         F.expr("count(*) AS bars"), F.expr("max(struct(landed_at, bar_id)) AS last_landing")
     )
@@ -29,7 +36,6 @@ def conflicts(bars: DataFrame) -> DataFrame:
             F.expr("max(adj_close) AS kept_adj_close"),
             F.expr("max_by(adj_close, last_landing) AS latest_adj_close"),
         )
-        .where("versions > 1")
         .selectExpr("*", "kept_adj_close = latest_adj_close AS kept_is_latest")
     )
 

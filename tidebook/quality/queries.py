@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.analytics.book import Book
 from tidebook.analytics.market import Market
 from tidebook.quality import constraints, coverage, prices, reconciliation
+from tidebook.session import concurrently, materialize
 from tidebook.silver.holdings import clean_holdings, invalid_lines
 from tidebook.silver.prices import clean_closes, clean_prices, invalid_bars
 from tidebook.sources.lakehouse import Lakehouse
@@ -32,13 +33,16 @@ def rejected_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row from Bronze through Silver to Gold, without storing the layers."""
     bars, lines = _bars(spark, data_dir), _lines(spark, data_dir)
-    closes, holdings = clean_closes(bars), clean_holdings(lines)
+    closes, holdings = concurrently(
+        spark, lambda: materialize(clean_closes(bars)), lambda: materialize(clean_holdings(lines))
+    )
     book = Book(Market(closes), holdings)
+    positions, performance = book.positions(book.priced()), book.histories.selectExpr("explode(days)")
     return reconciliation.reconcile(
         reconciliation.silver_prices_stage(bars, closes),
         reconciliation.silver_holdings_stage(lines, holdings),
-        reconciliation.gold_prices_stage(closes, book.market.closes),
-        reconciliation.gold_portfolio_stages(book, book.positions(), book.values),
+        reconciliation.gold_prices_stage(closes, closes),
+        reconciliation.gold_portfolio_stages(book, positions, performance),
         fail=False,
     )
 

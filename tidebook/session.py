@@ -34,6 +34,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = {
         # List date folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+        # Registering partitions need not start a job to count their files.
+        "spark.sql.hive.gatherFastStats": "false",
         # A small shuffle often feeds much work: days to expand, or a file for each date.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # Unlike the legacy INT96, this type has statistics, so time filters skip row groups.

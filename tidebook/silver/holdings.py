@@ -24,7 +24,7 @@ def standardize_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("raw", F.struct("*")).withColumns(
         {
             "portfolio_name": F.trim("portfolio_name"),
-            "as_of_date": leading_date(F.col("as_of_date")),
+            "as_of_date": leading_date("as_of_date"),
             "ticker": clean_ticker(F.col("ticker")),
             "quantity": decimal_number(F.col("quantity"), non_finite=True),
         }

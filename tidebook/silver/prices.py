@@ -22,7 +22,7 @@ def standardize_bars(bars: DataFrame) -> DataFrame:
     Tickers stay as the feed sent them.
     """
     names = {f"{name}_price": name for name in ("open", "high", "low", "close")}
-    return bars.withColumnsRenamed(names).withColumn("trade_date", leading_date(F.col("bar_date")))
+    return bars.withColumnsRenamed(names).withColumn("trade_date", leading_date("bar_date"))
 
 
 def _rules(strict: bool) -> Rules:
@@ -109,7 +109,7 @@ def load_prices(
     out; writing it would replace that whole date with one row.
     """
     bars = read_bar_folders(lake.spark, lake.bar_folder, start, end)
-    dated_in_range = within(leading_date(F.col("bar_date")), start, end)
+    dated_in_range = within(leading_date("bar_date"), start, end)
     bars = bars.where(F.coalesce(dated_in_range, F.lit(True)))
     load = f"{start or 'first'}_{end or 'last'}" if start or end else "all"
     concurrently(
