@@ -45,11 +45,12 @@ def read_bar_folders(
 
     A date range limits the folders that are opened. A broken line gives a row of nulls.
     """
+    in_range = within(F.col("trade_date").try_cast("date"), start, end)
     schema = f"bar_id bigint, ticker string, date string, {NUMBERS_AS_TEXT}, trade_date string"
     return (
         spark.read.schema(schema)
         .json(folder)
-        .where(within(F.col("trade_date").try_cast("date"), start, end))
+        .where(in_range)
         .select(
             "bar_id",
             "ticker",
