@@ -67,7 +67,8 @@ def _bars():
         price = 50.0
         for day in days:
             price = price if ticker == "FLAT" else round(price * chance.gauss(1, 0.02), 4)
-            landed_at = datetime.combine(day, time(23, 30), UTC) + timedelta(chance.choice([0, 0, 3]))
+            delay = timedelta(days=chance.choice([0, 0, 3]))
+            landed_at = datetime.combine(day, time(23, 30), UTC) + delay
             traded = {
                 "open_price": chance.choice([price] * 8 + [None, NAN]),
                 "high_price": chance.choice([price + 1] * 20 + [price - 2, NAN]),
@@ -192,7 +193,7 @@ def _profiles():
 def _calendar():
     days = (date(2023, 11, 1) + timedelta(offset) for offset in range(200))
     swapped = {date(2023, 12, 25), date(2024, 2, 3)}
-    return [{"calendar_date": day, "is_open": (day.weekday() < 5) != (day in swapped)} for day in days]
+    return [{"calendar_date": d, "is_open": (d.weekday() < 5) != (d in swapped)} for d in days]
 
 
 def _runs():
@@ -232,8 +233,9 @@ def _responses():
 
 def _bar_files():
     bodies = [*ODD_BARS, *BROKEN_BODIES, '{"a":1} {"a":2}', '{"ticker":5,"extra":1,"extra":[2]}']
+    paths = (f"bars/trade_date=2024-01-1{i % 3}/{i}.json" for i in range(len(bodies)))
     return [
-        *(stored_file(f"bars/trade_date=2024-01-1{i % 3}/{i}.json", b) for i, b in enumerate(bodies)),
+        *map(stored_file, paths, bodies),
         stored_file("bars/trade_date=not a date/é.json", '{"ticker":"é"}', hours=1),
         stored_file("bars/staging/AAA.json", GOOD_BAR),
     ]
@@ -262,8 +264,9 @@ def _payload_files():
 
 def _holding_files():
     lines = ["", '"A, B",2024-01-01, aaa ,""', "A,,B", "A,2024-01-01,B,1,more", " ", "x,y,z,"]
+    from_windows = "\r\n".join(["\N{BYTE ORDER MARK}", HEADER, *lines])
     return [
-        stored_file("portfolio/as_of_date=2024-01-31/a.csv", "\r\n".join(["﻿", HEADER, *lines])),
+        stored_file("portfolio/as_of_date=2024-01-31/a.csv", from_windows),
         stored_file("portfolio/inbox/b.csv", "\n".join([HEADER, *lines, *lines, ""])),
         stored_file("portfolio/inbox/empty.csv", ""),
         stored_file("portfolio/inbox/header.csv", HEADER),

@@ -109,13 +109,16 @@ def holdings(spark, odd_dir):
 def split_books(spark, odd_dir, holdings):
     """Books that cut snapshots into parts and never broadcast curves, without and with carry."""
     market = Market.from_raw(spark, odd_dir)
-    return [Book(market, holdings, carry, holdings_per_part=2, broadcast_bytes=0) for carry in (False, True)]
+    limits = {"holdings_per_part": 2, "broadcast_bytes": 0}
+    return [Book(market, holdings, carry, **limits) for carry in (False, True)]
 
 
 ON_QUOTED_PRICES = {
     "portfolio_value_daily": lambda book, _: book.values,
     "contribution_to_return": lambda book, _: attribution.security_contributions(book),
-    "sector_exposure": lambda *both: attribution.sector_weights(attribution.sector_positions(*both)),
+    "sector_exposure": lambda book, profiles: attribution.sector_weights(
+        attribution.sector_positions(book, profiles)
+    ),
     "sector_attribution": attribution.allocation_and_selection,
     "top_contributors": lambda book, _: attribution.best_and_worst(book),
     "risk_contribution": lambda book, _: attribution.volatility_shares(book),
@@ -155,7 +158,8 @@ def test_contributions_sum_to_the_daily_return(spark, small_dir):
 def test_the_money_weighted_rate_grows_the_flows_into_the_end_value(spark, odd_dir, medium_dir):
     for folder in (odd_dir, medium_dir):
         flows = defined("snapshot_flows", folder).sort_by("as_of_date").to_pylist()
-        found = continuous.money_weighted_returns(Book.from_raw(spark, folder, carry=True)).collect()
+        book = Book.from_raw(spark, folder, carry=True)
+        found = continuous.money_weighted_returns(book).collect()
         assert {row.portfolio_name for row in found} == {flow["portfolio_name"] for flow in flows}
         for row in found:
             own = [flow for flow in flows if flow["portfolio_name"] == row.portfolio_name]
@@ -164,6 +168,7 @@ def test_the_money_weighted_rate_grows_the_flows_into_the_end_value(spark, odd_d
             rates = np.array([[-0.99], [10], [row.period_rate or 0]])
             low, high, root = (1 + rates) ** (days / days[0]) @ amounts - own[-1]["end_value"]
             assert row.start_date == own[0]["start_date"]
-            assert (row.net_paid_in, row.end_value) == pytest.approx((amounts.sum(), own[-1]["end_value"]))
+            assert row.net_paid_in == pytest.approx(amounts.sum())
+            assert row.end_value == pytest.approx(own[-1]["end_value"])
             assert (row.period_rate is not None) == (low * high < 0)
             assert row.period_rate is None or abs(root) < 1e-9 * abs(amounts).sum()

@@ -21,7 +21,8 @@ def feed_bar(day, price):
 
 def test_backfill_keeps_every_field_of_the_latest_bar(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
-        landed, expected = queries.bronze_backfill_job(spark, folder), defined("backfilled_bars", folder)
+        landed = queries.bronze_backfill_job(spark, folder)
+        expected = defined("backfilled_bars", folder)
         assert_same_rows(landed.drop("record"), expected.drop_columns("bar"))
         assert {(r.partition_date, r.ticker): json.loads(r.record) for r in landed.collect()} == {
             (r["partition_date"], r["ticker"]): json.loads(r["bar"]) | {"ticker": r["ticker"]}

@@ -43,7 +43,8 @@ def folder(request):
 
 
 def test_quantile_estimates_lie_close_in_rank(spark, folder):
-    returns = frame(defined("security_returns", folder).join(defined("security_sectors", folder), "ticker"))
+    sectors = defined("security_sectors", folder)
+    returns = frame(defined("security_returns", folder).join(sectors, "ticker"))
     returns = pd.concat([returns, returns.assign(sector="ALL")])
     groups = returns.groupby(["sector", month_of(returns.trade_date)]).daily_return
     estimates = queries.approx_return_quantiles(spark, folder).collect()
@@ -63,8 +64,9 @@ def test_holder_estimates_lie_close_to_exact_counts(spark, folder):
     holdings["month_start"] = month_of(holdings.as_of_date)
     key = ["ticker", "month_start"]
     exact = holdings.groupby(key).portfolio_name.agg(holdings="count", holders="nunique")
-    newcomers = holdings.sort_values(key).drop_duplicates(["ticker", "portfolio_name"]).groupby(key).size()
-    exact["holders_to_date"] = newcomers.reindex(exact.index, fill_value=0).groupby("ticker").cumsum()
+    first_holdings = holdings.sort_values(key).drop_duplicates(["ticker", "portfolio_name"])
+    newcomers = first_holdings.groupby(key).size().reindex(exact.index, fill_value=0)
+    exact["holders_to_date"] = newcomers.groupby("ticker").cumsum()
 
     estimates = frame(queries.approx_distinct_holders(spark, folder)).set_index(key).sort_index()
     assert estimates.holdings.equals(exact.holdings)
@@ -107,7 +109,8 @@ def test_sectors_are_inferred_about_as_well_as_by_the_nearest_security(spark, la
 
 
 def test_a_security_s_own_label_does_not_inform_its_prediction(spark, odd_dir):
-    market, profiles = Market.from_raw(spark, odd_dir), read_raw(spark, odd_dir, "security_profiles")
+    market = Market.from_raw(spark, odd_dir)
+    profiles = read_raw(spark, odd_dir, "security_profiles")
     before, after = (
         comovement.implied_sectors(market, labels).where("ticker = 'SPY'").drop("known_sector")
         for labels in (profiles, profiles.replace("Funds", "Fuels", "sector"))
@@ -117,7 +120,7 @@ def test_a_security_s_own_label_does_not_inform_its_prediction(spark, odd_dir):
 
 def test_clusters_are_settled_and_near_the_best_of_many_local_runs(spark, large_dir):
     found = frame(queries.security_risk_clusters(spark, large_dir))
-    points = np.column_stack([np.log(found.vol_63d_ann), found.beta_63d, found.max_drawdown_to_date])
+    points = np.c_[np.log(found.vol_63d_ann), found.beta_63d, found.max_drawdown_to_date]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances(centres):
@@ -146,13 +149,15 @@ def test_style_weights_are_optimal_and_report_their_own_error(spark, odd_dir, me
         index = frame(defined("sector_index_returns", folder))
         levels = index.pivot(index="trade_date", columns="sector", values="index_level")
         snapshot = ["portfolio_name", "as_of_date"]
-        histories = frame(defined("portfolio_value_daily", folder)).sort_values("trade_date").groupby(snapshot)
-        fits = frame(queries.portfolio_style_fit(spark, folder)).sort_values("sector").groupby(snapshot)
+        values = frame(defined("portfolio_value_daily", folder)).sort_values("trade_date")
+        found = frame(queries.portfolio_style_fit(spark, folder)).sort_values("sector")
+        histories, fits = values.groupby(snapshot), found.groupby(snapshot)
         assert fits.ngroups == (histories.size() > 63).sum() > 0
         for key, fit in fits:
             history = histories.get_group(key)
             level = levels.reindex(history.trade_date).to_numpy()
-            errors = np.nan_to_num(level[1:] / level[:-1] - 1) - history[["daily_return"]][1:].to_numpy()
+            returns = history[["daily_return"]][1:].to_numpy()
+            errors = np.nan_to_num(level[1:] / level[:-1] - 1) - returns
             left = errors @ fit.weight.to_numpy()
             assert set(fit.return_days) == {len(left)}
             assert fit.weight.min() >= 0 and fit.weight.sum() == pytest.approx(1)

@@ -78,11 +78,16 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == [list(g) for g in groups]
 
 
-@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(3, 0.5), (1, 0.2), (2, 0.8)])
-def test_similar_sets_misses_no_pair(spark, min_shared, min_jaccard):
+@pytest.mark.parametrize(
+    ("min_shared", "min_jaccard", "items_per_task"),
+    [(3, 0.5, 100), (1, 0.2, 100), (2, 0.8, 100), (3, 0.5, 5)],
+)
+def test_similar_sets_misses_no_pair(spark, monkeypatch, min_shared, min_jaccard, items_per_task):
+    monkeypatch.setattr("tidebook.operators.sets.ITEMS_PER_TASK", items_per_task)
     chance = random.Random(5)
     weights = [1 / rank for rank in range(1, 26)]
-    held = [frozenset(chance.choices(range(25), weights, k=chance.randint(1, 14))) for _ in range(250)]
+    sizes = (chance.randint(1, 14) for _ in range(250))
+    held = [frozenset(chance.choices(range(25), weights, k=size)) for size in sizes]
     rows = [(owner, item) for owner, items in enumerate(held) for item in items]
     sets = distinct_sets(spark.createDataFrame(rows, "owner int, item int"), ["owner"], "item")
     items_of = {set_id: held[owner] for owner, set_id in as_set(sets.owners, "owner", "set_id")}

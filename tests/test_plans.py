@@ -55,11 +55,12 @@ def assert_equals_a_rebuild(star):
 
     def by_natural_key(gold):
         positions = gold.positions.read().join(gold.securities.read(), "security_id", "left")
+        names = gold.portfolios.read().toDF("portfolio_id", "name", "since")
         named = (
-            fact.join(gold.portfolios.read().toDF("portfolio_id", "name", "since"), "portfolio_id", "left")
+            fact.join(names, "portfolio_id", "left").drop("portfolio_id", "security_id")
             for fact in (positions, gold.performance.read())
         )
-        return [gold.dates.read(), gold.prices.read(), *(f.drop("portfolio_id", "security_id") for f in named)]
+        return [gold.dates.read(), gold.prices.read(), *named]
 
     for actual, expected in zip(by_natural_key(star), by_natural_key(rebuilt), strict=True):
         assert_same_rows(actual, expected)
@@ -109,10 +110,11 @@ def test_restated_performance_equals_the_definition_on_restated_prices(spark, od
         raw_holdings=read_raw(spark, odd_dir, "raw_holdings").toArrow().to_pylist(),
     )
     before = defined("portfolio_value_daily", odd_dir).drop_columns("daily_return")
+    before = before.rename_columns({"portfolio_value": "previous_value"})
     expected = (
         defined("gold_performance_job", restated_dir)
         .join(defined("dim_portfolio", restated_dir), "portfolio_id")
-        .join(before.rename_columns({"portfolio_value": "previous_value"}), [*SNAPSHOT, "trade_date"])
+        .join(before, [*SNAPSHOT, "trade_date"])
     )
     actual = queries.restate_gold_performance(spark, odd_dir)
     assert_same_rows(actual, expected.select(actual.columns))

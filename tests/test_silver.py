@@ -24,7 +24,8 @@ def test_prices_survive_the_trip_through_bronze_json(spark, odd_dir):
     stored = queries.silver_prices_job(spark, odd_dir, run_time=NOON)
     stamps = stored.selectExpr("unix_seconds(ingested_at_utc) AS at", "source_system")
     assert as_set(stamps, "*") == {(NOON.timestamp(), "tiingo")}
-    assert_same_rows(stored.drop("ingested_at_utc", "source_system"), defined("silver_prices", odd_dir))
+    prices = stored.drop("ingested_at_utc", "source_system")
+    assert_same_rows(prices, defined("silver_prices", odd_dir))
 
 
 def test_holdings_survive_the_trip_through_bronze_csv(spark, odd_dir):
@@ -68,7 +69,7 @@ def test_strict_cleaning_also_refuses_blanks_and_non_finite_numbers(spark):
 
 def test_uploaded_files_take_the_date_of_their_folder(lake):
     header = "portfolio_name,as_of_date,ticker,quantity"
-    dated = f"﻿{header}\r\nSteady Yield,2020-01-01,brk.b,10\r\n\r\nBold,,AAA,x\r\n"
+    dated = f"\N{BOM}{header}\r\nSteady Yield,2020-01-01,brk.b,10\r\n\r\nBold,,AAA,x\r\n"
     write_text(f"{lake.upload_folder}/as_of_date={MONDAY}/a.csv", dated)
     write_text(f"{lake.upload_folder}/inbox/b.csv", f'{header}\n"Bold, B",{TUESDAY},AAA,1.5\n')
     load_holdings(lake)
@@ -81,10 +82,14 @@ def test_uploaded_files_take_the_date_of_their_folder(lake):
 
 
 def test_restating_rewrites_only_affected_dates_and_clears_an_emptied_one(spark, lake):
-    bars = [bar("AAA", day, 10.0) for day in (MONDAY, TUESDAY, WEDNESDAY)] + [bar("BBB", MONDAY, 7.0)]
-    store_prices(lake, raw(spark, "price_bars", bars))
+    bars = [bar("AAA", day, 10.0) for day in (MONDAY, TUESDAY, WEDNESDAY)]
+    store_prices(lake, raw(spark, "price_bars", [*bars, bar("BBB", MONDAY, 7.0)]))
     untouched = data_files(f"{lake.prices.path}/trade_date={WEDNESDAY}")
-    fixes = [correction("AAA", MONDAY, 9.0), correction("AAA", TUESDAY, None), correction(None, MONDAY, 1.0)]
+    fixes = [
+        correction("AAA", MONDAY, 9.0),
+        correction("AAA", TUESDAY, None),
+        correction(None, MONDAY, 1.0),
+    ]
 
     for _ in range(2):
         restate_prices(lake, raw(spark, "price_corrections", fixes))

@@ -46,7 +46,9 @@ def folder(spark, tmp_path_factory):
             correction(pick(tickers), pick(DAYS), pick([None, 1.0, 2.0]), pick([0, 1, 2]))
             for _ in range(30)
         ],
-        raw_holdings=[line(pick("PQR"), pick(DAYS[:3]), pick(tickers), pick(prices)) for _ in range(20)],
+        raw_holdings=[
+            line(pick("PQR"), pick(DAYS[:3]), pick(tickers), pick(prices)) for _ in range(20)
+        ],
         feed_responses=[
             response(1, "AAA", "2024-01-29", "2024-01-30", body, pick([200, 200, 429]), 100 * hours)
             for hours in range(8)
@@ -89,7 +91,7 @@ def test_a_crash_and_restart_lose_and_double_nothing(spark, lake, folder, tmp_pa
 
 
 def test_a_day_is_published_only_while_it_is_fully_priced(spark, lake):
-    january, february = DAYS[2:4]
+    january, february, june = *DAYS[2:4], date(2024, 6, 3)
     lines = raw(spark, "raw_holdings", [line("P", january, ticker, 1) for ticker in "AB"])
     job = PortfolioValues(lake, clean_holdings(lines))
     steps = [
@@ -97,6 +99,7 @@ def test_a_day_is_published_only_while_it_is_fully_priced(spark, lake):
         ([bar("B", january, 1.0)], {(january, 2, None)}),
         ([bar(t, february, 2.0) for t in "AB"], {(january, 2, None), (february, 4, 1)}),
         ([bar("B", january, NAN)], {(february, 4, None)}),
+        ([bar(t, june, 3.0) for t in "AB"], {(february, 4, None), (june, 6, 0.5)}),
     ]
     for batch_id, (bars, published) in enumerate(steps):
         job.apply(raw(spark, "price_bars", bars), batch_id)

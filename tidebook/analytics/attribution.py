@@ -84,7 +84,7 @@ def allocation_and_selection(book: Book, profiles: DataFrame) -> DataFrame:
             "previous_position_value / previous_portfolio_value AS weight",
             "position_value / previous_position_value - 1 AS own_return",
             "benchmark_close / previous_close - 1 AS market_return",
-            "coalesce(index_level / previous_level - 1, market_return) AS index_return",
+            "coalesce(try_divide(index_level, previous_level) - 1, market_return) AS index_return",
         )
         .groupBy(*SNAPSHOT, "month_start", "sector")
         .agg(

@@ -21,6 +21,7 @@ from tidebook.functions.numbers import hash_bucket, is_usable
 from tidebook.operators.skew import BROADCAST_BYTES, spread_join
 from tidebook.session import concurrently, cores, materialize
 from tidebook.silver.holdings import clean_holdings
+from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import read_raw
 
 # A snapshot with more holdings than this is cut into parts that are valued in different tasks.
@@ -71,6 +72,7 @@ class Book:
             lambda: self._pack_curves(market, carry),
             lambda: self._cut_into_parts(holdings),
         )
+        self.start_days = self.calendar.nearest_days(self._as_of_dates)
         self._curves_fit = curve_bytes <= broadcast_bytes
         self.is_split = self._most_parts > 1
         self._placement = [*SNAPSHOT, "part"] if self.is_split else SNAPSHOT
@@ -85,6 +87,13 @@ class Book:
         holdings = clean_holdings(read_raw(spark, data_dir, "raw_holdings"))
         return cls(Market.from_raw(spark, data_dir, benchmark), holdings, carry)
 
+    @classmethod
+    def from_lakehouse(
+        cls, lake: Lakehouse, carry: bool = False, benchmark: str = BENCHMARK
+    ) -> "Book":
+        """The book of a lakehouse's stored Silver tables."""
+        return cls(Market(lake.prices.read(), benchmark), lake.holdings.read(), carry)
+
     def _pack_curves(self, market: Market, carry: bool) -> int:
         """Checkpoint the price curves and return their size in bytes."""
         self.calendar = market.calendar
@@ -101,8 +110,9 @@ class Book:
             F.expr("int(count(*)) AS holding_count"),
             F.expr(f"int(ceil(count(*) / {self._per_part})) AS parts"),
         )
-        totals = self._sizes.selectExpr("coalesce(sum(holding_count), 0)", "nvl(max(parts), 1)")
-        rows, self._most_parts = totals.first()
+        rows, self._most_parts, self._as_of_dates = self._sizes.selectExpr(
+            "nvl(sum(holding_count), 0)", "nvl(max(parts), 1)", "collect_set(as_of_date)"
+        ).first()
         if self._most_parts == 1:
             count = F.count("*").over(Window.partitionBy(*SNAPSHOT)).cast("int")
             sized = usable.withColumns({"holding_count": count, "parts": F.lit(1)})
@@ -115,7 +125,7 @@ class Book:
     @cached_property
     def snapshots(self) -> DataFrame:
         """Each snapshot's ``holding_count``, ``parts``, ``start_day`` and ``base_day``."""
-        return self.calendar.with_nearest_days(self._sizes, "as_of_date")
+        return self._sizes.join(self.start_days, "as_of_date")
 
     def priced(self, ticker_labels: DataFrame | None = None) -> DataFrame:
         """The holdings, placed by snapshot, each with its ticker's ``curve`` and ``first_day``.
@@ -169,7 +179,7 @@ class Book:
                 .selectExpr("* EXCEPT (held)", "1D AS quantity", f"{total} AS curve")
             )
 
-        started = self.calendar.with_nearest_days(priced, "as_of_date")
+        started = priced.join(self.start_days, "as_of_date")
         started = started.where(f"start_day <= {self.calendar.last_day}")
         baskets, parts = add_up(started.withColumn("members", F.lit(1))), self._most_parts
         while parts > 1:

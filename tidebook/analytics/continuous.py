@@ -1,6 +1,6 @@
 """Figures that need a price on every day. They take a ``Book`` made with ``carry=True``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.analytics.book import Book, of_next_snapshot
@@ -13,7 +13,9 @@ LOWEST_RATE = -0.99
 HIGHEST_RATE = 10.0
 
 
-def _value_between(book: Book, priced: DataFrame, first: str, last: str, *extra: Column) -> DataFrame:
+def _value_between(
+    book: Book, priced: DataFrame, first: str, last: str, *extra: Column
+) -> DataFrame:
     """Each snapshot's ``portfolio_value`` on the days of a span by which all of it is priced.
 
     ``first`` and ``last`` are SQL expressions for the span's day numbers. ``extra`` are further
@@ -40,7 +42,7 @@ def carried_values(book: Book) -> DataFrame:
     is_stale = "NOT is_quoted[day - first_day]"
     valued = _value_between(
         book,
-        book.calendar.with_nearest_days(book.priced(), "as_of_date"),
+        book.priced().join(book.start_days, "as_of_date"),
         "start_day",
         str(book.calendar.last_day),
         F.expr(f"int(count_if({is_stale})) AS stale_holdings"),
@@ -79,43 +81,48 @@ def time_weighted_returns(book: Book) -> DataFrame:
     )
 
 
-def money_weighted_returns(book: Book) -> DataFrame:
-    """Per name, the rate at which its payments in and out grow into its final value.
-
-    A payment is the value of a new snapshot less that of the one it replaces. Names with a
-    snapshot that cannot be priced at its start are left out.
-    """
+def _flows(book: Book) -> DataFrame:
+    """Per snapshot that starts before the last trading day, the ``amount`` paid in at its start."""
     last_day = book.calendar.last_day
     periods = book.snapshots.where(f"start_day < {last_day}").select(
-        *SNAPSHOT,
-        "parts",
-        "holding_count",
-        "start_day",
-        of_next_snapshot("start_day", last_day).alias("end_day"),
+        *SNAPSHOT, "parts", "start_day", of_next_snapshot("start_day", last_day).alias("end_day")
     )
     values = (
-        book.with_snapshot_columns(book.priced(), periods.drop("holding_count"))
+        book.with_snapshot_columns(book.priced(), periods)
         .where("first_day <= start_day")
         .groupBy(*SNAPSHOT)
         .agg(
-            F.expr("count(*) AS priced"),
+            F.expr("count(*) = max(holding_count) AS is_complete"),
             F.expr("sum(quantity * curve[start_day - first_day]) AS start_value"),
             F.expr("sum(quantity * curve[end_day - first_day]) AS closing_value"),
         )
     )
-    replaced_value = "lag(closing_value, 1, 0D) OVER (PARTITION BY portfolio_name ORDER BY as_of_date)"
-    last_date = F.lit(max(book.calendar.dates, default=None)).cast("date")
-    accounts = (
+    successive = Window.partitionBy("portfolio_name").orderBy("as_of_date")
+    replaced_value = F.lag("closing_value", 1, 0.0).over(successive)
+    return (
         periods.join(values, SNAPSHOT, "left")
         .join(book.calendar.days.toDF("start_day", "trade_date"), "start_day")
-        .withColumn("amount", F.expr(f"start_value - {replaced_value}"))
+        .withColumn("amount", F.col("start_value") - replaced_value)
+    )
+
+
+def money_weighted_returns(book: Book) -> DataFrame:
+    """Per name, the rate at which its payments in and out grow into its final value.
+
+    A payment is the value of a new snapshot less that of the one it replaces. Names with a
+    snapshot that cannot be priced at its start are left out. A name has at most one payment per
+    date, so its equation fits in one row.
+    """
+    last_date = F.lit(max(book.calendar.dates, default=None)).cast("date")
+    accounts = (
+        _flows(book)
         .withColumn("days_invested", F.datediff(last_date, "trade_date"))
         .groupBy("portfolio_name")
         .agg(
             F.expr("min(trade_date) AS start_date"),
             F.expr("sum(amount) AS net_paid_in"),
             F.expr("max_by(closing_value, as_of_date) AS end_value"),
-            F.expr("bool_and(priced <=> holding_count) AS is_priced"),
+            F.expr("bool_and(is_complete IS TRUE) AS is_priced"),
             F.expr("max(days_invested) AS span"),
             F.expr("collect_list(struct(amount, days_invested)) AS flows"),
         )

@@ -1,4 +1,10 @@
-"""How closely securities that share a portfolio move together."""
+"""How closely securities that share a portfolio move together.
+
+The result is a list of pairs, so the work is laid out to touch nothing else. Tickers are hashed
+into blocks, and a tile is a pair of blocks. Identical snapshots are collapsed, and each sends a
+tile only its two short lists of tickers, which the tile's tasks fold into counts. A return
+series then travels once per tile that needs it, not once per pair.
+"""
 
 import math
 
@@ -19,6 +25,8 @@ from tidebook.operators.skew import spread_join
 from tidebook.session import concurrently, cores, materialize
 
 TICKERS_PER_BLOCK = 256
+PAIRS_PER_TASK = 8_000_000
+
 _PAIRS_PER_STEP = 256
 _TILE = ["block_a", "block_b"]
 _MOMENTS = ["common_days", "squares_a", "squares_b", "products"]
@@ -30,49 +38,62 @@ def pair_correlations(
     min_days: int = TRADING_DAYS_PER_QUARTER,
     tickers_per_block: int = TICKERS_PER_BLOCK,
 ) -> DataFrame:
-    """Correlation and covariance, over their common days, of tickers that a snapshot holds together.
-
-    Tickers are hashed into blocks, and a tile is a pair of blocks. Identical snapshots are
-    collapsed, and each sends a tile only its short lists of tickers in the two blocks. Pairs are
-    formed and counted inside the tile's task, so no snapshot's pairs are ever shuffled, and a
-    return series travels once per tile instead of once per pair.
-    """
-
-    def pack_returns() -> tuple[DataFrame, int]:
-        packed = market.calendar.pack(market.returns, "daily_return", F.expr("count(*) AS days"))
-        series = packed.where(f"days >= {min_days}").select("ticker", full_curve().alias("returns"))
-        series = materialize(series)
-        return series, series.count()
-
-    (series, tickers), sets = concurrently(
-        market.spark, pack_returns, lambda: distinct_sets(usable_holdings(holdings), SNAPSHOT, "ticker")
+    """Correlation and covariance, on their common days, of tickers held in the same snapshot."""
+    series, usable = concurrently(
+        market.spark,
+        lambda: _return_series(market, min_days),
+        lambda: materialize(usable_holdings(holdings)),
     )
-    block = hash_bucket(["item"], max(1, math.ceil(tickers / tickers_per_block))).alias("block")
-    lists = materialize(
-        spread_join(sets.items, series.selectExpr("ticker AS item"), ["item"], ["set_id"], "left_semi")
-        .groupBy("set_id", "copies", block)
-        .agg(F.collect_list("item"))
-    )
-    tasks = max(cores(market.spark), tickers // tickers_per_block)
-    pairs = materialize(
-        spread_join(
-            lists.toDF("set_id", "copies", "block_a", "list_a"),
-            lists.drop("copies").toDF("set_id", "block_b", "list_b"),
-            ["set_id"],
-            ["block_a"],
-            rows_per_salt=64,
+    held = spread_join(usable, series.select("ticker"), ["ticker"], SNAPSHOT, "left_semi")
+    pairs = _count_shared_snapshots(held, max(1, math.ceil(series.count() / tickers_per_block)))
+    return (
+        _with_moments(pairs, series)
+        .where(F.col("common_days") >= min_days)
+        .selectExpr(
+            "least(a, b) AS ticker_a",
+            "greatest(a, b) AS ticker_b",
+            "snapshots",
+            "int(common_days) AS common_days",
+            """if(sqrt(least(squares_a, squares_b) / (common_days - 1)) >= 1e-12,
+                  products / sqrt(squares_a * squares_b), NULL) AS correlation""",
+            f"products / (common_days - 1) * {TRADING_DAYS_PER_YEAR} AS covariance_ann",
         )
+    )
+
+
+def _return_series(market: Market, min_days: int) -> DataFrame:
+    """The ``returns`` by trading day of each ticker that has enough of them."""
+    packed = market.calendar.pack(market.returns, "daily_return", F.expr("count(*) AS days"))
+    long_enough = packed.where(F.col("days") >= min_days)
+    return materialize(long_enough.select("ticker", full_curve().alias("returns")))
+
+
+def _count_shared_snapshots(held: DataFrame, blocks: int) -> DataFrame:
+    """Per tile, the tickers ``a`` and ``b`` held together and in how many ``snapshots``."""
+    sets = distinct_sets(held, SNAPSHOT, "ticker")
+    block = hash_bucket(["item"], blocks)
+    lists = materialize(sets.items.groupBy("set_id", "copies", block).agg(F.collect_list("item")))
+
+    work = sets.sets.selectExpr("nvl(sum(pow(size, 2) / 2), 0)").first()[0]
+    tasks = max(cores(held.sparkSession), math.ceil(work / PAIRS_PER_TASK))
+    # Salted this much, even the tiles of the most widely held ticker's block fill every task.
+    salt = hash_bucket(["set_id"], math.ceil(tasks / blocks))
+    left = lists.toDF("set_id", "copies", "block_a", "list_a")
+    right = lists.drop("copies").toDF("set_id", "block_b", "list_b")
+    return materialize(
+        spread_join(left, right, ["set_id"], ["block_a"], rows_per_salt=64)
         .where("block_a <= block_b")
-        .groupBy(*_TILE, "list_a", "list_b")
-        .agg(F.sum("copies").alias("copies"))
-        .repartition(tasks, *_TILE)
+        .repartition(tasks, *_TILE, salt)
         .selectExpr("*", "explode(list_a) AS a")
         .selectExpr("*", "explode(list_b) AS b")
         .where("block_a < block_b OR a < b")
         .groupBy(*_TILE, "a", "b")
         .agg(F.sum("copies").alias("snapshots"))
     )
-    needed = pairs.selectExpr(*_TILE, "explode(array(a, b)) AS ticker").distinct()
+
+
+def _with_moments(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """Add each pair's common days, sums of squares and cross product, one tile at a time."""
 
     def measure(tile: pa.Table, members: pa.Table) -> pa.Table:
         returns = to_matrix(members["returns"])
@@ -82,19 +103,14 @@ def pair_correlations(
         known = {name: tile[name] for name in ("a", "b", "snapshots")}
         return pa.table(known | dict(zip(_MOMENTS, moments.T, strict=True)))
 
-    schema = "a string, b string, snapshots bigint, " + ", ".join(f"{m} double" for m in _MOMENTS)
+    members = (
+        pairs.selectExpr("block_a AS row", "block_b AS column", "explode(array(a, b)) AS ticker")
+        .distinct()
+        .join(series, "ticker")
+    )
+    moments = ", ".join(f"{name} double" for name in _MOMENTS)
     return (
         pairs.groupBy(*_TILE)
-        .cogroup(needed.join(series, "ticker").toDF("ticker", "left", "right", "returns").groupBy("left", "right"))
-        .applyInArrow(measure, schema)
-        .where(f"common_days >= {min_days}")
-        .selectExpr(
-            "least(a, b) AS ticker_a",
-            "greatest(a, b) AS ticker_b",
-            "snapshots",
-            "int(common_days) AS common_days",
-            """if(sqrt(least(squares_a, squares_b) / (common_days - 1)) >= 1e-12,
-                  products / sqrt(squares_a * squares_b), NULL) AS correlation""",
-            f"products / (common_days - 1) * {TRADING_DAYS_PER_YEAR} AS covariance_ann",
-        )
+        .cogroup(members.groupBy("row", "column"))
+        .applyInArrow(measure, f"a string, b string, snapshots bigint, {moments}")
     )

@@ -97,9 +97,8 @@ def peer_ranks(values: DataFrame, min_days: int = 15) -> DataFrame:
     months = (
         compound_by_period(values, ("month",))
         .where(F.col("return_days") >= min_days)
-        .selectExpr(
-            "period_start AS month_start", *SNAPSHOT, "period_return", "round(period_return, 9) score"
-        )
+        .selectExpr("period_start AS month_start", *SNAPSHOT, "period_return")
+        .withColumn("score", F.round("period_return", 9))
     )
     return with_standing(months, ["month_start"], "score", SNAPSHOT).selectExpr(
         "month_start",

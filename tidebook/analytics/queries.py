@@ -34,7 +34,9 @@ def calendar_aligned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return securities.aligned_prices(Market.from_raw(spark, data_dir))
 
 
-def security_risk_daily(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+def security_risk_daily(
+    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Each security's daily and cumulative return, rolling volatility, drawdown and beta."""
     return securities.security_risk(Market.from_raw(spark, data_dir, benchmark))
 
@@ -118,7 +120,7 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each portfolio's daily 95% value at risk and expected shortfall, and the days that broke it."""
+    """Each portfolio's daily 95% value at risk and expected shortfall, and their breaches."""
     return risk.value_at_risk(Book.from_raw(spark, data_dir).values)
 
 

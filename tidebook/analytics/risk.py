@@ -25,7 +25,7 @@ _TIE = 1e-12
 def relative_risk(
     values: DataFrame, benchmark: DataFrame, min_days: int = TRADING_DAYS_PER_MONTH
 ) -> DataFrame:
-    """Beta, alpha, correlation, tracking error and capture ratios over the days with both returns."""
+    """Beta, alpha, correlation, tracking error and capture ratios, on days with both returns."""
     year = TRADING_DAYS_PER_YEAR
     return (
         with_benchmark(values, SNAPSHOT, benchmark)

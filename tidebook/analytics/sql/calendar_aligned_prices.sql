@@ -6,4 +6,5 @@ WITH quotes AS (
 SELECT
     ticker, d.trade_date, adj_close, q.trade_date AS price_date, d.date_id > q.date_id AS is_filled,
     d.date_id - q.date_id AS age_days
-FROM quotes q JOIN dim_date d ON d.date_id >= q.date_id AND d.date_id < coalesce(next_id, 2147483647)
+FROM quotes q
+JOIN dim_date d ON d.date_id >= q.date_id AND d.date_id < coalesce(next_id, 2147483647)

@@ -4,8 +4,9 @@ WITH weights AS (
         *,
         row_number() OVER (PARTITION BY portfolio_name, as_of_date, trade_date ORDER BY weight DESC)
             AS place,
-        first_value(weight) OVER (PARTITION BY portfolio_name, as_of_date, ticker ORDER BY trade_date)
-            AS first_weight
+        first_value(weight) OVER (
+            PARTITION BY portfolio_name, as_of_date, ticker ORDER BY trade_date
+        ) AS first_weight
     FROM contribution_to_return
 )
 SELECT

@@ -4,7 +4,9 @@ WITH recent AS (
     FROM usable_prices
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) <= 21
 ), volumes AS (
-    SELECT ticker, avg(adj_volume) FILTER (adj_volume >= 0) AS mean_volume FROM recent GROUP BY ticker
+    SELECT ticker, avg(adj_volume) FILTER (adj_volume >= 0) AS mean_volume
+    FROM recent
+    GROUP BY ticker
 )
 SELECT
     portfolio_name, as_of_date, ticker, quantity, mean_volume,

@@ -2,7 +2,8 @@
 WITH recent AS (
     SELECT *
     FROM portfolio_value_daily
-    QUALIFY row_number() OVER (PARTITION BY portfolio_name, as_of_date ORDER BY trade_date DESC) <= 63
+    QUALIFY row_number()
+        OVER (PARTITION BY portfolio_name, as_of_date ORDER BY trade_date DESC) <= 63
 )
 SELECT
     portfolio_name, as_of_date, ticker, max(r.trade_date) AS trade_date,

@@ -2,7 +2,8 @@
 WITH steps AS (
     SELECT
         portfolio_name, as_of_date,
-        lag(as_of_date) OVER (PARTITION BY portfolio_name ORDER BY as_of_date) AS previous_as_of_date
+        lag(as_of_date) OVER (PARTITION BY portfolio_name ORDER BY as_of_date)
+            AS previous_as_of_date
     FROM usable_holdings
     GROUP BY portfolio_name, as_of_date
     QUALIFY previous_as_of_date IS NOT NULL

@@ -21,7 +21,7 @@ from tidebook.functions.feed_json import (
 )
 from tidebook.functions.text import leading_date
 from tidebook.session import materialize
-from tidebook.sources.files import within
+from tidebook.sources.files import range_name, within
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import FILE_LISTING
 from tidebook.sources.tables import Table
@@ -46,7 +46,8 @@ def read_bars(
     Ticker and date come from the body, never from the path.
     """
     parsed = dated_files(files, start, end).withColumn("bar", parse_value(F.col("body"), BAR))
-    lake.log("corrupt_bar_files", parsed.where("bar IS NULL").select("file_path", "body"))
+    corrupt = parsed.where("bar IS NULL").select("file_path", "body")
+    lake.log("corrupt_bar_files", corrupt, range_name(start, end))
     return parsed.select(
         "file_path",
         "folder_date",

@@ -16,7 +16,7 @@ DETAIL_CHARACTERS = 500
 _DATE_PRICE_VOLUME = "struct<date variant, adjClose string, volume string>"
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response with the ``reason`` it is unusable and a ``detail``; both null if good."""
     rules = {
         "no_answer": F.expr("http_status IS NULL"),
@@ -36,11 +36,10 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Each unusable response once, and whether a later answer to its request ``recovered`` it."""
-    judged = materialize(judge_responses(responses))
-    last_good = (
-        judged.where("reason IS NULL").groupBy(*REQUEST).agg(F.max("fetched_at").alias("good_at"))
-    )
-    failed = judged.where("reason IS NOT NULL").distinct()
+    classified = materialize(classify_responses(responses))
+    good = classified.where("reason IS NULL")
+    last_good = good.groupBy(*REQUEST).agg(F.max("fetched_at").alias("good_at"))
+    failed = classified.where("reason IS NOT NULL").distinct()
     return spread_join(failed, last_good, REQUEST, ["response_id"], "left").selectExpr(
         "response_id",
         "run_id",

@@ -16,4 +16,5 @@ SELECT
     len(p.bars)::INT AS bar_count, strlen(p.body) AS payload_bytes,
     m.meta ->> 'ingested_at_utc' AS ingested_at_utc
 FROM (SELECT * FROM payload_folders WHERE kind = 'payload') p
-FULL JOIN (SELECT * FROM payload_folders WHERE kind = 'request_meta') m USING (partition_date, ticker)
+FULL JOIN (SELECT * FROM payload_folders WHERE kind = 'request_meta') m
+    USING (partition_date, ticker)

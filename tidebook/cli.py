@@ -136,8 +136,10 @@ def merge_landed(lake: Lakehouse, args: Namespace) -> None:
 
 
 def merge_holdings(lake: Lakehouse, args: Namespace) -> DataFrame:
-    """Upsert a folder of new CSV uploads into Silver holdings."""
+    """Upsert a folder of new CSV uploads into Silver and Gold."""
     merged = holdings.merge_uploads(lake, read_holdings_csv(lake.spark, args.folder), args.run_time)
+    changed_dates = distinct_dates(merged.where("origin != 'kept'"), "as_of_date")
+    refresh_gold(StarSchema.open(lake), changed_dates, args.benchmark)
     return merged.groupBy("origin").count()
 
 
@@ -173,7 +175,7 @@ JOBS = {
     restate: "--raw --run-time --benchmark --load",
     merge_payloads: "--folder --run-time --benchmark --load",
     merge_landed: "--start --end --run-time --benchmark --load",
-    merge_holdings: "--folder --run-time",
+    merge_holdings: "--folder --run-time --benchmark",
     sectors: "--raw --benchmark",
     audit: "",
     stream: "--job --folder --every",

@@ -21,7 +21,9 @@ def array_total(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def bisect(function: Callable[[Column], Column], low: float, high: float, steps: int = 60) -> Column:
+def bisect(
+    function: Callable[[Column], Column], low: float, high: float, steps: int = 60
+) -> Column:
     """Per row, a root of ``function`` between two ends; null unless their signs are opposite."""
     sign_at_low = F.signum(function(F.lit(low)))
 

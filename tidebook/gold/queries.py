@@ -108,7 +108,7 @@ def gold_kpi_columns_job(
     """Load the five-column performance fact, widen it on ``change_date`` and keep loading."""
     star = StarSchema(Lakehouse.scratch(spark))
     star.create_tables()
-    rows = facts.performance_of(star, _book_with_dimensions(star, data_dir))
+    rows = facts.performance_rows(star, _book_with_dimensions(star, data_dir))
     star.performance.replace_partitions(rows.where(rows.trade_date < change_date))
     star.add_kpi_columns()
     star.performance.replace_partitions(rows.where(rows.trade_date >= change_date))

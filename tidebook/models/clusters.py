@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.conventions import NEGLIGIBLE
+from tidebook.conventions import NEGLIGIBLE, PRICE_KEY
 from tidebook.functions.numbers import array_total
 from tidebook.operators.winners import keep_highest
 from tidebook.session import concurrently, materialize
@@ -24,7 +24,7 @@ def risk_clusters(risk: DataFrame, clusters: int = 5, restarts: int = 6) -> Data
     the mean of the security's cluster.
     """
     complete = risk.where(f"beta_63d IS NOT NULL AND vol_63d_ann > {NEGLIGIBLE}")
-    latest = keep_highest(complete.select("ticker", "trade_date", *_FIGURES), ["ticker"], ["trade_date"])
+    latest = keep_highest(complete.select(*PRICE_KEY, *_FIGURES), ["ticker"], ["trade_date"])
     latest = materialize(latest.hint("rebalance", "ticker").sortWithinPartitions("ticker"))
 
     tickers, *scales = latest.selectExpr(

@@ -37,10 +37,13 @@ def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_factors(spark: SparkSession, data_dir: str, series_path: str | None = None) -> DataFrame:
-    """Each security's exposure to the three main factors, whose daily series is written too."""
+    """Each security's exposure to the three main common movements of the market.
+
+    The factors' daily series is written to the new folder ``series_path``, or to scratch space.
+    """
     loadings, series = comovement.common_factors(Market.from_raw(spark, data_dir))
     path = series_path or f"{scratch_folder(spark)}/factor_series"
-    series.coalesce(1).write.mode("overwrite").parquet(path)
+    series.coalesce(1).write.parquet(path)
     return loadings
 
 

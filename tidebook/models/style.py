@@ -30,18 +30,16 @@ def style_weights(
     sectors, matrix = _level_matrix(book, levels)
     shared = book.spark.sparkContext.broadcast(matrix)
 
-    def fit_one(days: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float]:
-        level = shared.value[days - 1]
+    def fit_one(days: pa.ListScalar, totals: pa.ListScalar) -> tuple[np.ndarray, float]:
+        level, value = shared.value[days.values.to_numpy() - 1], totals.values.to_numpy()
         sector_returns = np.nan_to_num(level[1:] / level[:-1] - 1)
-        errors = sector_returns - (totals[1:] / totals[:-1] - 1)[:, None]
+        errors = sector_returns - (value[1:] / value[:-1] - 1)[:, None]
         weights = best_mix(errors)
         return weights, np.sqrt(np.mean((errors @ weights) ** 2))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            histories = zip(batch["days"], batch["totals"], strict=True)
-            fits = [fit_one(days.values.to_numpy(), totals.values.to_numpy()) for days, totals in histories]
-            weights, errors = zip(*fits, strict=True)
+            weights, errors = zip(*map(fit_one, batch["days"], batch["totals"]), strict=True)
             yield (
                 batch.drop_columns(["days", "totals"])
                 .append_column("weights", to_lists(np.array(weights)))

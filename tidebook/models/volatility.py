@@ -15,6 +15,8 @@ from tidebook.session import materialize
 VOLATILITY_FLOOR = 0.01
 # Larger daily moves count as this much, because they are mostly feed errors that do not recur.
 LARGEST_MOVE = 0.1
+# Beyond this, exp overflows a double.
+_LARGEST_EXPONENT = 700.0
 
 
 def _logged(volatility: Column) -> Column:
@@ -28,38 +30,37 @@ def forecast(risk: DataFrame, cut_off: date) -> DataFrame:
     monthly, quarterly and long-run levels, after Corsi (2009). It sees only rows whose outcome
     was known before the cut-off, and without any the recent level is the forecast.
     """
-    in_order = by_date(["ticker"])
-    move = F.expr(f"if(abs(daily_return) > {LARGEST_MOVE}, {LARGEST_MOVE}D, abs(daily_return))")
-    horizons = [in_order.rowsBetween(1 - days, 0) for days in (5, TRADING_DAYS_PER_MONTH)]
-    levels = [
-        F.col("vol_63d_ann"),
-        *(F.avg(move).over(h) * TRADING_DAYS_PER_YEAR**0.5 for h in (*horizons, so_far(["ticker"]))),
-    ]
-    gaps = [_logged(level) - _logged(F.col("vol_21d_ann")) for level in levels]
-    rows = materialize(
-        risk.withColumns(
-            {
-                "gaps": F.array(*gaps),
-                "recent_vol": F.col("vol_21d_ann"),
-                "realised_vol": F.lead("vol_21d_ann", TRADING_DAYS_PER_MONTH).over(in_order),
-                "known_on": F.lead("trade_date", TRADING_DAYS_PER_MONTH).over(in_order),
-            }
-        )
-        .where("vol_63d_ann IS NOT NULL")
-        .select(*PRICE_KEY, "recent_vol", "realised_vol", "known_on", "gaps")
-    )
-
+    rows = materialize(_with_features(risk))
     recent = _logged(F.col("recent_vol"))
-    training = rows.where(F.col("known_on") < cut_off).where("realised_vol IS NOT NULL").select(
+    training = rows.where((F.col("known_on") < cut_off) & F.isnotnull("realised_vol")).select(
         array_to_vector(F.col("gaps")).alias("features"),
         (_logged(F.col("realised_vol")) - recent).alias("label"),
     )
     estimate = F.col("recent_vol")
     if not training.isEmpty():
-        model = LinearRegression(solver="normal", regParam=1e-3, standardization=False).fit(training)
+        regression = LinearRegression(solver="normal", regParam=1e-3, standardization=False)
+        model = regression.fit(training)
         terms = (F.col("gaps")[i] * float(weight) for i, weight in enumerate(model.coefficients))
-        logged = F.least(sum(terms, recent + model.intercept), F.lit(700.0))
+        logged = F.least(sum(terms, recent + model.intercept), F.lit(_LARGEST_EXPONENT))
         estimate = F.greatest(F.exp(logged) - VOLATILITY_FLOOR, F.lit(0.0))
     return rows.where(F.col("trade_date") >= cut_off).select(
         *PRICE_KEY, "recent_vol", "realised_vol", estimate.alias("forecast_vol")
     )
+
+
+def _with_features(risk: DataFrame) -> DataFrame:
+    """Each row's ``gaps`` from its recent volatility to four other levels, and its outcome."""
+    in_order = by_date(["ticker"])
+    move = F.expr(f"if(abs(daily_return) > {LARGEST_MOVE}, {LARGEST_MOVE}D, abs(daily_return))")
+    week, month = (in_order.rowsBetween(1 - days, 0) for days in (5, TRADING_DAYS_PER_MONTH))
+    mean_moves = [F.avg(move).over(span) for span in (week, month, so_far(["ticker"]))]
+    levels = [F.col("vol_63d_ann"), *(mean * TRADING_DAYS_PER_YEAR**0.5 for mean in mean_moves)]
+    gaps = [_logged(level) - _logged(F.col("vol_21d_ann")) for level in levels]
+    return risk.select(
+        *PRICE_KEY,
+        "vol_63d_ann",
+        F.array(*gaps).alias("gaps"),
+        F.col("vol_21d_ann").alias("recent_vol"),
+        F.lead("vol_21d_ann", TRADING_DAYS_PER_MONTH).over(in_order).alias("realised_vol"),
+        F.lead("trade_date", TRADING_DAYS_PER_MONTH).over(in_order).alias("known_on"),
+    ).where("vol_63d_ann IS NOT NULL")

@@ -1,5 +1,6 @@
 """The trading calendar, and daily series packed into arrays along it."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from datetime import date
 
@@ -20,15 +21,16 @@ class TradingCalendar:
     """
 
     def __init__(self, spark: SparkSession, dates: Iterable[date]):
+        self.spark = spark
         self.dates = sorted(dates)
         self.last_day = len(self.dates)
-        columns = {
-            "day": pa.array(range(1, self.last_day + 1), pa.int32()),
-            "trade_date": pa.array(self.dates, pa.date32()),
-            "previous_date": pa.array([None, *self.dates][:-1], pa.date32()),
-        }
-        self._spans = spark.createDataFrame(pa.table(columns))
-        self.days = F.broadcast(self._spans.select("day", "trade_date"))
+        self.days = self._lookup(
+            day=pa.array(range(1, self.last_day + 1), pa.int32()),
+            trade_date=pa.array(self.dates, pa.date32()),
+        )
+
+    def _lookup(self, **columns: pa.Array) -> DataFrame:
+        return F.broadcast(self.spark.createDataFrame(pa.table(columns)))
 
     def with_day(self, rows: DataFrame) -> DataFrame:
         """Add the ``day`` of each row's ``trade_date``."""
@@ -38,24 +40,16 @@ class TradingCalendar:
         """Add the ``trade_date`` of each row's ``day``."""
         return rows.join(self.days, "day")
 
-    def with_nearest_days(self, rows: DataFrame, column: str) -> DataFrame:
-        """Place any date among the trading days.
+    def nearest_days(self, as_of_dates: list[date]) -> DataFrame:
+        """A lookup that places each ``as_of_date`` among the trading days.
 
         ``start_day`` is the first on or after it, or one past the end. ``base_day`` is the last
         on or before it, or 0.
         """
-        every_date = self._spans.selectExpr(
-            f"explode(sequence(coalesce(previous_date + 1, trade_date), trade_date)) AS {column}",
-            "day",
-            "trade_date",
-        ).selectExpr(column, "day AS start_day", f"day - int({column} < trade_date) AS base_day")
-        last_date = F.lit(max(self.dates, default=None)).cast("date")
-        days_before = F.when(F.col(column) > last_date, self.last_day).otherwise(0)
-        return rows.join(F.broadcast(every_date), column, "left").withColumns(
-            {
-                "start_day": F.coalesce("start_day", days_before + 1),
-                "base_day": F.coalesce("base_day", days_before),
-            }
+        return self._lookup(
+            as_of_date=pa.array(as_of_dates, pa.date32()),
+            start_day=pa.array([bisect_left(self.dates, d) + 1 for d in as_of_dates], pa.int32()),
+            base_day=pa.array([bisect_right(self.dates, d) for d in as_of_dates], pa.int32()),
         )
 
     def pack(self, series: DataFrame, value: str, *extra: Column, carry: bool = False) -> DataFrame:

@@ -5,9 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidebook.operators.ranking import with_standing
 from tidebook.operators.skew import spread_join
 from tidebook.session import concurrently, materialize
 
+# A larger set is ordered by many tasks instead of one.
+ITEMS_PER_TASK = 100_000
+
 # Keeps floating-point error from tightening a bound that is met exactly.
 _SLACK = 1e-9
 
@@ -42,9 +46,10 @@ def distinct_sets(rows: DataFrame, owner: list[str], item: str) -> DistinctSets:
     )
     originals = sets.select("first_owner.*", "set_id", "size", "copies")
     items = spread_join(rows, originals, owner, ["item"]).drop(*owner)
-    return DistinctSets(
-        owners, *concurrently(rows.sparkSession, lambda: materialize(sets), lambda: materialize(items))
+    computed = concurrently(
+        rows.sparkSession, lambda: materialize(sets), lambda: materialize(items)
     )
+    return DistinctSets(owners, *computed)
 
 
 def similar_sets(sets: DistinctSets, min_shared: int, min_jaccard: float) -> DataFrame:
@@ -56,14 +61,7 @@ def similar_sets(sets: DistinctSets, min_shared: int, min_jaccard: float) -> Dat
     """
     if min_shared < 1 or not 0 <= min_jaccard <= 1:
         raise ValueError("min_shared must be at least 1 and min_jaccard between 0 and 1")
-    shared_items = sets.items.groupBy("item").count().where("count > 1")
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "item")
-    # ``reach`` is the most that a set can share with another which it first meets at this item.
-    items = materialize(
-        spread_join(sets.items, shared_items, ["item"], ["set_id"]).select(
-            "item", "set_id", "size", F.row_number().over(commonest_first).alias("reach")
-        )
-    )
+    items = _with_reach(sets)
 
     def needed(size_a: str, size_b: str) -> str:
         share = min_jaccard / (1 + min_jaccard)
@@ -94,3 +92,20 @@ def similar_sets(sets: DistinctSets, min_shared: int, min_jaccard: float) -> Dat
         .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
         .where(f"shared >= {min_shared} AND jaccard >= {min_jaccard}D")
     )
+
+
+def _with_reach(sets: DistinctSets) -> DataFrame:
+    """The items held by several sets, each with its ``reach``: its rank from the set's commonest.
+
+    That is the most a set can share with another which it first meets at this item.
+    """
+    shared_items = sets.items.groupBy("item").count().where("count > 1")
+    items = spread_join(sets.items, shared_items, ["item"], ["set_id"])
+    items = items.withColumn("commonness", F.struct("count", "item"))
+    if sets.sets.where(f"size > {ITEMS_PER_TASK}").isEmpty():
+        commonest_first = Window.partitionBy("set_id").orderBy(F.desc("commonness"))
+        reach = F.row_number().over(commonest_first)
+    else:
+        items = with_standing(items, ["set_id"], "commonness", ["item"])
+        reach = F.col("higher") + 1
+    return materialize(items.select("item", "set_id", "size", reach.alias("reach")))

@@ -35,7 +35,7 @@ def spread_join(
     """Equi-join in which each frequent key of ``many`` is salted in proportion to its rows.
 
     Rows of ``many`` pick a salt from their ``spread_by`` columns and the matching rows of
-    ``other`` are repeated once per salt. Adaptive execution cannot do this job: it judges skew
+    ``other`` are repeated once per salt. Adaptive execution cannot do this job: it gauges skew
     by input bytes, not by fan-out, and skips joins that sit directly on an aggregate.
 
     ``how`` may be any join that keeps no unmatched rows of ``other``. ``many`` is read twice.

@@ -104,7 +104,9 @@ def _learn_centres(targets: DataFrame) -> np.ndarray | None:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _nearest_cells(rows: DataFrame, centres: np.ndarray, cells: np.ndarray, count: int) -> DataFrame:
+def _nearest_cells(
+    rows: DataFrame, centres: np.ndarray, cells: np.ndarray, count: int
+) -> DataFrame:
     """Repeat each row for the ``count`` of ``cells`` whose centres are most like its vector."""
     shared = rows.sparkSession.sparkContext.broadcast((cells, centres[cells]))
 

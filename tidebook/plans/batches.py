@@ -1,7 +1,7 @@
 """Loading a long price history month by month, so that a stop costs one batch at most."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +45,8 @@ def load_in_batches(
     winners = winning_bars(pending, PRICE_VALUES, F.expr("count(*) AS copies"))
     schema = f"{SILVER_PRICES}, copies bigint, month_start date"
     staging = Table(lake.spark, scratch_folder(lake.spark), schema, "month_start")
-    staging.overwrite(
-        stamp_prices(winners, run_time or datetime.now(UTC)).withColumn("month_start", F.expr(month))
-    )
+    stamped = stamp_prices(winners, run_time)
+    staging.overwrite(stamped.withColumn("month_start", F.expr(month)))
 
     staged = staging.read()
     batches = staged.groupBy("month_start").agg(F.sum("copies"), F.collect_set("trade_date"))

@@ -37,7 +37,8 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: materialize(clean_closes(bars)), lambda: materialize(clean_holdings(lines))
     )
     book = Book(Market(closes), holdings)
-    positions, performance = book.positions(book.priced()), book.histories.selectExpr("explode(days)")
+    positions = book.positions(book.priced())
+    performance = book.histories.selectExpr("explode(days)")
     return reconciliation.reconcile(
         reconciliation.silver_prices_stage(bars, closes),
         reconciliation.silver_holdings_stage(lines, holdings),

@@ -7,8 +7,11 @@ WITH spans AS (
     SELECT
         calendar_date, is_open,
         (SELECT count(*) FROM silver_prices WHERE trade_date = calendar_date) AS priced_tickers,
-        (SELECT count(*) FROM spans WHERE is_open AND calendar_date BETWEEN first_date AND last_date)
-            AS expected_tickers
+        (
+            SELECT count(*)
+            FROM spans
+            WHERE is_open AND calendar_date BETWEEN first_date AND last_date
+        ) AS expected_tickers
     FROM market_calendar
     WHERE calendar_date BETWEEN (SELECT min(first_date) FROM spans)
         AND (SELECT max(last_date) FROM spans)

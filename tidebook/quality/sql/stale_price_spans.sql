@@ -8,8 +8,9 @@ WITH islands AS (
     FROM usable_prices
 )
 SELECT
-    ticker, min(trade_date) AS span_start, max(trade_date) AS span_end, count(*)::INT AS priced_days,
-    adj_close, (count(*) FILTER (volume = 0))::INT AS zero_volume_days,
+    ticker, min(trade_date) AS span_start, max(trade_date) AS span_end,
+    count(*)::INT AS priced_days, adj_close,
+    (count(*) FILTER (volume = 0))::INT AS zero_volume_days,
     max(trade_date) = last_date AS is_ongoing
 FROM islands
 GROUP BY ticker, adj_close, island, last_date

@@ -12,7 +12,7 @@ from tidebook.functions.text import leading_date
 from tidebook.functions.times import run_stamp
 from tidebook.operators.winners import keep_highest
 from tidebook.session import concurrently
-from tidebook.sources.files import read_bar_folders, within
+from tidebook.sources.files import range_name, read_bar_folders, within
 from tidebook.sources.lakehouse import Lakehouse
 
 
@@ -111,10 +111,9 @@ def load_prices(
     bars = read_bar_folders(lake.spark, lake.bar_folder, start, end)
     dated_in_range = within(leading_date("bar_date"), start, end)
     bars = bars.where(F.coalesce(dated_in_range, F.lit(True)))
-    load = f"{start or 'first'}_{end or 'last'}" if start or end else "all"
     concurrently(
         lake.spark,
         lambda: store_prices(lake, bars, run_time, strict),
-        lambda: lake.log("rejected_bars", invalid_bars(bars, strict), load),
+        lambda: lake.log("rejected_bars", invalid_bars(bars, strict), range_name(start, end)),
     )
     return bars

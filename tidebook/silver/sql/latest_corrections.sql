@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT DISTINCT
         *,
-        try_cast(regexp_extract(bar_date, '^ *(\d{4}-\d{2}-\d{2})([T ]|$)', 1) AS DATE) AS trade_date
+        try_cast(regexp_extract(bar_date, '^ *(\d{4}-\d{2}-\d{2})([T ]|$)', 1) AS DATE)
+            AS trade_date
     FROM price_corrections
 )
 SELECT *, count(*) OVER (PARTITION BY ticker, trade_date) AS corrections

@@ -7,7 +7,8 @@ WITH versions AS (
     FROM valid_lines
     GROUP BY portfolio_name, as_of_date, ticker
 ), earlier_ids AS (
-    SELECT portfolio_name, (row_number() OVER (ORDER BY portfolio_name))::INT AS previous_portfolio_id
+    SELECT
+        portfolio_name, (row_number() OVER (ORDER BY portfolio_name))::INT AS previous_portfolio_id
     FROM versions
     WHERE stored IS NOT NULL
     GROUP BY portfolio_name

@@ -5,7 +5,9 @@ SELECT
     min(s.trade_date) AS min_dt, max(s.trade_date) AS max_dt, count(*) AS total_rows
 FROM silver_prices s
 UNION ALL
-SELECT 'one_day', row_number() OVER (ORDER BY ticker), ticker, trade_date, adj_close, NULL, NULL, NULL
+SELECT
+    'one_day', row_number() OVER (ORDER BY ticker),
+    ticker, trade_date, adj_close, NULL, NULL, NULL
 FROM silver_prices
 WHERE trade_date = DATE '2024-01-10'
 UNION ALL

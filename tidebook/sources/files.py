@@ -32,6 +32,11 @@ def within(day: Column, start: date | None, end: date | None) -> Column:
     return inside
 
 
+def range_name(start: date | None, end: date | None) -> str:
+    """A name for the load of a date range, under which its logs are kept."""
+    return f"{start or 'first'}_{end or 'last'}" if start or end else "all"
+
+
 def folder_as_of_date(path: Column) -> Column:
     """The ``D`` of a path's ``as_of_date=D`` folder; null if it has none."""
     folder = r"(?:^|/)as_of_date=([^/]*)/"
@@ -76,13 +81,17 @@ def read_holdings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file under ``folder``: its relative path, text and time of writing."""
+    """One row per non-empty file under ``folder``: its relative path, text and time of writing.
+
+    The path comes from file metadata, so a filter on it keeps the other files from being opened.
+    """
     prefix = absolute_path(spark, folder).rstrip("/") + "/"
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
     return (
         spark.read.format("binaryFile")
         .load(folder, recursiveFileLookup=True)
         .selectExpr(
-            f"substring(path, {len(prefix) + 1}) AS file_path",
+            f"substring({path}, {len(prefix) + 1}) AS file_path",
             "string(content) AS body",
             "modificationTime AS written_at",
         )

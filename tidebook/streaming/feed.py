@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.bronze.responses import judge_responses, response_bars
+from tidebook.bronze.responses import classify_responses, response_bars
 from tidebook.conventions import BENCHMARK
 from tidebook.functions.times import utc_date, utc_hour
 from tidebook.session import concurrently, materialize
@@ -36,7 +36,7 @@ class ResponseBars(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the bars not logged yet, and log the unusable responses."""
-        failed = judge_responses(batch).where("reason IS NOT NULL").distinct()
+        failed = classify_responses(batch).where("reason IS NOT NULL").distinct()
         key = ["response_id", "bar_no"]
         concurrently(
             self.spark,
@@ -63,11 +63,12 @@ class LandingMonitor(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the new landings, then recount their hours from the record."""
+        is_valid, lag = is_valid_bar(), F.datediff(utc_date("landed_at"), "trade_date")
         landings = standardize_bars(batch).select(
             "bar_id",
             utc_hour("landed_at").alias("hour_start"),
-            F.when(is_valid_bar(), F.datediff(utc_date("landed_at"), "trade_date")).alias("lag_days"),
-            (is_valid_bar() & (F.col("ticker") == self.benchmark)).alias("is_benchmark"),
+            F.when(is_valid, lag).alias("lag_days"),
+            (is_valid & (F.col("ticker") == self.benchmark)).alias("is_benchmark"),
         )
         recorded = append_unseen(self.landings, landings, ["bar_id"], "hour_start")
         counts = recorded.groupBy("month", "hour_start").agg(

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics.book import Book
 from tidebook.analytics.market import Market
-from tidebook.conventions import PRICE_KEY, SNAPSHOT
+from tidebook.conventions import SNAPSHOT
 from tidebook.functions.numbers import hash_bucket, is_usable
 from tidebook.operators.calendar import distinct_dates
 from tidebook.operators.series import daily_return, so_far
+from tidebook.operators.skew import broadcast_if_small
 from tidebook.session import materialize
 from tidebook.silver.prices import clean_closes, highest_closes
 from tidebook.sources.lakehouse import Lakehouse
@@ -63,19 +64,28 @@ class PortfolioValues(StreamingJob):
         self._publish(Book(Market(highest_closes(seen)), self.holdings).values, dates)
 
     def _publish(self, revalued: DataFrame, dates: list[date]) -> None:
-        """Replace the values of ``dates`` and redo the returns from their first month on."""
+        """Replace the values of ``dates`` and redo the returns from their first month on.
+
+        The month before supplies each snapshot's previous value. Older months are read only for
+        snapshots that it lacks.
+        """
         columns = [*SNAPSHOT, "trade_date", "portfolio_value"]
-        from_first_month = F.col("month") >= dates[0].replace(day=1)
+        first_month = dates[0].replace(day=1)
+        month_before = F.add_months(F.lit(first_month), -1)
         stored = self.values.read()
-        kept = stored.where(from_first_month & ~one_of("trade_date", dates))
-        last_before = (
-            stored.where(~from_first_month)
-            .groupBy(*SNAPSHOT)
-            .agg(F.max("trade_date"), F.max_by("portfolio_value", "trade_date"))
+        kept = stored.where((F.col("month") >= month_before) & ~one_of("trade_date", dates))
+        recent = materialize(revalued.select(*columns).union(kept.select(*columns)))
+        resumed = (
+            recent.groupBy(*SNAPSHOT)
+            .agg(F.min("trade_date").alias("earliest"))
+            .where((F.col("earliest") >= first_month) & (F.col("as_of_date") < month_before))
+        )
+        older = stored.where(F.col("month") < month_before).select(*columns)
+        rows = materialize(
+            _with_month(recent.union(older.join(broadcast_if_small(resumed), SNAPSHOT, "semi")))
+            .withColumn("daily_return", daily_return("portfolio_value", SNAPSHOT))
+            .where(F.col("month") >= first_month)
         )
-        series = revalued.select(*columns).union(kept.select(*columns)).union(last_before)
-        series = series.withColumn("daily_return", daily_return("portfolio_value", SNAPSHOT))
-        rows = materialize(_with_month(series).where(from_first_month))
         self.values.replace_partitions(rows)
         months = {day.replace(day=1) for day in dates}
         self.values.clear_partitions(months.difference(self.values.partitions_of(rows)))
@@ -110,7 +120,8 @@ class SecurityDrawdowns(StreamingJob):
             .agg(F.expr("min(trade_date) AS earliest"))
             .join(self.figures.read(), ["ticker", "bucket"])
         )
-        late, on_time = tickers.where("earliest <= seen_through"), tickers.where("earliest > seen_through")
+        late = tickers.where("earliest <= seen_through")
+        on_time = tickers.where("earliest > seen_through")
         history = self.closes.read_partitions(self.closes.partitions_of(late))
         closes = highest_closes(arrived.unionByName(history.join(late, "ticker", "left_semi")))
         stretches = _single_days(closes)
@@ -124,7 +135,7 @@ class SecurityDrawdowns(StreamingJob):
 
 def _single_days(closes: DataFrame) -> DataFrame:
     """Each close as the figures of a one-day stretch; an unusable price leaves them null."""
-    return closes.select(*PRICE_KEY, "adj_close", is_usable("adj_close").alias("usable")).selectExpr(
+    return closes.withColumn("usable", is_usable("adj_close")).selectExpr(
         "ticker",
         "int(usable) AS priced_days",
         "if(usable, trade_date, NULL) AS last_date",
@@ -138,6 +149,7 @@ def _single_days(closes: DataFrame) -> DataFrame:
 
 def _merge_stretches(stretches: DataFrame) -> DataFrame:
     """Each ticker's figures over successive stretches, of which only the first may span days."""
+    first_peak = "min_by(peak_date, (-peak_price, peak_date)) FILTER (WHERE priced_days > 0)"
     peak = F.max("peak_price").over(so_far(["ticker"]))
     return (
         stretches.withColumnRenamed("seen_through", "trade_date")
@@ -147,7 +159,7 @@ def _merge_stretches(stretches: DataFrame) -> DataFrame:
             F.expr("int(sum(priced_days)) AS priced_days"),
             F.expr("max(last_date) AS last_date"),
             F.expr("max_by(last_price, last_date) AS last_price"),
-            F.expr("min_by(peak_date, (-peak_price, peak_date)) FILTER (WHERE priced_days > 0) AS peak_date"),
+            F.expr(first_peak).alias("peak_date"),
             F.expr("max(peak_price) AS peak_price"),
             F.expr("min(least(max_drawdown, fall)) AS max_drawdown"),
             F.expr("max(trade_date) AS seen_through"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidebook.conventions import HOLDING_KEY, PRICE_KEY, PRICE_VALUES, SNAPSHOT
 from tidebook.functions.numbers import hash_bucket
 from tidebook.operators.calendar import distinct_dates
-from tidebook.operators.skew import spread_join
+from tidebook.operators.skew import broadcast_if_small, spread_join
 from tidebook.operators.winners import keep_highest
 from tidebook.session import concurrently, materialize
 from tidebook.silver.corrections import (
@@ -102,20 +102,24 @@ class PriceCorrections(StreamingJob):
 
     def _record(self, corrections: DataFrame) -> DataFrame:
         """Add unseen corrections to the history and return all it holds for their bars."""
-        arrived = materialize(corrections.distinct().withColumn("month", F.trunc("trade_date", "month")))
+        month = F.trunc("trade_date", "month")
+        arrived = materialize(corrections.distinct().withColumn("month", month))
         dates = distinct_dates(arrived)
         months = {day.replace(day=1) for day in dates}
         earlier = self.history.read_partitions(months)
-        remembered = earlier.selectExpr(*PRICE_KEY, "struct(original_adj_close) AS known").distinct()
-        current = self.lake.prices.read_partitions(dates).selectExpr(*PRICE_KEY, "adj_close stored")
-        self.history.append(
-            arrived.join(earlier, "correction_id", "left_anti")
-            .join(remembered, PRICE_KEY, "left")
-            .join(current, PRICE_KEY, "left")
-            .withColumn("original_adj_close", F.expr("nvl2(known, known.original_adj_close, stored)"))
-        )
+
         bars = arrived.select(*PRICE_KEY).distinct()
-        return self.history.read_partitions(months).join(bars, PRICE_KEY, "left_semi")
+        remembered = earlier.selectExpr(*PRICE_KEY, "original_adj_close", "true AS is_known")
+        originals = (
+            bars.join(remembered.distinct(), PRICE_KEY, "left")
+            .join(self.lake.prices.read_partitions(dates), PRICE_KEY, "left")
+            .selectExpr(*PRICE_KEY, "if(is_known, original_adj_close, adj_close) AS original")
+            .withColumnRenamed("original", "original_adj_close")
+        )
+        traced = spread_join(arrived, originals, PRICE_KEY, ["correction_id"])
+        self.history.append(traced.join(earlier, "correction_id", "left_anti"))
+        history = self.history.read_partitions(months)
+        return history.join(broadcast_if_small(bars), PRICE_KEY, "left_semi")
 
     def result(self) -> DataFrame:
         """The audit table."""
