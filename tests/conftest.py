@@ -13,9 +13,9 @@ from tidebook.sources.lakehouse import Lakehouse
 def spark():
     """A local session in a zone west of UTC, so that any dependence on the zone shows."""
     settings = {
-        "spark.master": "local[8]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.master": "local[4]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }

@@ -153,3 +153,11 @@ def test_a_layer_that_lost_a_row_does_not_reconcile(spark):
     stage = reconciliation.silver_prices_stage(bars, clean_prices(bars).limit(5))
     with pytest.raises(reconciliation.ReconciliationError, match="silver_prices"):
         reconciliation.reconcile(stage)
+
+
+def test_the_audit_of_odd_rows_finds_only_the_long_ticker(spark, odd_dir):
+    report = queries.gold_integrity_audit(spark, odd_dir).where("violations > 0")
+    assert as_set(report, "table_name", "rule", "violations") == {
+        ("dim_security", "long_ticker", 1),
+        ("fact_market_price_daily", "long_ticker", 1),
+    }

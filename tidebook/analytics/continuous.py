@@ -81,6 +81,43 @@ def time_weighted_returns(book: Book) -> DataFrame:
     )
 
 
+def turnover(book: Book) -> DataFrame:
+    """The value bought and sold between a name's successive snapshots, at the later date's prices.
+
+    ``turnover`` is the lesser of the two over the earlier snapshot's value then, so money that
+    was only paid in or out does not count. Tickers without a price by that date are left out.
+    """
+    successive = Window.partitionBy("portfolio_name").orderBy("as_of_date")
+    steps = book.snapshots.select(
+        *SNAPSHOT,
+        "parts",
+        "base_day",
+        F.lag("as_of_date").over(successive).alias("earlier"),
+        F.lead("as_of_date").over(successive).alias("later"),
+        F.lead("base_day").over(successive).alias("later_day"),
+    )
+    # A holding is the new side of its own step and the old side of the next one.
+    both_sides = """stack(2,
+        earlier, as_of_date, 0D, quantity * get(curve, base_day - first_day),
+        as_of_date, later, quantity * get(curve, later_day - first_day), 0D)
+        AS (previous_as_of_date, as_of_date, old_value, new_value)"""
+    step = [*SNAPSHOT, "previous_as_of_date"]
+    return (
+        book.with_snapshot_columns(book.priced(), steps)
+        .selectExpr("portfolio_name", "ticker", both_sides)
+        .dropna()
+        .groupBy(*step, "ticker")
+        .agg(F.expr("sum(old_value) AS old_value"), F.expr("sum(new_value - old_value) AS traded"))
+        .groupBy(*step)
+        .agg(
+            F.expr("sum(old_value) AS previous_value"),
+            F.expr("sum(greatest(traded, 0)) AS bought_value"),
+            F.expr("sum(greatest(-traded, 0)) AS sold_value"),
+            F.expr("try_divide(least(bought_value, sold_value), previous_value) AS turnover"),
+        )
+    )
+
+
 def _flows(book: Book) -> DataFrame:
     """Per snapshot that starts before the last trading day, the ``amount`` paid in at its start."""
     last_day = book.calendar.last_day

@@ -124,6 +124,11 @@ def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.value_at_risk(Book.from_raw(spark, data_dir).values)
 
 
+def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which portfolios' value at risk is broken too often, or too seldom, to be trusted."""
+    return risk.backtest(historical_var(spark, data_dir))
+
+
 def ewma_volatility(spark: SparkSession, data_dir: str, decay: float = 0.94) -> DataFrame:
     """Each portfolio's exponentially weighted volatility."""
     return risk.weighted_volatility(Book.from_raw(spark, data_dir).values, decay)
@@ -190,6 +195,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return composition.changes(_holdings(spark, data_dir))
 
 
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each portfolio bought and sold between its snapshots."""
+    return continuous.turnover(Book.from_raw(spark, data_dir, carry=True))
+
+
 def portfolio_overlap(
     spark: SparkSession, data_dir: str, min_shared: int = 3, min_jaccard: float = 0.5
 ) -> DataFrame:

@@ -20,6 +20,10 @@ from tidebook.operators.series import by_date, drawdown, so_far, with_benchmark
 
 # Two returns or drawdowns closer than this count as equal.
 _TIE = 1e-12
+# The share of days on which a 95% value at risk should be broken.
+_TAIL = 0.05
+# The 95% point of the chi-squared distribution with one degree of freedom.
+_CHI_SQUARED_95 = 3.841459
 
 
 def relative_risk(
@@ -114,6 +118,26 @@ def value_at_risk(values: DataFrame, days: int = TRADING_DAYS_PER_QUARTER) -> Da
     )
 
 
+def backtest(forecasts: DataFrame) -> DataFrame:
+    """Whether each snapshot's ``value_at_risk`` was broken about as often as it should be.
+
+    This is Kupiec's (1995) proportion-of-failures test. Too few breaches fail it as well.
+    """
+
+    def log_likelihood(rate: str) -> str:
+        hits, misses = f"breaches * ln({rate})", f"(tested_days - breaches) * ln(1 - {rate})"
+        return f"(coalesce({hits}, 0) + coalesce({misses}, 0))"
+
+    observed, promised = log_likelihood("breach_rate"), log_likelihood(f"{_TAIL}D")
+    return (
+        forecasts.groupBy(*SNAPSHOT)
+        .agg(F.expr("int(count(*)) AS tested_days"), F.expr("int(count_if(is_breach)) AS breaches"))
+        .withColumn("breach_rate", F.expr("breaches / tested_days"))
+        .withColumn("likelihood_ratio", F.expr(f"2 * ({observed} - {promised})"))
+        .withColumn("is_rejected", F.col("likelihood_ratio") > _CHI_SQUARED_95)
+    )
+
+
 def weighted_volatility(values: DataFrame, decay: float = 0.94) -> DataFrame:
     """Exponentially weighted volatility, and each return as a multiple of the day before's.
 

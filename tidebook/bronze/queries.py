@@ -32,6 +32,11 @@ def run_argument_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_report(read_raw(spark, data_dir, "ingest_runs"))
 
 
+def planned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed request that the accepted runs stand for: a downloader's work list."""
+    return runs.plan_requests(read_raw(spark, data_dir, "ingest_runs"))
+
+
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that stopped or failed runs still owe."""
     return runs.unsettled_requests(*_runs_and_responses(spark, data_dir))

@@ -56,11 +56,11 @@ def requested_ranges(runs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         check_runs(runs, benchmark)
         .where("verdict = 'accepted'")
         .withColumn("ticker", F.explode(F.array_distinct("tickers")))
-        .select("run_mode", *REQUEST)
+        .select("run_id", "run_mode", "ticker", "start_date", "end_date")
     )
 
 
-def planned_requests(runs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+def plan_requests(runs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Every request of the accepted runs: one per ticker, and in daily runs per calendar day."""
     days = "if(run_mode = 'daily', sequence(start_date, end_date), NULL)"
     return (
@@ -93,7 +93,7 @@ def unsettled_requests(
         F.expr("bool_or(has_bars) AS has_bars"),
     )
     return (
-        planned_requests(runs, benchmark)
+        plan_requests(runs, benchmark)
         .join(outcomes, REQUEST, "left")
         .where("if(run_mode = 'daily', answered, has_bars) IS NOT TRUE")
         .selectExpr(*REQUEST, "coalesce(attempts, 0) AS attempts", "last_status")

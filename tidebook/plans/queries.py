@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tidebook.bronze.landing import land_bar_log, land_holding_lines
 from tidebook.conventions import KPI_COLUMNS, SNAPSHOT
 from tidebook.functions.text import leading_date
+from tidebook.gold.integrity import audit
 from tidebook.gold.schema import StarSchema
 from tidebook.plans.backfill import portfolio_summary, rebuild_gold, run_backfill
 from tidebook.plans.batches import batch_record, load_in_batches
 from tidebook.plans.refresh import run_daily, run_restatement
 from tidebook.session import concurrently, materialize
-from tidebook.silver.holdings import store_holdings
-from tidebook.silver.prices import store_prices, valid_bars
+from tidebook.silver.holdings import clean_holdings, store_holdings
+from tidebook.silver.prices import clean_prices, stamp_prices, store_prices, valid_bars
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import read_raw
 
@@ -86,3 +87,12 @@ def restate_gold_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(star.portfolios.read(), "portfolio_id")
         .select(*SNAPSHOT, "trade_date", "date_id", *figures)
     )
+
+
+def gold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Gold and count the breaks of every key, null, length and foreign key rule in it."""
+    bars, lines = (read_raw(spark, data_dir, name) for name in ("price_bars", "raw_holdings"))
+    star = StarSchema.open(Lakehouse.scratch(spark))
+    prices = materialize(stamp_prices(clean_prices(bars), None))
+    rebuild_gold(star, prices, clean_holdings(lines))
+    return audit(star)
