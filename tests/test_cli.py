@@ -47,9 +47,10 @@ def test_commands_build_extend_and_restate_a_lakehouse(spark, tmp_path, monkeypa
         f"land-tables --raw {raw_dir}",
         f"backfill --end {DAYS[1]}",
         f"daily --day {DAYS[2]}",
-        f"restate --raw {raw_dir}",
         f"land-responses --raw {raw_dir}",
         "merge-landed",
+        "backfill",
+        f"restate --raw {raw_dir}",
         f"sectors --raw {raw_dir}",
         f"validate --day {DAYS[0]}",
         f"stream --job landing_monitor --folder {tmp_path}/inbox",

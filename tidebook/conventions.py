@@ -1,5 +1,7 @@
 """Keys, labels and market conventions shared by every layer."""
 
+from datetime import UTC, datetime
+
 BENCHMARK = "SPY"
 TRADING_DAYS_PER_YEAR = 252
 TRADING_DAYS_PER_QUARTER = 63
@@ -13,6 +15,9 @@ PRICE_SOURCE = "tiingo"
 PRICE_ENDPOINT = "/tiingo/daily/{ticker}/prices"
 HOLDINGS_SOURCE = "portfolio_csv"
 
+# Trial runs in a scratch lakehouse stamp this time, so that their results can be reproduced.
+TRIAL_RUN_TIME = datetime(2024, 7, 16, tzinfo=UTC)
+
 UNKNOWN = "Unknown"
 ALL = "ALL"
 

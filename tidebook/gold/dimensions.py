@@ -5,7 +5,7 @@ name's Silver id.
 """
 
 import logging
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,13 @@ SECURITY_DETAILS = """
 """
 
 
-def rebuild_dimensions(star: StarSchema, prices: DataFrame, holdings: DataFrame) -> dict[str, int]:
+def rebuild_dimensions(
+    star: StarSchema, prices: DataFrame, holdings: DataFrame, dates: DataFrame | None = None
+) -> dict[str, int]:
     """Replace all three dimensions, numbering members in sort order. Returns their row counts.
 
-    Ids may change, so the portfolio facts must be loaded again afterwards.
+    ``dates`` saves a scan where the trading dates are already known. Ids may change, so the
+    portfolio facts must be loaded again afterwards.
     """
 
     def rebuild(table: CatalogTable, source: DataFrame) -> int:
@@ -38,8 +41,13 @@ def rebuild_dimensions(star: StarSchema, prices: DataFrame, holdings: DataFrame)
         table.overwrite(number_rows(source.select(*natural_key).distinct(), natural_key, id_column))
         return table.read().count()
 
-    steps = [partial(rebuild, *pair) for pair in _sources(star, prices, holdings)]
-    counts = dict(zip(DIMENSIONS, concurrently(star.spark, *steps), strict=True))
+    sizes = concurrently(
+        star.spark,
+        lambda: rebuild(star.securities, prices),
+        lambda: rebuild(star.dates, prices if dates is None else dates),
+        lambda: rebuild(star.portfolios, holdings),
+    )
+    counts = dict(zip(DIMENSIONS, sizes, strict=True))
     logger.info("rebuilt the dimensions with these row counts: %s", counts)
     return counts
 
@@ -55,17 +63,12 @@ def new_members(table: CatalogTable, source: DataFrame) -> DataFrame:
 
 def extend_dimensions(star: StarSchema, prices: DataFrame, holdings: DataFrame) -> None:
     """Append new members to all three dimensions. Stored ids, and so stored facts, stay valid."""
-
-    def extend(table: CatalogTable, source: DataFrame) -> None:
-        table.append(new_members(table, source))
-
-    concurrently(star.spark, *(partial(extend, *pair) for pair in _sources(star, prices, holdings)))
-
-
-def _sources(
-    star: StarSchema, prices: DataFrame, holdings: DataFrame
-) -> list[tuple[CatalogTable, DataFrame]]:
-    return [(star.securities, prices), (star.dates, prices), (star.portfolios, holdings)]
+    concurrently(
+        star.spark,
+        lambda: star.securities.append(new_members(star.securities, prices)),
+        lambda: star.dates.append(new_members(star.dates, prices)),
+        lambda: star.portfolios.append(new_members(star.portfolios, holdings)),
+    )
 
 
 def list_members(star: StarSchema) -> DataFrame:

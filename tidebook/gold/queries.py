@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics.book import Book
 from tidebook.analytics.market import Market
-from tidebook.conventions import BENCHMARK
+from tidebook.conventions import BENCHMARK, TRIAL_RUN_TIME
 from tidebook.gold import dimensions, facts
 from tidebook.gold.integrity import enforce, orphan_report, rule_report
 from tidebook.gold.schema import StarSchema
 from tidebook.operators.ranking import number_rows
-from tidebook.session import concurrently
+from tidebook.session import concurrently, materialize
 from tidebook.silver.holdings import clean_holdings, store_holdings
 from tidebook.silver.prices import clean_closes, store_prices
 from tidebook.sources.lakehouse import Lakehouse
@@ -28,17 +28,20 @@ def _bars_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def _book_with_dimensions(star: StarSchema, data_dir: str, benchmark: str = BENCHMARK) -> Book:
     bars, lines = _bars_and_lines(star.spark, data_dir)
-    closes, holdings = clean_closes(bars), clean_holdings(lines)
+    market = Market(clean_closes(bars), benchmark)
+    calendar, holdings = concurrently(
+        star.spark, lambda: market.calendar, lambda: materialize(clean_holdings(lines))
+    )
     book, _ = concurrently(
         star.spark,
-        lambda: Book(Market(closes, benchmark), holdings),
-        lambda: dimensions.rebuild_dimensions(star, closes, holdings),
+        lambda: Book(market, holdings),
+        lambda: dimensions.rebuild_dimensions(star, market.closes, holdings, calendar.days),
     )
     return book
 
 
 def gold_price_fact_job(
-    spark: SparkSession, data_dir: str, run_time: datetime | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Set up the star schema over Silver and load the price fact, twice, as a rerun would."""
     lake = Lakehouse.scratch(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.bronze.landing import land_bar_log, land_holding_lines
-from tidebook.conventions import KPI_COLUMNS, SNAPSHOT
+from tidebook.conventions import KPI_COLUMNS, SNAPSHOT, TRIAL_RUN_TIME
 from tidebook.functions.text import leading_date
 from tidebook.gold.integrity import audit
 from tidebook.gold.schema import StarSchema
@@ -36,7 +36,7 @@ def _loaded_star(spark: SparkSession, bars: DataFrame, lines: DataFrame) -> Star
 def full_backfill_run(
     spark: SparkSession,
     data_dir: str,
-    run_time: datetime | None = None,
+    run_time: datetime = TRIAL_RUN_TIME,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:

@@ -15,6 +15,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike the legacy INT96, this type has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The jobs run many short stages; these three trim the fixed cost of each.
+    "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,8 +43,6 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.hive.gatherFastStats": "false",
         # A small shuffle often feeds much work: days to expand, or a file for each date.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-        # Unlike the legacy INT96, this type has statistics, so time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Feed JSON may repeat a name inside a nested object; the last value counts.
         "spark.sql.variant.allowDuplicateKeys": "true",
     }

@@ -11,7 +11,7 @@ from tidebook.functions.rules import Rules, first_broken, none_broken
 from tidebook.functions.text import leading_date
 from tidebook.functions.times import run_stamp
 from tidebook.operators.winners import keep_highest
-from tidebook.session import concurrently
+from tidebook.session import concurrently, materialize
 from tidebook.sources.files import range_name, read_bar_folders, within
 from tidebook.sources.lakehouse import Lakehouse
 
@@ -105,12 +105,12 @@ def load_prices(
 ) -> DataFrame:
     """Load Silver from the Bronze bar folders, log the invalid bars and return all bars read.
 
-    A date range limits the folders. A bar filed inside the range but dated outside it is left
-    out; writing it would replace that whole date with one row.
+    The JSON is parsed once, and a date range limits the folders. A bar filed inside the range but
+    dated outside it is left out; writing it would replace that whole date with one row.
     """
     bars = read_bar_folders(lake.spark, lake.bar_folder, start, end)
     dated_in_range = within(leading_date("bar_date"), start, end)
-    bars = bars.where(F.coalesce(dated_in_range, F.lit(True)))
+    bars = materialize(bars.where(F.coalesce(dated_in_range, F.lit(True))))
     concurrently(
         lake.spark,
         lambda: store_prices(lake, bars, run_time, strict),

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.bronze.landing import land_bar_log, land_holding_lines
-from tidebook.conventions import BENCHMARK, PRICE_KEY, PRICE_VALUES
+from tidebook.conventions import BENCHMARK, PRICE_KEY, PRICE_VALUES, TRIAL_RUN_TIME
 from tidebook.silver.corrections import merge_payloads, restate_prices
 from tidebook.silver.holdings import load_holdings, merge_uploads, store_holdings
 from tidebook.silver.prices import load_prices, store_prices
@@ -26,7 +26,7 @@ def _lakehouse_with_prices(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 
 def silver_prices_job(
-    spark: SparkSession, data_dir: str, run_time: datetime | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Land the bars as Bronze JSON, load Silver from there and return the stored prices."""
     lake = Lakehouse.scratch(spark)
@@ -36,7 +36,7 @@ def silver_prices_job(
 
 
 def silver_holdings_job(
-    spark: SparkSession, data_dir: str, run_time: datetime | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
 ) -> DataFrame:
     """Land the uploads as Bronze CSV, load Silver from there and return the stored holdings."""
     lake = Lakehouse.scratch(spark)

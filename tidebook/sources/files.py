@@ -20,10 +20,15 @@ CSV_FORMAT = {
 }
 
 
-def within(day: Column, start: date | None, end: date | None) -> Column:
-    """True for days in an inclusive range, either end of which may be open."""
+def check_range(start: date | None, end: date | None) -> None:
+    """Refuse a date range that ends before it starts."""
     if start and end and end < start:
         raise ValueError(f"the end date {end} is before the start date {start}")
+
+
+def within(day: Column, start: date | None, end: date | None) -> Column:
+    """True for days in an inclusive range, either end of which may be open."""
+    check_range(start, end)
     inside = F.lit(True)
     if start:
         inside &= day >= start
