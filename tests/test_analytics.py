@@ -89,6 +89,11 @@ def test_weighted_volatility_follows_its_recursion_across_blocks(spark, decay):
     assert actual == pytest.approx([math.sqrt(252 * variance) for variance in variances], rel=1e-10)
 
 
+def test_figures_that_need_carried_prices_refuse_a_plain_book(spark):
+    with pytest.raises(ValueError, match="carry=True"):
+        continuous.time_weighted_returns(book_of(market_of(spark, AAA=[1, 2]), AAA=1))
+
+
 def test_a_crowd_of_identical_portfolios_is_one_family(spark):
     crowd = spark.range(30_000).selectExpr(
         "format_string('P%05d', id DIV 3) AS portfolio_name",

@@ -66,6 +66,7 @@ class Book:
         if holdings_per_part < 2:
             raise ValueError("a part must have room for at least two holdings")
         self.spark = market.spark
+        self._carry = carry
         self._per_part = holdings_per_part
         curve_bytes, holding_count = concurrently(
             self.spark,
@@ -122,6 +123,11 @@ class Book:
         self.holdings = materialize(sized.withColumn("part", part))
         return rows
 
+    def require_carry(self) -> None:
+        """Guard a figure that would be silently wrong on curves with gaps."""
+        if not self._carry:
+            raise ValueError("this figure needs a Book made with carry=True")
+
     @cached_property
     def snapshots(self) -> DataFrame:
         """Each snapshot's ``holding_count``, ``parts``, ``start_day`` and ``base_day``."""

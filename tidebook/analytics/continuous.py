@@ -39,6 +39,7 @@ def _value_between(
 
 def carried_values(book: Book) -> DataFrame:
     """Each snapshot's value on every trading day, and how much of it rests on stale prices."""
+    book.require_carry()
     is_stale = "NOT is_quoted[day - first_day]"
     valued = _value_between(
         book,
@@ -64,6 +65,7 @@ def time_weighted_returns(book: Book) -> DataFrame:
     A snapshot is in force from the day after its as-of date through the next one's. Each return
     compares the same quantities on two successive trading days.
     """
+    book.require_carry()
     in_force = book.snapshots.select(
         *SNAPSHOT,
         "parts",
@@ -87,6 +89,7 @@ def turnover(book: Book) -> DataFrame:
     ``turnover`` is the lesser of the two over the earlier snapshot's value then, so money that
     was only paid in or out does not count. Tickers without a price by that date are left out.
     """
+    book.require_carry()
     successive = Window.partitionBy("portfolio_name").orderBy("as_of_date")
     steps = book.snapshots.select(
         *SNAPSHOT,
@@ -150,6 +153,7 @@ def money_weighted_returns(book: Book) -> DataFrame:
     snapshot that cannot be priced at its start are left out. A name has at most one payment per
     date, so its equation fits in one row.
     """
+    book.require_carry()
     last_date = F.lit(max(book.calendar.dates, default=None)).cast("date")
     accounts = (
         _flows(book)

@@ -123,6 +123,7 @@ def book_rollup(book: Book, profiles: DataFrame) -> DataFrame:
     group over one span of days per snapshot, so spans are counted before they expand into days.
     That makes the distinct counts exact without ever listing holdings by day.
     """
+    book.require_carry()
     last_day = book.calendar.last_day
     in_force = book.snapshots.select(
         *SNAPSHOT,

@@ -53,7 +53,7 @@ def read_bars(
         "folder_date",
         F.isnull("bar").alias("is_corrupt"),
         string_value(F.col("bar.ticker")).alias("ticker"),
-        leading_date("string(bar.date)").alias("trade_date"),
+        leading_date("bar.date").alias("trade_date"),
         *bar_numbers(F.col("bar")),
     )
 

@@ -3,25 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LEADING_DATE = r"^ *(?!0000)\d\d\d\d-\d\d-\d\d(?![^T ])"
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 _ASCII_WHITE_SPACE = " \t\n\r\f\v"
 
 
+def parse_once(parsed: Column) -> Column:
+    """``parsed`` as a new column that later filters read instead of computing it again.
+
+    Spark copies an expression into every filter on its result, but not through a generator.
+    """
+    return F.explode_outer(F.array(parsed))
+
+
 def leading_date(column: str) -> Column:
-    """The real ``YYYY-MM-DD`` date that opens a text column, alone or before ``T`` or a space.
+    """The real ``YYYY-MM-DD`` date that opens a column's text, alone or before ``T`` or a space.
 
-    A time and zone after it are ignored, so a bar never moves to a neighbouring day. The cast
-    checks digits and calendar; the conditions shut out the shorter forms that it also takes.
-    This runs on every bar, where a regular expression would double the cost of the scan.
+    A time and zone after it are ignored, so a bar never moves to a neighbouring day.
     """
-    text = f"ltrim({column})"
-    return F.expr(
-        f"""CASE WHEN substring({text}, 5, 1) = '-' AND substring({text}, 8, 1) = '-'
-                  AND substring({text}, 10, 1) BETWEEN '0' AND '9'
-                  AND substring({text}, 11, 1) IN ('T', '', ' ') AND {text} >= '0001'
-                 THEN try_cast(substring({text}, 1, 10) AS date) END"""
-    )
+    text = F.col(column).cast("string")
+    return F.when(text.rlike(_LEADING_DATE), text.try_cast("date"))
 
 
 def exact_date(column: str) -> Column:

@@ -69,8 +69,9 @@ class TradingCalendar:
         if carry:
             arrays.append(f"{along_days('true', 'false')} AS is_quoted")
         points = F.expr(f"sort_array(collect_list(struct(day, {value} AS value))) AS points")
+        # Partial lists would shrink nothing, so the rows are moved first and listed once.
         return (
-            self.with_day(series)
+            self.with_day(series.repartition("ticker"))
             .groupBy("ticker")
             .agg(points, *extra)
             .selectExpr("* EXCEPT (points)", "points[0].day AS first_day", *arrays)

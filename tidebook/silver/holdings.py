@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidebook.conventions import HOLDING_KEY, HOLDINGS_SOURCE
 from tidebook.functions.numbers import is_usable
 from tidebook.functions.rules import Rules, first_broken, none_broken
-from tidebook.functions.text import clean_ticker, decimal_number, leading_date
+from tidebook.functions.text import clean_ticker, decimal_number, leading_date, parse_once
 from tidebook.functions.times import run_stamp
 from tidebook.operators.calendar import distinct_dates
 from tidebook.operators.ranking import number_rows
@@ -21,13 +21,12 @@ from tidebook.sources.tables import one_of
 
 def standardize_lines(lines: DataFrame) -> DataFrame:
     """Clean and type the four fields of raw lines, keeping each whole line in ``raw``."""
-    return lines.withColumn("raw", F.struct("*")).withColumns(
-        {
-            "portfolio_name": F.trim("portfolio_name"),
-            "as_of_date": leading_date("as_of_date"),
-            "ticker": clean_ticker(F.col("ticker")),
-            "quantity": decimal_number(F.col("quantity"), non_finite=True),
-        }
+    return (
+        lines.withColumn("raw", F.struct("*"))
+        .withColumn("portfolio_name", F.trim("portfolio_name"))
+        .withColumn("as_of_date", parse_once(leading_date("as_of_date")))
+        .withColumn("ticker", clean_ticker(F.col("ticker")))
+        .withColumn("quantity", parse_once(decimal_number(F.col("quantity"), non_finite=True)))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidebook.conventions import PRICE_KEY, PRICE_SOURCE, PRICE_VALUES
 from tidebook.functions.numbers import is_usable
 from tidebook.functions.rules import Rules, first_broken, none_broken
-from tidebook.functions.text import leading_date
+from tidebook.functions.text import leading_date, parse_once
 from tidebook.functions.times import run_stamp
 from tidebook.operators.winners import keep_highest
 from tidebook.session import concurrently, materialize
@@ -22,7 +22,8 @@ def standardize_bars(bars: DataFrame) -> DataFrame:
     Tickers stay as the feed sent them.
     """
     names = {f"{name}_price": name for name in ("open", "high", "low", "close")}
-    return bars.withColumnsRenamed(names).withColumn("trade_date", leading_date("bar_date"))
+    trade_date = parse_once(leading_date("bar_date"))
+    return bars.withColumnsRenamed(names).withColumn("trade_date", trade_date)
 
 
 def _rules(strict: bool) -> Rules:

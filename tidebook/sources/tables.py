@@ -79,9 +79,12 @@ class Table:
 
     def clear_partitions(self, values: Iterable[PartitionValue]) -> None:
         """Overwrite partitions with no rows, which ``replace_partitions`` cannot express."""
-        for value in values:
+        folders = [f"{self.path}/{self.partition_by}={value}" for value in values]
+        written_before = [folder for folder in folders if folder_exists(self.spark, folder)]
+        for folder in written_before:
             nothing = self.spark.read.schema(self.schema).parquet().drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
+            nothing.write.mode("overwrite").parquet(folder)
+        if written_before:
             self._after_write()
 
     def _write(self, rows: DataFrame, mode: str, overwrite: str) -> None:
