@@ -16,6 +16,7 @@ from tests.rows import (
     write_raw,
 )
 from tidebook import cli
+from tidebook.analytics.book import Book
 from tidebook.gold.schema import StarSchema
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.streaming.feed import LandingMonitor
@@ -35,13 +36,17 @@ def test_commands_build_extend_and_restate_a_lakehouse(spark, tmp_path, monkeypa
     raw_dir = write_raw(
         tmp_path / "raw",
         price_bars=bars,
-        raw_holdings=[line("Index", DAYS[0], "SPY", 2)],
+        raw_holdings=[line("Index", DAYS[0], "SPY", 3)],
         price_corrections=[correction("SPY", DAYS[1], 5.0)],
         ingest_runs=[run(1, "daily", "SPY", last, last)],
         feed_responses=[response(1, "SPY", last, last, [{"date": last, "adjClose": 15}])],
     )
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("price_bars", bars), tmp_path / "inbox" / "bars.parquet")
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / "new.csv").write_text(
+        f"portfolio_name,as_of_date,ticker,quantity\nIndex,{DAYS[0]},SPY,2\n"
+    )
     root = str(tmp_path / "my lake")
     for command in (
         f"land-tables --raw {raw_dir}",
@@ -51,6 +56,7 @@ def test_commands_build_extend_and_restate_a_lakehouse(spark, tmp_path, monkeypa
         "merge-landed",
         "backfill",
         f"restate --raw {raw_dir}",
+        f"merge-holdings --folder {tmp_path}/uploads",
         f"sectors --raw {raw_dir}",
         f"validate --day {DAYS[0]}",
         f"stream --job landing_monitor --folder {tmp_path}/inbox",
@@ -60,6 +66,7 @@ def test_commands_build_extend_and_restate_a_lakehouse(spark, tmp_path, monkeypa
     lake = Lakehouse.under(spark, root)
     values = as_set(StarSchema.open(lake).performance.read(), "trade_date", "portfolio_value")
     assert values == set(zip(DAYS, [20, 10, 20, 30], strict=True))
+    assert as_set(Book.from_lakehouse(lake).values, "trade_date", "portfolio_value") == values
     assert as_set(LandingMonitor(lake).result(), "bars") == {(3,)}
 
     cli.main(["query", "landed_counts", "--raw", raw_dir, "--output", f"{tmp_path}/counts"])

@@ -42,10 +42,21 @@ def nearest_neighbours(
         return queries.limit(0).selectExpr("ticker", "1 place", "ticker peer", "0D similarity")
 
     filed = materialize(_nearest_cells(targets, centres, np.arange(len(centres)), 1))
-    sizes = dict(filed.groupBy("cell").count().collect())
-    occupied = np.array(sorted(sizes))
+    occupied = np.array(sorted(row.cell for row in filed.select("cell").distinct().collect()))
     probing = materialize(_nearest_cells(queries, centres, occupied, max(probes, count + 1)))
 
+    ranking = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer")
+    return (
+        _best_per_tile(probing, filed, count + 1, tile_rows)
+        .where("ticker != peer")
+        .select("ticker", F.row_number().over(ranking).alias("place"), "peer", "similarity")
+        .where(F.col("place") <= count)
+    )
+
+
+def _best_per_tile(probing: DataFrame, filed: DataFrame, count: int, tile_rows: int) -> DataFrame:
+    """Each query's best matches in every tile: a block of a cell's queries and a shard of it."""
+
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS {name}s"))
 
@@ -64,7 +75,7 @@ def nearest_neighbours(
         similarity = np.empty(0)
         if asking.num_rows and offered.num_rows:
             scores = to_matrix(asking["vector"]) @ to_matrix(offered["vector"]).T
-            best = largest_per_row(scores, count + 1)
+            best = largest_per_row(scores, count)
             rows, columns = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
             similarity = scores[rows, columns]
         return pa.table(
@@ -76,15 +87,11 @@ def nearest_neighbours(
         )
 
     tile = ["cell", "block", "shard"]
-    ranking = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer")
     return (
         tiled(probing, "block", "shard")
         .groupBy(*tile)
         .cogroup(tiled(filed, "shard", "block").groupBy(*tile))
         .applyInArrow(search, "ticker string, peer string, similarity double")
-        .where("ticker != peer")
-        .select("ticker", F.row_number().over(ranking).alias("place"), "peer", "similarity")
-        .where(F.col("place") <= count)
     )
 
 
