@@ -18,12 +18,23 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts end to end, and the offsets between them. Null counts as empty."""
-    texts = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+def packed_values(
+    cells: pa.Array | pa.ChunkedArray, kind: type[np.generic]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Strings or binaries end to end as numbers, and the offsets between. Null counts as empty."""
+    cells = cells.cast(pa.large_binary()).fill_null(b"")
+    if isinstance(cells, pa.ChunkedArray):
+        cells = cells.combine_chunks()
+    _, offsets, data = cells.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[cells.offset : cells.offset + len(cells) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(kind)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
+def packed_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The runs that ``offsets`` cut ``values`` into, as binaries, which Spark moves unopened."""
+    buffers = map(pa.py_buffer, ((offsets * values.itemsize).astype(np.int32), values))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
 def list_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

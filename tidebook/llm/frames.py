@@ -50,6 +50,16 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen and ordered by their hashes, so alike in every run.
+
+    A filter thins the rows first, or else every task would hand over ``size`` of its own.
+    """
+    draw = F.xxhash64(*rows.columns)
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
+    return thinned.orderBy(draw).limit(size)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and continue from that table.
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidebook.llm.batches import ranges, sums_between, utf8_bytes
+from tidebook.llm.batches import packed_values, ranges, sums_between
 from tidebook.llm.words import Words
 
 REPEAT_WINDOW = 5
@@ -58,6 +58,7 @@ def _measure(texts: pa.Array) -> pa.Array:
     words = Words(texts)
     lowered = pc.ascii_lower(words.vocabulary)
     stop_words = pa.array(STOP_WORDS, lowered.type)
+    is_bare_mark = pc.equal(pc.ascii_ltrim(lowered, string.punctuation), "")
     counts = {
         "n_words": words.counts,
         **_byte_counts(texts),
@@ -65,13 +66,13 @@ def _measure(texts: pa.Array) -> pa.Array:
         "n_repeat_words": _repeat_words(words),
         "n_stutters": _stutters(words),
         "n_stop_words": words.count_where(pc.is_in(lowered, stop_words)),
-        "n_bare_marks": words.count_where(pc.equal(pc.ascii_ltrim(lowered, string.punctuation), "")),
+        "n_bare_marks": words.count_where(is_bare_mark),
     }
     return pa.StructArray.from_arrays([pa.array(counts[n], pa.int64()) for n in SIGNALS], SIGNALS)
 
 
 def _byte_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-    data, offsets = utf8_bytes(texts)
+    data, offsets = packed_values(texts, np.uint8)
     histograms = np.zeros((len(texts), 256), np.int64)
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):
         histograms[row] = np.bincount(data[start:end], minlength=256)

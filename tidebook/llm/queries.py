@@ -6,14 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm.frames import DOCUMENT_KEY, attach, keyed_texts, text_or_empty
+from tidebook.llm.html_text import extract_main_text
+from tidebook.llm.jaccard import near_duplicate_groups
 from tidebook.llm.license_templates import BASE_PHRASES
 from tidebook.llm.licenses import WORD, license_spans
 from tidebook.llm.line_dedup import dropped_count, keep_bitmaps, kept_text
+from tidebook.llm.neighbours import build_index
+from tidebook.llm.packing import pack_sequences
+from tidebook.llm.piece_model import PieceModel
+from tidebook.llm.pieces import decode_pieces, encode_pieces
 from tidebook.llm.quality import score_quality
+from tidebook.llm.secret_examples import starter_findings
+from tidebook.llm.secret_scan import scan_secrets, train_secret_filter
 from tidebook.llm.token_counts import count_tokens
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
+SEQUENCE_TOKENS = 2048
+NEIGHBOURS = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,3 +99,62 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "quality"),
     )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page, without the furniture around it."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all vectors for each one whose id is divisible by 100.
+
+    ``recall`` is what the search reached against brute force on the queries used to tune it.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where("vec_id % 100 = 0")
+    index = build_index(vectors)
+    probes, recall = index.calibrate(queries, NEIGHBOURS)
+    return index.search(queries, NEIGHBOURS, probes).withColumn("recall", F.lit(recall))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, goes among the training sequences."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Pack documents by their token counts, with equal texts as the clusters to keep apart."""
+    items = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("cluster"))
+    return pack_sequences(count_tokens(items, tokenizer_file(BYTE_BPE)), SEQUENCE_TOKENS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids under merge dropout, and whether they decode to its text."""
+    model = PieceModel(tokenizer_file(PIECE_BPE))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        (F.col("decoded") == text_or_empty()).alias("lossless"),
+        "pieces",
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and a digest of its text once they are redacted."""
+    forest = train_secret_filter(starter_findings(spark))
+    return scan_secrets(read_table(spark, data_dir, "documents"), forest).select(
+        "doc_id",
+        "scan.n_candidates",
+        F.size("scan.secrets").cast("long").alias("n_secrets"),
+        "scan.secrets",
+        F.sha2(F.coalesce("scan.redacted", text_or_empty()), 256).alias("redacted_sha256"),
+    )

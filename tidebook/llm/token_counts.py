@@ -15,8 +15,8 @@ from tidebook.llm.batches import in_small_batches
 # The published pattern by which byte-level BPE cuts a text into words before merging.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_CACHED_WORDS = 500_000
-_CACHED_WORD_LENGTH = 64
+_CACHED_WORDS = 1_200_000
+_CACHED_WORD_BYTES = 40
 
 # For each symbol, the symbols that may follow it, each with the merge's rank and product.
 Merges = list[dict[int, tuple[int, int]]]
@@ -30,11 +30,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, output: str = "n_tokens")
     Every row is counted on its own and keeps its other columns. Nothing is shuffled.
     """
     merges, specials = read_tokenizer(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast(merges)
+    # Each worker process fills its own copy of the empty cache, and keeps it from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast((merges, specials, {}))
 
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(shared.value, specials)
+        counter = TokenCounter(*shared.value)
         for texts in batches:
             yield pa.array([counter.count(text or "") for text in texts.to_pylist()], pa.int64())
 
@@ -66,28 +67,31 @@ def _byte_characters() -> dict[int, str]:
     return visible | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
 
 
-class TokenCounter(dict):
-    """Counts the tokens of texts, remembering the counts of a bounded number of short words."""
+class TokenCounter:
+    """Counts the tokens of texts, keeping those of a bounded number of short words in a cache."""
 
-    def __init__(self, merges: Merges, specials: list[str]) -> None:
-        self._merges = merges
+    def __init__(self, merges: Merges, specials: list[str], cache: dict[str, int]) -> None:
+        self._merges, self._cache = merges, cache
         self._words = regex.compile(_WORD).findall
         longest_first = sorted(specials, key=len, reverse=True)
         self._split = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)").split
 
     def count(self, text: str) -> int:
         """The tokens between the special strings of ``text``, plus one for each of those."""
-        parts = self._split(text)
-        tokens = sum(sum(map(self.__getitem__, self._words(part, concurrent=False))) for part in parts)
-        return tokens + len(parts) - 1
+        parts, cached = self._split(text), self._cache.get
+        tokens = len(parts) - 1
+        for part in parts:
+            for word in self._words(part, concurrent=False):
+                tokens += cached(word) or self._count_word(word)
+        return tokens
 
-    def __missing__(self, word: str) -> int:
+    def _count_word(self, word: str) -> int:
         symbols = word.encode()
         tokens = len(symbols) - count_merges(symbols, self._merges)
-        if len(word) <= _CACHED_WORD_LENGTH:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = tokens
+        if len(symbols) <= _CACHED_WORD_BYTES:
+            if len(self._cache) >= _CACHED_WORDS:
+                self._cache.clear()
+            self._cache[word] = tokens
         return tokens
 
 
