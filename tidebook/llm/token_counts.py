@@ -9,6 +9,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidebook.llm.batches import in_small_batches
 
@@ -72,7 +73,7 @@ class TokenCounter:
 
     def __init__(self, merges: Merges, specials: list[str], cache: dict[str, int]) -> None:
         self._merges, self._cache = merges, cache
-        self._words = regex.compile(_WORD).findall
+        self._find_words = regex.compile(_WORD).findall
         longest_first = sorted(specials, key=len, reverse=True)
         self._split = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)").split
 
@@ -81,10 +82,21 @@ class TokenCounter:
         parts, cached = self._split(text), self._cache.get
         tokens = len(parts) - 1
         for part in parts:
-            for word in self._words(part, concurrent=False):
+            for word in self._words(part):
                 tokens += cached(word) or self._count_word(word)
         return tokens
 
+    def _words(self, text: str) -> list[str]:
+        """Regex engines disagree on which of the newest characters are letters.
+
+        So a text with anything but long-established, printable characters is cut by the slower
+        splitter that the vocabulary was made with.
+        """
+        if text.isascii() or text.replace("\n", "").isprintable():
+            return self._find_words(text, concurrent=False)
+        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        return [text[start:end] for _, (start, end) in spans]
+
     def _count_word(self, word: str) -> int:
         symbols = word.encode()
         tokens = len(symbols) - count_merges(symbols, self._merges)
