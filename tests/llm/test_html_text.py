@@ -31,7 +31,7 @@ LAYOUTS = {
     "table": f"""<table><tr><td class="l">{LINKS}<td class="m">{STORY}
         <td class="r">Buy now.</table>""",
     "headline apart": f'<div><div class="t"><h1>The headline</h1></div><div>{BODY}</div></div>',
-    "page in a form": f"<form><div>{LINKS}</div><div class=x>{STORY}</div><button>Go</button></form>",
+    "page in a form": f"<form><div>{LINKS}</div><div id=x>{STORY}</div><button>Go</button></form>",
     "clutter inside": f"""<article>{STORY}<div>{LINKS}</div><form><p>Sign up, now.</p></form>
         <p hidden>No.</p><p style="display: none">No.</p><script>var p = "<p>No.</p>"</script>
         <!-- No. --><section id="comments"><article>{CHATTER}</article></section></article>""",

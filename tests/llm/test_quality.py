@@ -66,7 +66,8 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, large_dir):
 
 def test_one_failed_rule_does_not_reject_a_document_but_several_do(spark):
     clean = [(n, prose(n)) for n in range(200)] + [(200, prose(200).upper())]
-    # The junk is made up for the test.
+    # The telephone number and the junk are made up for the test.
+    clean.append((201, f"{prose(201, 9)} +1 (000) 555-0100 0000111122223333"))
     junk = [(300 + n, prose(n).replace(" ", "### ")) for n in range(20)]
     junk += [(400 + n, prose(n).upper().replace(" ", "!! ")) for n in range(20)]
     docs = documents(spark, clean + junk + odd_documents())

@@ -67,7 +67,8 @@ def _template_grams(
         spark.range(1, numPartitions=1)
         .select(F.inline(listed).alias("template", "label", "text"))
         .select("template", "label", _words("text").alias("words"))
-        .withColumns({"length": F.size("words"), "width": F.least(F.size("words"), F.lit(gram_words))})
+        .withColumn("length", F.size("words"))
+        .withColumn("width", F.least("length", F.lit(gram_words)))
         .where("length > 0")
         .withColumn("place", F.explode(F.expr("sequence(0, length - width)")))
         .select(

@@ -70,8 +70,8 @@ class PartitionIndex:
         shards = self._tiles(self.sizes)
         blocks = self._tiles(_part_sizes(visits, self.router.parts))
         tile = ("part", "shard", "block")
-        asked = visits.select("*", _one_of(blocks).alias("block"), _each_of(shards).alias("shard"))
-        held = self.rows.select("*", _one_of(shards).alias("shard"), _each_of(blocks).alias("block"))
+        asked = visits.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
+        held = self.rows.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
         found = asked.groupBy(*tile).cogroup(held.groupBy(*tile))
         found = found.applyInArrow(
             lambda left, right: _rerank(left, right, k),

@@ -2,7 +2,9 @@
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ def pack_sequences(items: DataFrame, capacity: int, shard_pieces: int = 2048) ->
 
     A document whose size is null or not positive gives one row of 0 tokens without a bin. Repeated
     rows are each packed, ids may be null, and other columns are ignored. Pieces are dealt by hash
-    into shards of about ``shard_pieces``, so no source or cluster can crowd a task, and each shard
-    is packed longest first. Ties go by id, and the result does not depend on the partitioning.
+    into shards of about ``shard_pieces``, so no source or cluster can crowd a task, and in each the
+    hardest to place go first. Ties go by id, and the result does not depend on the partitioning.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -86,7 +88,9 @@ def _pieces(counted: DataFrame, capacity: int) -> DataFrame:
 def _pack_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:
     shard = pieces["shard"][0].as_py()
     ties = [(name, "ascending") for name in ("doc_id", "start_token", "source", "cluster")]
-    pieces = pieces.drop_columns("shard").sort_by([("n_tokens", "descending"), *ties])
+    pieces = pieces.append_column("difficulty", _difficulties(pieces, capacity))
+    pieces = pieces.sort_by([("difficulty", "descending"), *ties, ("n_tokens", "descending")])
+    pieces = pieces.drop_columns(["shard", "difficulty"])
     sizes = [size for size in pieces["n_tokens"].to_pylist() if size]
     placements = best_fit(sizes, _bits(pieces["source"]), _bits(pieces["cluster"]), capacity)
     unplaced = [None] * (len(pieces) - len(sizes))
@@ -96,6 +100,20 @@ def _pack_shard(pieces: pa.Table, capacity: int, shards: int) -> pa.Table:
     return pieces.append_column("bin_offset", pa.array(offsets, pa.int64()))
 
 
+def _difficulties(pieces: pa.Table, capacity: int) -> pa.Array:
+    """The share of a bin that each piece fills, plus the share of the shard that it conflicts with.
+
+    By length alone, the short pieces of a dominant source would come last, find that source in
+    every open bin, and each open a new one.
+    """
+    sizes = pieces["n_tokens"].to_numpy()
+    rivals = np.zeros(len(pieces))
+    for labels in (pieces["source"].to_pylist(), pieces["cluster"].to_pylist()):
+        counts = Counter(label for label in labels if label is not None)
+        rivals = np.maximum(rivals, [counts[label] for label in labels])
+    return pa.array(np.where(sizes > 0, sizes / capacity + rivals / len(pieces), 0))
+
+
 def _bits(labels: pa.ChunkedArray) -> list[int]:
     """A bit of its own for each distinct label in the shard, and none for null."""
     bits = {None: 0}

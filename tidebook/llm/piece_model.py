@@ -31,7 +31,8 @@ class PieceModel:
 
         ids = range(file.get_piece_size())
         special = {self.unknown, *self.byte_ids.tolist(), *filter(file.is_control, ids)}
-        spelled = ["" if i in special else file.id_to_piece(i).replace(SPACE_MARK, " ") for i in ids]
+        marked = ["" if i in special else file.id_to_piece(i) for i in ids]
+        spelled = [piece.replace(SPACE_MARK, " ") for piece in marked]
         surfaces = [piece.encode() for piece in spelled]
         surfaces[self.unknown] = "�".encode()
         for byte, piece_id in enumerate(self.byte_ids):
@@ -72,7 +73,7 @@ class PieceModel:
         self._adjacent[*self._letters[symbols].T] = True
 
     def _index_merges(self, pieces: dict[str, int]) -> None:
-        """A perfect hash by row displacement: each left piece is shifted until its slots are free."""
+        """A perfect hash by row displacement: a left piece shifts until its slots are free."""
         rows: dict[int, dict[int, int]] = defaultdict(dict)
         for piece, product in pieces.items():
             for cut in range(1, len(piece)):

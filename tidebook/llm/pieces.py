@@ -5,6 +5,7 @@ document, its position and its product falls below the dropout rate. A word is t
 from place to place and from seed to seed, but alike on any executor and in any retry.
 """
 
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -26,7 +27,7 @@ from tidebook.llm.piece_model import PieceModel
 _SHORT_WORD = 256
 _POSITION = 2**32 - 1
 _MERGED_AWAY = -1
-_ODD_NUMBERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_64_BITS = 2**64 - 1
 
 
 def encode_pieces(
@@ -148,18 +149,30 @@ class _Agenda:
             self._take(best.take(unfinished) & _POSITION)
 
     def _run_heap(self, start: int, end: int) -> None:
-        heap = self._queue[start:end].tolist()
+        """Work off one long word in O(n log n), a candidate at a time."""
+        arrays = self._queue, self.symbols, self._products, self._preceding, self._following
+        queue, symbols, products, preceding, following = map(memoryview, arrays)
+        priorities, nothing = memoryview(self._priorities), int(self._nothing)
+        merged = lru_cache(2**16)(lambda left, right: int(self._model.merged(left, right)))
+        key, heap = int(self._keys[start]), queue[start:end].tolist()
         heapify(heap)
-        while heap[0] < self._nothing:
-            best = heappop(heap)
-            if self._queue[best & _POSITION] == best:
-                for renewed in self._take(np.array([best & _POSITION])).tolist():
-                    heappush(heap, renewed)
-
-    def _take(self, at: np.ndarray) -> np.ndarray:
-        """Skip or make the merges at these positions, one per word, and return new priorities."""
+        while (best := heappop(heap)) < nothing:
+            at = best & _POSITION
+            if queue[at] != best or _draw(key + at, products[at]) < self._skip_below:
+                continue
+            absorbed = following[at]
+            symbols[at], symbols[absorbed], queue[absorbed] = products[at], _MERGED_AWAY, nothing
+            following[at], preceding[following[absorbed]] = following[absorbed], at
+            for changed in (preceding[at], at):
+                products[changed] = merged(symbols[changed], symbols[following[changed]])
+                queue[changed] = priorities[products[changed]] | changed
+                heappush(heap, queue[changed])
+
+    def _take(self, at: np.ndarray) -> None:
+        """Skip or make the merges at these positions, one in each word."""
         self._queue[at] = self._nothing
-        at = at[self._draws(at) >= self._skip_below]
+        places = self._keys.take(at) + at.view(np.uint64)
+        at = at[_draw(places, self._products.take(at).astype(np.uint64)) >= self._skip_below]
         absorbed = self._following.take(at).astype(np.intp)
         after = self._following.take(absorbed)
         self.symbols[at], self.symbols[absorbed] = self._products.take(at), _MERGED_AWAY
@@ -169,15 +182,13 @@ class _Agenda:
         changed = np.concatenate([self._preceding.take(at), at])
         following = self.symbols.take(self._following.take(changed))
         products = self._model.merged(self.symbols.take(changed), following)
-        priorities = self._priorities.take(products) | changed
-        self._products[changed], self._queue[changed] = products, priorities
-        return priorities
-
-    def _draws(self, at: np.ndarray) -> np.ndarray:
-        """A uniform 32-bit hash of each candidate's key, position in its text, and product."""
-        mixed = (self._keys.take(at) + at.view(np.uint64)) * _ODD_NUMBERS[0]
-        mixed += self._products.take(at).astype(np.uint64)
-        for odd in _ODD_NUMBERS[1:]:
-            mixed ^= mixed >> 31
-            mixed *= odd
-        return mixed >> 32
+        self._products[changed] = products
+        self._queue[changed] = self._priorities.take(products) | changed
+
+
+def _draw(place: np.ndarray | int, product: np.ndarray | int) -> np.ndarray | int:
+    """A uniform 32-bit hash of a candidate's keyed position and its product, after SplitMix64."""
+    mixed = (place * 0x9E3779B97F4A7C15 + product) & _64_BITS
+    for odd in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> 31) * odd & _64_BITS
+    return mixed >> 32

@@ -35,7 +35,11 @@ RULES = (
     ),
     Rule("symbols", "n_symbols < 0.05 * n_words", "n_symbols > 0.25 * n_words"),
     Rule("bare marks", "n_bare_marks < 0.05 * n_words", "n_bare_marks > 0.25 * n_words"),
-    Rule("letters", "n_letters > 0.9 * word_chars", "n_letters < 0.7 * word_chars"),
+    Rule(
+        "letters",
+        "n_letters > 0.9 * word_chars",
+        "n_words >= 50 AND n_letters < 0.7 * word_chars",
+    ),
     Rule("capitals", "n_capitals < 0.2 * n_letters", "n_capitals > 0.5 * n_letters"),
     Rule("exclamations", "n_exclamations < 0.03 * n_words", "n_exclamations > 0.25 * n_words"),
     Rule(

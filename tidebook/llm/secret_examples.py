@@ -63,11 +63,12 @@ class _SnippetMaker(random.Random):
         long_word = self._cased(self._word(self.randint(4, 14)))
         number = self._drawn(string.digits, self.randint(8, 24))
         address = f"{self._word(3)}.{self.randint(1, 99)}@example.com"
+        ordinary = self.choice([self._name(), long_word, number, address])
         return self.choice(
             [
                 *[self._setting(HARMLESS_WORDS, self.choice([self._opaque(), identifier]))] * 2,
                 *[self._setting(CREDENTIAL_WORDS, self._placeholder())] * 2,
-                self._setting(_PLAIN_WORDS, self.choice([self._name(), long_word, number, address])),
+                self._setting(_PLAIN_WORDS, ordinary),
                 self.choice([self._drawn(_HEX, self.choice([32, 40, 64])), identifier, number]),
                 self.choice([self._name(), f"db://user:{self._placeholder()}@host"]),
                 self._cased(self._word(self.randint(9, 15))),
@@ -88,10 +89,12 @@ class _SnippetMaker(random.Random):
         return self.choice(_SETTINGS).format(self._cased(name), value)
 
     def _opaque(self) -> str:
-        return self._drawn(self.choice(_ALPHABETS), self.choice([16, 20, 24, 32, 36, 40, 48, 64, 96]))
+        length = self.choice([16, 20, 24, 32, 36, 40, 48, 64, 96])
+        return self._drawn(self.choice(_ALPHABETS), length)
 
     def _password(self) -> str:
-        chosen = f"{self._cased(self._word(3))}{self.randint(10, 9999)}{self.choice(['', '!', '#'])}"
+        mark = self.choice(["", "!", "#"])
+        chosen = f"{self._cased(self._word(3))}{self.randint(10, 9999)}{mark}"
         return self.choice([chosen, self._drawn(_BASE62 + "!#$%*", self.randint(10, 20))])
 
     def _placeholder(self) -> str:

@@ -54,7 +54,8 @@ def train_secret_filter(labelled: DataFrame, max_findings: int = 20_000, seed: i
     labels = np.array([row.is_secret for row in sample], float)
     if len(set(labels)) < 2:
         raise ValueError("training needs both secrets and false alarms")
-    return grow_forest(np.array([features(Finding(*row[:-1])) for row in sample]), labels, seed=seed)
+    rows = np.array([features(Finding(*row[:-1])) for row in sample])
+    return grow_forest(rows, labels, seed=seed)
 
 
 def scan_secrets(

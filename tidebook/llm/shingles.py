@@ -122,7 +122,8 @@ def _ordered_sets(
     frequencies = _frequencies(_slots(hashes, buckets), answers)
     is_shared = frequencies > 1
     commonness = (3 * np.log2(frequencies[is_shared])).astype(np.uint64)
-    tokens, token_offsets = commonness << 56 | hashes[is_shared] >> 8, offsets_of(is_shared)[offsets]
+    tokens = commonness << 56 | hashes[is_shared] >> 8
+    token_offsets = offsets_of(is_shared)[offsets]
 
     sizes = np.diff(offsets)
     may_link = np.diff(token_offsets) * threshold.denominator >= sizes * threshold.numerator
