@@ -5,14 +5,18 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined
-from tests.rows import as_set, bar, raw, weekdays
+from tests.rows import as_set, bar, line, raw, weekdays
+from tidebook.analytics.book import Book
 from tidebook.analytics.market import Market
 from tidebook.analytics.securities import security_risk
-from tidebook.models import anomalies, comovement, queries, volatility
+from tidebook.models import anomalies, comovement, queries, style, volatility
 from tidebook.models.sketches import QUANTILES
+from tidebook.silver.holdings import clean_holdings
 from tidebook.silver.prices import clean_prices
 from tidebook.sources.raw import read_raw
 
@@ -118,6 +122,35 @@ def test_a_security_s_own_label_does_not_inform_its_prediction(spark, odd_dir):
     assert_same_rows(before, after)
 
 
+def test_names_change_no_prediction_and_a_flat_security_is_a_guess(spark, odd_dir):
+    closes = Market.from_raw(spark, odd_dir).closes
+    profiles = read_raw(spark, odd_dir, "security_profiles")
+
+    def renamed(rows):
+        return rows.withColumn("ticker", F.reverse("ticker"))
+
+    plain = comovement.implied_sectors(Market(closes), profiles).toArrow()
+    other = comovement.implied_sectors(Market(renamed(closes)), renamed(profiles))
+    assert_same_rows(plain, renamed(other))
+    assert frame(plain).set_index("ticker").confidence["FLAT"] == 0
+
+
+def test_style_fit_finds_a_mix_among_thousands_of_sectors_in_several_blocks(spark):
+    days = weekdays(date(2024, 1, 1), 70)
+    returns = np.random.default_rng(0).normal(0, 0.01, (3000, len(days)))
+    prices = np.cumprod(1 + np.array([0.5, 0.3, 0.2]) @ returns[:3])
+    bars = raw(spark, "price_bars", [bar("A", *quote) for quote in zip(days, prices, strict=True)])
+    holdings = clean_holdings(raw(spark, "raw_holdings", [line("P", days[0], "A", 1)]))
+    sectors, numbers = np.indices(returns.shape).reshape(2, -1)
+    levels = {"sector": sectors.astype(str), "day": numbers + 1}
+    levels = pa.table(levels | {"index_level": np.cumprod(1 + returns, axis=1).ravel()})
+    book = Book(Market(clean_prices(bars)), holdings)
+    fit = frame(style.style_weights(book, spark.createDataFrame(levels), levels_per_block=80_000))
+    weights = fit.set_index("sector").weight
+    assert len(fit) == 3000 and fit.fit_error.max() < 1e-9
+    np.testing.assert_allclose(weights[["0", "1", "2"]], [0.5, 0.3, 0.2], atol=1e-6)
+
+
 def test_clusters_are_settled_and_near_the_best_of_many_local_runs(spark, large_dir):
     found = frame(queries.security_risk_clusters(spark, large_dir))
     points = np.c_[np.log(found.vol_63d_ann), found.beta_63d, found.max_drawdown_to_date]
@@ -194,19 +227,20 @@ def test_with_nothing_to_learn_from_the_forecast_is_recent_volatility(spark, odd
     np.testing.assert_allclose(figures, risk[["vol_21d_ann", "vol_21d_ann", "later"]], atol=1e-9)
 
 
-def test_planted_errors_are_flagged_and_a_market_crash_is_not(spark):
+@pytest.mark.parametrize("securities", [4, 12])
+def test_planted_errors_are_flagged_and_a_market_crash_is_not(spark, securities):
     # The prices, and the three feed errors planted in them, are made up for the test.
     chance, days = np.random.default_rng(4), weekdays(date(2024, 1, 1), 90)
     market = chance.normal(0, 0.01, 90)
     market[60] = -0.2
-    prices = 50 * np.exp(np.cumsum(market + chance.normal(0, 0.01, (12, 90)), axis=1))
-    volumes = chance.integers(900, 1100, (12, 90))
+    prices = 50 * np.exp(np.cumsum(market + chance.normal(0, 0.01, (securities, 90)), axis=1))
+    volumes = chance.integers(900, 1100, (securities, 90))
     prices[0, 30] *= 1.3
     prices[1, 40:] /= 2
     volumes[2, 50] *= 1000
     bars = [
         bar(f"T{t}", day, prices[t, d], adj_volume=int(volumes[t, d]))
-        for t in range(12)
+        for t in range(securities)
         for d, day in enumerate(days)
     ]
     scored = anomalies.score_bars(

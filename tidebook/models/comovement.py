@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.market import Market
 from tidebook.conventions import TRADING_DAYS_PER_QUARTER, UNKNOWN
 from tidebook.operators.calendar import full_curve
+from tidebook.operators.skew import spread_join
 from tidebook.operators.vectors import nearest_neighbours, principal_directions, project
 from tidebook.session import materialize
 from tidebook.silver.securities import with_sector
@@ -35,10 +36,10 @@ def return_profiles(market: Market, min_days: int = TRADING_DAYS_PER_QUARTER) ->
     return materialize(eligible.selectExpr("ticker", "moves", vector))
 
 
-def correlated_peers(market: Market, count: int = 5, probes: int = 8) -> DataFrame:
-    """Each security's most similar others in the whole market; more ``probes`` miss fewer."""
+def correlated_peers(market: Market, count: int = 5, probed_share: float = 0.125) -> DataFrame:
+    """Each security's most similar others in the whole market; a larger share misses fewer."""
     profiles = return_profiles(market).where("moves")
-    return nearest_neighbours(profiles, profiles, count, probes)
+    return nearest_neighbours(profiles, profiles, count, probed_share)
 
 
 def common_factors(market: Market, count: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -79,24 +80,67 @@ def common_factors(market: Market, count: int = 3) -> tuple[DataFrame, DataFrame
 def implied_sectors(market: Market, profiles: DataFrame, voters: int = 7) -> DataFrame:
     """Each security's sector as voted by the labelled securities that move most like it.
 
-    Nearer voters weigh more and no security votes on itself, so a ``known_sector`` that loses
-    the vote is worth questioning. ``confidence`` is the winner's share of the vote.
+    A vote weighs the cube of the similarity and no security votes on itself, so a ``known_sector``
+    that loses the vote is worth questioning. ``confidence`` is the winner's share of the vote. A
+    security that never moves, or moves like no other, gets the commonest label at confidence 0.
     """
     securities = materialize(
         with_sector(return_profiles(market), profiles).selectExpr(
-            "ticker", "vector", f"nullif(sector, '{UNKNOWN}') AS known_sector"
+            "ticker",
+            "vector",
+            "if(moves, hex(xxhash64(vector)), NULL) AS shape",
+            f"nullif(sector, '{UNKNOWN}') AS known_sector",
         )
     )
-    labelled = securities.where("known_sector IS NOT NULL")
+    moving = securities.where("shape IS NOT NULL")
     votes = (
-        nearest_neighbours(securities, labelled, voters)
-        .join(labelled.selectExpr("ticker AS peer", "known_sector AS vote"), "peer")
-        .groupBy("ticker", "vote")
-        .agg(F.expr("sum(1 / sqrt(place)) AS weight"))
+        spread_join(moving.drop("vector"), _ballots(moving, voters), ["shape"], ["ticker"])
+        .withColumn("weight", F.expr("weight + (twins - int(vote <=> known_sector))"))
+        .where("weight > 0")
         .groupBy("ticker")
         .agg(
-            F.expr("max(struct(weight, vote)).vote AS predicted_sector"),
-            F.expr("max(weight) / sum(weight) AS confidence"),
+            F.expr("max(struct(weight, vote)).vote AS winner"),
+            F.expr("max(weight) / sum(weight) AS share"),
         )
     )
-    return securities.select("ticker", "known_sector").join(votes, "ticker", "left")
+    predicted = F.coalesce("winner", _commonest_other_label(securities))
+    return securities.join(votes, "ticker", "left").select(
+        "ticker",
+        "known_sector",
+        predicted.alias("predicted_sector"),
+        F.when(predicted.isNotNull(), F.expr("coalesce(share, 0D)")).alias("confidence"),
+    )
+
+
+def _ballots(securities: DataFrame, voters: int) -> DataFrame:
+    """Per ``shape`` and ``vote``: its ``weight`` from similar shapes, and its ``twins``.
+
+    Securities with equal returns are one shape and vote together, so names never settle a tie.
+    """
+
+    def shapes(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("shape AS ticker", "vector").dropDuplicates(["ticker"])
+
+    labelled = securities.where("known_sector IS NOT NULL")
+    labels = labelled.groupBy("shape", F.col("known_sector").alias("vote")).count()
+    similar = (
+        nearest_neighbours(shapes(securities), shapes(labelled), voters)
+        .join(labels.withColumnRenamed("shape", "peer"), "peer")
+        .selectExpr("ticker", "vote", "count * pow(greatest(similarity, 0), 3)", "0L")
+    )
+    return (
+        labels.selectExpr("shape", "vote", "0D AS weight", "count AS twins")
+        .union(similar)
+        .groupBy("shape", "vote")
+        .agg(F.sum("weight").alias("weight"), F.sum("twins").alias("twins"))
+    )
+
+
+def _commonest_other_label(securities: DataFrame) -> Column:
+    """The commonest ``known_sector`` once the row's own is left out; null if there is none."""
+    counts = securities.dropna(subset="known_sector").groupBy("known_sector").count()
+    standings = [F.struct(F.lit(0).alias("count"), F.lit(None).cast("string").alias("label"))]
+    for label, count in counts.orderBy(F.desc("count"), F.desc("known_sector")).take(2):
+        others = count - F.col("known_sector").eqNullSafe(label).cast("int")
+        standings.append(F.struct(others.alias("count"), F.when(others > 0, label).alias("label")))
+    return F.array_max(F.array(*standings))["label"]

@@ -1,69 +1,91 @@
 """Returns-based style analysis (Sharpe, 1992): what a portfolio behaves like."""
 
-from collections.abc import Iterator
+import math
+import sys
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.book import Book
 from tidebook.conventions import SNAPSHOT, TRADING_DAYS_PER_QUARTER
-from tidebook.operators.kernels import best_mix, to_lists
-from tidebook.operators.skew import BROADCAST_BYTES
-from tidebook.session import materialize
+from tidebook.functions.numbers import hash_bucket
+from tidebook.operators.calendar import full_curve
+from tidebook.operators.kernels import best_mix, to_matrix
+from tidebook.session import cores, materialize
 
-_FIT = """
-    portfolio_name string, as_of_date date, return_days int, weights array<double>,
-    fit_error double
-"""
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task meets a block of sector levels with a chunk of portfolio values, of about these sizes.
+LEVELS_PER_BLOCK = 2_000_000
+VALUES_PER_CHUNK = 200_000
 
 
 def style_weights(
-    book: Book, levels: DataFrame, min_days: int = TRADING_DAYS_PER_QUARTER
+    book: Book,
+    levels: DataFrame,
+    min_days: int = TRADING_DAYS_PER_QUARTER,
+    levels_per_block: int = LEVELS_PER_BLOCK,
 ) -> DataFrame:
     """The long-only mix of sector indexes that best mimics each snapshot's daily returns.
 
-    ``levels`` are the ``sector_levels``. Each snapshot is one small least squares problem, solved
-    in the task that holds its history. ``fit_error`` is the root mean square of what is left.
+    ``levels`` are the ``sector_levels``, of any number of sectors. They are offered block by
+    block, and each snapshot solves a small least squares problem over the block and the sectors it
+    already uses. A mix that no block improves is the best of all. ``fit_error`` is the root mean
+    square of what is left.
     """
-    sectors, matrix = _level_matrix(book, levels)
-    shared = book.spark.sparkContext.broadcast(matrix)
-
-    def fit_one(days: pa.ListScalar, totals: pa.ListScalar) -> tuple[np.ndarray, float]:
-        level, value = shared.value[days.values.to_numpy() - 1], totals.values.to_numpy()
-        sector_returns = np.nan_to_num(level[1:] / level[:-1] - 1)
-        errors = sector_returns - (value[1:] / value[:-1] - 1)[:, None]
-        weights = best_mix(errors)
-        return weights, np.sqrt(np.mean((errors @ weights) ** 2))
+    days = book.calendar.last_day
+    series = book.calendar.with_date(levels).drop("day").withColumnRenamed("sector", "ticker")
+    packed = book.calendar.pack(series, "index_level").withColumn("curve", full_curve())
+    curves = materialize(packed.selectExpr("ticker AS sector", "curve"))
+    histories = book.histories.where(f"size(days) > {min_days}")
+    blocks = max(math.ceil(curves.count() * days / levels_per_block), 1)
+    chunks = max(math.ceil(histories.count() * days / VALUES_PER_CHUNK), cores(book.spark))
+    offers = curves.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights, errors = zip(*map(fit_one, batch["days"], batch["totals"]), strict=True)
-            yield (
-                batch.drop_columns(["days", "totals"])
-                .append_column("weights", to_lists(np.array(weights)))
-                .append_column("fit_error", pa.array(errors))
-            )
+    fits = histories.withColumn("chunk", hash_bucket(SNAPSHOT, chunks)).selectExpr(
+        *(*SNAPSHOT, "chunk", "days", "totals"),
+        "CAST(NULL AS array<struct<sector string, weight double, errors binary>>) AS mix",
+        "double('Infinity') AS fit_error",
+        "false AS improved",
+    )
+    settled, turns = 0, cycle(range(blocks))
+    while settled < blocks:
+        block = offers.where(hash_bucket(["sector"], blocks) == next(turns))
+        met = fits.groupBy("chunk").cogroup(block.groupBy("chunk"))
+        fits = materialize(met.applyInArrow(_refit, fits.schema))
+        settled = settled + 1 if fits.where("improved").isEmpty() else 1
 
+    weights = "map_from_arrays(mix.sector, mix.weight) AS weights"
     return (
-        book.histories.selectExpr(*SNAPSHOT, "size(days) - 1 AS return_days", "days", "totals")
-        .where(F.col("return_days") >= min_days)
-        .mapInArrow(fit, _FIT)
-        .selectExpr("*", "posexplode(weights) AS (i, weight)")
-        .withColumn("sector", F.lit(sectors).cast("array<string>")[F.col("i")])
+        fits.selectExpr(*SNAPSHOT, "chunk", "size(days) - 1 AS return_days", weights, "fit_error")
+        .join(offers.drop("curve"), "chunk")
+        .withColumn("weight", F.expr("coalesce(weights[sector], 0D)"))
         .select(*SNAPSHOT, "sector", "return_days", "weight", "fit_error")
     )
 
 
-def _level_matrix(book: Book, levels: DataFrame) -> tuple[list[str], np.ndarray]:
-    """The sectors, and their levels as trading days by sectors with NaN where one is missing."""
-    levels = materialize(levels)
-    width = levels.select("sector").distinct().count()
-    if 8 * width * max(width, book.calendar.last_day) > BROADCAST_BYTES:
-        raise ValueError(f"{width} sectors are too many to fit; group them more coarsely")
-    known = levels.toArrow()
-    sectors, columns = np.unique(known["sector"].to_numpy(), return_inverse=True)
-    matrix = np.full((book.calendar.last_day, width), np.nan)
-    matrix[known["day"].to_numpy() - 1, columns] = known["index_level"].to_numpy()
-    return sectors.tolist(), matrix
+def _refit(fits: pa.Table, block: pa.Table) -> pa.Table:
+    """Each snapshot's best mix of the sectors that it uses so far and those of the block."""
+    rows = [row | {"improved": False} for row in fits.to_pylist()]
+    if block.num_rows:
+        names, levels = block["sector"].to_pylist(), to_matrix(block["curve"]).T
+        for row in rows:
+            mix, error = _best_with(row, names, levels[np.array(row["days"]) - 1])
+            if error < row["fit_error"] * (1 - 1e-9) - 1e-12:
+                row.update(mix=mix, fit_error=error, improved=True)
+    return pa.Table.from_pylist(rows, fits.schema)
+
+
+def _best_with(fit: dict, names: list[str], levels: np.ndarray) -> tuple[list[tuple], float]:
+    values = np.array(fit["totals"])
+    offered = np.nan_to_num(levels[1:] / levels[:-1] - 1).T - (values[1:] / values[:-1] - 1)
+    used = {part["sector"]: np.frombuffer(part["errors"]) for part in fit["mix"] or []}
+    columns = used | dict(zip(names, offered, strict=True))
+    errors = np.array(list(columns.values())).T
+    weights = best_mix(errors)
+    mix = [(name, w, columns[name].tobytes()) for name, w in zip(columns, weights) if w > 0]
+    return mix, np.sqrt(np.mean((errors @ weights) ** 2))

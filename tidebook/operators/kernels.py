@@ -56,23 +56,23 @@ def best_mix(errors: np.ndarray) -> np.ndarray:
     The sum becomes one more equation, which leaves a non-negative least squares problem whose
     solution only needs rescaling. That is solved by active sets (Lawson and Hanson, 1974).
     """
-    gram = errors.T @ errors
-    size, closest = len(gram), np.argmin(np.diag(gram))
+    squares = np.einsum("ij,ij->j", errors, errors)
+    size, closest = len(squares), np.argmin(squares)
     weights = np.zeros(size)
-    if gram[closest, closest] < 1e-16:
+    if squares[closest] < 1e-16:
         weights[closest] = 1.0
         return weights
 
-    gram = gram / gram[closest, closest] + 1.0
+    columns = np.vstack([errors / np.sqrt(squares[closest]), np.ones(size)])
     active = np.zeros(size, dtype=bool)
     for _ in range(10 * size):
-        gain = np.where(active, -np.inf, 1.0 - gram @ weights)
+        gain = np.where(active, -np.inf, 1.0 - (columns @ weights) @ columns)
         if gain.max() <= 1e-9:
             break
         active[gain.argmax()] = True
         while True:
-            trial = np.zeros(size)
-            trial[active] = np.linalg.lstsq(gram[active][:, active], np.ones(active.sum()))[0]
+            trial, chosen = np.zeros(size), columns[:, active]
+            trial[active] = np.linalg.lstsq(chosen.T @ chosen, np.ones(active.sum()))[0]
             blocked = np.flatnonzero(active & (trial < 0))
             if not len(blocked):
                 break

@@ -9,19 +9,19 @@ from tidebook.session import materialize
 # The most that the library broadcasts of data that grows with its input.
 BROADCAST_BYTES = 64 * 2**20
 
-# Keys beyond this many each hold under a ten-thousandth of the rows and need no splitting.
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4096
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of materialised rows, with their JSON text as the measure."""
+    return rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Compute ``rows`` and mark them for broadcast if they measure at most ``limit`` bytes.
 
-    Larger rows are left to a shuffle join. The rows' JSON text serves as their measure.
+    Larger rows are left to a shuffle join.
     """
     rows = materialize(rows)
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if measured_bytes(rows) <= limit else rows
 
 
 def spread_join(
@@ -40,14 +40,13 @@ def spread_join(
 
     ``how`` may be any join that keeps no unmatched rows of ``other``. ``many`` is read twice.
     """
-    hot = F.broadcast(
-        many.groupBy(*keys)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
-    )
+    frequent = many.groupBy(*keys).count().where(f"count > {rows_per_salt}")
+    hot = materialize(frequent.selectExpr(*keys, f"int(ceil(count / {rows_per_salt})) AS _salts"))
+    hot_bytes = measured_bytes(hot)
+    if not hot_bytes:
+        return many.join(other, keys, how)
+    if hot_bytes <= BROADCAST_BYTES:
+        hot = F.broadcast(hot)
     salts = F.expr("coalesce(_salts, 1)")
     salted = many.join(hot, keys, "left").withColumn("_salt", hash_bucket(spread_by, salts))
     repeated = other.join(hot, keys, "left").withColumn(

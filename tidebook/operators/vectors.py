@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +19,21 @@ from tidebook.session import cores, materialize
 
 # A task compares at most about this many queries with this many targets at a time.
 TILE_ROWS = 2048
-TRAINING_ROWS_PER_CELL = 64
 
 
 def nearest_neighbours(
-    queries: DataFrame, targets: DataFrame, count: int, probes: int = 8, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    targets: DataFrame,
+    count: int,
+    probed_share: float = 0.125,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each query's ``count`` most similar other targets: ``place``, ``peer`` and ``similarity``.
 
     Vectors have unit length and similarity is their exact dot product. The search is approximate:
-    targets are filed in cells around learned centres, and a query looks only into the ``probes``
-    nearest cells. Crowded cells are cut into tiles. Pass materialised rows.
+    targets are filed in cells around learned centres, and a query looks only into the nearest
+    ``probed_share`` of the cells and a few more. A share, unlike a fixed number, keeps the quality
+    from falling as the market grows. Crowded cells are cut into tiles. Pass materialised rows.
     """
     # Among targets with one and the same vector, any count + 1 serve every query equally well.
     copies = Window.partitionBy(F.xxhash64("vector")).orderBy("ticker")
@@ -43,7 +48,8 @@ def nearest_neighbours(
 
     filed = materialize(_nearest_cells(targets, centres, np.arange(len(centres)), 1))
     occupied = np.array(sorted(row.cell for row in filed.select("cell").distinct().collect()))
-    probing = materialize(_nearest_cells(queries, centres, occupied, max(probes, count + 1)))
+    probes = count + 1 + math.ceil(probed_share * len(occupied))
+    probing = materialize(_nearest_cells(queries, centres, occupied, probes))
 
     ranking = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer")
     return (
@@ -96,16 +102,18 @@ def _best_per_tile(probing: DataFrame, filed: DataFrame, count: int, tile_rows:
 
 
 def _learn_centres(targets: DataFrame) -> np.ndarray | None:
-    """About the square root of the targets in centres, but no more than can be broadcast."""
+    """Centres fitted to all targets: about the square root of their number.
+
+    Where so many could not be broadcast the cells are larger, and a query sees the same share.
+    """
     rows, width = targets.selectExpr("count(*)", "max(size(vector))").first()
     if not rows:
         return None
     cells = min(math.isqrt(rows), BROADCAST_BYTES // (8 * width))
     if cells < 2:
         return np.zeros((1, width))
-    training = targets.sample(min(1.0, TRAINING_ROWS_PER_CELL * cells / rows), seed=0)
     model = KMeans(k=cells, initMode="random", maxIter=4, seed=0).fit(
-        training.select(array_to_vector(F.col("vector")).alias("features"))
+        targets.select(array_to_vector(F.col("vector")).alias("features"))
     )
     centres = np.array(model.clusterCenters())
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
@@ -142,7 +150,8 @@ def principal_directions(
     """
     vectors = rows.select("vector")
     if 8 * width**2 > gram_bytes:
-        decomposition = RowMatrix(vectors.rdd.map(lambda row: row[0])).computeSVD(count)
+        dense = vectors.select(array_to_vector(F.col("vector")).alias("vector"))
+        decomposition = RowMatrix(MLUtils.convertVectorColumnsFromML(dense)).computeSVD(count)
         return decomposition.s.toArray(), decomposition.V.toArray().T
 
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,18 +159,16 @@ def principal_directions(
         for batch in batches:
             matrix = to_matrix(batch["vector"])
             total += matrix.T @ matrix
-        yield pa.record_batch({"entry": np.arange(width**2), "value": total.ravel()})
-
-    entries = (
-        vectors.coalesce(cores(rows.sparkSession))
-        .mapInArrow(partial_gram, "entry bigint, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    gram = np.zeros(width**2)
-    gram[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-    squares, directions = np.linalg.eigh(gram.reshape(width, width))
+        yield pa.record_batch({"line": np.arange(width), "sums": to_lists(total)})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = to_matrix(parts["sums"]).sum(axis=0, keepdims=True)
+        return pa.table({"line": parts["line"][:1], "sums": to_lists(total)})
+
+    schema = "line bigint, sums array<double>"
+    parts = vectors.coalesce(cores(rows.sparkSession)).mapInArrow(partial_gram, schema)
+    gram = parts.groupBy("line").applyInArrow(add_up, schema).toArrow().sort_by("line")
+    squares, directions = np.linalg.eigh(to_matrix(gram["sums"]))
     return np.sqrt(np.maximum(squares[::-1][:count], 0)), directions.T[::-1][:count]
 
 
