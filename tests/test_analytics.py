@@ -94,6 +94,29 @@ def test_figures_that_need_carried_prices_refuse_a_plain_book(spark):
         continuous.time_weighted_returns(book_of(market_of(spark, AAA=[1, 2]), AAA=1))
 
 
+def test_worked_example_of_turnover_with_unpriced_tickers(spark):
+    first, second, third = weekdays(START, 3)
+    held = [(first, "AAA", 10), (first, "NONE", 1), (second, "AAA", 4), (second, "BBB", 5)]
+    lines = [line("P", *holding) for holding in held]
+    lines += [line("Q", day, "NONE", 1) for day in (first, third)]
+    holdings = clean_holdings(raw(spark, "raw_holdings", lines))
+    book = Book(market_of(spark, AAA=[1, 2, 3], BBB=[4, 4, 4]), holdings, carry=True)
+    assert sorted(continuous.turnover(book).collect()) == [
+        ("P", second, first, 20, 20, 12, 0.6, 1),
+        ("Q", third, first, 0, 0, 0, None, 1),
+    ]
+
+
+def test_worked_example_of_the_backtest(spark):
+    days = [(str(hits), START, day < hits) for hits in (0, 5, 10) for day in range(100)]
+    tested = risk.backtest(spark.createDataFrame(days, [*SNAPSHOT, "is_breach"]))
+    assert sorted(tested.select("breaches", "likelihood_ratio", "is_rejected").collect()) == [
+        (0, pytest.approx(10.258659), True),
+        (5, pytest.approx(0, abs=1e-9), False),
+        (10, pytest.approx(4.130844), True),
+    ]
+
+
 def test_a_crowd_of_identical_portfolios_is_one_family(spark):
     crowd = spark.range(30_000).selectExpr(
         "format_string('P%05d', id DIV 3) AS portfolio_name",
@@ -112,9 +135,9 @@ def holdings(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def split_books(spark, odd_dir, holdings):
-    """Books that cut snapshots into parts and never broadcast curves, without and with carry."""
+    """Books that cut snapshots into parts and broadcast few curves, without and with carry."""
     market = Market.from_raw(spark, odd_dir)
-    limits = {"holdings_per_part": 2, "broadcast_bytes": 0}
+    limits = {"holdings_per_part": 2, "broadcast_bytes": 2500}
     return [Book(market, holdings, carry, **limits) for carry in (False, True)]
 
 
@@ -134,6 +157,7 @@ ON_CARRIED_PRICES = {
     "portfolio_value_carried": lambda book, _: continuous.carried_values(book),
     "chained_portfolio_returns": lambda book, _: continuous.time_weighted_returns(book),
     "book_exposure_rollup": exposure.book_rollup,
+    "portfolio_turnover": lambda book, _: continuous.turnover(book),
 }
 
 

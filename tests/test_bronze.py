@@ -5,8 +5,9 @@ from datetime import date
 from pathlib import Path
 
 from tests.compare import assert_same_rows, defined
-from tests.rows import as_set, data_files, raw, response, run
+from tests.rows import NAN, as_set, bar, data_files, line, raw, response, run
 from tidebook.bronze import bar_files, landing, queries
+from tidebook.bronze.stored import stored_bars, stored_lines
 from tidebook.silver.corrections import merge_payloads
 from tidebook.silver.prices import load_prices
 from tidebook.sources.files import list_files
@@ -58,7 +59,7 @@ def test_daily_rerun_replaces_one_payload_and_silver_can_merge_them(spark, lake)
 
     second = response(1, "AAA", day, day, [feed_bar(day, 3)])
     landing.land_daily_payloads(lake, runs, raw(spark, "feed_responses", [second]))
-    stored = landing.payload_table(lake).read()
+    stored = lake.daily_payloads.read()
     assert as_set(stored, "ticker", "payload") == {("SPY", ' [ {"cut\r\n'), ("AAA", second["body"])}
     assert len(json.loads(stored.first().request_meta)) == 7
 
@@ -85,3 +86,24 @@ def test_compaction_loses_nothing_and_a_rerun_doubles_nothing(spark, lake, odd_d
     assert_same_rows(bar_files.compact_table(lake).read(), bar_files.dated_files(files))
     assert_same_rows(summary.drop("output_files"), defined("bar_folder_sizes", odd_dir))
     assert as_set(summary, "output_files") == {(1,)}
+
+
+def test_compacting_a_real_folder_keeps_its_empty_files(spark, lake, tmp_path):
+    folder = tmp_path / "an archive+1" / "bars" / "trade_date=2024-01-10"
+    folder.mkdir(parents=True)
+    (folder / "A.json").write_text("{}")
+    (folder / "B é%.json").touch()
+    summary = bar_files.compact(lake, list_files(spark, str(tmp_path / "an archive+1")))
+    assert as_set(summary, "source_files", "last_path") == {
+        (2, "bars/trade_date=2024-01-10/B é%.json")
+    }
+
+
+def test_landing_tables_again_adds_only_what_is_new(spark, lake):
+    bars = [bar("AAA", SPAN[0], NAN), bar("AAA", None, 1.0)] * 2 + [bar("", SPAN[1], 0.1)]
+    lines = [line("\0", SPAN[0], "AAA", 1), line("", None, " a,\n", "")] * 2 + [line("P", *SPAN, 1)]
+    for count in (4, 5, 5):
+        landing.land_bar_log(lake, raw(spark, "price_bars", bars[:count]))
+        landing.land_holding_lines(lake, raw(spark, "raw_holdings", lines[:count]))
+        assert stored_bars(lake).count() == stored_lines(lake).count() == count
+    assert as_set(stored_lines(lake), "portfolio_name") == {("\0",), ("",), ("P",)}

@@ -54,10 +54,12 @@ def test_commands_build_extend_and_restate_a_lakehouse(spark, tmp_path, monkeypa
         f"daily --day {DAYS[2]}",
         f"land-responses --raw {raw_dir}",
         "merge-landed",
-        "backfill",
+        f"preview --raw {raw_dir}",
         f"restate --raw {raw_dir}",
         f"merge-holdings --folder {tmp_path}/uploads",
+        "backfill",
         f"sectors --raw {raw_dir}",
+        f"view --name sector_exposure --output {tmp_path}/viewed",
         f"validate --day {DAYS[0]}",
         f"stream --job landing_monitor --folder {tmp_path}/inbox",
     ):
@@ -71,3 +73,8 @@ def test_commands_build_extend_and_restate_a_lakehouse(spark, tmp_path, monkeypa
 
     cli.main(["query", "landed_counts", "--raw", raw_dir, "--output", f"{tmp_path}/counts"])
     assert as_set(spark.read.parquet(f"{tmp_path}/counts"), "records") == {(3,)}
+
+    cli.main(["query", "sector_exposure", "--lake", root, "--output", f"{tmp_path}/queried"])
+    for folder in ("viewed", "queried"):
+        exposure = spark.read.parquet(f"{tmp_path}/{folder}")
+        assert as_set(exposure, "trade_date", "sector_value") == values

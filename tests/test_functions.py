@@ -50,6 +50,7 @@ def test_ticker_list_keeps_order_and_repeats(spark):
 def test_only_a_whole_array_of_objects_counts_as_bars(spark):
     good = {"[]": 0, ' [{"a":{"b":1,"b":2}},\n{}] ': 2}
     bad = ["{}", "[[]]", "[{}],[{}]", "[{}]]}", "[{}][]", '[{"a":NaN}]', "[{},]", '[""]', None]
+    bad += ['[]],"closed":true}junk', '[{"date":"2024-01-10"}]],"x":[1', '1],"items":[[{}]']
     expected = good | dict.fromkeys(bad)
     assert evaluate(spark, expected, bar_count(F.col("text"))) == expected
 

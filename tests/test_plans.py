@@ -4,17 +4,31 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined
 from tests.odd_tables import DAYS
-from tests.rows import as_set, bar, correction, data_files, line, raw, write_raw
+from tests.rows import (
+    as_set,
+    bar,
+    correction,
+    data_files,
+    line,
+    raw,
+    response,
+    run,
+    stored_file,
+    write_raw,
+)
+from tidebook.analytics.book import Book
 from tidebook.bronze.landing import land_bar_log, land_holding_lines
 from tidebook.conventions import SNAPSHOT
+from tidebook.gold.facts import RECENT_DAYS
 from tidebook.gold.schema import StarSchema
 from tidebook.plans import queries
-from tidebook.plans.backfill import rebuild_gold, run_backfill
+from tidebook.plans.backfill import count_layers, rebuild_gold, run_backfill
 from tidebook.plans.batches import batch_record, load_in_batches
-from tidebook.plans.refresh import run_daily, run_restatement
+from tidebook.plans.refresh import run_daily, run_holdings_merge, run_restatement
 from tidebook.quality import reconciliation
 from tidebook.silver.holdings import merge_uploads, store_holdings
 from tidebook.silver.prices import clean_prices, store_prices
@@ -41,15 +55,15 @@ def history(days):
     return [bar(t, day, chance.uniform(5, 15)) for day in days for t in ("SPY", "MMM", "NNN")]
 
 
-def load(lake, bars):
+def load(lake, bars, lines=LINES):
     store_prices(lake, raw(lake.spark, "price_bars", bars))
-    store_holdings(lake, raw(lake.spark, "raw_holdings", LINES))
+    store_holdings(lake, raw(lake.spark, "raw_holdings", lines))
     star = StarSchema.open(lake)
     rebuild_gold(star, lake.prices.read(), lake.holdings.read())
     return star
 
 
-def assert_equals_a_rebuild(star):
+def assert_equals_a_rebuild(star, ids=False):
     rebuilt = StarSchema.open(Lakehouse.scratch(star.spark))
     rebuild_gold(rebuilt, star.lake.prices.read(), star.lake.holdings.read())
 
@@ -62,14 +76,21 @@ def assert_equals_a_rebuild(star):
         )
         return [gold.dates.read(), gold.prices.read(), *named]
 
-    for actual, expected in zip(by_natural_key(star), by_natural_key(rebuilt), strict=True):
+    def contents(gold):
+        still_missing = gold.lake.missing_prices.read().where("status = 'open'").drop("opened_by")
+        tables = [table.read() for table in gold.tables.values()] if ids else by_natural_key(gold)
+        return [still_missing, *tables]
+
+    for actual, expected in zip(contents(star), contents(rebuilt), strict=True):
         assert_same_rows(actual, expected)
 
 
 def test_a_daily_run_touches_only_its_day_and_continues_sparse_histories(spark, lake):
     halted = {f"{day}T00:00:00.000Z" for day in DAYS[50:80]}
     bars = [b for b in history(DAYS) if b["ticker"] != "NNN" or b["bar_date"] not in halted]
-    star = load(lake, bars[:-3])
+    # This absurd tick is made up for the test. It opens the span that a daily run looks back on.
+    bars[3 * (len(DAYS) - 1 - RECENT_DAYS) + 1]["adj_close"] = 1e-10
+    star = load(lake, bars[:-3], [*LINES, line("Tick", DAYS[0], "MMM", 1)])
     tables = (lake.prices, star.prices, star.positions, star.performance)
     before = [data_files(table.path) for table in tables]
 
@@ -82,7 +103,12 @@ def test_a_daily_run_touches_only_its_day_and_continues_sparse_histories(spark,
 def test_a_daily_run_fills_in_a_late_day_and_a_back_dated_snapshot(spark, lake):
     star = load(lake, history(DAYS[:3] + DAYS[4:6]))
     merge_uploads(lake, raw(spark, "raw_holdings", [line("Added", DAYS[1], "SPY", 1)]))
-    run_daily(star, raw(spark, "price_bars", history([DAYS[3]])), DAYS[3])
+    faulty = [bar("NNN", day, 1.0) for day in (None, "soon", DAYS[0])]
+    counts = run_daily(star, raw(spark, "price_bars", history([DAYS[3]])[:2] + faulty), DAYS[3])
+    assert ("silver_prices", 5, 3, 0, 2) in as_set(counts, "*")
+    reasons = {("null_date",), ("bad_date",), ("misfiled",)}
+    assert as_set(lake.read_log("rejected_bars"), "reason") == reasons
+    assert lake.missing_prices.read().collect() == [("NNN", DAYS[3], "daily", "open", "absent", 1)]
     assert_equals_a_rebuild(star)
 
 
@@ -99,7 +125,70 @@ def test_a_stopped_restatement_is_finished_by_running_it_again(spark, lake, monk
         run_restatement(star, corrections)
     for _ in range(2):
         run_restatement(star, corrections)
-    assert_equals_a_rebuild(star)
+    assert_equals_a_rebuild(star, ids=True)
+
+
+def test_a_restatement_rewrites_only_the_positions_that_it_affects(spark, lake):
+    star = load(lake, [*history(DAYS[:4]), *(bar("IDLE", day, 1.0) for day in DAYS[:2])])
+    before = data_files(star.positions.path)
+    run_restatement(star, raw(spark, "price_corrections", [correction("IDLE", DAYS[0], None)]))
+    assert data_files(star.positions.path) == before
+
+    run_restatement(star, raw(spark, "price_corrections", [correction("MMM", DAYS[1], 99.0)]))
+    assert {path.parent.name for path in before - data_files(star.positions.path)} == {"date_id=2"}
+
+    fixes = [correction("IDLE", DAYS[1], None), correction("MMM", DAYS[0], None)]
+    fixes += [correction("OOO", DAYS[2], 1.0)]
+    run_restatement(star, raw(spark, "price_corrections", fixes))
+    assert_equals_a_rebuild(star, ids=True)
+
+
+def test_a_merge_that_stops_while_changing_ids_is_mended_by_the_next_run(spark, lake, monkeypatch):
+    star = load(lake, history(DAYS[:3]))
+    uploads = raw(spark, "raw_holdings", [line("Added", DAYS[1], "SPY", 1)])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(star.portfolios, "overwrite", stop)
+        run_holdings_merge(star, uploads)
+    run_holdings_merge(star, uploads)
+    assert_equals_a_rebuild(star, ids=True)
+
+
+def test_merged_uploads_give_the_performance_of_the_merged_holdings(spark, tmp_path):
+    bars, late = history(DAYS[:4])[:-1], queries.UPLOAD_CUT_OFF
+    uploads = [
+        line("Added", DAYS[1], "SPY", 1, late),
+        line("Pair", DAYS[0], "MMM", 2, late),
+        line("Pair", DAYS[0], "NNN", 1, late),
+        line("Single", DAYS[1], "NNN", 2, late),
+    ]
+    given = write_raw(tmp_path / "given", price_bars=bars, raw_holdings=LINES + uploads)
+    merged = write_raw(tmp_path / "merged", price_bars=bars, raw_holdings=LINES[1:] + uploads)
+    actual = queries.holdings_increment_run(spark, given)
+    origins = {("Added", "new"), ("Pair", "changed"), ("Single", "kept")}
+    assert as_set(actual, "portfolio_name", "origin") == origins
+    expected = defined("gold_performance_job", merged)
+    expected = expected.join(defined("dim_portfolio", merged), "portfolio_id")
+    assert_same_rows(actual.drop("origin"), expected.select(actual.drop("origin").columns))
+
+
+def test_both_loaders_and_the_files_reach_gold(spark, tmp_path):
+    first, second = days = [str(day) for day in DAYS[:2]]
+    ranged = [{"date": first, "adjClose": 10}, {"date": second, "adjClose": 11}]
+    lines = f"portfolio_name,as_of_date,ticker,quantity\nP,{second},spy,2\nQ,{second},SPY,1,extra"
+    folder = write_raw(
+        tmp_path,
+        ingest_runs=[run(1, "backfill", "SPY,A", *days), run(2, "daily", "SPY", *days)],
+        feed_responses=[
+            response(1, "SPY", first, second, ranged),
+            response(1, "A", first, second, [{"date": first, "adjClose": "NaN"}]),
+            *(response(2, "SPY", day, day, [{"date": day, "adjClose": 10.5}]) for day in days),
+        ],
+        holding_files=[stored_file("portfolio/inbox/a.csv", lines)],
+    )
+    assert sorted(queries.feed_to_gold_run(spark, folder).collect()) == [
+        ("SPY", DAYS[0], 1, 1, 10.5, 0, 0),
+        ("SPY", DAYS[1], 1, 2, 11, 2, 33),
+    ]
 
 
 def test_restated_performance_equals_the_definition_on_restated_prices(spark, odd_dir, tmp_path):
@@ -125,7 +214,7 @@ def test_a_stopped_backfill_of_a_date_range_is_finished_by_a_restart(spark, lake
     land_holding_lines(lake, raw(spark, "raw_holdings", LINES))
     star = StarSchema.open(lake)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(star.performance, "overwrite", stop)
+        patch.setattr("tidebook.gold.facts.load_performance", stop)
         run_backfill(star, start=DAYS[1])
 
     counts = run_backfill(star, start=DAYS[1])
@@ -141,7 +230,9 @@ def test_resuming_skips_finished_batches_and_redoes_a_half_written_one(spark, la
     finished = data_files(lake.prices.path)
     store_prices(lake, raw(spark, "price_bars", [bar("SPY", days[1], 1.0)]))
 
+    staged = data_files(f"{lake.silver}/staged_prices")
     load_in_batches(lake, bars)
+    assert staged == data_files(f"{lake.silver}/staged_prices")
     assert finished < data_files(lake.prices.path)
     assert as_set(batch_record(lake).read(), "silver_rows", "run_number") == {(3, 1), (6, 2)}
     expected = clean_prices(bars)
@@ -155,6 +246,18 @@ def test_a_layer_that_lost_a_row_does_not_reconcile(spark):
         reconciliation.reconcile(stage)
 
 
+def test_a_row_lost_from_any_stored_table_shows_in_its_stage(spark, lake):
+    bars = history(DAYS[:2])
+    star, book = load(lake, bars), Book.from_lakehouse(lake)
+    losses = [(lake.prices, 1), (lake.holdings, 1), (star.prices, 2)]
+    for table, lost in [*losses, (star.positions, 1), (star.performance, 1)]:
+        fullest = table.read().select(F.mode(table.partition_by)).first()[0]
+        table.replace_partitions(table.read_partitions([fullest]).offset(lost))
+    inputs = raw(spark, "price_bars", bars), raw(spark, "raw_holdings", LINES)
+    counts = count_layers(star, *inputs, book, fail=False)
+    assert counts.where("rows_in = excluded + duplicates + rows_out + 1").count() == 5
+
+
 def test_the_audit_of_odd_rows_finds_only_the_long_ticker(spark, odd_dir):
     report = queries.gold_integrity_audit(spark, odd_dir).where("violations > 0")
     assert as_set(report, "table_name", "rule", "violations") == {

@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
-from tests.rows import bar, data_files, raw
+from tests.rows import as_set, bar, data_files, line, raw, weekdays
 from tidebook.analytics import queries, risk
 from tidebook.analytics.book import Book
 from tidebook.analytics.market import Market
-from tidebook.silver.prices import store_prices
+from tidebook.silver.holdings import clean_holdings
+from tidebook.silver.prices import clean_closes, store_prices
 from tidebook.sources.tables import Table
 
 
@@ -40,6 +41,17 @@ def test_valuation_and_its_windows_shuffle_only_the_holdings(spark, small_dir):
     assert shuffles(risk.episodes(values)) == ["hashpartitioning"]
 
 
+def test_beyond_the_broadcast_limit_only_rare_curves_move_and_only_in_part(spark):
+    days = weekdays(date(2024, 1, 1), 100)
+    bars = [bar(ticker, day, 1.0) for ticker in ("WIDE", "RARE", "IDLE") for day in days]
+    lines = [line(f"P{n}", days[0], "WIDE", 1) for n in range(9)] + [line("Q", days[90], "RARE", 1)]
+    market = Market(clean_closes(raw(spark, "price_bars", bars)))
+    book = Book(market, clean_holdings(raw(spark, "raw_holdings", lines)), broadcast_bytes=1500)
+    priced = book.priced().selectExpr("ticker", "size(curve) AS prices")
+    assert "BroadcastHashJoin [ticker" in plan_of(priced).partition("Exchange")[0]
+    assert as_set(priced, "*") == {("WIDE", 100), ("RARE", 10)}
+
+
 @pytest.mark.parametrize(
     "query",
     [

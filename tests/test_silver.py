@@ -6,9 +6,20 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows, defined
-from tests.rows import NAN, NOON, as_set, bar, correction, data_files, line, raw, weekdays
+from tests.rows import (
+    NAN,
+    NOON,
+    as_set,
+    bar,
+    correction,
+    data_files,
+    line,
+    raw,
+    stored_file,
+    weekdays,
+)
 from tidebook.silver import queries
-from tidebook.silver.corrections import restate_prices
+from tidebook.silver.corrections import merge_payloads, restate_prices
 from tidebook.silver.holdings import invalid_lines, load_holdings, merge_uploads, store_holdings
 from tidebook.silver.prices import clean_prices, load_prices, store_prices
 
@@ -49,7 +60,8 @@ def test_a_load_of_one_date_leaves_the_others_even_with_a_misfiled_bar(spark, la
         ("BBB", MONDAY, 10),
         ("AAA", TUESDAY, 5),
     }
-    assert lake.read_log("rejected_bars").count() == 1
+    reasons = lake.read_log("rejected_bars").select("reason").collect()
+    assert sorted(reasons) == [("misfiled",), ("null_ticker",)]
 
 
 def test_an_end_before_the_start_is_refused(lake):
@@ -114,3 +126,36 @@ def test_merging_uploads_renumbers_old_dates_and_is_repeatable(spark, lake):
         assert as_set(lake.portfolios.read(), "*") == ids
         assert lake.holdings.read().count() == 3
     assert data_files(f"{lake.holdings.path}/as_of_date={MONDAY}") == untouched
+
+
+def test_amendments_outlast_a_reload_and_keep_their_order_of_rank(spark, lake):
+    bars = raw(spark, "price_bars", [bar(t, day, 12.0) for t in "AB" for day in (MONDAY, TUESDAY)])
+    fixes = [correction("A", MONDAY, 5.0, hours=2), correction("A", WEDNESDAY, 6.0)]
+    fixes += [correction(ticker, TUESDAY, None) for ticker in "AB"]
+    body = [{"date": str(MONDAY), "adjClose": 7}]
+    files = [stored_file(f"eod/date={MONDAY}/ticker={t}/payload.json", body, 9) for t in "AB"]
+    store_prices(lake, bars)
+    restate_prices(lake, raw(spark, "price_corrections", fixes))
+    restate_prices(lake, raw(spark, "price_corrections", [correction("A", MONDAY, 4.0, hours=1)]))
+    merge_payloads(lake, raw(spark, "payload_files", files))
+    store_prices(lake, bars)
+    assert as_set(lake.prices.read(), "ticker", "trade_date", "adj_close") == {
+        ("A", MONDAY, 5),
+        ("B", MONDAY, 7),
+        ("A", WEDNESDAY, 6),
+    }
+
+    lines = raw(spark, "raw_holdings", [line("P", MONDAY, "A", 9)])
+    merge_uploads(lake, raw(spark, "raw_holdings", [line("P", MONDAY, "A", 2)]))
+    store_holdings(lake, lines)
+    assert as_set(lake.holdings.read(), "quantity") == {(2,)}
+
+
+def test_registered_tables_follow_later_loads_and_own_no_files(spark, lake):
+    for _ in range(2):
+        lake.register_silver()
+    assert spark.table(lake.prices.name).isEmpty()
+    store_prices(lake, raw(spark, "price_bars", [bar("A", MONDAY, 1.0)]))
+    assert spark.newSession().table(lake.prices.name).count() == 1
+    spark.sql(f"DROP TABLE {lake.prices.name}")
+    assert lake.prices.read().count() == 1

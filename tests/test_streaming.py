@@ -8,14 +8,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, defined
-from tests.rows import NAN, as_set, bar, correction, later, line, raw, response, weekdays, write_raw
+from tests.rows import (
+    NAN,
+    as_set,
+    bar,
+    correction,
+    data_files,
+    later,
+    line,
+    raw,
+    response,
+    weekdays,
+    write_raw,
+)
 from tidebook.conventions import PRICE_KEY, PRICE_VALUES
 from tidebook.silver.holdings import clean_holdings, store_holdings
 from tidebook.silver.prices import store_prices
 from tidebook.sources.raw import read_raw
 from tidebook.streaming.feed import LandingMonitor, ResponseBars
 from tidebook.streaming.figures import PortfolioValues, SecurityDrawdowns
-from tidebook.streaming.runner import read_arrivals
+from tidebook.streaming.runner import read_arrivals, replay
 from tidebook.streaming.silver import CurrentHoldings, PriceCorrections, SilverPrices
 
 DAYS = weekdays(date(2024, 1, 29), 6)
@@ -119,3 +131,24 @@ def test_drawdowns_continue_from_stored_figures_and_go_back_for_late_bars(spark,
         [row] = job.result().collect()
         assert (row.priced_days, row.peak_date) == (days, peak_date)
         assert row.max_drawdown == pytest.approx(worst)
+
+
+def test_a_late_bar_rewrites_only_the_months_in_which_its_holders_change(spark, lake):
+    lines = raw(spark, "raw_holdings", [line(ticker, DAYS[0], ticker, 1) for ticker in "AB"])
+    job = PortfolioValues(lake, clean_holdings(lines))
+    job.apply(raw(spark, "price_bars", [bar(t, day, 1.0) for t in "AB" for day in DAYS]), 0)
+    before = data_files(job.values.path)
+    job.apply(raw(spark, "price_bars", [bar("UNHELD", DAYS[0], 2.0)]), 1)
+    assert data_files(job.values.path) == before
+    job.apply(raw(spark, "price_bars", [bar("A", DAYS[0], 2.0)]), 2)
+    assert {p.parent.name for p in before - data_files(job.values.path)} == {"month=2024-01-01"}
+    moved = job.result().where("daily_return != 0").collect()
+    assert moved == [("A", DAYS[0], DAYS[1], 1, -0.5)] and job.result().count() == 12
+
+
+def test_a_bulk_load_with_one_arrival_time_replays_in_several_batches(spark, tmp_path):
+    folder = write_raw(tmp_path, price_bars=[bar("A", DAYS[0], 1.0) for _ in range(60)])
+    sizes = []
+    writer = replay(spark, folder, "price_bars").writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert len(sizes) == 3 and sum(sizes) == 60

@@ -11,9 +11,10 @@ from tidebook.conventions import (
     SNAPSHOT,
     TRADING_DAYS_PER_QUARTER,
     TRADING_DAYS_PER_YEAR,
+    UNKNOWN,
 )
 from tidebook.operators.skew import broadcast_if_small
-from tidebook.silver.securities import with_sector
+from tidebook.silver.securities import sector_periods, with_sector
 
 _CONTRIBUTION = "(position_value - previous_position_value) / previous_portfolio_value"
 
@@ -48,6 +49,25 @@ def sector_weights(sectors: DataFrame) -> DataFrame:
     )
 
 
+def sector_weights_as_known(book: Book, profiles: DataFrame) -> DataFrame:
+    """``sector_weights`` under the sector that each ticker had on the day, not its latest.
+
+    A ticker's few periods travel with its curve, so the days need no join to find theirs.
+    """
+    periods = F.expr("sort_array(collect_list(struct(valid_from, sector))) AS periods")
+    begun = "filter(periods, period -> period.valid_from <= trade_date)"
+    return sector_weights(
+        book.positions(book.priced(sector_periods(profiles).groupBy("ticker").agg(periods)))
+        .withColumn("sector", F.expr(f"coalesce(try_element_at({begun}, -1).sector, '{UNKNOWN}')"))
+        .groupBy(*SNAPSHOT, "trade_date", "sector")
+        .agg(
+            F.expr("int(count(*)) AS members"),
+            F.expr("sum(position_value) AS position_value"),
+            F.expr("max(portfolio_value) AS portfolio_value"),
+        )
+    )
+
+
 def sector_returns(sectors: DataFrame) -> DataFrame:
     """Each sector's return and share of the portfolio's return, from ``sector_positions``."""
     return sectors.selectExpr(
@@ -99,13 +119,15 @@ def allocation_and_selection(book: Book, profiles: DataFrame) -> DataFrame:
 def best_and_worst(book: Book, count: int = 3) -> DataFrame:
     """The ``count`` holdings that gained most and lost most over each snapshot's valued days."""
     ranking = Window.partitionBy(*SNAPSHOT, "side").orderBy(F.abs("gain").desc(), "ticker")
-    change = "curve[element_at(days, -1) - first_day] - curve[days[0] - first_day]"
+    spans = book.histories.selectExpr(
+        *SNAPSHOT, "parts", "days[0] AS from_day", "array_max(days) AS to_day", "totals[0] AS total"
+    )
     return (
-        book.with_snapshot_columns(book.priced(), book.histories)
+        book.quoted(spans)
         .selectExpr(
             *HOLDING_KEY,
-            f"quantity * ({change}) AS gain",
-            "gain / totals[0] AS contribution",
+            "quantity * (curve[to_day - first_day] - curve[from_day - first_day]) AS gain",
+            "gain / total AS contribution",
             "if(gain > 0, 'best', 'worst') AS side",
         )
         .where("gain != 0")

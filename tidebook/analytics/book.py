@@ -1,9 +1,9 @@
 """Valuation of holdings on every trading day.
 
-Holdings times days is by far the largest relation in the system, and valuation never shuffles
-it. Each ticker's prices are packed into one array, a curve. Holdings are placed by snapshot,
-pick up their curves, and the curves are added up inside the task. Days become rows only at the
-end, by looking them up in those arrays.
+Holdings times days is by far the largest relation in the system, and valuation moves as little of
+it as it can. Each ticker's prices are packed into one array, a curve. Holdings are placed by
+snapshot, pick up their curves, and the curves are added up inside the task. Days become rows only
+at the end, by looking them up in those arrays.
 
 A snapshot is bought and held from its as-of date. It is valued only on days when every one of
 its tickers has a price, so a missing price never looks like a loss.
@@ -18,16 +18,19 @@ from pyspark.sql import functions as F
 from tidebook.analytics.market import Market
 from tidebook.conventions import BENCHMARK, HOLDING_KEY, SNAPSHOT
 from tidebook.functions.numbers import hash_bucket, is_usable
-from tidebook.operators.skew import BROADCAST_BYTES, spread_join
+from tidebook.operators.skew import BROADCAST_BYTES, broadcast_if_small, measured_bytes, spread_join
 from tidebook.session import concurrently, cores, materialize
 from tidebook.silver.holdings import clean_holdings
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import read_raw
 
-# A snapshot with more holdings than this is cut into parts that are valued in different tasks.
+# A snapshot with more holdings or prices than this is cut into parts, valued in different tasks.
 HOLDINGS_PER_PART = 2048
+PRICES_PER_PART = 2**19
 POSITIONS_PER_TASK = 8_000_000
 
+_CURVE_BYTES = "64 + octet_length(ticker) + 9L * size(curve)"
+
 
 def usable_holdings(holdings: DataFrame) -> DataFrame:
     """The Silver holdings with a finite quantity."""
@@ -41,6 +44,18 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     return spread_join(usable, newest, SNAPSHOT, ["ticker"], "left_semi")
 
 
+def holders_of(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """The snapshots that hold the ticker of one of ``prices`` on its ``trade_date``."""
+    latest = prices.groupBy("ticker").agg(F.max("trade_date").alias("trade_date"))
+    return (
+        usable_holdings(holdings)
+        .join(broadcast_if_small(latest), "ticker")
+        .where("as_of_date <= trade_date")
+        .select(*SNAPSHOT)
+        .distinct()
+    )
+
+
 def of_next_snapshot(column: str, default: int) -> Column:
     """On one row per snapshot: ``column`` of the name's next snapshot, or ``default``."""
     successive = Window.partitionBy("portfolio_name").orderBy("as_of_date")
@@ -67,18 +82,23 @@ class Book:
             raise ValueError("a part must have room for at least two holdings")
         self.spark = market.spark
         self._carry = carry
-        self._per_part = holdings_per_part
-        curve_bytes, holding_count = concurrently(
+        self._broadcast_bytes = broadcast_bytes
+        self.calendar, usable = concurrently(
+            self.spark, lambda: market.calendar, lambda: materialize(usable_holdings(holdings))
+        )
+        fitting = PRICES_PER_PART // max(self.calendar.last_day, 1)
+        self._per_part = min(holdings_per_part, max(fitting, 2))
+        self._curve_bytes, holding_count = concurrently(
             self.spark,
             lambda: self._pack_curves(market, carry),
-            lambda: self._cut_into_parts(holdings),
+            lambda: self._cut_into_parts(usable),
         )
         self.start_days = self.calendar.nearest_days(self._as_of_dates)
-        self._curves_fit = curve_bytes <= broadcast_bytes
         self.is_split = self._most_parts > 1
         self._placement = [*SNAPSHOT, "part"] if self.is_split else SNAPSHOT
         positions = holding_count * self.calendar.last_day
         self.tasks = max(cores(self.spark), math.ceil(positions / POSITIONS_PER_TASK))
+        self._placed = self.holdings.repartition(self.tasks, *self._placement)
 
     @classmethod
     def from_raw(
@@ -97,16 +117,13 @@ class Book:
 
     def _pack_curves(self, market: Market, carry: bool) -> int:
         """Checkpoint the price curves and return their size in bytes."""
-        self.calendar = market.calendar
         self.curves = materialize(self.calendar.pack(market.usable, "adj_close", carry=carry))
         prices = self.calendar.unpack(self.curves, "adj_close")
         self.market = Market(prices, market.benchmark_ticker, self.calendar)
-        size = "coalesce(sum(64 + octet_length(ticker) + 9L * size(curve)), 0)"
-        return self.curves.selectExpr(size).first()[0]
+        return self.curves.selectExpr(f"coalesce(sum({_CURVE_BYTES}), 0)").first()[0]
 
-    def _cut_into_parts(self, holdings: DataFrame) -> int:
+    def _cut_into_parts(self, usable: DataFrame) -> int:
         """Checkpoint the usable holdings with their ``part`` and return how many there are."""
-        usable = materialize(usable_holdings(holdings))
         self._sizes = usable.groupBy(*SNAPSHOT).agg(
             F.expr("int(count(*)) AS holding_count"),
             F.expr(f"int(ceil(count(*) / {self._per_part})) AS parts"),
@@ -136,19 +153,84 @@ class Book:
     def priced(self, ticker_labels: DataFrame | None = None) -> DataFrame:
         """The holdings, placed by snapshot, each with its ticker's ``curve`` and ``first_day``.
 
-        Curves are broadcast if their measured size allows. Otherwise they are joined by ticker,
-        with widely held tickers salted. ``ticker_labels``, a few short columns per ticker, travel
-        with the curves. Holdings that were never priced drop out.
+        The most widely held curves are broadcast, as many as their measured size allows. A holding
+        of any other ticker takes along only the stretch from its as-of date on. ``ticker_labels``,
+        a few columns per ticker, travel with the curves. Holdings that were never priced drop out.
         """
-        curves = self.curves
-        if ticker_labels is not None:
-            curves = curves.join(ticker_labels, "ticker", "left")
-        if self._curves_fit:
-            placed = self.holdings.repartition(self.tasks, *self._placement)
-            return placed.join(F.broadcast(curves), "ticker")
-        per_salt = math.ceil(POSITIONS_PER_TASK / max(self.calendar.last_day, 1))
-        joined = spread_join(self.holdings, curves, ["ticker"], SNAPSHOT, rows_per_salt=per_salt)
-        return joined.repartition(self.tasks, *self._placement)
+        quotes, all_fit = self._quotes(ticker_labels)
+        if all_fit:
+            return self._placed.join(F.broadcast(quotes), "ticker")
+
+        popular, rare = self._by_demand(quotes)
+        tickers = F.broadcast(popular.select("ticker"))
+        others = self.holdings.join(tickers, "ticker", "anti")
+        quoted = quotes.drop("ticker").columns
+        sent = F.broadcast(popular.select("ticker", F.struct(*quoted).alias("sent")))
+        return (
+            self._from_as_of_date(spread_join(others, rare, ["ticker"], SNAPSHOT))
+            .unionByName(self.holdings.join(tickers, "ticker", "semi"), allowMissingColumns=True)
+            .repartition(self.tasks, *self._placement)
+            .join(sent, "ticker", "left")
+            .withColumns({name: F.coalesce(name, f"sent.{name}") for name in quoted})
+            .drop("sent")
+        )
+
+    def held(self, per_snapshot: DataFrame) -> DataFrame:
+        """The holdings, each with the columns of its snapshot's row and without prices."""
+        return self.with_snapshot_columns(self._placed, per_snapshot)
+
+    def quoted(
+        self, per_snapshot: DataFrame, ticker_labels: DataFrame | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """``held`` with each ticker's curve, for figures that pick a few prices out of it.
+
+        Here holdings go to curves that are too large to broadcast, so only the picks move on.
+        """
+        quotes, all_fit = self._quotes(ticker_labels)
+        if all_fit:
+            return self.held(per_snapshot).join(F.broadcast(quotes), "ticker", how)
+        return spread_join(self.held(per_snapshot), quotes, ["ticker"], SNAPSHOT, how)
+
+    def _quotes(self, ticker_labels: DataFrame | None) -> tuple[DataFrame, bool]:
+        """The curves with their labels, and whether all of them together may be broadcast."""
+        if ticker_labels is None:
+            return self.curves, self._curve_bytes <= self._broadcast_bytes
+        labels = materialize(ticker_labels)
+        size = self._curve_bytes + measured_bytes(labels)
+        return self.curves.join(labels, "ticker", "left"), size <= self._broadcast_bytes
+
+    def _by_demand(self, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The held tickers' quotes: the most widely held that fit in a broadcast, and the rest.
+
+        Tickers fall into a few thousand tiers at most, by their holders and then by hash.
+        """
+        tier = "int(8 * log2(count)) * 16 + pmod(xxhash64(ticker), 16) AS tier"
+        tiers = self.holdings.groupBy("ticker").count().selectExpr("ticker", tier)
+        quotes = materialize(quotes.join(tiers, "ticker"))
+        labels = F.to_json(F.struct(*quotes.drop(*self.curves.columns).columns))
+        sizes = quotes.groupBy("tier").agg(F.sum(F.expr(_CURVE_BYTES) + F.octet_length(labels)))
+        total, first_left_out = 0, -1
+        for number, size in sorted(sizes.collect(), reverse=True):
+            total += size
+            if total > self._broadcast_bytes:
+                first_left_out = number
+                break
+        fits = F.col("tier") > first_left_out
+        return quotes.where(fits).drop("tier"), quotes.where(~fits).drop("tier")
+
+    def _from_as_of_date(self, priced: DataFrame) -> DataFrame:
+        """Cut each holding's curve so that it starts on the last trading day by its as-of date."""
+        cut = {
+            name: F.expr(f"slice({name}, greatest(base_day - first_day, 0) + 1, size({name}))")
+            for name in ("curve", "is_quoted")
+            if name in priced.columns
+        }
+        return (
+            priced.join(self.start_days, "as_of_date")
+            .withColumns(cut)
+            .withColumn("first_day", F.greatest("first_day", "base_day"))
+            .drop("start_day", "base_day")
+        )
 
     def with_snapshot_columns(self, placed: DataFrame, per_snapshot: DataFrame) -> DataFrame:
         """Join placed holdings to one row per snapshot, repeated for each of its ``parts``."""

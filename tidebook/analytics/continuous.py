@@ -87,7 +87,8 @@ def turnover(book: Book) -> DataFrame:
     """The value bought and sold between a name's successive snapshots, at the later date's prices.
 
     ``turnover`` is the lesser of the two over the earlier snapshot's value then, so money that
-    was only paid in or out does not count. Tickers without a price by that date are left out.
+    was only paid in or out does not count. Tickers without a price by that date add nothing, and
+    ``unpriced_tickers`` says how many there are.
     """
     book.require_carry()
     successive = Window.partitionBy("portfolio_name").orderBy("as_of_date")
@@ -106,17 +107,18 @@ def turnover(book: Book) -> DataFrame:
         AS (previous_as_of_date, as_of_date, old_value, new_value)"""
     step = [*SNAPSHOT, "previous_as_of_date"]
     return (
-        book.with_snapshot_columns(book.priced(), steps)
+        book.quoted(steps, how="left")
         .selectExpr("portfolio_name", "ticker", both_sides)
-        .dropna()
+        .dropna(subset=step)
         .groupBy(*step, "ticker")
         .agg(F.expr("sum(old_value) AS old_value"), F.expr("sum(new_value - old_value) AS traded"))
         .groupBy(*step)
         .agg(
-            F.expr("sum(old_value) AS previous_value"),
+            F.expr("coalesce(sum(old_value), 0) AS previous_value"),
             F.expr("sum(greatest(traded, 0)) AS bought_value"),
             F.expr("sum(greatest(-traded, 0)) AS sold_value"),
             F.expr("try_divide(least(bought_value, sold_value), previous_value) AS turnover"),
+            F.expr("int(count_if(traded IS NULL)) AS unpriced_tickers"),
         )
     )
 
@@ -128,7 +130,7 @@ def _flows(book: Book) -> DataFrame:
         *SNAPSHOT, "parts", "start_day", of_next_snapshot("start_day", last_day).alias("end_day")
     )
     values = (
-        book.with_snapshot_columns(book.priced(), periods)
+        book.quoted(periods)
         .where("first_day <= start_day")
         .groupBy(*SNAPSHOT)
         .agg(

@@ -97,13 +97,10 @@ def shock_losses(book: Book, count: int = 10) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(shock_rank, daily_return))) reactions"))
     )
     shock_list = shocks.selectExpr("collect_list(struct(*))").scalar()
+    latest = book.histories.selectExpr(*SNAPSHOT, "parts", "array_max(days) AS day")
     return (
-        book.with_snapshot_columns(book.priced(reactions), book.histories)
-        .selectExpr(
-            *SNAPSHOT,
-            "reactions",
-            "quantity * curve[element_at(days, -1) - first_day] AS position_value",
-        )
+        book.quoted(latest, reactions)
+        .selectExpr(*SNAPSHOT, "reactions", "quantity * curve[day - first_day] AS position_value")
         .withColumn("shocks", shock_list)
         .selectExpr("*", "inline(shocks)")
         .withColumn("reaction", F.expr("reactions[shock_rank]"))
@@ -132,8 +129,9 @@ def book_rollup(book: Book, profiles: DataFrame) -> DataFrame:
         (of_next_snapshot("start_day", last_day + 1) - 1).alias("end_day"),
     )
     labels = with_sector(book.curves.select("ticker"), profiles).drop("issuer_name")
+    listed = labels.join(book.curves.select("ticker", "first_day"), "ticker")
     held = materialize(
-        book.with_snapshot_columns(book.priced(labels), in_force)
+        spread_join(book.held(in_force), listed, ["ticker"], SNAPSHOT)
         .withColumn("start_day", F.greatest("start_day", "first_day"))
         .where("start_day <= end_day")
         .select(*HOLDING_KEY, "sector", "industry", "quantity", "start_day", "end_day")

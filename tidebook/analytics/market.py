@@ -49,3 +49,10 @@ class Market:
         """Each ticker's ``daily_return`` between successive usable prices."""
         change = daily_return("adj_close", ["ticker"]).alias("daily_return")
         return self.usable.select(*PRICE_KEY, change).where("daily_return IS NOT NULL")
+
+
+def changed_prices(before: Market, after: Market) -> DataFrame:
+    """Each ticker and date whose usable price differs between two markets or is in only one."""
+    old = before.usable.withColumnRenamed("adj_close", "price_before")
+    new = after.usable.withColumnRenamed("adj_close", "price_after")
+    return old.join(new, PRICE_KEY, "full").where("price_before IS DISTINCT FROM price_after")

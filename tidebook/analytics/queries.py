@@ -1,4 +1,4 @@
-"""The security and portfolio reports on a folder of raw tables, cleaned on the fly."""
+"""The security and portfolio reports, on stored Silver or on raw tables cleaned on the fly."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,200 +15,235 @@ from tidebook.analytics import (
 )
 from tidebook.analytics.book import Book
 from tidebook.analytics.market import Market
-from tidebook.conventions import BENCHMARK
+from tidebook.conventions import BENCHMARK, HOLDING_KEY
 from tidebook.silver.holdings import clean_holdings
 from tidebook.silver.prices import clean_prices
+from tidebook.silver.securities import stored_profiles
+from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import read_raw
 
+# A lakehouse, or the path of a folder of raw tables.
+Source = Lakehouse | str
 
-def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_holdings(read_raw(spark, data_dir, "raw_holdings"))
 
+def _prices(spark: SparkSession, source: Source, *values: str) -> DataFrame:
+    if isinstance(source, Lakehouse):
+        return source.prices.read()
+    return clean_prices(read_raw(spark, source, "price_bars"), *values)
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, "security_profiles")
 
+def _market(spark: SparkSession, source: Source, benchmark: str = BENCHMARK) -> Market:
+    if isinstance(source, Lakehouse):
+        return Market(source.prices.read(), benchmark)
+    return Market.from_raw(spark, source, benchmark)
 
-def calendar_aligned_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _holdings(spark: SparkSession, source: Source) -> DataFrame:
+    if isinstance(source, Lakehouse):
+        return source.holdings.read().select(*HOLDING_KEY, "quantity")
+    return clean_holdings(read_raw(spark, source, "raw_holdings"))
+
+
+def _profiles(spark: SparkSession, source: Source) -> DataFrame:
+    if isinstance(source, Lakehouse):
+        return stored_profiles(source)
+    return read_raw(spark, source, "security_profiles")
+
+
+def _book(
+    spark: SparkSession, source: Source, carry: bool = False, benchmark: str = BENCHMARK
+) -> Book:
+    return Book(_market(spark, source, benchmark), _holdings(spark, source), carry)
+
+
+def calendar_aligned_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Every ticker on every trading date, its last price carried over the days it lacks."""
-    return securities.aligned_prices(Market.from_raw(spark, data_dir))
+    return securities.aligned_prices(_market(spark, source))
 
 
 def security_risk_daily(
-    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+    spark: SparkSession, source: Source, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Each security's daily and cumulative return, rolling volatility, drawdown and beta."""
-    return securities.security_risk(Market.from_raw(spark, data_dir, benchmark))
+    return securities.security_risk(_market(spark, source, benchmark))
 
 
-def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_bars(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly and monthly bars per ticker."""
-    return securities.rolled_up_bars(clean_prices(read_raw(spark, data_dir, "price_bars")))
+    return securities.rolled_up_bars(_prices(spark, source))
 
 
-def sector_index_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_index_returns(spark: SparkSession, source: Source) -> DataFrame:
     """An equal-weighted daily index for each sector, as a yardstick for portfolios."""
-    market = Market.from_raw(spark, data_dir)
-    return securities.sector_index_with_medians(market, _profiles(spark, data_dir))
+    market = _market(spark, source)
+    return securities.sector_index_with_medians(market, _profiles(spark, source))
 
 
-def held_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def held_pair_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How closely any two securities that share a portfolio move together."""
-    market = Market.from_raw(spark, data_dir)
-    return correlation.pair_correlations(market, _holdings(spark, data_dir))
+    market = _market(spark, source)
+    return correlation.pair_correlations(market, _holdings(spark, source))
 
 
-def portfolio_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_value_daily(spark: SparkSession, source: Source) -> DataFrame:
     """What each portfolio was worth on each fully priced day, and its daily return."""
-    return Book.from_raw(spark, data_dir).values
+    return _book(spark, source).values
 
 
-def portfolio_value_carried(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_value_carried(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's value on every trading day at last known prices, and how much is stale."""
-    return continuous.carried_values(Book.from_raw(spark, data_dir, carry=True))
+    return continuous.carried_values(_book(spark, source, carry=True))
 
 
 def benchmark_comparison(
-    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+    spark: SparkSession, source: Source, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """Each portfolio's daily and cumulative return in excess of the benchmark's."""
-    book = Book.from_raw(spark, data_dir, benchmark=benchmark)
+    book = _book(spark, source, benchmark=benchmark)
     return performance.against_benchmark(book.values, book.market.benchmark)
 
 
-def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's monthly, quarterly and yearly returns."""
-    return performance.compound_by_period(Book.from_raw(spark, data_dir).values)
+    return performance.compound_by_period(_book(spark, source).values)
 
 
-def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's one-week, one-month, three-month and year-to-date return, daily."""
-    return performance.trailing(Book.from_raw(spark, data_dir).values)
+    return performance.trailing(_book(spark, source).values)
 
 
-def portfolio_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """One row of return and risk figures per portfolio."""
-    return performance.scorecard(Book.from_raw(spark, data_dir).values)
+    return performance.scorecard(_book(spark, source).values)
 
 
-def monthly_peer_ranks(spark: SparkSession, data_dir: str, min_days: int = 15) -> DataFrame:
+def monthly_peer_ranks(spark: SparkSession, source: Source, min_days: int = 15) -> DataFrame:
     """Monthly league tables and peer percentiles."""
-    return performance.peer_ranks(Book.from_raw(spark, data_dir).values, min_days)
+    return performance.peer_ranks(_book(spark, source).values, min_days)
 
 
-def chained_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def chained_portfolio_returns(spark: SparkSession, source: Source) -> DataFrame:
     """One time-weighted return history per name, across its successive snapshots."""
-    return continuous.time_weighted_returns(Book.from_raw(spark, data_dir, carry=True))
+    return continuous.time_weighted_returns(_book(spark, source, carry=True))
 
 
-def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def money_weighted_return(spark: SparkSession, source: Source) -> DataFrame:
     """Each name's rate of return on the money paid in and out between its snapshots."""
-    return continuous.money_weighted_returns(Book.from_raw(spark, data_dir, carry=True))
+    return continuous.money_weighted_returns(_book(spark, source, carry=True))
 
 
 def benchmark_relative_risk(
-    spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK
+    spark: SparkSession, source: Source, benchmark: str = BENCHMARK
 ) -> DataFrame:
     """How each portfolio behaves against the market."""
-    book = Book.from_raw(spark, data_dir, benchmark=benchmark)
+    book = _book(spark, source, benchmark=benchmark)
     return risk.relative_risk(book.values, book.market.benchmark)
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Every fall of each portfolio from a peak."""
-    return risk.episodes(Book.from_raw(spark, data_dir).values)
+    return risk.episodes(_book(spark, source).values)
 
 
-def historical_var(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_var(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's daily 95% value at risk and expected shortfall, and their breaches."""
-    return risk.value_at_risk(Book.from_raw(spark, data_dir).values)
+    return risk.value_at_risk(_book(spark, source).values)
 
 
-def var_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def var_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Which portfolios' value at risk is broken too often, or too seldom, to be trusted."""
-    return risk.backtest(historical_var(spark, data_dir))
+    return risk.backtest(historical_var(spark, source))
 
 
-def ewma_volatility(spark: SparkSession, data_dir: str, decay: float = 0.94) -> DataFrame:
+def ewma_volatility(spark: SparkSession, source: Source, decay: float = 0.94) -> DataFrame:
     """Each portfolio's exponentially weighted volatility."""
-    return risk.weighted_volatility(Book.from_raw(spark, data_dir).values, decay)
+    return risk.weighted_volatility(_book(spark, source).values, decay)
 
 
-def contribution_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+def contribution_to_return(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's daily return split by security; also left as a view of this name."""
-    views.register_contribution_view(Book.from_raw(spark, data_dir))
+    views.register_contribution_view(_book(spark, source))
     return spark.table("contribution_to_return")
 
 
-def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's daily percentage in each sector; also left as a view of this name."""
-    views.register_sector_views(Book.from_raw(spark, data_dir), _profiles(spark, data_dir))
+    views.register_sector_views(_book(spark, source), _profiles(spark, source))
     return spark.table("sector_exposure")
 
 
-def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_sector_exposure(spark: SparkSession, source: Source) -> DataFrame:
+    """Sector exposure under each ticker's sector on the day; also left as a view of this name."""
+    views.register_point_in_time_view(_book(spark, source), _profiles(spark, source))
+    return spark.table("point_in_time_sector_exposure")
+
+
+def sector_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Each sector's return within each portfolio; also left as a view of this name."""
-    views.register_sector_views(Book.from_raw(spark, data_dir), _profiles(spark, data_dir))
+    views.register_sector_views(_book(spark, source), _profiles(spark, source))
     return spark.table("sector_performance")
 
 
-def sector_attribution(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+def sector_attribution(
+    spark: SparkSession, source: Source, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Each portfolio's monthly excess return, explained by choice of sectors and of securities."""
-    book = Book.from_raw(spark, data_dir, benchmark=benchmark)
-    return attribution.allocation_and_selection(book, _profiles(spark, data_dir))
+    book = _book(spark, source, benchmark=benchmark)
+    return attribution.allocation_and_selection(book, _profiles(spark, source))
 
 
-def top_contributors(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def top_contributors(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """The securities that added most to each portfolio's return, and those that cost most."""
-    return attribution.best_and_worst(Book.from_raw(spark, data_dir), count)
+    return attribution.best_and_worst(_book(spark, source), count)
 
 
-def risk_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_contribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each portfolio's latest 63-day volatility split among its holdings."""
-    return attribution.volatility_shares(Book.from_raw(spark, data_dir))
+    return attribution.volatility_shares(_book(spark, source))
 
 
-def concentration_and_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def concentration_and_drift(spark: SparkSession, source: Source) -> DataFrame:
     """How concentrated each portfolio is, and how far prices have shifted its weights."""
-    return exposure.concentration(Book.from_raw(spark, data_dir))
+    return exposure.concentration(_book(spark, source))
 
 
-def liquidity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def liquidity_days(spark: SparkSession, source: Source) -> DataFrame:
     """How many days of trading volume each current holding amounts to."""
-    prices = clean_prices(read_raw(spark, data_dir, "price_bars"), "adj_volume")
-    return exposure.liquidity(_holdings(spark, data_dir), prices)
+    prices = _prices(spark, source, "adj_volume")
+    return exposure.liquidity(_holdings(spark, source), prices)
 
 
-def worst_day_losses(spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK) -> DataFrame:
+def worst_day_losses(spark: SparkSession, source: Source, benchmark: str = BENCHMARK) -> DataFrame:
     """What each portfolio would lose if the benchmark's ten worst days came again."""
-    return exposure.shock_losses(Book.from_raw(spark, data_dir, benchmark=benchmark))
+    return exposure.shock_losses(_book(spark, source, benchmark=benchmark))
 
 
-def book_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_exposure_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The daily exposure of all portfolios together, by ticker, industry and sector."""
-    book = Book.from_raw(spark, data_dir, carry=True)
-    return exposure.book_rollup(book, _profiles(spark, data_dir))
+    book = _book(spark, source, carry=True)
+    return exposure.book_rollup(book, _profiles(spark, source))
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, source: Source) -> DataFrame:
     """What each portfolio opened, closed, increased or reduced between its snapshots."""
-    return composition.changes(_holdings(spark, data_dir))
+    return composition.changes(_holdings(spark, source))
 
 
-def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_turnover(spark: SparkSession, source: Source) -> DataFrame:
     """How much each portfolio bought and sold between its snapshots."""
-    return continuous.turnover(Book.from_raw(spark, data_dir, carry=True))
+    return continuous.turnover(_book(spark, source, carry=True))
 
 
 def portfolio_overlap(
-    spark: SparkSession, data_dir: str, min_shared: int = 3, min_jaccard: float = 0.5
+    spark: SparkSession, source: Source, min_shared: int = 3, min_jaccard: float = 0.5
 ) -> DataFrame:
     """All pairs of portfolios that currently hold largely the same securities."""
-    return composition.overlapping_pairs(_holdings(spark, data_dir), min_shared, min_jaccard)
+    return composition.overlapping_pairs(_holdings(spark, source), min_shared, min_jaccard)
 
 
 def portfolio_families(
-    spark: SparkSession, data_dir: str, min_shared: int = 3, min_jaccard: float = 0.5
+    spark: SparkSession, source: Source, min_shared: int = 3, min_jaccard: float = 0.5
 ) -> DataFrame:
     """Portfolios grouped by chains of overlapping holdings, to count the distinct strategies."""
-    return composition.families(_holdings(spark, data_dir), min_shared, min_jaccard)
+    return composition.families(_holdings(spark, source), min_shared, min_jaccard)

@@ -1,4 +1,4 @@
-"""Supporting figures offered as named views, so that the star schema stays at six tables."""
+"""A book's supporting figures as session views; ``gold.views`` has lasting ones."""
 
 from pyspark.sql import DataFrame
 
@@ -16,3 +16,9 @@ def register_sector_views(book: Book, profiles: DataFrame) -> None:
     sectors = attribution.sector_positions(book, profiles)
     attribution.sector_weights(sectors).createOrReplaceTempView("sector_exposure")
     attribution.sector_returns(sectors).createOrReplaceTempView("sector_performance")
+
+
+def register_point_in_time_view(book: Book, profiles: DataFrame) -> None:
+    """Register ``point_in_time_sector_exposure`` in the book's session."""
+    exposure = attribution.sector_weights_as_known(book, profiles)
+    exposure.createOrReplaceTempView("point_in_time_sector_exposure")

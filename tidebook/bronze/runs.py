@@ -57,6 +57,7 @@ def requested_ranges(runs: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
         .where("verdict = 'accepted'")
         .withColumn("ticker", F.explode(F.array_distinct("tickers")))
         .select("run_id", "run_mode", "ticker", "start_date", "end_date")
+        .repartition("run_id", "ticker")
     )
 
 

@@ -9,20 +9,21 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tidebook.bronze import bar_files, landing
+from tidebook.bronze.stored import stored_bars
 from tidebook.catalog import queries_of
 from tidebook.conventions import BENCHMARK
-from tidebook.gold import integrity
+from tidebook.gold import integrity, views
 from tidebook.gold.dimensions import store_security_details
 from tidebook.gold.schema import StarSchema
-from tidebook.operators.calendar import distinct_dates
-from tidebook.plans.backfill import rebuild_gold, run_backfill
+from tidebook.plans.backfill import rebuild_gold, run_backfill, run_from_feed
 from tidebook.plans.batches import batch_record, load_in_batches
-from tidebook.plans.refresh import refresh_gold, run_daily, run_restatement
+from tidebook.plans.refresh import run_daily, run_holdings_merge, run_payload_merge, run_restatement
+from tidebook.quality import impact
 from tidebook.session import build_session
-from tidebook.silver import corrections, holdings, prices
+from tidebook.silver import holdings, prices
 from tidebook.silver.securities import store_sector_history
 from tidebook.silver.validation import validate_prices
-from tidebook.sources.files import list_files, read_bar_folders, read_holdings_csv
+from tidebook.sources.files import list_files, read_holdings_csv
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import read_raw
 from tidebook.streaming.feed import LandingMonitor, ResponseBars
@@ -56,6 +57,9 @@ OPTIONS = {
     "--max-batches": {"type": int, "help": "stop after this many months"},
     "--job": {"required": True, "choices": list(STREAMS)},
     "--every": {"help": "keep polling at this interval, such as '1 minute'"},
+    "--buckets": {"type": int, "default": 16, "help": "parts of a job's state; fixed for its life"},
+    "--name": {"required": True, "choices": list(views.VIEWS)},
+    "--output": {"help": "write the result to this new Parquet folder"},
 }
 
 
@@ -89,8 +93,7 @@ def silver_holdings(lake: Lakehouse, args: Namespace) -> None:
 
 def price_batches(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Load Silver prices month by month, resuming after the last finished one."""
-    bars = read_bar_folders(lake.spark, lake.bar_folder)
-    load_in_batches(lake, bars, args.run_time, args.max_batches)
+    load_in_batches(lake, stored_bars(lake), args.run_time, args.max_batches)
     return batch_record(lake).read()
 
 
@@ -109,12 +112,25 @@ def backfill(lake: Lakehouse, args: Namespace) -> DataFrame:
     return run_backfill(StarSchema.open(lake), args.run_time, args.start, args.end, args.benchmark)
 
 
+def from_feed(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Land feed responses and portfolio files, and load Silver and Gold from them."""
+    names = ("ingest_runs", "feed_responses", "holding_files")
+    inputs = [read_raw(lake.spark, args.raw, name) for name in names]
+    return run_from_feed(StarSchema.open(lake), *inputs, args.run_time, args.benchmark)
+
+
 def daily(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Add one day from its Bronze bar folder to Silver and Gold."""
-    bars = read_bar_folders(lake.spark, lake.bar_folder, args.day, args.day)
+    bars = stored_bars(lake, (args.day, args.day))
     return run_daily(StarSchema.open(lake), bars, args.day, args.run_time, args.benchmark)
 
 
+def preview(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Show what the raw price corrections would change, without applying them."""
+    rows = read_raw(lake.spark, args.raw, "price_corrections")
+    return impact.preview(lake.prices.read(), lake.holdings.read(), rows)
+
+
 def restate(lake: Lakehouse, args: Namespace) -> None:
     """Apply the raw price corrections to Silver and Gold."""
     rows = read_raw(lake.spark, args.raw, "price_corrections")
@@ -124,23 +140,20 @@ def restate(lake: Lakehouse, args: Namespace) -> None:
 def merge_payloads(lake: Lakehouse, args: Namespace) -> None:
     """Upsert an archive of daily payload files into Silver and Gold."""
     files = list_files(lake.spark, args.folder)
-    changes = corrections.merge_payloads(lake, files, args.run_time, args.load)
-    refresh_gold(StarSchema.open(lake), distinct_dates(changes), args.benchmark)
+    run_payload_merge(StarSchema.open(lake), files, args.run_time, args.benchmark, args.load)
 
 
 def merge_landed(lake: Lakehouse, args: Namespace) -> None:
     """Upsert the daily payloads landed in Bronze into Silver and Gold."""
     files = landing.landed_payload_files(lake, args.start, args.end)
-    changes = corrections.merge_payloads(lake, files, args.run_time, args.load)
-    refresh_gold(StarSchema.open(lake), distinct_dates(changes), args.benchmark)
+    run_payload_merge(StarSchema.open(lake), files, args.run_time, args.benchmark, args.load)
 
 
 def merge_holdings(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Upsert a folder of new CSV uploads into Silver and Gold."""
-    merged = holdings.merge_uploads(lake, read_holdings_csv(lake.spark, args.folder), args.run_time)
-    changed_dates = distinct_dates(merged.where("origin != 'kept'"), "as_of_date")
-    refresh_gold(StarSchema.open(lake), changed_dates, args.benchmark)
-    return merged.groupBy("origin").count()
+    lines = read_holdings_csv(lake.spark, args.folder)
+    origins = run_holdings_merge(StarSchema.open(lake), lines, args.run_time, args.benchmark)
+    return origins.groupBy("origin").count()
 
 
 def sectors(lake: Lakehouse, args: Namespace) -> None:
@@ -155,9 +168,22 @@ def audit(lake: Lakehouse, _: Namespace) -> DataFrame:
     return integrity.audit(StarSchema.open(lake))
 
 
+def publish(lake: Lakehouse, _: Namespace) -> None:
+    """Declare Silver, Gold and the KPI views in the catalog, and name their databases."""
+    star = StarSchema.open(lake)
+    views.define_views(star)
+    print(lake.silver_database, star.database)
+
+
+def view(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Read one of the KPI views over stored Gold."""
+    return views.read_view(StarSchema.open(lake), args.name)
+
+
 def stream(lake: Lakehouse, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job = STREAMS[args.job](lake)
+    kind = STREAMS[args.job]
+    job = kind(lake, args.buckets) if kind in (CurrentHoldings, SecurityDrawdowns) else kind(lake)
     job.start(read_arrivals(lake.spark, args.folder, job.source), args.every).awaitTermination()
 
 
@@ -171,14 +197,18 @@ JOBS = {
     validate: "--day --benchmark",
     gold: "--benchmark",
     backfill: "--run-time --start --end --benchmark",
+    from_feed: "--raw --run-time --benchmark",
     daily: "--day --run-time --benchmark",
+    preview: "--raw --output",
     restate: "--raw --run-time --benchmark --load",
     merge_payloads: "--folder --run-time --benchmark --load",
     merge_landed: "--start --end --run-time --benchmark --load",
     merge_holdings: "--folder --run-time --benchmark",
     sectors: "--raw --benchmark",
     audit: "",
-    stream: "--job --folder --every",
+    publish: "",
+    view: "--name --output",
+    stream: "--job --folder --every --buckets",
 }
 
 
@@ -187,10 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries.")
 
-    query = commands.add_parser("query", help="Run a query on a folder of raw tables.")
+    query = commands.add_parser("query", help="Run a query on raw tables or on a lakehouse.")
     query.add_argument("name", choices=list(queries_of()), metavar="NAME")
-    query.add_argument("--raw", **OPTIONS["--raw"])
-    query.add_argument("--output", help="write the result to this new Parquet folder")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw", help=OPTIONS["--raw"]["help"])
+    source.add_argument("--lake", help="root folder of a lakehouse, for the analytics reports")
+    query.add_argument("--output", **OPTIONS["--output"])
 
     for job, options in JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
@@ -203,7 +235,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result, if it has one."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if args.command == "query" and args.lake and args.name not in queries_of("analytics"):
+        parser.error(f"{args.name} reads raw tables; give it --raw")
     if args.command == "list":
         for name, function in queries_of().items():
             print(f"{name:28}{function.__doc__.splitlines()[0]}")
@@ -213,7 +248,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tidebook").setLevel(logging.INFO)
     spark = build_session(f"tidebook {args.command}")
     if args.command == "query":
-        result = queries_of()[args.name](spark, args.raw)
+        result = queries_of()[args.name](spark, args.raw or Lakehouse.under(spark, args.lake))
     else:
         result = args.run(Lakehouse.under(spark, args.lake), args)
 

@@ -36,13 +36,13 @@ def date_prefix(text: Column) -> Column:
     return F.when(F.length(text) >= 10, F.substring(text, 1, 10))
 
 
-def decimal_number(text: Column, non_finite: bool = False) -> Column:
+def decimal_number(text: Column, non_finite: Column | bool = False) -> Column:
     """A decimal number with optional sign and exponent, and NaN or Infinity on request.
 
     A plain cast would also take Java literals such as ``5d`` or ``0x1p3``.
     """
-    number = f"{_DECIMAL}|{_NON_FINITE}" if non_finite else _DECIMAL
-    return F.when(text.rlike(rf"^ *(?:{number}) *\z"), text.try_cast("double"))
+    is_decimal, is_word = (text.rlike(rf"^ *(?:{form}) *\z") for form in (_DECIMAL, _NON_FINITE))
+    return F.when(is_decimal | (F.lit(non_finite) & is_word), text.try_cast("double"))
 
 
 def whole_number(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidebook.conventions import BENCHMARK
 from tidebook.gold.schema import StarSchema
 from tidebook.operators.ranking import number_rows
+from tidebook.operators.skew import broadcast_if_small
 from tidebook.session import concurrently
 from tidebook.silver.securities import with_sector
 from tidebook.sources.lakehouse import Lakehouse
@@ -71,6 +72,44 @@ def extend_dimensions(star: StarSchema, prices: DataFrame, holdings: DataFrame)
     )
 
 
+def renumber(star: StarSchema) -> None:
+    """Give securities and portfolios the ids of a rebuild, in the dimensions and in the facts.
+
+    Tickers that no longer have any price are dropped. No figure is recomputed, and a fact is
+    rewritten only if an id that it can hold has moved. This step must not be repeated after a stop.
+    """
+
+    def numbered(table: CatalogTable, members: DataFrame) -> DataFrame:
+        id_column, *natural_key = table.columns
+        return number_rows(members.withColumnRenamed(id_column, "old_id"), natural_key, id_column)
+
+    def translated(rows: DataFrame) -> DataFrame:
+        for column in moved.keys() & rows.columns:
+            rows = rows.join(moved[column], column, "left")
+            rows = rows.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
+        return rows
+
+    priced = star.securities.read().join(star.prices.read().select("ticker").distinct(), "ticker")
+    securities, portfolios = concurrently(
+        star.spark,
+        lambda: numbered(star.securities, priced),
+        lambda: numbered(star.portfolios, star.portfolios.read()),
+    )
+    moved = {}
+    for column, members in {"security_id": securities, "portfolio_id": portfolios}.items():
+        moves = members.where(f"old_id != {column}").select("old_id", column)
+        if not moves.isEmpty():
+            moved[column] = broadcast_if_small(moves.toDF(column, "new_id"))
+    for fact in (star.positions, star.performance_state):
+        if moved.keys() & fact.columns:
+            fact.replace_partitions(translated(fact.read()))
+    concurrently(
+        star.spark,
+        lambda: star.securities.overwrite(securities),
+        lambda: star.portfolios.overwrite(portfolios),
+    )
+
+
 def list_members(star: StarSchema) -> DataFrame:
     """The stored members of all three dimensions in one list."""
     shapes = {

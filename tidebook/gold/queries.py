@@ -55,7 +55,7 @@ def gold_price_fact_job(
     star = StarSchema(lake)
     for _ in range(2):
         star.create_tables()
-        star.prices.overwrite(spark.table("silver_market_price_daily"))
+        star.prices.overwrite(spark.table(lake.prices.name))
     enforce(rule_report(star, "fact_market_price_daily"))
     return star.prices.read()
 

@@ -1,12 +1,10 @@
 """The star schema: three dimensions and three facts in a catalog database."""
 
-import hashlib
-
 from tidebook.conventions import KPI_COLUMNS, SNAPSHOT
 from tidebook.quality.constraints import NAME_BYTES, SOURCE_BYTES, TICKER_BYTES, Constraints
 from tidebook.session import absolute_path
-from tidebook.sources.lakehouse import PRICE_COLUMNS, Lakehouse
-from tidebook.sources.tables import CatalogTable
+from tidebook.sources.lakehouse import PRICE_COLUMNS, Lakehouse, database_for
+from tidebook.sources.tables import CatalogTable, Table
 
 COLUMNS = {
     "dim_security": "security_id int, ticker string",
@@ -55,7 +53,7 @@ class StarSchema:
         self.lake = lake
         self.spark = lake.spark
         self.folder = absolute_path(lake.spark, lake.gold)
-        self.database = database or f"gold_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+        self.database = database or database_for("gold", self.folder)
         self.tables: dict[str, CatalogTable] = {}
 
         self.securities = self._declare("dim_security")
@@ -67,6 +65,17 @@ class StarSchema:
             "fact_portfolio_performance_daily", "date_id", "portfolio_id"
         )
 
+    @property
+    def performance_state(self) -> Table:
+        """The performance fact with two more columns, which its files hold but the catalog omits.
+
+        They let a later run continue the KPIs exactly without reading a portfolio's history.
+        """
+        fact = self.performance
+        added = ", ".join(f"{name} double" for name in (*KPI_COLUMNS, "first_value", "peak_value"))
+        schema = f"{fact.schema}, {added}"
+        return Table(self.spark, fact.path, schema, fact.partition_by, fact.sort_by, fact.name)
+
     @classmethod
     def open(cls, lake: Lakehouse, database: str | None = None) -> "StarSchema":
         """A lakehouse's star schema, created where absent and with every column in place."""

@@ -73,18 +73,29 @@ def with_kpis(
 
     Volatility is the annualised sample standard deviation of the last ``short`` and ``long``
     returns. Beta needs ``long`` complete pairs of returns and a benchmark that moved.
+
+    To continue a series whose start is left out, give it the columns ``first_value``,
+    ``peak_value`` and ``max_drawdown_to_date``, null on new rows. They are filled in.
     """
+
+    def known(name: str) -> Column:
+        return F.col(name) if name in series.columns else F.lit(None)
+
     rows = with_benchmark(series, keys, benchmark).withColumns(
         {
             "daily_return": daily_return(value, keys),
-            "cumulative_return": cumulative_return(value, keys),
-            "drawdown": drawdown(value, keys),
+            "first_value": F.first(F.coalesce(known("first_value"), value)).over(so_far(keys)),
+            "peak_value": F.max(F.greatest(known("peak_value"), value)).over(so_far(keys)),
         }
     )
+    fall = growth(value, "peak_value")
+    worst = F.min(F.least(known("max_drawdown_to_date"), fall)).over(so_far(keys))
     # Aggregates skip nulls but not NaN, so NaN marks every window that lacks a return.
     rows = rows.withColumns(
         {
-            "max_drawdown_to_date": F.min("drawdown").over(so_far(keys)),
+            "cumulative_return": growth(value, "first_value"),
+            "drawdown": fall,
+            "max_drawdown_to_date": worst,
             "_r": F.expr("coalesce(daily_return, double('NaN'))"),
             "_b": F.expr("coalesce(benchmark_return, double('NaN'))"),
         }
@@ -95,7 +106,7 @@ def with_kpis(
         for n in sorted({short, long})
     ]
     return rows.selectExpr(
-        *series.columns,
+        *series.drop("max_drawdown_to_date").columns,
         "daily_return",
         "cumulative_return",
         *volatilities,

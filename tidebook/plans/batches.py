@@ -1,14 +1,15 @@
-"""Loading a long price history month by month, so that a stop costs one batch at most."""
+"""Loading a long price history month by month, and resuming after a stop."""
 
 import logging
+from calendar import monthrange
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.conventions import PRICE_VALUES
-from tidebook.session import scratch_folder
-from tidebook.silver.prices import stamp_prices, valid_bars, winning_bars
+from tidebook.session import folder_exists
+from tidebook.silver.prices import stamp_prices, valid_bars, winning_bars, write_prices
 from tidebook.sources.lakehouse import SILVER_PRICES, Lakehouse
 from tidebook.sources.tables import Table, one_of
 
@@ -34,27 +35,22 @@ def load_in_batches(
     """Load the months that are not yet finished into Silver, oldest first.
 
     A batch is recorded only after its dates are written, so a half-written one is redone and
-    replaces its own rows. The bars are cleaned once and staged by month, not once per batch.
+    replaces its own rows. The bars are cleaned once and staged by month in the lakehouse. A restart
+    finishes the staged months without reading ``bars`` again; other months wait for the next run.
     """
     record = batch_record(lake)
     finished = dict(record.read().select("month_start", "run_number").collect())
     run_number = max(finished.values(), default=0) + 1
 
-    month = "trunc(trade_date, 'month')"
-    pending = valid_bars(bars).where(~one_of(month, finished))
-    winners = winning_bars(pending, PRICE_VALUES, F.expr("count(*) AS copies"))
-    schema = f"{SILVER_PRICES}, copies bigint, month_start date"
-    staging = Table(lake.spark, scratch_folder(lake.spark), schema, "month_start")
-    stamped = stamp_prices(winners, run_time)
-    staging.overwrite(stamped.withColumn("month_start", F.expr(month)))
-
-    staged = staging.read()
+    staged = _staged(lake, bars, ~one_of("month_start", finished))
     batches = staged.groupBy("month_start").agg(F.sum("copies"), F.collect_set("trade_date"))
     for month_start, bar_count, dates in sorted(batches.collect())[:max_batches]:
-        lake.prices.replace_partitions(staged.where(one_of("month_start", [month_start])))
+        prices = stamp_prices(staged.where(one_of("month_start", [month_start])), run_time)
+        month_end = month_start.replace(day=monthrange(month_start.year, month_start.month)[1])
+        write_prices(lake, prices, run_time, (month_start, month_end))
         record.append(
             lake.prices.read_partitions(dates).selectExpr(
-                f"min({month}) AS month_start",
+                f"DATE '{month_start}' AS month_start",
                 f"{bar_count}L AS valid_bars",
                 "count(*) AS silver_rows",
                 "count(DISTINCT ticker) AS tickers",
@@ -63,3 +59,16 @@ def load_in_batches(
             )
         )
         logger.info("run %d finished the batch of %s", run_number, month_start)
+
+
+def _staged(lake: Lakehouse, bars: DataFrame, is_pending: Column) -> DataFrame:
+    """The winning bars of the pending months, staged now unless an earlier run left some."""
+    schema = f"{SILVER_PRICES}, copies bigint, month_start date"
+    staging = Table(lake.spark, f"{lake.silver}/staged_prices", schema, "month_start")
+    is_whole = folder_exists(lake.spark, f"{staging.path}/_SUCCESS")
+    if not is_whole or staging.read().where(is_pending).isEmpty():
+        month_start = F.trunc("trade_date", "month")
+        pending = valid_bars(bars).withColumn("month_start", month_start).where(is_pending)
+        winners = winning_bars(pending, PRICE_VALUES, F.expr("count(*) AS copies"))
+        staging.overwrite(stamp_prices(winners, None).withColumn("month_start", month_start))
+    return staging.read().where(is_pending)

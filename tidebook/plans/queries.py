@@ -1,27 +1,51 @@
 """The end-to-end runs, each carried out on a folder of raw tables in a scratch lakehouse."""
 
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.bronze.landing import land_bar_log, land_holding_lines
-from tidebook.conventions import KPI_COLUMNS, SNAPSHOT, TRIAL_RUN_TIME
+from tidebook.bronze.stored import stored_bars
+from tidebook.conventions import (
+    KPI_COLUMNS,
+    PRICE_KEY,
+    PRICE_VALUES,
+    SNAPSHOT,
+    TRIAL_RUN_TIME,
+    UNKNOWN,
+)
 from tidebook.functions.text import leading_date
 from tidebook.gold.integrity import audit
 from tidebook.gold.schema import StarSchema
-from tidebook.plans.backfill import portfolio_summary, rebuild_gold, run_backfill
+from tidebook.gold.views import VIEWS, define_views
+from tidebook.plans.backfill import (
+    count_layers,
+    portfolio_summary,
+    rebuild_gold,
+    run_backfill,
+    run_from_feed,
+)
 from tidebook.plans.batches import batch_record, load_in_batches
-from tidebook.plans.refresh import run_daily, run_restatement
+from tidebook.plans.refresh import run_daily, run_holdings_merge, run_payload_merge, run_restatement
 from tidebook.session import concurrently, materialize
 from tidebook.silver.holdings import clean_holdings, store_holdings
 from tidebook.silver.prices import clean_prices, stamp_prices, store_prices, valid_bars
+from tidebook.silver.securities import store_sector_history
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import read_raw
 
+UPLOAD_CUT_OFF = datetime(2024, 4, 1, tzinfo=UTC)
+RERUN_DAYS = (date(2024, 1, 10), date(2024, 6, 28))
 
-def _loaded_star(spark: SparkSession, bars: DataFrame, lines: DataFrame) -> StarSchema:
-    """The star schema of a scratch lakehouse whose Silver and Gold tables are loaded."""
+
+def _bars_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_raw(spark, data_dir, "price_bars"), read_raw(spark, data_dir, "raw_holdings")
+
+
+def _star_over_silver(spark: SparkSession, bars: DataFrame, lines: DataFrame) -> StarSchema:
+    """The empty star schema of a scratch lakehouse whose Silver tables are loaded."""
     lake = Lakehouse.scratch(spark)
     star, *_ = concurrently(
         spark,
@@ -29,10 +53,36 @@ def _loaded_star(spark: SparkSession, bars: DataFrame, lines: DataFrame) -> Star
         lambda: store_prices(lake, bars),
         lambda: store_holdings(lake, lines),
     )
-    rebuild_gold(star, lake.prices.read(), lake.holdings.read())
     return star
 
 
+def _loaded_star(spark: SparkSession, bars: DataFrame, lines: DataFrame) -> StarSchema:
+    """The star schema of a scratch lakehouse whose Silver and Gold tables are loaded."""
+    star = _star_over_silver(spark, bars, lines)
+    rebuild_gold(star, star.lake.prices.read(), star.lake.holdings.read())
+    return star
+
+
+def _star_over_bronze(spark: SparkSession, data_dir: str) -> StarSchema:
+    """The empty star schema of a scratch lakehouse in whose Bronze the raw tables have landed."""
+    lake, (bars, lines) = Lakehouse.scratch(spark), _bars_and_lines(spark, data_dir)
+    star, *_ = concurrently(
+        spark,
+        lambda: StarSchema.open(lake),
+        lambda: land_bar_log(lake, bars),
+        lambda: land_holding_lines(lake, lines),
+    )
+    return star
+
+
+def _before_last_day(spark: SparkSession, data_dir: str) -> tuple[StarSchema, DataFrame, date]:
+    """A star loaded with all but the latest trading day, and that day's bars and date, if any."""
+    bars, lines = _bars_and_lines(spark, data_dir)
+    day = valid_bars(bars).select(F.max("trade_date")).first()[0]
+    star = _loaded_star(spark, bars.where(leading_date("bar_date") < F.lit(day)), lines)
+    return star, bars.where(leading_date("bar_date") == F.lit(day)), day
+
+
 def full_backfill_run(
     spark: SparkSession,
     data_dir: str,
@@ -41,17 +91,38 @@ def full_backfill_run(
     end: date | None = None,
 ) -> DataFrame:
     """Land the raw tables in Bronze, run the whole historical load and summarise Gold."""
-    lake = Lakehouse.scratch(spark)
-    star, *_ = concurrently(
-        spark,
-        lambda: StarSchema.open(lake),
-        lambda: land_bar_log(lake, read_raw(spark, data_dir, "price_bars")),
-        lambda: land_holding_lines(lake, read_raw(spark, data_dir, "raw_holdings")),
-    )
+    star = _star_over_bronze(spark, data_dir)
     run_backfill(star, run_time, start, end)
     return portfolio_summary(star)
 
 
+def feed_to_gold_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Take feed responses and portfolio files through to Gold, and show how each price is held."""
+    star = StarSchema.open(Lakehouse.scratch(spark))
+    names = ("ingest_runs", "feed_responses", "holding_files")
+    run_from_feed(star, *(read_raw(spark, data_dir, name) for name in names), run_time)
+    ids = ["security_id", "date_id"]
+    totals = F.expr("count(*) AS position_rows"), F.expr("sum(position_value) AS held_value")
+    return (
+        star.prices.read()
+        .join(star.securities.read(), "ticker")
+        .join(star.dates.read(), "trade_date")
+        .join(star.positions.read().groupBy(*ids).agg(*totals), ids, "left")
+        .select(*PRICE_KEY, *ids, "adj_close", "position_rows", "held_value")
+        .fillna(0, ["position_rows", "held_value"])
+    )
+
+
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver and Gold, and account for every raw row in what the stored tables hold."""
+    bars, lines = _bars_and_lines(spark, data_dir)
+    star = _star_over_silver(spark, bars, lines)
+    book = rebuild_gold(star, star.lake.prices.read(), star.lake.holdings.read())
+    return count_layers(star, bars, lines, book, fail=False)
+
+
 def backfill_resume_run(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
     """Load ``stop_after`` monthly batches, resume for the rest, and return the batch record."""
     lake = Lakehouse.scratch(spark)
@@ -63,10 +134,7 @@ def backfill_resume_run(spark: SparkSession, data_dir: str, stop_after: int = 3)
 
 def daily_increment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all but the latest trading day, add it twice as a retry would, and return its KPIs."""
-    bars = read_raw(spark, data_dir, "price_bars")
-    day = valid_bars(bars).select(F.max("trade_date")).first()[0]
-    earlier = bars.where(leading_date("bar_date") < F.lit(day))
-    star = _loaded_star(spark, earlier, read_raw(spark, data_dir, "raw_holdings"))
+    star, bars, day = _before_last_day(spark, data_dir)
     if day:
         run_daily(star, bars, day)
         run_daily(star, bars, day)
@@ -75,8 +143,7 @@ def daily_increment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_gold_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Gold, restate it with the corrections, and show performance beside its former value."""
-    bars, lines = (read_raw(spark, data_dir, name) for name in ("price_bars", "raw_holdings"))
-    star = _loaded_star(spark, bars, lines)
+    star = _loaded_star(spark, *_bars_and_lines(spark, data_dir))
     day = ["portfolio_id", "trade_date"]
     before = materialize(star.performance.read().selectExpr(*day, "portfolio_value previous_value"))
     run_restatement(star, read_raw(spark, data_dir, "price_corrections"))
@@ -89,9 +156,78 @@ def restate_gold_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrected_reload_run(
+    spark: SparkSession, data_dir: str, days: tuple[date, ...] = RERUN_DAYS
+) -> DataFrame:
+    """Amend prices once, rerun days, rebuild from Bronze, and show where each price came from."""
+    star = _star_over_bronze(spark, data_dir)
+    run_backfill(star)
+    run_payload_merge(star, read_raw(spark, data_dir, "payload_files"))
+    run_restatement(star, read_raw(spark, data_dir, "price_corrections"))
+    for day in days:
+        run_daily(star, stored_bars(star.lake, (day, day)), day)
+    rebuilt = StarSchema.open(replace(Lakehouse.scratch(spark), bronze=star.lake.bronze))
+    run_backfill(rebuilt)
+
+    origin = "if(correction_id IS NULL, 'payload', 'correction') AS origin"
+    origins = star.lake.price_amendments.read().selectExpr(*PRICE_KEY, origin, "correction_id")
+    prices = rebuilt.prices.read().select(*PRICE_KEY, *PRICE_VALUES)
+    return prices.join(origins, PRICE_KEY, "left").fillna("bar", "origin")
+
+
+def holdings_increment_run(
+    spark: SparkSession, data_dir: str, cut_off: datetime = UPLOAD_CUT_OFF
+) -> DataFrame:
+    """Load Gold with the earlier uploads, merge the later ones, and return all performance."""
+    bars, lines = _bars_and_lines(spark, data_dir)
+    star = _loaded_star(spark, bars, lines.where(lines.uploaded_at < cut_off))
+    origins = run_holdings_merge(star, lines.where(lines.uploaded_at >= cut_off))
+    figures = ["portfolio_value", "daily_return", *KPI_COLUMNS]
+    return (
+        star.performance.read()
+        .join(star.portfolios.read().join(origins, SNAPSHOT), "portfolio_id")
+        .select(*SNAPSHOT, "trade_date", "portfolio_id", "origin", *figures)
+    )
+
+
+def missing_price_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing-price log after a backfill, a daily run and a restatement have each kept it."""
+    star, bars, day = _before_last_day(spark, data_dir)
+    if day:
+        run_daily(star, bars, day)
+    run_restatement(star, read_raw(spark, data_dir, "price_corrections"))
+    return star.lake.missing_prices.read()
+
+
+def gold_kpi_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the KPI views, add a day, and return what another session then reads in them."""
+    star, bars, day = _before_last_day(spark, data_dir)
+    history = store_sector_history(star.lake, read_raw(spark, data_dir, "security_profiles"))
+    define_views(star)
+    if day:
+        run_daily(star, bars, day)
+
+    reader = spark.newSession()
+    views = {name: reader.table(f"{star.database}.{name}") for name in VIEWS}
+    key = [*SNAPSHOT, "trade_date", "sector"]
+    by_sector = (
+        views["contribution_to_return"]
+        .join(reader.table(history.name).where("is_current"), "ticker", "left")
+        .fillna(UNKNOWN, "sector")
+        .groupBy(*key)
+        .agg(F.expr("int(count(*)) AS holding_count"), F.expr("sum(contribution) AS contribution"))
+    )
+    figures = ["sector_value", "exposure_pct", "sector_return", "cumulative_return"]
+    return (
+        by_sector.join(views["sector_exposure"].drop("holding_count"), key)
+        .join(views["sector_performance"].drop("contribution"), key)
+        .select(*key, "holding_count", *figures, "contribution")
+    )
+
+
 def gold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Gold and count the breaks of every key, null, length and foreign key rule in it."""
-    bars, lines = (read_raw(spark, data_dir, name) for name in ("price_bars", "raw_holdings"))
+    bars, lines = _bars_and_lines(spark, data_dir)
     star = StarSchema.open(Lakehouse.scratch(spark))
     prices = materialize(stamp_prices(clean_prices(bars), None))
     rebuild_gold(star, prices, clean_holdings(lines))

@@ -12,6 +12,7 @@ from tidebook.functions.rules import all_broken
 from tidebook.functions.text import clean_ticker
 from tidebook.operators.series import by_date, so_far
 from tidebook.operators.skew import broadcast_if_small
+from tidebook.silver.adjustments import close_with_actions
 from tidebook.silver.prices import clean_prices, valid_bars
 
 
@@ -73,10 +74,8 @@ def broken_adjustments(bars: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Days on which the adjusted close moves unlike the traded close, dividend and split imply."""
     winners = clean_prices(bars, "close", "div_cash", "split_factor")
     in_order = by_date(["ticker"])
-    dividend = F.when(is_usable("div_cash"), F.col("div_cash")).otherwise(0.0)
-    split = F.when(is_usable("split_factor"), F.col("split_factor")).otherwise(1.0)
     adjusted = F.col("adj_close") / F.lag("adj_close").over(in_order)
-    implied = (F.col("close") + dividend) * split / F.lag("close").over(in_order)
+    implied = close_with_actions() / F.lag("close").over(in_order)
     return (
         winners.where(is_usable("adj_close") & is_usable("close"))
         .select(

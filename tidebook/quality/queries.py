@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.analytics.book import Book
 from tidebook.analytics.market import Market
-from tidebook.quality import constraints, coverage, prices, reconciliation
-from tidebook.session import concurrently, materialize
+from tidebook.quality import constraints, coverage, impact, prices
 from tidebook.silver.holdings import clean_holdings, invalid_lines
 from tidebook.silver.prices import clean_closes, clean_prices, invalid_bars
 from tidebook.sources.lakehouse import Lakehouse
@@ -30,24 +28,6 @@ def rejected_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.scratch(spark).log("rejected_holdings", invalid_lines(_lines(spark, data_dir)))
 
 
-def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row from Bronze through Silver to Gold, without storing the layers."""
-    bars, lines = _bars(spark, data_dir), _lines(spark, data_dir)
-    closes, holdings = concurrently(
-        spark, lambda: materialize(clean_closes(bars)), lambda: materialize(clean_holdings(lines))
-    )
-    book = Book(Market(closes), holdings)
-    positions = book.positions(book.priced())
-    performance = book.histories.selectExpr("explode(days)")
-    return reconciliation.reconcile(
-        reconciliation.silver_prices_stage(bars, closes),
-        reconciliation.silver_holdings_stage(lines, holdings),
-        reconciliation.gold_prices_stage(closes, closes),
-        reconciliation.gold_portfolio_stages(book, positions, performance),
-        fail=False,
-    )
-
-
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaks of the key, not-null and length rules, before and after cleaning."""
     return constraints.before_and_after_cleaning(_bars(spark, data_dir), _lines(spark, data_dir))
@@ -90,3 +70,9 @@ def price_gap_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each ticker's history, as date ranges to fetch again."""
     market_calendar = read_raw(spark, data_dir, "market_calendar")
     return coverage.gap_spans(Market.from_raw(spark, data_dir), market_calendar)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which portfolio values the pending price corrections would change, and by how much."""
+    closes, holdings = clean_closes(_bars(spark, data_dir)), clean_holdings(_lines(spark, data_dir))
+    return impact.preview(closes, holdings, read_raw(spark, data_dir, "price_corrections"))

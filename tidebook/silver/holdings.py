@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.conventions import HOLDING_KEY, HOLDINGS_SOURCE
+from tidebook.bronze.stored import stored_lines
+from tidebook.conventions import HOLDING_KEY, HOLDINGS_SOURCE, SNAPSHOT
 from tidebook.functions.numbers import is_usable
 from tidebook.functions.rules import Rules, first_broken, none_broken
 from tidebook.functions.text import clean_ticker, decimal_number, leading_date, parse_once
@@ -14,7 +15,6 @@ from tidebook.operators.calendar import distinct_dates
 from tidebook.operators.ranking import number_rows
 from tidebook.operators.skew import spread_join
 from tidebook.session import concurrently, materialize
-from tidebook.sources.files import read_holdings_csv
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.tables import one_of
 
@@ -79,8 +79,13 @@ def store_holdings(
     """Clean raw lines, rewrite the portfolio dimension and replace the dates that they cover.
 
     Ids number the names in ``lines``, so pass every upload; ``merge_uploads`` adds only some.
+    Quantities that it merged earlier stay in force.
     """
-    holdings = materialize(clean_holdings(lines, strict))
+    holdings = clean_holdings(lines, strict)
+    if lake.holding_amendments.exists():
+        merged = lake.holding_amendments.read()
+        holdings = holdings.join(merged, HOLDING_KEY, "left_anti").unionByName(merged)
+    holdings = materialize(holdings)
     portfolios = _number_names(holdings)
     _write(lake, _stamp(_with_ids(holdings, portfolios), run_time), portfolios)
 
@@ -88,8 +93,8 @@ def store_holdings(
 def load_holdings(
     lake: Lakehouse, run_time: datetime | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load Silver from the Bronze CSV folder, log the invalid lines and return all lines read."""
-    lines = read_holdings_csv(lake.spark, lake.upload_folder)
+    """Load Silver from the files in Bronze, log the invalid lines and return all lines read."""
+    lines = stored_lines(lake)
     concurrently(
         lake.spark,
         lambda: store_holdings(lake, lines, run_time, strict),
@@ -98,15 +103,24 @@ def load_holdings(
     return lines
 
 
-def merge_uploads(lake: Lakehouse, lines: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def merge_uploads(
+    lake: Lakehouse, lines: DataFrame, run_time: datetime | None = None, load: str = "merged"
+) -> DataFrame:
     """Upsert newly uploaded lines into Silver; a new line wins even with a smaller quantity.
 
     A new name shifts the ids after it, so every date with a new line or an outdated id is
     rewritten. Returns the merged holdings with each row's ``origin`` (kept, replaced or
-    inserted) and its name's ``previous_portfolio_id``.
+    inserted), its ``previous_quantity`` and its name's ``previous_portfolio_id``. Valid lines are
+    put on record in Bronze, and invalid ones are logged under ``load``.
     """
+    cleaned = materialize(clean_holdings(lines))
+    concurrently(
+        lake.spark,
+        lambda: lake.holding_amendments.upsert(cleaned, HOLDING_KEY),
+        lambda: lake.log("rejected_holdings", invalid_lines(lines), load),
+    )
     stored = lake.holdings.read().withColumnRenamed("portfolio_id", "stored_id")
-    uploads = _stamp(clean_holdings(lines), run_time).selectExpr(
+    uploads = _stamp(cleaned, run_time).selectExpr(
         *HOLDING_KEY, "struct(quantity, source, ingested_at) AS upload"
     )
     merged = materialize(
@@ -114,6 +128,7 @@ def merge_uploads(lake: Lakehouse, lines: DataFrame, run_time: datetime | None =
             *HOLDING_KEY,
             *(f"coalesce(upload.{c}, {c}) AS {c}" for c in ("quantity", "source", "ingested_at")),
             "stored_id",
+            "quantity AS previous_quantity",
             """CASE WHEN upload IS NULL THEN 'kept'
                     WHEN stored_id IS NULL THEN 'inserted'
                     ELSE 'replaced' END AS origin""",
@@ -126,10 +141,19 @@ def merge_uploads(lake: Lakehouse, lines: DataFrame, run_time: datetime | None =
     rewritten = merged.where(one_of("as_of_date", distinct_dates(outdated, "as_of_date")))
     _write(lake, rewritten, portfolios)
     return merged.select(
-        "portfolio_id", *HOLDING_KEY, "quantity", "origin", "previous_portfolio_id"
+        *("portfolio_id", *HOLDING_KEY, "quantity", "origin"),
+        *("previous_portfolio_id", "previous_quantity"),
     )
 
 
+def snapshot_origins(merged: DataFrame) -> DataFrame:
+    """From ``merge_uploads``: whether each snapshot is new, changed in what it holds, or kept."""
+    before, after = (F.when(is_usable(c), F.col(c)) for c in ("previous_quantity", "quantity"))
+    origin = F.when(F.count("previous_quantity") == 0, "new")
+    origin = origin.when(F.bool_and(before.eqNullSafe(after)), "kept").otherwise("changed")
+    return merged.groupBy(*SNAPSHOT).agg(origin.alias("origin"))
+
+
 def _number_names(holdings: DataFrame) -> DataFrame:
     names = holdings.select("portfolio_name").distinct()
     return number_rows(names, ["portfolio_name"], "portfolio_id")

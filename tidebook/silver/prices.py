@@ -5,15 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.bronze.stored import stored_bars
 from tidebook.conventions import PRICE_KEY, PRICE_SOURCE, PRICE_VALUES
 from tidebook.functions.numbers import is_usable
 from tidebook.functions.rules import Rules, first_broken, none_broken
 from tidebook.functions.text import leading_date, parse_once
 from tidebook.functions.times import run_stamp
+from tidebook.operators.calendar import distinct_dates
 from tidebook.operators.winners import keep_highest
 from tidebook.session import concurrently, materialize
-from tidebook.sources.files import range_name, read_bar_folders, within
+from tidebook.sources.files import ALL_DATES, Span, range_name, within
 from tidebook.sources.lakehouse import Lakehouse
+from tidebook.sources.tables import one_of
 
 
 def standardize_bars(bars: DataFrame) -> DataFrame:
@@ -26,38 +29,40 @@ def standardize_bars(bars: DataFrame) -> DataFrame:
     return bars.withColumnsRenamed(names).withColumn("trade_date", trade_date)
 
 
-def _rules(strict: bool) -> Rules:
+def _rules(strict: bool, span: Span) -> Rules:
     rules = {
         "null_ticker": F.isnull("ticker"),
         "null_date": F.isnull("bar_date"),
         "bad_date": F.isnull("trade_date"),
         "null_adj_close": F.isnull("adj_close"),
+        "misfiled": ~within(F.col("trade_date"), *span),
     }
     if strict:
         rules |= {"blank_ticker": F.trim("ticker") == "", "unusable_price": ~is_usable("adj_close")}
     return rules
 
 
-def is_valid_bar(strict: bool = False) -> Column:
+def is_valid_bar(strict: bool = False, span: Span = ALL_DATES) -> Column:
     """True for a standardised bar with a ticker, a readable date and an adjusted close.
 
-    ``strict`` also refuses blank tickers and prices that are not finite and positive.
+    ``strict`` also refuses blank tickers and prices that are not finite and positive. A load of
+    one ``span`` refuses bars dated outside it; writing one would replace its whole date.
     """
-    return none_broken(_rules(strict))
+    return none_broken(_rules(strict, span))
 
 
-def valid_bars(bars: DataFrame, strict: bool = False) -> DataFrame:
+def valid_bars(bars: DataFrame, strict: bool = False, span: Span = ALL_DATES) -> DataFrame:
     """The raw bars that Silver accepts, standardised."""
-    return standardize_bars(bars).where(is_valid_bar(strict))
+    return standardize_bars(bars).where(is_valid_bar(strict, span))
 
 
-def invalid_bars(bars: DataFrame, strict: bool = False) -> DataFrame:
+def invalid_bars(bars: DataFrame, strict: bool = False, span: Span = ALL_DATES) -> DataFrame:
     """The raw bars that Silver excludes, unchanged, with the first ``reason`` that applies."""
-    excluded = standardize_bars(bars).where(~is_valid_bar(strict))
+    excluded = standardize_bars(bars).where(~is_valid_bar(strict, span))
     evidence = ("bar_id", "ticker", "bar_date", "adj_close", "landed_at")
     return excluded.select(
         *(column for column in evidence if column in bars.columns),
-        first_broken(_rules(strict)).alias("reason"),
+        first_broken(_rules(strict, span)).alias("reason"),
     )
 
 
@@ -90,11 +95,59 @@ def stamp_prices(prices: DataFrame, run_time: datetime | None) -> DataFrame:
     )
 
 
+def amendments_within(lake: Lakehouse, span: Span = ALL_DATES) -> DataFrame:
+    """The recorded corrections, withdrawals and merged bars of a range of dates."""
+    start, end = span
+    in_months = within(F.col("month"), start and start.replace(day=1), end)
+    return lake.price_amendments.read().where(in_months & within(F.col("trade_date"), start, end))
+
+
+def apply_changes(
+    lake: Lakehouse,
+    changes: DataFrame,
+    run_time: datetime | None = None,
+    loaded: DataFrame | None = None,
+) -> None:
+    """Replace, insert or, where ``adj_close`` is null, withdraw one Silver row per change.
+
+    Freshly ``loaded`` rows first take the place of all stored rows of their dates. No other
+    unchanged date is read or rewritten, and a date left without rows is emptied. Pass materialised
+    rows.
+    """
+    gets_a_price = dict(changes.groupBy("trade_date").agg(F.count("adj_close") > 0).collect())
+    if loaded is None:
+        base = lake.prices.read_partitions(gets_a_price)
+    else:
+        base = lake.prices.read_partitions(gets_a_price.keys() - distinct_dates(loaded))
+        base = base.unionByName(loaded.select(*base.columns))
+    kept = base.join(changes, PRICE_KEY, "left_anti")
+    new_rows = stamp_prices(changes.where("adj_close IS NOT NULL"), run_time)
+
+    emptied = {day for day, priced in gets_a_price.items() if not priced}
+    if emptied:
+        emptied.difference_update(distinct_dates(kept.where(one_of("trade_date", emptied))))
+    lake.prices.replace_partitions(kept.unionByName(new_rows.selectExpr(*kept.columns)))
+    lake.prices.clear_partitions(emptied)
+
+
+def write_prices(lake: Lakehouse, prices: DataFrame, run_time: datetime | None, span: Span) -> None:
+    """Replace the Silver dates that ``prices`` cover, under the amendments in ``span``."""
+    if lake.price_amendments.exists():
+        apply_changes(lake, amendments_within(lake, span), run_time, materialize(prices))
+    else:
+        lake.prices.replace_partitions(prices)
+
+
 def store_prices(
-    lake: Lakehouse, bars: DataFrame, run_time: datetime | None = None, strict: bool = False
+    lake: Lakehouse,
+    bars: DataFrame,
+    run_time: datetime | None = None,
+    strict: bool = False,
+    span: Span = ALL_DATES,
 ) -> None:
-    """Clean raw bars and replace the Silver dates that they cover."""
-    lake.prices.replace_partitions(stamp_prices(clean_prices(bars, strict=strict), run_time))
+    """Clean raw bars and replace the Silver dates that they cover. Corrections stay in force."""
+    winners = winning_bars(valid_bars(bars, strict, span), PRICE_VALUES)
+    write_prices(lake, stamp_prices(winners, run_time), run_time, span)
 
 
 def load_prices(
@@ -104,17 +157,15 @@ def load_prices(
     end: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load Silver from the Bronze bar folders, log the invalid bars and return all bars read.
+    """Load Silver from Bronze, log the invalid and misfiled bars and return all bars read.
 
-    The JSON is parsed once, and a date range limits the folders. A bar filed inside the range but
-    dated outside it is left out; writing it would replace that whole date with one row.
+    The JSON is parsed once, and a date range limits the folders.
     """
-    bars = read_bar_folders(lake.spark, lake.bar_folder, start, end)
-    dated_in_range = within(leading_date("bar_date"), start, end)
-    bars = materialize(bars.where(F.coalesce(dated_in_range, F.lit(True))))
+    span = (start, end)
+    bars = materialize(stored_bars(lake, span))
     concurrently(
         lake.spark,
-        lambda: store_prices(lake, bars, run_time, strict),
-        lambda: lake.log("rejected_bars", invalid_bars(bars, strict), range_name(start, end)),
+        lambda: store_prices(lake, bars, run_time, strict, span),
+        lambda: lake.log("rejected_bars", invalid_bars(bars, strict, span), range_name(*span)),
     )
     return bars

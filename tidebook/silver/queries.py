@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.bronze.landing import land_bar_log, land_holding_lines
 from tidebook.conventions import BENCHMARK, PRICE_KEY, PRICE_VALUES, TRIAL_RUN_TIME
+from tidebook.silver.adjustments import readjust
 from tidebook.silver.corrections import merge_payloads, restate_prices
 from tidebook.silver.holdings import load_holdings, merge_uploads, store_holdings
 from tidebook.silver.prices import load_prices, store_prices
@@ -77,7 +78,43 @@ def merge_holdings_uploads(
     lake = Lakehouse.scratch(spark)
     lines = read_raw(spark, data_dir, "raw_holdings")
     store_holdings(lake, lines.where(lines.uploaded_at < cut_off))
-    return merge_uploads(lake, lines.where(lines.uploaded_at >= cut_off))
+    return merge_uploads(lake, lines.where(lines.uploaded_at >= cut_off)).drop("previous_quantity")
+
+
+def silver_catalog_job(
+    spark: SparkSession, data_dir: str, cut_off: datetime = UPLOAD_CUT_OFF
+) -> DataFrame:
+    """Register Silver by name, keep loading, and count what other sessions see before and after."""
+    lake = Lakehouse.scratch(spark)
+    bars, lines = (read_raw(spark, data_dir, name) for name in ("price_bars", "raw_holdings"))
+    store_prices(lake, bars.where(bars.landed_at < cut_off))
+    store_holdings(lake, lines.where(lines.uploaded_at < cut_off))
+    lake.register_silver()
+    before = _rows_seen_by_name(lake, "rows_before")
+    store_prices(lake, bars)
+    store_holdings(lake, lines)
+    restate_prices(lake, read_raw(spark, data_dir, "price_corrections"))
+    after = _rows_seen_by_name(lake, "rows_after")
+    return before.join(after, ["table_name", "partition_date"], "full").fillna(0)
+
+
+def _rows_seen_by_name(lake: Lakehouse, name: str) -> DataFrame:
+    """What a new session finds in each date of the two tables; the calendar bounds these counts."""
+    reader = lake.spark.newSession()
+    prices, holdings = (
+        reader.table(table.name).selectExpr(
+            f"'{table.name.partition('.')[2]}' AS table_name",
+            f"{table.partition_by} AS partition_date",
+        )
+        for table in (lake.prices, lake.holdings)
+    )
+    counts = prices.union(holdings).groupBy(*prices.columns).count()
+    return lake.spark.createDataFrame(counts.withColumnRenamed("count", name).toArrow())
+
+
+def readjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each adjusted close rebuilt from closes, dividends and splits, beside the one delivered."""
+    return readjust(read_raw(spark, data_dir, "price_bars"))
 
 
 def sector_history(spark: SparkSession, data_dir: str) -> DataFrame:

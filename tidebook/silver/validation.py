@@ -48,7 +48,7 @@ def validate_prices(
 ) -> DataFrame:
     """Register Silver by name and stack the three checks, told apart by ``check_name``."""
     lake.register_silver()
-    prices = lake.spark.table("silver_market_price_daily")
+    prices = lake.spark.table(lake.prices.name)
     coverage = price_coverage(prices).selectExpr("*", "'coverage' AS check_name", "1 AS row_no")
     one_day = prices_on(prices, day).selectExpr("*", "'one_day' AS check_name")
     latest = latest_prices(prices, ticker, count).selectExpr("*", "'benchmark_latest' check_name")

@@ -1,12 +1,14 @@
 """Readers of raw files: JSON bars, holdings CSV and whole-file listings."""
 
+import uuid
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.feed_json import NUMBER_FIELDS, NUMBERS_AS_TEXT, bar_numbers
-from tidebook.session import absolute_path
+from tidebook.session import absolute_path, folder_exists
 
 HOLDING_FIELDS = ["portfolio_name", "as_of_date", "ticker", "quantity"]
 HOLDING_LINE = ", ".join(f"{field} string" for field in HOLDING_FIELDS)
@@ -19,6 +21,10 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An inclusive range of dates, either end of which may be open.
+Span = tuple[date | None, date | None]
+ALL_DATES: Span = (None, None)
+
 
 def check_range(start: date | None, end: date | None) -> None:
     """Refuse a date range that ends before it starts."""
@@ -53,19 +59,21 @@ def read_bar_folders(
 ) -> DataFrame:
     """The JSON bars under ``folder/trade_date=D/``, one per line, with typed numbers.
 
-    A date range limits the folders that are opened. A broken line gives a row of nulls.
+    A date range limits the folders that are opened. A broken line gives a row of nulls, and a
+    folder that does not exist yet gives no rows. NaN and Infinity are numbers only in bars with a
+    ``bar_id``, which were landed from a typed table; from the feed they are words.
     """
     in_range = within(F.col("trade_date").try_cast("date"), start, end)
     schema = f"bar_id bigint, ticker string, date string, {NUMBERS_AS_TEXT}, trade_date string"
     return (
         spark.read.schema(schema)
-        .json(folder)
+        .json([folder] if folder_exists(spark, folder) else [])
         .where(in_range)
         .select(
             "bar_id",
             "ticker",
             F.col("date").alias("bar_date"),
-            *bar_numbers(F.struct(*NUMBER_FIELDS.values()), non_finite=True),
+            *bar_numbers(F.struct(*NUMBER_FIELDS.values()), non_finite=F.isnotnull("bar_id")),
         )
     )
 
@@ -74,11 +82,11 @@ def read_holdings_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all headered CSV files under ``folder``, every field as text.
 
     A folder named ``as_of_date=D`` overrides the date in its files. A quoted empty field stays
-    empty, while an unquoted one is null.
+    empty, while an unquoted one is null. Spark wants a spelling for null, so it gets a random one.
     """
     lines = (
         spark.read.schema(HOLDING_LINE)
-        .options(**CSV_FORMAT, nullValue="\0", multiLine=True)
+        .options(**CSV_FORMAT, nullValue=uuid.uuid4().hex, multiLine=True)
         .csv(folder, recursiveFileLookup=True, unescapedQuoteHandling="BACK_TO_DELIMITER")
     )
     folder_date = folder_as_of_date(F.col("_metadata.file_path"))
@@ -86,18 +94,21 @@ def read_holdings_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file under ``folder``: its relative path, text and time of writing.
+    """One row per file under ``folder``: its relative path, text and time of writing.
 
     The path comes from file metadata, so a filter on it keeps the other files from being opened.
+    Spark's scan skips empty files, so they are taken from its index, without a time of writing.
     """
     prefix = absolute_path(spark, folder).rstrip("/") + "/"
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .selectExpr(
-            f"substring({path}, {len(prefix) + 1}) AS file_path",
-            "string(content) AS body",
-            "modificationTime AS written_at",
-        )
+
+    def relative(address: str) -> str:
+        decoded = f"url_decode(replace(replace({address}, ':///', ':/'), '+', '%2B'))"
+        return f"substring({decoded}, {len(prefix) + 1}) AS file_path"
+
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    scanned = files.selectExpr(
+        relative("_metadata.file_path"), "string(content) AS body", "modificationTime AS written_at"
     )
+    index = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    empty = index.selectExpr(relative("path"), "'' AS body").join(scanned, "file_path", "left_anti")
+    return scanned.unionByName(empty, allowMissingColumns=True)

@@ -1,25 +1,48 @@
 """Where a lakehouse keeps its layers and logs."""
 
+import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.session import configure, scratch_folder
+from tidebook.session import absolute_path, configure, scratch_folder
+from tidebook.sources.raw import FILE_LISTING
 from tidebook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-PRICE_COLUMNS = """
+_PRICE_VALUES = """
     open double, high double, low double, close double, adj_close double,
-    volume bigint, adj_volume bigint, ingested_at_utc timestamp, source_system string
+    volume bigint, adj_volume bigint
 """
+PRICE_COLUMNS = f"{_PRICE_VALUES}, ingested_at_utc timestamp, source_system string"
 SILVER_PRICES = f"ticker string, trade_date date, {PRICE_COLUMNS}"
 SILVER_HOLDINGS = """
     portfolio_id int, portfolio_name string, as_of_date date, ticker string, quantity double,
     source string, ingested_at timestamp
 """
 SILVER_PORTFOLIOS = "portfolio_id int, portfolio_name string"
+SECTOR_HISTORY = """
+    ticker string, valid_from date, valid_to date, sector string, industry string, version int,
+    is_current boolean
+"""
+DAILY_PAYLOADS = "partition_date date, ticker string, payload string, request_meta string"
+PRICE_AMENDMENTS = f"""
+    ticker string, trade_date date, {_PRICE_VALUES}, received_at timestamp, correction_id bigint,
+    file_path string, position int, month date
+"""
+HOLDING_AMENDMENTS = "portfolio_name string, as_of_date date, ticker string, quantity double"
+MISSING_PRICES = """
+    ticker string, trade_date date, opened_by string, status string, reason string,
+    snapshots bigint
+"""
+
+
+def database_for(layer: str, folder: str) -> str:
+    """A catalog database named after a layer's full address, so that lakehouses never share one."""
+    return f"{layer}_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
 @dataclass(frozen=True)
@@ -56,28 +79,77 @@ class Lakehouse:
         """Bronze holdings CSV files."""
         return f"{self.bronze}/portfolio"
 
+    @property
+    def daily_payloads(self) -> Table:
+        """Bronze daily payloads: per date and ticker, the raw body and a JSON lineage record."""
+        path = f"{self.bronze}/eod"
+        return Table(self.spark, path, DAILY_PAYLOADS, "partition_date", ("ticker",))
+
+    @property
+    def holding_files(self) -> Table:
+        """Bronze portfolio files that came as a listing: their paths and unchanged text."""
+        path = f"{self.bronze}/portfolio_files"
+        return Table(self.spark, path, f"{FILE_LISTING}, bucket int", "bucket")
+
+    @property
+    def price_amendments(self) -> Table:
+        """The last word on each corrected, withdrawn or merged bar, which every load honours."""
+        path = f"{self.bronze}/price_amendments"
+        return Table(self.spark, path, PRICE_AMENDMENTS, "month", ("trade_date",))
+
+    @property
+    def holding_amendments(self) -> Table:
+        """The last quantity merged into each holding, which every load honours."""
+        path = f"{self.bronze}/holding_amendments"
+        return Table(self.spark, path, HOLDING_AMENDMENTS, "as_of_date")
+
     @property
     def prices(self) -> Table:
         """Silver prices, sorted by ticker in each date so that ticker filters skip row groups."""
-        path = f"{self.silver}/market_price_daily"
-        return Table(self.spark, path, SILVER_PRICES, "trade_date", ("ticker",))
+        table = self._silver("market_price_daily", SILVER_PRICES, "trade_date", "ticker")
+        return replace(table, name=f"{self.silver_database}.silver_market_price_daily")
 
     @property
     def holdings(self) -> Table:
         """Silver holdings."""
-        path = f"{self.silver}/portfolio_holdings"
-        return Table(self.spark, path, SILVER_HOLDINGS, "as_of_date", ("portfolio_id",))
+        return self._silver("portfolio_holdings", SILVER_HOLDINGS, "as_of_date", "portfolio_id")
 
     @property
     def portfolios(self) -> Table:
         """The Silver portfolio dimension: one id per name."""
-        return Table(self.spark, f"{self.silver}/dim_portfolio", SILVER_PORTFOLIOS)
+        return self._silver("dim_portfolio", SILVER_PORTFOLIOS)
+
+    @property
+    def sector_history(self) -> Table:
+        """Each ticker's sector and industry as dated periods, in Silver."""
+        return self._silver("sector_history", SECTOR_HISTORY)
+
+    @property
+    def missing_prices(self) -> Table:
+        """The log of held tickers that lack, or once lacked, a price on a trading date."""
+        return Table(self.spark, f"{self.logs}/missing_prices", MISSING_PRICES, "trade_date")
+
+    @cached_property
+    def _silver_folder(self) -> str:
+        return absolute_path(self.spark, self.silver)
+
+    @property
+    def silver_database(self) -> str:
+        """The catalog database of the Silver tables."""
+        return database_for("silver", self._silver_folder)
 
     def register_silver(self) -> None:
-        """Make the Silver tables, as stored now, queryable by name."""
-        self.prices.read().createOrReplaceTempView("silver_market_price_daily")
-        self.holdings.read().createOrReplaceTempView("silver_portfolio_holdings")
-        self.portfolios.read().createOrReplaceTempView("silver_dim_portfolio")
+        """Declare the Silver folders as catalog tables, which later loads keep current."""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.silver_database} LOCATION {{folder}}",
+            folder=f"{self._silver_folder}/catalog",
+        )
+        for table in (self.prices, self.holdings, self.portfolios, self.sector_history):
+            table.create()
+
+    def _silver(self, name: str, schema: str, partition_by: str | None = None, *sort: str) -> Table:
+        path, full_name = f"{self._silver_folder}/{name}", f"{self.silver_database}.{name}"
+        return Table(self.spark, path, schema, partition_by, sort, full_name)
 
     def log(self, name: str, rows: DataFrame, load: str = "all") -> DataFrame:
         """Store one load's rows in the log table ``name`` and return them as stored.

@@ -1,7 +1,7 @@
 """Parquet tables with a declared schema, and the repeatable ways to write them."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -31,27 +31,49 @@ def clustered(rows: DataFrame, partition_by: str, *sort_by: str) -> DataFrame:
 
 @dataclass
 class Table:
-    """A Parquet folder, optionally partitioned by one column."""
+    """A Parquet folder, optionally partitioned by one column.
+
+    Once it is declared in the catalog under its ``name``, every write keeps that entry current.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    name: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
         """The declared column names, in order."""
         return StructType.fromDDL(self.schema).names
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return folder_exists(self.spark, self.path)
+
+    def create(self) -> None:
+        """Declare the table if the catalog lacks it, adopting any rows already in its folder."""
+        if self.spark.catalog.tableExists(self.name):
+            return
+        has_files = self.exists()
+        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) "
+            f"USING parquet {partitioning} LOCATION {{path}}",
+            path=self.path,
+        )
+        if has_files:
+            self._after_write()
+
     def read(self) -> DataFrame:
         """The stored rows; none if the table was never written."""
-        paths = [self.path] if folder_exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.schema).parquet(*paths).selectExpr(*self.columns)
+        return self._open([self.path] if self.exists() else [])
 
     def read_partitions(self, values: Iterable[PartitionValue]) -> DataFrame:
-        """The stored rows of some partitions."""
-        return self.read().where(one_of(self.partition_by, values))
+        """The stored rows of some partitions, without listing the files of any other."""
+        values = list(values)
+        return self._open(self._folders(values)).where(one_of(self.partition_by, values))
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The partitions that ``rows`` fall into."""
@@ -77,16 +99,35 @@ class Table:
         kept = self.read_partitions(self.partitions_of(rows)).join(rows, keys, "left_anti")
         self.replace_partitions(kept.unionByName(rows.select(*kept.columns)))
 
+    def replace_keys(self, values: list[PartitionValue], keys: DataFrame, rows: DataFrame) -> None:
+        """In some partitions, put ``rows`` in place of all stored rows that match ``keys``.
+
+        ``keys`` and ``rows`` are read twice, and a partition that is left without rows is emptied.
+        """
+        kept = self.read_partitions(values).join(keys, keys.columns, "left_anti")
+        result = kept.unionByName(rows.select(*kept.columns))
+        emptied = set(values).difference(self.partitions_of(result))
+        self.replace_partitions(result)
+        self.clear_partitions(emptied)
+
     def clear_partitions(self, values: Iterable[PartitionValue]) -> None:
         """Overwrite partitions with no rows, which ``replace_partitions`` cannot express."""
-        folders = [f"{self.path}/{self.partition_by}={value}" for value in values]
-        written_before = [folder for folder in folders if folder_exists(self.spark, folder)]
+        written_before = self._folders(values)
         for folder in written_before:
-            nothing = self.spark.read.schema(self.schema).parquet().drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(folder)
+            self._open([]).drop(self.partition_by).write.mode("overwrite").parquet(folder)
         if written_before:
             self._after_write()
 
+    def _folders(self, values: Iterable[PartitionValue]) -> list[str]:
+        folders = (f"{self.path}/{self.partition_by}={value}" for value in set(values))
+        return [folder for folder in folders if folder_exists(self.spark, folder)]
+
+    def _open(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.columns)
+
     def _write(self, rows: DataFrame, mode: str, overwrite: str) -> None:
         rows = rows.selectExpr(*self._stored_columns())
         if self.partition_by:
@@ -99,28 +140,15 @@ class Table:
         return self.columns
 
     def _after_write(self) -> None:
-        """A plain folder has no catalog entry to bring up to date."""
+        if self.name and self.spark.catalog.tableExists(self.name):
+            if self.partition_by:
+                self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+            self.spark.catalog.refreshTable(self.name)
 
 
 @dataclass
 class CatalogTable(Table):
-    """A table that SQL users can also reach by ``name`` in the session's catalog."""
-
-    name: str = field(kw_only=True)
-
-    def create(self) -> None:
-        """Declare the table if the catalog lacks it, adopting any rows already in its folder."""
-        if self.spark.catalog.tableExists(self.name):
-            return
-        has_files = folder_exists(self.spark, self.path)
-        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) "
-            f"USING parquet {partitioning} LOCATION {{path}}",
-            path=self.path,
-        )
-        if has_files:
-            self._after_write()
+    """A table that is read through the catalog, so that columns can be added to it there."""
 
     def add_columns(self, columns: dict[str, str]) -> None:
         """Add those nullable columns that the table lacks. Stored rows read them as null."""
@@ -133,11 +161,10 @@ class CatalogTable(Table):
         """The stored rows: the declared columns in order, then any added since."""
         return self.spark.table(self.name).selectExpr(*self._stored_columns())
 
+    def read_partitions(self, values: Iterable[PartitionValue]) -> DataFrame:
+        """The stored rows of some partitions, which the catalog finds."""
+        return self.read().where(one_of(self.partition_by, values))
+
     def _stored_columns(self) -> list[str]:
         added = [name for name in self.spark.table(self.name).columns if name not in self.columns]
         return self.columns + added
-
-    def _after_write(self) -> None:
-        if self.partition_by:
-            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        self.spark.catalog.refreshTable(self.name)

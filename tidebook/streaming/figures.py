@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.analytics.book import Book
+from tidebook.analytics.book import Book, holders_of
 from tidebook.analytics.market import Market
 from tidebook.conventions import SNAPSHOT
 from tidebook.functions.numbers import hash_bucket, is_usable
-from tidebook.operators.calendar import distinct_dates
+from tidebook.operators.calendar import TradingCalendar, distinct_dates
 from tidebook.operators.series import daily_return, so_far
 from tidebook.operators.skew import broadcast_if_small
 from tidebook.session import materialize
@@ -53,7 +53,7 @@ class PortfolioValues(StreamingJob):
         self.values = self.table("values", VALUES, "month", "trade_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Revalue the dates that the batch touches, with every price seen for them so far."""
+        """Revalue the holders of the batch's tickers on its dates, with all prices seen so far."""
         arrived = materialize(_with_month(clean_closes(batch)))
         dates = distinct_dates(arrived)
         if not dates:
@@ -61,18 +61,22 @@ class PortfolioValues(StreamingJob):
         self.closes.append(arrived)
         months = {day.replace(day=1) for day in dates}
         seen = self.closes.read_partitions(months).where(one_of("trade_date", dates))
-        self._publish(Book(Market(highest_closes(seen)), self.holdings).values, dates)
+        holders = broadcast_if_small(holders_of(self.holdings, arrived))
+        if not holders.isEmpty():
+            market = Market(highest_closes(seen), calendar=TradingCalendar(self.spark, dates))
+            book = Book(market, self.holdings.join(holders, SNAPSHOT, "left_semi"))
+            self._publish(holders, book.values, dates)
 
-    def _publish(self, revalued: DataFrame, dates: list[date]) -> None:
-        """Replace the values of ``dates`` and redo the returns from their first month on.
+    def _publish(self, holders: DataFrame, revalued: DataFrame, dates: list[date]) -> None:
+        """Replace the values of ``holders`` on ``dates`` and redo their later returns.
 
         The month before supplies each snapshot's previous value. Older months are read only for
-        snapshots that it lacks.
+        snapshots that it lacks, and only months in which a row changes are rewritten.
         """
         columns = [*SNAPSHOT, "trade_date", "portfolio_value"]
         first_month = dates[0].replace(day=1)
         month_before = F.add_months(F.lit(first_month), -1)
-        stored = self.values.read()
+        stored = self.values.read().join(holders, SNAPSHOT, "left_semi")
         kept = stored.where((F.col("month") >= month_before) & ~one_of("trade_date", dates))
         recent = materialize(revalued.select(*columns).union(kept.select(*columns)))
         resumed = (
@@ -86,9 +90,9 @@ class PortfolioValues(StreamingJob):
             .withColumn("daily_return", daily_return("portfolio_value", SNAPSHOT))
             .where(F.col("month") >= first_month)
         )
-        self.values.replace_partitions(rows)
-        months = {day.replace(day=1) for day in dates}
-        self.values.clear_partitions(months.difference(self.values.partitions_of(rows)))
+        differing = rows.select(*stored.columns).subtract(kept)
+        months = {day.replace(day=1) for day in dates}.union(self.values.partitions_of(differing))
+        self.values.replace_keys(list(months), holders, rows.where(one_of("month", months)))
 
     def result(self) -> DataFrame:
         """The published values."""

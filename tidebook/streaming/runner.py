@@ -10,6 +10,7 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.session import scratch_folder
@@ -72,9 +73,13 @@ def read_arrivals(
 
 
 def replay(spark: SparkSession, data_dir: str, source: str, batches: int = 3) -> DataFrame:
-    """A whole raw table as a stream of several batches, cut by time of arrival."""
+    """A whole raw table as a stream of several batches, cut by time of arrival.
+
+    A hash breaks ties, so a bulk load with one timestamp is spread like any other.
+    """
     rows = read_raw(spark, data_dir, source)
     files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / 2))
     folder = f"{scratch_folder(spark)}/{source}"
-    rows.repartitionByRange(batches * files_per_batch, ARRIVAL_TIMES[source]).write.parquet(folder)
+    order = ARRIVAL_TIMES[source], F.xxhash64(*rows.columns)
+    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
     return read_arrivals(spark, folder, source, files_per_batch)

@@ -10,13 +10,13 @@ from tidebook.operators.skew import broadcast_if_small, spread_join
 from tidebook.operators.winners import keep_highest
 from tidebook.session import concurrently, materialize
 from tidebook.silver.corrections import (
-    apply_changes,
     invalid_corrections,
     latest_corrections,
+    record_amendments,
     valid_corrections,
 )
 from tidebook.silver.holdings import invalid_lines, valid_lines
-from tidebook.silver.prices import invalid_bars, stamp_prices, valid_bars
+from tidebook.silver.prices import apply_changes, invalid_bars, stamp_prices, valid_bars
 from tidebook.sources.lakehouse import SILVER_PRICES, Lakehouse
 from tidebook.sources.tables import Table
 from tidebook.streaming.runner import StreamingJob
@@ -53,7 +53,7 @@ class SilverPrices(StreamingJob):
         self.prices = Table(self.spark, lake.prices.path, schema, "trade_date", ("ticker",))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Let the batch's bars compete with the stored rows of their dates."""
+        """Let the batch's bars compete with the stored rows of their dates, unless corrected."""
         concurrently(
             self.spark,
             lambda: self._upsert(stamp_prices(valid_bars(batch), None)),
@@ -61,7 +61,10 @@ class SilverPrices(StreamingJob):
         )
 
     def _upsert(self, bars: DataFrame) -> None:
-        stored = self.prices.read_partitions(distinct_dates(bars))
+        dates = distinct_dates(bars)
+        amended = self.lake.price_amendments.read_partitions(day.replace(day=1) for day in dates)
+        bars = bars.join(amended, PRICE_KEY, "left_anti")
+        stored = self.prices.read_partitions(dates)
         rivals = stored.unionByName(bars.selectExpr(*stored.columns))
         self.prices.replace_partitions(keep_highest(rivals, PRICE_KEY, ["adj_close", "bar_id"]))
 
@@ -97,7 +100,7 @@ class PriceCorrections(StreamingJob):
         concurrently(
             self.spark,
             lambda: self.audit.upsert(winners, PRICE_KEY),
-            lambda: apply_changes(self.lake, winners),
+            lambda: apply_changes(self.lake, record_amendments(self.lake, winners)),
         )
 
     def _record(self, corrections: DataFrame) -> DataFrame:
