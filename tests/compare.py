@@ -8,17 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidebook.definitions import definition
-from tidebook.sources.raw import RAW_SCHEMAS
 
 
 def defined(name: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of a SQL definition on a folder of raw tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in RAW_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return connection.sql(definition(name)).to_arrow_table()
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 from tests.compare import assert_same_rows, defined
 from tests.rows import NAN, as_set, bar, data_files, line, raw, response, run
 from tidebook.bronze import bar_files, landing, queries
+from tidebook.bronze.runs import plan_requests
 from tidebook.bronze.stored import stored_bars, stored_lines
 from tidebook.silver.corrections import merge_payloads
 from tidebook.silver.prices import load_prices
@@ -20,6 +21,20 @@ def feed_bar(day, price):
     return {"date": f"{day}T00:00:00.000Z", "adjClose": price}
 
 
+def test_a_daily_run_plans_every_calendar_day_and_a_backfill_one_range(spark):
+    friday, saturday = date(2024, 1, 12), date(2024, 1, 13)
+    span = (str(friday), str(saturday))
+    runs = [run(1, "daily", " spy,,SPY", *span), run(2, "backfill", "a,SPY", *span)]
+    runs += [run(3, "backfill", "A", *span), run(4, "daily", "SPY", *span[::-1])]
+    planned = plan_requests(raw(spark, "ingest_runs", runs)).drop("run_mode")
+    assert sorted(planned.collect()) == [
+        (1, "SPY", friday, friday),
+        (1, "SPY", saturday, saturday),
+        (2, "A", friday, saturday),
+        (2, "SPY", friday, saturday),
+    ]
+
+
 def test_backfill_keeps_every_field_of_the_latest_bar(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
         landed = queries.bronze_backfill_job(spark, folder)

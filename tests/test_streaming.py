@@ -119,7 +119,7 @@ def test_a_day_is_published_only_while_it_is_fully_priced(spark, lake):
 
 
 def test_drawdowns_continue_from_stored_figures_and_go_back_for_late_bars(spark, lake):
-    job = SecurityDrawdowns(lake)
+    job = SecurityDrawdowns(lake, buckets=1, compact_every=2)
     steps = [
         ({0: 10.0, 1: 8.0, 2: NAN}, (2, DAYS[0], -0.2)),
         ({3: 10.0, 4: 9.0}, (4, DAYS[0], -0.2)),
@@ -131,6 +131,7 @@ def test_drawdowns_continue_from_stored_figures_and_go_back_for_late_bars(spark,
         [row] = job.result().collect()
         assert (row.priced_days, row.peak_date) == (days, peak_date)
         assert row.max_drawdown == pytest.approx(worst)
+    assert len(data_files(job.closes.path)) == 2
 
 
 def test_a_late_bar_rewrites_only_the_months_in_which_its_holders_change(spark, lake):

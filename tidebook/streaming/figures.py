@@ -1,7 +1,7 @@
 """Streaming jobs that keep portfolio values and security drawdowns current.
 
 Both log each batch's highest closes by appending. Readers take the highest per ticker and date
-again, so a batch that is appended twice does no harm and the log is never rewritten.
+again, so a batch that is appended twice does no harm.
 """
 
 from datetime import date
@@ -103,14 +103,15 @@ class SecurityDrawdowns(StreamingJob):
     """Keeps each security's last price, peak and maximum drawdown as bars arrive in any order.
 
     Its tables are hashed by ticker into ``buckets``, which must stay the same for their lifetime.
+    Every ``compact_every`` batches, the next bucket of the log is merged into few sorted files.
     """
 
     name = "security_drawdowns"
     source = "price_bars"
 
-    def __init__(self, lake: Lakehouse, buckets: int = 16):
+    def __init__(self, lake: Lakehouse, buckets: int = 16, compact_every: int = 8):
         super().__init__(lake)
-        self.buckets = buckets
+        self.buckets, self.compact_every = buckets, compact_every
         self.closes = self.table("closes", f"{CLOSES}, bucket int", "bucket", "ticker")
         self.figures = self.table("figures", DRAWDOWNS, "bucket")
 
@@ -126,12 +127,19 @@ class SecurityDrawdowns(StreamingJob):
         )
         late = tickers.where("earliest <= seen_through")
         on_time = tickers.where("earliest > seen_through")
-        history = self.closes.read_partitions(self.closes.partitions_of(late))
+        # The range lets the scan skip other tickers, since the files are sorted by them.
+        reach = late.select(F.collect_set("bucket"), F.min("ticker"), F.max("ticker")).first()
+        history = self.closes.read_partitions(reach[0]).where(F.col("ticker").between(*reach[1:]))
         closes = highest_closes(arrived.unionByName(history.join(late, "ticker", "left_semi")))
         stretches = _single_days(closes)
         merged = _merge_stretches(stretches.unionByName(on_time.select(*stretches.columns)))
         self.figures.upsert(materialize(merged.withColumn("bucket", bucket)), ["ticker"])
 
+        turn, waiting = divmod(batch_id + 1, self.compact_every)
+        if not waiting:
+            logged = self.closes.read_partitions([turn % self.buckets])
+            self.closes.replace_partitions(highest_closes(logged).withColumn("bucket", bucket))
+
     def result(self) -> DataFrame:
         """The figures of every ticker with a usable price."""
         return self.figures.read().where("priced_days > 0").drop("seen_through", "bucket")
