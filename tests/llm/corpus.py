@@ -3,12 +3,9 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tidebook.definitions import definition
-
 DOCUMENTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -84,13 +81,6 @@ def folder_with(tmp_path, table, name="documents"):
     return str(tmp_path)
 
 
-def by_sql(name, folder):
-    """What DuckDB makes of a SQL definition on the documents in a folder."""
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        return connection.sql(definition(name)).to_arrow_table()
-
-
 def in_any_order(rows):
     """Rows as plain tuples, in an order that does not depend on the one they came in."""
     return sorted(map(tuple, rows), key=repr)

@@ -23,8 +23,9 @@ LAYOUTS = {
         <header><h1>The headline</h1></header>{BODY}<footer>Tags</footer></article>
         <aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>""",
     "telling names": f"""<div id="cookieNotice">{CHATTER}</div><div class="page has-sidebar">
-        <div class="entry">{STORY}<div class="ad-slot">{CHATTER}</div></div>
-        <div class="sidebar">{CHATTER}</div><div class="post-comments">{CHATTER}</div></div>""",
+        <div class="entry"><header><h1>The headline</h1></header>{BODY}
+        <div class="ad-slot">{CHATTER}</div></div>
+        <div class="sidebar">{CHATTER}</div><div class="post-comments">{CHATTER}</div></div>Bye.""",
     "no hints": f"""<div class="a">{LINKS}</div><div class="b">{STORY}</div>
         <div class="c"><p>{prose('side', 25)}</p></div><div class="d">{REMARKS}</div>
         <p>Printed somewhere, some time.</p>""",

@@ -6,9 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, defined
 from tests.llm.corpus import (
-    by_sql,
     documents,
     documents_table,
     folder_with,
@@ -64,7 +63,7 @@ def test_odd_rows_borderline_pairs_and_large_groups_equal_the_sql(spark, tmp_pat
         *[(2000 + n, f"{prose('hot', 30)} tail{n}") for n in range(150)],
     ]
     folder = folder_with(tmp_path, documents_table(rows))
-    assert_same_rows(near_duplicates(spark, folder), by_sql("near_duplicates", folder))
+    assert_same_rows(near_duplicates(spark, folder), defined("near_duplicates", folder))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -2,15 +2,8 @@
 
 import random
 
-from tests.compare import assert_same_rows
-from tests.llm.corpus import (
-    by_sql,
-    documents,
-    documents_table,
-    folder_with,
-    in_any_order,
-    odd_documents,
-)
+from tests.compare import assert_same_rows, defined
+from tests.llm.corpus import documents, documents_table, folder_with, in_any_order, odd_documents
 from tidebook.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 from tidebook.llm.queries import line_dedup
 
@@ -49,8 +42,8 @@ def test_odd_rows_and_a_hot_line_equal_the_sql(spark, tmp_path):
     rows = [(n, "\n".join(chance.choices(pool, k=chance.randint(1, 9)))) for n in range(500)]
     rows.append((700, "\n".join(f"the one hot line\nown line {n:06}" for n in range(40_000))))
     folder = folder_with(tmp_path, documents_table(rows + WORKED + odd_documents()))
-    assert_same_rows(line_dedup(spark, folder), by_sql("line_dedup", folder))
+    assert_same_rows(line_dedup(spark, folder), defined("line_dedup", folder))
 
 
 def test_sample_documents_equal_the_sql(spark, small_dir):
-    assert_same_rows(line_dedup(spark, small_dir), by_sql("line_dedup", small_dir))
+    assert_same_rows(line_dedup(spark, small_dir), defined("line_dedup", small_dir))

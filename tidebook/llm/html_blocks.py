@@ -30,8 +30,7 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that mark page furniture, and words that mark the article or
-# a wrapper around it.
+# Words in a class, id or role that mark page furniture, and words that mark the article.
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright discussion foot
@@ -39,7 +38,11 @@ _FURNITURE_WORDS = set(
     popup promo recommended related replies reply respond responses share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_CONTENT_WORDS = set("article body content entry has layout main no page post story with".split())
+_ARTICLE_WORDS = set("article entry main post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "text"}
+
+# A class such as has-sidebar or tag-social says something about an element, not what it is.
+_FLAG = re.compile(r"\b(?:category|has|layout|no|tag|with)[-_]\S*")
 
 # The weight of an element that is probably furniture, but might wrap the whole page.
 _DOUBTFUL = 0.005
@@ -53,7 +56,7 @@ class TagPath:
     """A sequence of block tags and their names, shared by all the elements that it leads to.
 
     ``weight`` is what the markup along it says of being content, from 0 to 1, and ``landmark``
-    is the nearest path, itself included, that ends in an article or main element.
+    is the nearest path, itself included, that ends in an element marked as the article.
     """
 
     parent: "TagPath | None" = None
@@ -148,7 +151,8 @@ class _BlockParser(HTMLParser):
         step = (tag, names if is_layout else (), weight)
         if step not in parent.children:
             path = TagPath(parent, tag, is_layout, parent.weight * weight, parent.landmark)
-            if tag in ("article", "main"):
+            is_named = _CONTENT_WORDS.issuperset(names) and not _ARTICLE_WORDS.isdisjoint(names)
+            if tag in ("article", "main") or is_layout and is_named:
                 path.landmark = path
             parent.children[step] = path
             self.paths.append(path)
@@ -171,7 +175,7 @@ def _names_and_weight(
     if parent.tag == "pre" or tag in ("h1", "h2", "h3", "h4", "h5", "h6") and "class" not in attrs:
         return (), weight
     labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    names = tuple(name.lower() for name in _NAME.findall(labels))
+    names = tuple(name.lower() for name in _NAME.findall(_FLAG.sub("", labels)))
     if _FURNITURE_WORDS.isdisjoint(names) and ("header" not in names or parent.landmark):
         return names, weight
     return names, 0.0 if _CONTENT_WORDS.isdisjoint(names) else _DOUBTFUL
