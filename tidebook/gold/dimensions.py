@@ -83,11 +83,13 @@ def renumber(star: StarSchema) -> None:
         id_column, *natural_key = table.columns
         return number_rows(members.withColumnRenamed(id_column, "old_id"), natural_key, id_column)
 
-    def translated(rows: DataFrame) -> DataFrame:
-        for column in moved.keys() & rows.columns:
-            rows = rows.join(moved[column], column, "left")
-            rows = rows.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
-        return rows
+    def translate(fact: Table) -> None:
+        if columns := moved.keys() & fact.columns:
+            rows = fact.read()
+            for column in columns:
+                rows = rows.join(moved[column], column, "left")
+                rows = rows.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
+            fact.replace_partitions(rows)
 
     priced = star.securities.read().join(star.prices.read().select("ticker").distinct(), "ticker")
     securities, portfolios = concurrently(
@@ -100,9 +102,9 @@ def renumber(star: StarSchema) -> None:
         moves = members.where(f"old_id != {column}").select("old_id", column)
         if not moves.isEmpty():
             moved[column] = broadcast_if_small(moves.toDF(column, "new_id"))
-    for fact in (star.positions, star.performance_state):
-        if moved.keys() & fact.columns:
-            fact.replace_partitions(translated(fact.read()))
+    concurrently(
+        star.spark, lambda: translate(star.positions), lambda: translate(star.performance_state)
+    )
     concurrently(
         star.spark,
         lambda: star.securities.overwrite(securities),

@@ -89,6 +89,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def absolute_path(spark: SparkSession, folder: str) -> str:
     """A folder's full address, scheme included."""
     file_system, path = _locate(spark, folder)

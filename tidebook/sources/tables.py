@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidebook.session import folder_exists
+from tidebook.session import any_match, folder_exists
 
 PartitionValue = date | int
 
@@ -72,8 +72,10 @@ class Table:
 
     def read_partitions(self, values: Iterable[PartitionValue]) -> DataFrame:
         """The stored rows of some partitions, without listing the files of any other."""
-        values = list(values)
-        return self._open(self._folders(values)).where(one_of(self.partition_by, values))
+        values = sorted(set(values))
+        pattern = f"{self.path}/{self.partition_by}={{{','.join(map(str, values))}}}"
+        found = [pattern] if any_match(self.spark, pattern) else []
+        return self._open(found).where(one_of(self.partition_by, values))
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The partitions that ``rows`` fall into."""
@@ -112,16 +114,13 @@ class Table:
 
     def clear_partitions(self, values: Iterable[PartitionValue]) -> None:
         """Overwrite partitions with no rows, which ``replace_partitions`` cannot express."""
-        written_before = self._folders(values)
+        folders = [f"{self.path}/{self.partition_by}={value}" for value in values]
+        written_before = [folder for folder in folders if folder_exists(self.spark, folder)]
         for folder in written_before:
             self._open([]).drop(self.partition_by).write.mode("overwrite").parquet(folder)
         if written_before:
             self._after_write()
 
-    def _folders(self, values: Iterable[PartitionValue]) -> list[str]:
-        folders = (f"{self.path}/{self.partition_by}={value}" for value in set(values))
-        return [folder for folder in folders if folder_exists(self.spark, folder)]
-
     def _open(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if folders:
