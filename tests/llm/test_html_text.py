@@ -29,6 +29,12 @@ LAYOUTS = {
     "no hints": f"""<div class="a">{LINKS}</div><div class="b">{STORY}</div>
         <div class="c"><p>{prose('side', 25)}</p></div><div class="d">{REMARKS}</div>
         <p>Printed somewhere, some time.</p>""",
+    "bare divs": f"""<div><p>{prose('notice', 30)}</p></div><div>{LINKS}</div>
+        <div>{STORY}<div>Buy this, now!</div></div><div>{REMARKS}</div>
+        <div><h3>About</h3><p>{prose('side', 60)}</p></div><div>Printed here.</div>""",
+    "bare table": f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{prose('side', 40)}<p>Buy.</table>",
+    "line breaks": f"<p>Hi.</p><div><h1>The headline</h1>{'<br> <br>'.join(PARAGRAPHS)}</div>",
+    "div per paragraph": f"<div>{STORY.replace('p>', 'div>')}</div><div>Printed here.</div>",
     "table": f"""<table><tr><td class="l">{LINKS}<td class="m">{STORY}
         <td class="r">Buy now.</table>""",
     "headline apart": f'<div><div class="t"><h1>The headline</h1></div><div>{BODY}</div></div>',
@@ -70,6 +76,7 @@ def test_odd_pages(spark, tmp_path):
         (4, "</p></div><![odd]><p>a < b &bogus; 😀<p><b>open", "a < b &bogus; 😀\n\nopen"),
         (5, "<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         (6, BODY * 2000, "\n\n".join(PARAGRAPHS * 2000)),
+        (8, "<p>story</p>" + "<form>" * 500 + "field", "story"),
         *[(7, "<p>twice</p>", "twice")] * 2,
     ]
     ids, pages, _ = zip(*cases)

@@ -1,14 +1,14 @@
-"""A web page as blocks of text, each on a path of tags from the root."""
+"""A web page as blocks of text, each in a tree of the block elements around it."""
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements that lay out a page, that structure running text, that never show article text,
 # and that have no content.
-_LAYOUT = set("article aside center dialog div footer form header main menu nav section".split())
+LAYOUT_TAGS = set("article aside center div footer form header main nav section".split())
 _PROSE = set(
     """address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr
     li ol p pre summary table tbody td tfoot th thead tr ul""".split()
@@ -18,7 +18,7 @@ _NEVER_CONTENT = set(
     select style svg template textarea title video""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCK = _LAYOUT | _PROSE
+_BLOCK = LAYOUT_TAGS | _PROSE
 
 # The open elements that a start tag closes; any block closes a paragraph as well.
 _IMPLIED_ENDS = {
@@ -47,76 +47,87 @@ _FLAG = re.compile(r"\b(?:category|has|layout|no|tag|with)[-_]\S*")
 # The weight of an element that is probably furniture, but might wrap the whole page.
 _DOUBTFUL = 0.005
 
-_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Digits inside a name stay in it, so that a generated class such as x3ad7f yields no word.
+_NAME = re.compile(r"[A-Z]?[a-z]+(?:\d+[a-z]+)*|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
-class TagPath:
-    """A sequence of block tags and their names, shared by all the elements that it leads to.
+class Element:
+    """A block element, or the root, with the number of ``blocks`` of text inside it.
 
-    ``weight`` is what the markup along it says of being content, from 0 to 1, and ``landmark``
-    is the nearest path, itself included, that ends in an element marked as the article.
+    ``weight`` is what its markup and that around it say of being content, above 0 and up to 1.
+    ``landmark`` is the nearest element, itself included, that is marked as the article.
     """
 
-    parent: "TagPath | None" = None
+    parent: "Element | None" = None
     tag: str = ""
-    is_layout: bool = True
+    label: str = ""
     weight: float = 1.0
-    landmark: "TagPath | None" = None
-    elements: int = 0
-    children: dict[tuple, "TagPath"] = field(default_factory=dict)
+    landmark: "Element | None" = None
+    blocks: int = 0
 
 
 class Block(NamedTuple):
     """The text between two block boundaries, and how many of its characters are in links."""
 
-    path: TagPath
+    element: Element
     text: str
     link_chars: int
 
 
 class _Open(NamedTuple):
     tag: str
-    path: TagPath
+    element: Element
     in_link: bool
     shown: bool
 
 
-def parse_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """The visible blocks of a page in order, and its paths with parents before children."""
+def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """The visible blocks of a page in order, and the elements that hold them, outer ones first."""
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks, parser.paths
+    for element in reversed(parser.elements[1:]):
+        element.parent.blocks += element.blocks
+    return parser.blocks, [element for element in parser.elements if element.blocks]
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self.paths = [TagPath(elements=1)]
-        self._stack = [_Open("", self.paths[0], False, True)]
+        self.elements = [Element()]
+        self._stack = [_Open("", self.elements[0], False, True)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
             self.end_block()
-            while self._stack[-1].path.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
-                self.handle_endtag(self._stack[-1].path.tag)
+            while self._stack[-1].element.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+                self.handle_endtag(self._stack[-1].element.tag)
         if tag == "br":
-            self._parts.append(" ")
+            self._break_line()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        _, path, in_link, shown = self._stack[-1]
-        names, weight = _names_and_weight(tag, dict(attrs), path) if shown else ((), 0.0)
+        _, element, in_link, shown = self._stack[-1]
+        attributes = dict(attrs)
+        names, weight = _names_and_weight(tag, attributes, element) if shown else (set(), 0.0)
         if tag in _BLOCK:
-            path = self._step(path, tag, names, weight)
+            label = attributes.get("class") or attributes.get("id") or ""
+            combined = max(element.weight * weight, _DOUBTFUL**3)
+            element = Element(element, tag, label, combined, element.landmark)
+            is_named = names <= _CONTENT_WORDS and names & _ARTICLE_WORDS
+            if tag in ("article", "main") or tag in LAYOUT_TAGS and is_named:
+                element.landmark = element
+            self.elements.append(element)
+        in_link = in_link or tag == "a" and "href" in attributes
         shown = weight > 0 if tag in _BLOCK else weight == 1
-        self._stack.append(_Open(tag, path, in_link or tag == "a" and "href" in dict(attrs), shown))
+        self._stack.append(_Open(tag, element, in_link, shown))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -131,6 +142,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._stack[-1].shown:
             self._parts.append(data)
+            self._after_break &= data.isspace()
             if self._stack[-1].in_link:
                 self._link_chars += len(data.strip())
 
@@ -142,40 +154,35 @@ class _BlockParser(HTMLParser):
         """Close the block of text that has gathered, if any."""
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                links = min(self._link_chars, len(text))
-                self.blocks.append(Block(self._stack[-1].path, text, links))
+                element = self._stack[-1].element
+                element.blocks += 1
+                self.blocks.append(Block(element, text, min(self._link_chars, len(text))))
             self._parts, self._link_chars = [], 0
 
-    def _step(self, parent: TagPath, tag: str, names: tuple[str, ...], weight: float) -> TagPath:
-        is_layout = tag in _LAYOUT or tag == "td" and bool(names)
-        step = (tag, names if is_layout else (), weight)
-        if step not in parent.children:
-            path = TagPath(parent, tag, is_layout, parent.weight * weight, parent.landmark)
-            is_named = _CONTENT_WORDS.issuperset(names) and not _ARTICLE_WORDS.isdisjoint(names)
-            if tag in ("article", "main") or is_layout and is_named:
-                path.landmark = path
-            parent.children[step] = path
-            self.paths.append(path)
-        parent.children[step].elements += 1
-        return parent.children[step]
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row part paragraphs."""
+        if self._after_break:
+            self.end_block()
+        self._parts.append(" ")
+        self._after_break = True
 
 
 def _names_and_weight(
-    tag: str, attrs: dict[str, str | None], parent: TagPath
-) -> tuple[tuple[str, ...], float]:
+    tag: str, attrs: dict[str, str | None], parent: Element
+) -> tuple[set[str], float]:
     """The words in an element's class, id and role, and what its markup says of being content."""
     if tag in _NEVER_CONTENT or tag == "header" and not parent.landmark:
-        return (), 0.0
+        return set(), 0.0
     weight = _DOUBTFUL if tag == "form" else 1.0
     if not attrs:
-        return (), weight
+        return set(), weight
     if "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style") or ""):
-        return (), 0.0
+        return set(), 0.0
     # In code and headings, classes and ids describe the text itself, not its part in the page.
     if parent.tag == "pre" or tag in ("h1", "h2", "h3", "h4", "h5", "h6") and "class" not in attrs:
-        return (), weight
+        return set(), weight
     labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    names = tuple(name.lower() for name in _NAME.findall(_FLAG.sub("", labels)))
+    names = {name.lower() for name in _NAME.findall(_FLAG.sub("", labels))}
     if _FURNITURE_WORDS.isdisjoint(names) and ("header" not in names or parent.landmark):
         return names, weight
     return names, 0.0 if _CONTENT_WORDS.isdisjoint(names) else _DOUBTFUL

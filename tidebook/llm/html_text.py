@@ -7,14 +7,15 @@ word stays with its long siblings.
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.batches import in_small_batches
-from tidebook.llm.html_blocks import Block, TagPath, parse_blocks
+from tidebook.llm.html_blocks import LAYOUT_TAGS, Block, Element, parse_blocks
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，！？،؟।]")
 _TEXT_SHARE = 0.6
@@ -23,7 +24,23 @@ _TEXT_SHARE = 0.6
 _INWARD, _OUTWARD, _OUTWARD_IN_ARTICLE = 0.7, 0.25, 0.8
 # A headline is short and bare, and often stands just outside the body of its article.
 _HEADLINE_BOOST = 3.5
-_OUTSIDE_LANDMARK = 0.02
+_BESIDE_HEADLINE, _OUTSIDE_LANDMARK = 2.5, 0.02
+# Text that stands loose in a div among real paragraphs tends to be an advert or a button.
+_LOOSE_TEXT = 0.5
+
+
+@dataclass(eq=False)
+class _TagPath:
+    """A sequence of tags from the root, with the ``first`` element and all blocks that it leads to.
+
+    ``repeats`` is how many elements look like these, counting those that have a path of their own.
+    """
+
+    first: Element
+    parent: "_TagPath | None" = None
+    is_layout: bool = True
+    repeats: int = 1
+    blocks: list[Block] = field(default_factory=list)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4, output: str = "text") -> DataFrame:
@@ -45,58 +62,94 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4, output: str = "t
 
 def main_text(html: str, threshold: float = 0.4) -> str:
     """The blocks of one page whose path scores at least ``threshold`` times the best path."""
-    blocks, paths = parse_blocks(html)
-    scores = _path_scores(blocks, paths)
+    blocks, elements = parse_blocks(html)
+    if not blocks:
+        return ""
+    path_of = _tag_paths(elements)
+    for block in blocks:
+        path_of[block.element].blocks.append(block)
+    scores = _path_scores(list(dict.fromkeys(path_of.values())))
     least = threshold * min(max(scores.values(), default=1), 1)
-    return "\n\n".join(block.text for block in blocks if scores.get(block.path, 0) >= least)
+    kept = [block.text for block in blocks if scores.get(path_of[block.element], 0) >= least]
+    return "\n\n".join(kept)
 
 
-def _path_scores(blocks: list[Block], paths: list[TagPath]) -> dict[TagPath, float]:
-    """Aggregate by path, smooth both ratios over the tree of paths, and fuse them."""
-    on_path: dict[TagPath, list[Block]] = defaultdict(list)
-    for block in blocks:
-        on_path[block.path].append(block)
-    has_landmark = any(path.landmark and path.landmark.elements == 1 for path in on_path)
+def _tag_paths(elements: list[Element]) -> dict[Element, _TagPath]:
+    """The path of each element. Layout steps are told apart by their class or id.
 
+    Columns without either would all look alike, so each that holds several blocks is its own step.
+    """
+    root, *inner = elements
+    steps: dict[tuple, _TagPath] = {}
+    path_of, looks, look_of = {root: _TagPath(root)}, {}, {root: -1}
+    for element in inner:
+        is_column = element.tag in ("div", "td") and element.blocks > 1
+        is_layout = is_column or element.tag in LAYOUT_TAGS
+        step = (element.tag, element.label if is_layout else "", element.weight)
+        look_of[element] = looks.setdefault((look_of[element.parent], step), len(looks))
+        parent = path_of[element.parent]
+        key = (parent, element if is_column and not element.label else step)
+        path_of[element] = steps.setdefault(key, _TagPath(element, parent, is_layout))
+    alike = Counter(look_of.values())
+    for path in steps.values():
+        path.repeats = alike[look_of[path.first]]
+    return path_of
+
+
+def _path_scores(paths: list[_TagPath]) -> dict[_TagPath, float]:
+    """Aggregate by path, smooth both ratios over the tree of paths, and fuse them."""
     text_ratios, mark_ratios, unlinked = {}, {}, {}
-    for path, own in on_path.items():
-        text = "".join(block.text for block in own)
-        unlinked[path] = 1 - sum(block.link_chars for block in own) / len(text)
+    for path, prior in _priors(paths).items():
+        text = "".join(block.text for block in path.blocks)
+        unlinked[path] = 1 - sum(block.link_chars for block in path.blocks) / len(text)
         # Many blocks in one container are an article; one in each of many are teasers or comments.
-        containers = path.parent.elements if path.parent else 1
-        weight = path.weight * unlinked[path] / math.sqrt(len(own) * containers)
-        if has_landmark and not path.landmark:
-            weight *= _OUTSIDE_LANDMARK
+        containers = path.parent.repeats if path.parent else 1
+        weight = prior * unlinked[path] / math.sqrt(len(path.blocks) * containers)
         text_ratios[path] = weight * len(text)
         mark_ratios[path] = weight * len(_PUNCTUATION.findall(text))
 
-    most_text, most_marks = (max(r.values(), default=0) for r in (text_ratios, mark_ratios))
-    if most_text < 1:
+    most_text, most_marks = max(text_ratios.values()), max(mark_ratios.values())
+    if not most_text or most_text < 1 and all(path.first.weight < 1 for path in unlinked):
         return {}
     text_ratios, mark_ratios = _smoothed(text_ratios, paths), _smoothed(mark_ratios, paths)
     scores = {}
-    for path in on_path:
+    for path, share in unlinked.items():
         fused = _TEXT_SHARE * text_ratios[path] / most_text
         fused += (1 - _TEXT_SHARE) * mark_ratios[path] / (most_marks + 1)
-        if path.tag == "h1":
-            scores[path] = _HEADLINE_BOOST * fused * (1 if path.landmark else unlinked[path])
-        else:
-            scores[path] = fused * unlinked[path]
+        if path.first.tag == "h1":
+            share = _HEADLINE_BOOST * (1 if path.first.landmark else share)
+        scores[path] = fused * share
     return scores
 
 
-def _smoothed(ratios: dict[TagPath, float], paths: list[TagPath]) -> dict[TagPath, float]:
+def _priors(paths: list[_TagPath]) -> dict[_TagPath, float]:
+    """How likely each path with text is to be content, going by the markup alone."""
+    has_landmark = any(path.first.landmark is path.first and path.repeats == 1 for path in paths)
+    headed = {path.parent for path in paths if path.first.tag == "h1"}
+    return {
+        path: path.first.weight
+        * (_BESIDE_HEADLINE if path.parent in headed else 1)
+        * (_OUTSIDE_LANDMARK if has_landmark and not path.first.landmark else 1)
+        for path in paths
+        if path.blocks
+    }
+
+
+def _smoothed(ratios: dict[_TagPath, float], paths: list[_TagPath]) -> dict[_TagPath, float]:
     """Lift each path to the best ratio of its relatives, damped at each layout step between them.
 
     Headings, lists and tables thus share in the paragraphs beside them, and a sidebar does not.
     """
     smooth = dict.fromkeys(paths, 0.0) | ratios
-    shown = [path for path in paths[1:] if path.weight]
-    for path in reversed(shown):
-        in_article = path.parent.landmark and path.parent.landmark.tag == "article"
-        damping = (_OUTWARD_IN_ARTICLE if in_article else _OUTWARD) if path.is_layout else 1
+    for path in reversed(paths[1:]):
+        around = path.parent.first.landmark
+        outward = _OUTWARD_IN_ARTICLE if around and around.tag == "article" else _OUTWARD
+        damping = outward if path.is_layout else 1
         smooth[path.parent] = max(smooth[path.parent], damping * smooth[path])
-    for path in shown:
-        damping = (_INWARD if path.is_layout else 1) * path.weight / path.parent.weight
+    for path in paths[1:]:
+        damping = (_INWARD if path.is_layout else 1) * path.first.weight / path.parent.first.weight
         smooth[path] = max(smooth[path], damping * smooth[path.parent])
-    return smooth
+    return {
+        path: max(own, smooth[path] * (_LOOSE_TEXT if path.first.tag == "div" else 1))
+        for path, own in ratios.items()
+    }
