@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     prose,
 )
 from tidebook.llm.components import smallest_reachable
-from tidebook.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from tidebook.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tidebook.llm.queries import near_duplicates
 
 
@@ -33,12 +33,17 @@ def drifting_copies(count, seed):
     return list(zip(chance.sample(range(count), count), map(" ".join, texts)))
 
 
-def all_pairs(rows, width, threshold):
+def sets_of(rows, width):
     sets = {}
     for doc_id, text in rows:
         words = text.split()
         starts = range(max(len(words) - width + 1, min(len(words), 1)))
         sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
+    return sets
+
+
+def all_pairs(rows, width, threshold):
+    sets = sets_of(rows, width)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
@@ -54,6 +59,31 @@ def test_groups_equal_those_of_all_pairs(spark, width, threshold):
     assert found == all_pairs(rows, width, Fraction(threshold))
 
 
+def test_pairs_and_link_counts_equal_those_of_all_pairs(spark):
+    rows = drifting_copies(300, 1)
+    sets = sets_of(rows, 5)
+    alike = {(a, b): len(x & y) / len(x | y) for a, x in sets.items() for b, y in sets.items() if x}
+    links = {(a, b) for (a, b), similarity in alike.items() if a != b and similarity >= 0.75}
+    classes = {a: min(b for b in sets if a == b or alike.get((a, b)) == 1) for a in sets}
+
+    members, pairs = jaccard_join(documents(spark, rows))
+    assert sorted(members.drop("text_hash").collect()) == sorted(
+        (a, len(sets[a]), classes[a], sum((a, b) in links for b in sets)) for a in sets
+    )
+    assert sorted(pairs.collect()) == sorted(
+        {(classes[a], classes[b], alike[a, b]) for a, b in links if classes[a] < classes[b]}
+    )
+
+
+def test_links_of_odd_rows_and_of_no_rows(spark):
+    rows = [*odd_documents(), (1, prose("no id", 79))]
+    members, pairs = jaccard_join(documents(spark, rows))
+    assert pairs.collect() == [(1, None, 75 / 76)] and members.count() == len(rows)
+    linked = members.where("n_links > 0").select("doc_id", "n_links").collect()
+    assert in_any_order(linked) == in_any_order([(1, 1), (None, 1), (903, 1), (903, 1)])
+    assert all(table.isEmpty() for table in jaccard_join(documents(spark, [])))
+
+
 def test_odd_rows_borderline_pairs_and_large_groups_equal_the_sql(spark, tmp_path):
     rows = odd_documents() + [
         *[(1, "a b c d e f g h"), (2, "A  b\tc d e f G"), (3, "j k l m n o p"), (4, "j k l m n o")],

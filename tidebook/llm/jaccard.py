@@ -1,17 +1,18 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
+"""Pairs and groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
 Two sets that reach the threshold share a shingle among the rarest few of each, their prefixes, so
 only prefixes are joined. Length, positional and suffix filters then discard most pairs before any
 set is fetched (Xiao, Wang, Lin and Yu, 2008).
 
-A large group of near copies has too many pairs to list, and they are not needed. The holders of a
-shingle are first compared with one hub among them. After that only pairs that could still join two
-groups are formed, so the groups are those that all links would give.
+A large group of near copies has very many pairs, and finding the group does not need them. The
+holders of a shingle are first compared with one hub among them. After that only pairs that could
+still join two groups are formed, so the groups are those that all links would give.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,41 @@ _POSTING = ("set_id", "size", "suffix", *_PARITIES)
 _HOLDERS_PER_TASK = 1000
 
 
+class Links(NamedTuple):
+    """All links of a corpus, with documents that have equal sets folded into one class.
+
+    ``members`` has a row per document: ``doc_id``, ``text_hash``, ``n_shingles``, ``class_id``, the
+    smallest id with the same set, and ``n_links``, the number of documents that it links with.
+    ``pairs`` has a row per two linked classes: ``class_a``, ``class_b`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> Links:
+    """Every link between documents, with sets, links and odd rows as in ``near_duplicate_groups``.
+
+    Copies are never expanded into pairs, and the holders of a frequent shingle are spread over many
+    tasks. Yet n different near copies do have about n * n / 2 pairs, so prefer the groups where
+    they suffice. Rows that share an id can give two classes one name; their counts stay right.
+    """
+    exact = _as_fraction(threshold)
+    rows, sets = _rows_and_distinct_sets(docs, width, exact)
+    postings = _postings_with_hubs(sets, exact).drop("hub")
+    others = postings.withColumnRenamed("own", "other")
+    met = spread_join(postings, others, ["token"], ["own"], rows_per_salt=_HOLDERS_PER_TASK)
+    in_order = met.where("own.set_id < other.set_id")
+    links = _verified(_candidates(in_order, "own", "other", exact), sets, exact)
+    links = stored(_with_both_sets(links, sets, "rank", "copies"))
+    pairs = links.selectExpr(
+        "least(set_a.rank, set_b.rank).doc_id AS class_a",
+        "greatest(set_a.rank, set_b.rank).doc_id AS class_b",
+        "similarity",
+    )
+    return Links(_members(rows, sets, links), pairs)
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``is_first``.
 
@@ -41,20 +77,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     Null and wordless texts have an empty set and link with nothing. Rows that share an id are
     separate documents, and a null id comes after all others. Other columns are ignored.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    rows = stored(shingle_sets(in_small_batches(docs), width, exact))
-    rows = rows.withColumn("rank", F.struct(F.isnull("doc_id").alias("last"), *DOCUMENT_KEY))
-    linkable = rows.where("digest IS NOT NULL")
-    sets = stored(
-        linkable.groupBy("digest", "size")
-        .agg(F.first("shared").alias("shared"), F.min("rank").alias("rank"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
+    exact = _as_fraction(threshold)
+    rows, sets = _rows_and_distinct_sets(docs, width, exact)
     firsts = _first_of_group(sets, _connected_sets(sets, exact))
     alone = rows.where("digest IS NULL").withColumn("first", F.col("rank"))
-    return alone.unionByName(linkable.join(firsts, "digest")).selectExpr(
+    return alone.unionByName(rows.join(firsts, "digest")).selectExpr(
         *DOCUMENT_KEY,
         "size AS n_shingles",
         "first.doc_id AS component_id",
@@ -80,11 +107,51 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     )
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _rows_and_distinct_sets(
+    docs: DataFrame, width: int, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's set and ``rank``; and once each, the sets that could link with another."""
+    rows = stored(shingle_sets(in_small_batches(docs), width, threshold))
+    rows = rows.withColumn("rank", F.struct(F.isnull("doc_id").alias("last"), *DOCUMENT_KEY))
+    sets = stored(
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest", "size")
+        .agg(
+            F.first("shared").alias("shared"),
+            F.min("rank").alias("rank"),
+            F.count("*").alias("copies"),
+        )
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    return rows, sets
+
+
+def _members(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document's class, and its links: its own copies and those of every linked class."""
+    ends = links.selectExpr("stack(2, a, set_b.copies, b, set_a.copies) AS (set_id, partners)")
+    partners = ends.groupBy("set_id").agg(F.sum("partners").alias("partners"))
+    classes = stored(
+        sets.join(partners, "set_id", "left").selectExpr(
+            "digest", "rank.doc_id AS class_id", "copies - 1 + coalesce(partners, 0) AS n_links"
+        )
+    )
+    alone = rows.where("digest IS NULL").selectExpr("*", "doc_id AS class_id", "0L AS n_links")
+    return alone.unionByName(rows.join(classes, "digest")).selectExpr(
+        *DOCUMENT_KEY, "size AS n_shingles", "class_id", "n_links"
+    )
+
+
 def _connected_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``node`` and ``root`` of the linked sets. No pair is verified twice."""
     postings = _postings_with_hubs(sets, threshold)
     with_hub = stored(_candidates(postings, "own", "hub", threshold))
-    roots = smallest_reachable(_verified(with_hub, sets, threshold))
+    roots = smallest_reachable(_verified(with_hub, sets, threshold).select("a", "b"))
 
     grouped = _with_root(postings, roots, "own.set_id", "group")
     grouped = _with_root(grouped, roots, "hub.set_id", "hub_group")
@@ -93,7 +160,7 @@ def _connected_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     met = spread_join(grouped, outsiders, ["token"], ["own"], rows_per_salt=_HOLDERS_PER_TASK)
     across = met.where("if(outside, group < other_group, group != other_group)")
     untried = _candidates(across, "own", "other", threshold).join(with_hub, ["a", "b"], "left_anti")
-    bridges = _verified(untried, sets, threshold)
+    bridges = _verified(untried, sets, threshold).select("a", "b")
     return roots if bridges.isEmpty() else smallest_reachable(roots.union(bridges))
 
 
@@ -170,13 +237,24 @@ def _candidates(met: DataFrame, one: str, other: str, threshold: Fraction) -> Da
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose whole sets overlap enough."""
+    """The pairs whose whole sets overlap enough, with their ``similarity``."""
+    # Marked so that the optimiser does not measure once for the filter and again for the result.
+    overlaps = F.arrow_udf(_overlaps, "long").asNondeterministic()
+    measured = _with_both_sets(pairs, sets, "size", "shared").select(
+        *("a", "b"),
+        overlaps("set_a.shared", "set_b.shared").alias("overlap"),
+        F.expr("set_a.size + set_b.size AS sizes"),
+    )
+    linked = measured.where(_suffices(F.col("overlap"), F.col("sizes"), threshold))
+    return stored(linked.selectExpr("a", "b", "overlap / (sizes - overlap) AS similarity"))
+
+
+def _with_both_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of the sets ``a`` and ``b`` as the structs ``set_a`` and ``set_b``."""
     for end in "ab":
-        fetched = sets.selectExpr(f"set_id AS {end}", f"struct(size, shared) AS set_{end}")
+        fetched = sets.select(F.col("set_id").alias(end), F.struct(*columns).alias(f"set_{end}"))
         pairs = pairs.join(fetched, end)
-    overlap = F.arrow_udf(_overlaps, "long")("set_a.shared", "set_b.shared")
-    linked = _suffices(overlap, F.expr("set_a.size + set_b.size"), threshold)
-    return stored(pairs.where(linked).select("a", "b"))
+    return pairs
 
 
 def _overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
