@@ -147,6 +147,22 @@ def test_a_late_bar_rewrites_only_the_months_in_which_its_holders_change(spark,
     assert moved == [("A", DAYS[0], DAYS[1], 1, -0.5)] and job.result().count() == 12
 
 
+def test_a_few_lines_count_at_once_but_rewrite_their_bucket_only_later(spark, lake):
+    job = CurrentHoldings(lake, buckets=1, pending_batches=3)
+    job.apply(raw(spark, "raw_holdings", [line(f"P{n}", DAYS[1], "A", 1) for n in range(50)]), 0)
+    settled = data_files(job.holdings.path)
+    steps = [
+        (line("P0", DAYS[2], "B", 2), {("B", 2)}, 51),
+        (line("P0", DAYS[0], "C", 9), {("B", 2)}, 52),
+        (line("P0", DAYS[2], "B", 3), {("B", 3)}, 50),
+    ]
+    for batch_id, (upload, held, stored_rows) in enumerate(steps, 1):
+        assert settled <= data_files(job.holdings.path)
+        job.apply(raw(spark, "raw_holdings", [upload]), batch_id)
+        assert as_set(job.result().where("portfolio_name = 'P0'"), "ticker", "quantity") == held
+        assert job.holdings.read().count() == stored_rows
+
+
 def test_a_bulk_load_with_one_arrival_time_replays_in_several_batches(spark, tmp_path):
     folder = write_raw(tmp_path, price_bars=[bar("A", DAYS[0], 1.0) for _ in range(60)])
     sizes = []

@@ -18,7 +18,7 @@ from tidebook.silver.corrections import (
 from tidebook.silver.holdings import invalid_lines, valid_lines
 from tidebook.silver.prices import apply_changes, invalid_bars, stamp_prices, valid_bars
 from tidebook.sources.lakehouse import SILVER_PRICES, Lakehouse
-from tidebook.sources.tables import Table
+from tidebook.sources.tables import Table, one_of
 from tidebook.streaming.runner import StreamingJob
 
 CORRECTIONS = """
@@ -33,7 +33,7 @@ AUDIT = """
 """
 CURRENT_HOLDINGS = """
     portfolio_name string, ticker string, as_of_date date, quantity double,
-    last_uploaded_at timestamp, bucket int
+    last_uploaded_at timestamp, pending_batch bigint, bucket int
 """
 
 
@@ -132,39 +132,71 @@ class PriceCorrections(StreamingJob):
 class CurrentHoldings(StreamingJob):
     """Keeps each name's newest snapshot while uploads arrive late, in pieces or twice.
 
-    The table is hashed by name into ``buckets``, which must stay the same for its lifetime.
+    The table is hashed by name into ``buckets``, which must stay the same for its lifetime. A few
+    lines are only appended to their bucket, as pending. The bucket is rewritten once they make up
+    ``pending_share`` of it or stem from ``pending_batches`` batches. Read it through ``result``.
     """
 
     name = "current_holdings"
     source = "raw_holdings"
 
-    def __init__(self, lake: Lakehouse, buckets: int = 16):
+    def __init__(
+        self,
+        lake: Lakehouse,
+        buckets: int = 16,
+        pending_share: float = 0.1,
+        pending_batches: int = 64,
+    ):
         super().__init__(lake)
         self.buckets = buckets
+        self.pending_share, self.pending_batches = pending_share, pending_batches
         self.holdings = self.table("holdings", CURRENT_HOLDINGS, "bucket", "portfolio_name")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch into its names' buckets, dropping dates that a newer one replaces."""
         concurrently(
             self.spark,
-            lambda: self._merge(valid_lines(batch)),
+            lambda: self._merge(valid_lines(batch), batch_id),
             lambda: self.log("rejected_holdings", invalid_lines(batch), batch_id),
         )
 
-    def _merge(self, lines: DataFrame) -> None:
-        lines = lines.withColumnRenamed("uploaded_at", "last_uploaded_at").withColumn(
-            "bucket", hash_bucket(["portfolio_name"], self.buckets)
+    def _merge(self, lines: DataFrame, batch_id: int) -> None:
+        lines = lines.withColumnRenamed("uploaded_at", "last_uploaded_at").withColumns(
+            {
+                "pending_batch": F.lit(batch_id).cast("bigint"),
+                "bucket": hash_bucket(["portfolio_name"], self.buckets),
+            }
         )
-        merged = materialize(
-            self.holdings.read_partitions(self.holdings.partitions_of(lines))
-            .unionByName(lines)
-            .groupBy(*HOLDING_KEY, "bucket")
-            .agg(*(F.max(column).alias(column) for column in ("quantity", "last_uploaded_at")))
-        )
-        newest = merged.groupBy("portfolio_name").agg(F.max("as_of_date").alias("as_of_date"))
-        current = spread_join(merged, newest, SNAPSHOT, ["ticker"], "left_semi")
-        self.holdings.replace_partitions(current)
+        touched = self.holdings.partitions_of(lines)
+        rows = self.holdings.read_partitions(touched).unionByName(lines)
+        if due := self._due_buckets(rows):
+            self.holdings.replace_partitions(_settled(rows.where(one_of("bucket", due))))
+        if len(due) < len(touched):
+            self.holdings.append(lines.where(~one_of("bucket", due)))
+
+    def _due_buckets(self, rows: DataFrame) -> list[int]:
+        many_rows = F.count("pending_batch") >= self.pending_share * F.count("*")
+        many_batches = F.count_distinct("pending_batch") >= self.pending_batches
+        buckets = rows.groupBy("bucket").agg((many_rows | many_batches).alias("is_due"))
+        return self.holdings.partitions_of(buckets.where("is_due"))
 
     def result(self) -> DataFrame:
-        """Each name's current holdings."""
-        return self.holdings.read().drop("bucket")
+        """Each name's current holdings, pending lines included."""
+        rows = self.holdings.read()
+        waiting = self.holdings.partitions_of(rows.where("pending_batch IS NOT NULL"))
+        if waiting:
+            unsettled = one_of("bucket", waiting)
+            rows = rows.where(~unsettled).unionByName(_settled(rows.where(unsettled)))
+        return rows.drop("pending_batch", "bucket")
+
+
+def _settled(lines: DataFrame) -> DataFrame:
+    """One row per holding of each name's newest date, with its largest quantity and last upload."""
+    merged = materialize(
+        lines.groupBy(*HOLDING_KEY, "bucket").agg(
+            *(F.max(column).alias(column) for column in ("quantity", "last_uploaded_at"))
+        )
+    )
+    newest = merged.groupBy("portfolio_name").agg(F.max("as_of_date").alias("as_of_date"))
+    current = spread_join(merged, newest, SNAPSHOT, ["ticker"], "left_semi")
+    return current.withColumn("pending_batch", F.lit(None).cast("bigint"))
