@@ -60,7 +60,7 @@ def cores(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -68,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tidebook-")
+            folder = _until_exit(spark, tempfile.mkdtemp(prefix="tidebook-"))
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -76,11 +76,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named shared folder that lasts until the application exits."""
-    folder = f"{shared_folder(spark)}/tidebook-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
+    return _until_exit(spark, f"{shared_folder(spark)}/tidebook-{uuid.uuid4().hex}")
+
+
+def _until_exit(spark: SparkSession, own_folder: str) -> str:
+    file_system, path = _locate(spark, own_folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return folder
+    return own_folder
 
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
