@@ -7,6 +7,7 @@ alarm. None is a real credential.
 import random
 import string
 import uuid
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,14 @@ from tidebook.llm.secret_features import (
 _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
 _ALPHABETS = (_HEX, _HEX.upper(), _BASE62, _BASE62 + "+/", string.ascii_uppercase + string.digits)
-_SETTINGS = ('{} = "{}"', "{}='{}'", '"{}": "{}"', "{}={}", "{}: {}", "{} {}")
+_SETTINGS = (
+    *('{0} = "{1}"', "{0}='{1}'", '"{0}": "{1}"', "{0}={1}", "{0}: {1}", "{0} {1}"),
+    *("{0} is {1}", "<{0}>{1}</{0}>", "https://host/a?n=1&{0}={1}&page=2"),
+)
 _PLAIN_WORDS = [word for word in DICTIONARY if word not in CREDENTIAL_WORDS]
 
 
-def starter_findings(spark: SparkSession, snippets: int = 3000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, snippets: int = 5000, seed: int = 0) -> DataFrame:
     """The findings in so many made-up snippets, with ``is_secret`` as their label."""
     maker = _SnippetMaker(seed)
     rows = []
@@ -45,7 +49,8 @@ class _SnippetMaker(random.Random):
     def secret(self) -> str:
         """A credential as it would stand in code, settings or prose."""
         prefixed = self.choice(TOKEN_PREFIXES) + self._opaque()
-        key_lines = "\n".join(self._drawn(_BASE62 + "+/", 64) for _ in range(self.randint(1, 6)))
+        padded = self._opaque() + "=" * self.randint(0, 2)
+        header = f"Authorization: {self.choice(['Basic', 'Bearer'])} {padded}"
         return self.choice(
             [
                 *[self._setting(CREDENTIAL_WORDS, self._opaque())] * 4,
@@ -53,12 +58,13 @@ class _SnippetMaker(random.Random):
                 self._setting(CREDENTIAL_WORDS + _PLAIN_WORDS, prefixed),
                 prefixed,
                 f"db://{self._word(2)}:{self._password()}@host",
-                f"-----BEGIN PRIVATE KEY-----\n{key_lines}\n-----END PRIVATE KEY-----",
+                self.choice([header, header, f"https://hooks.{self._word(2)}.com/{self._opaque()}"]),
+                self._armoured("PRIVATE KEY"),
             ]
         )
 
     def false_alarm(self) -> str:
-        """A digest, an id, a placeholder, a name or a long word."""
+        """A digest, an id, a placeholder, a name, a long word, a link, a time or public data."""
         identifier = str(uuid.UUID(int=self.getrandbits(128)))
         long_word = self._cased(self._word(self.randint(4, 14)))
         number = self._drawn(string.digits, self.randint(8, 24))
@@ -72,6 +78,9 @@ class _SnippetMaker(random.Random):
                 self.choice([self._drawn(_HEX, self.choice([32, 40, 64])), identifier, number]),
                 self.choice([self._name(), f"db://user:{self._placeholder()}@host"]),
                 self._cased(self._word(self.randint(9, 15))),
+                self._setting(CREDENTIAL_WORDS, self.choice([self._time(), *[self._spoken()] * 2])),
+                *[self._link()] * 2,
+                self.choice([self._armoured("CERTIFICATE"), self._inline_image()]),
             ]
         )
 
@@ -88,6 +97,26 @@ class _SnippetMaker(random.Random):
         name = self.choice(["", "", "api_", "db_", "x-"]) + self.choice(names)
         return self.choice(_SETTINGS).format(self._cased(name), value)
 
+    def _armoured(self, title: str) -> str:
+        lines = [self._drawn(_BASE62 + "+/", 64) for _ in range(self.randint(1, 8))]
+        line_end = self.choice(["\n", "\n", "\n  ", "\\n", " "])
+        return line_end.join([f"-----BEGIN {title}-----", *lines, f"-----END {title}-----"])
+
+    def _inline_image(self) -> str:
+        return f"data:image/png;base64,{self._drawn(_BASE62 + '+/', self.randint(40, 500))}"
+
+    def _link(self) -> str:
+        item = self.choice([self._opaque(), self._drawn(_BASE62 + "-_", self.randint(8, 48))])
+        place = self.choice(["{}/{}", "{}/{}/view", "a?{}={}", "a?n=1&{}={}&page=2"])
+        return f"https://{self._word(2)}.com/{place.format(self._word(2), item)}"
+
+    def _time(self) -> str:
+        moment = datetime.fromtimestamp(self.getrandbits(31), UTC)
+        return moment.strftime(self.choice(["%Y-%m-%d", "%Y-%m-%dT%H:%M:%SZ", "%H:%M:%S"]))
+
+    def _spoken(self) -> str:
+        return self._cased(self._word(self.randint(3, 6))) + self.choice(["", "", ".", "!", ")"])
+
     def _opaque(self) -> str:
         length = self.choice([16, 20, 24, 32, 36, 40, 48, 64, 96])
         return self._drawn(self.choice(_ALPHABETS), length)

@@ -8,23 +8,39 @@ from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+_VALUE = r"[!#-&*+0-9<?-~][!#-&(-+\--:<-~]{7,}"
+_URL_PASSWORD = r"://[A-Za-z0-9._%-]*:(?P<url_password>[!#-.0-?A-~]{4,})@"
+_BARE = r"(?P<bare>[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{16,})*)"
+
+# The lines of an armoured block may follow headers, be indented, escaped, or joined by spaces.
+_HEADERS = r"-----(?:\s|\\[nr])*(?:[A-Za-z-]+: [ -~]{1,80}\r?\n\s*)*"
+_ARMOURED = r"[A-Za-z0-9+/]{16}(?:[A-Za-z0-9+/=\r]+|\n[ \t]*|\\[nr]| [A-Za-z0-9+/=]{20})*"
+
 # Deliberately loose, and valid in both RE2 and Python. Each group names a kind of candidate.
 CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*(?P<private_key>[A-Za-z0-9+/=\r\n]{40,})",
-        r"://[A-Za-z0-9._%-]+:(?P<url_password>[!#-.0-?A-~]{4,})@",
-        r"""[:=][ \t]*["'](?P<quoted>[!#-&(-~]{8,})["']""",
-        r"[:=][ \t]*(?P<assigned>[!#-&*+0-9<?-~][!#-&(-+\--:<-~]{7,})",
-        r"(?P<bare>[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{16,})*)",
+        f"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?{_HEADERS}(?P<private_key>{_ARMOURED})",
+        f"-----BEGIN [A-Z ]{{1,30}}{_HEADERS}(?P<armoured>{_ARMOURED})",
+        _URL_PASSWORD,
+        r"""[:=]>?[ \t]*["'](?P<quoted>[!#-&(-~]{8,})["']""",
+        rf"[:=][ \t]*(?P<assigned>{_VALUE})",
+        r">(?P<element>[!-;=?-~]{8,})</",
+        f"(?i:password|passphrase|secret|token|basic|bearer)(?: is)? (?P<announced>{_VALUE})",
+        _BARE,
     ]
 )
 _CANDIDATE = re.compile(CANDIDATE, re.ASCII)
+
+# A value that is an address or a query string is not one candidate, but may hold several.
+_ADDRESS = re.compile(r"://|[?&][a-z_]{2,}=")
+_ADDRESS_PART = re.compile(rf"{_URL_PASSWORD}|=(?P<assigned>[^&?:#=]{{8,}}=*)(?![^&#])|{_BARE}")
+_WITHIN_ADDRESS = re.compile(r"[/?&]\S*\Z")
 CONTEXT_CHARACTERS = 48
 
 # Words that announce a credential, and words that announce some other opaque value.
 CREDENTIAL_WORDS = """
-    apikey auth authorization bearer credential credentials key pass passphrase passwd password
-    pwd secret token
+    apikey auth authorization bearer credential credentials hooks key pass passphrase passwd
+    password pwd secret token webhook
 """.split()
 HARMLESS_WORDS = """
     base checksum commit digest etag fingerprint hash id integrity md public revision sha uuid
@@ -46,7 +62,10 @@ DICTIONARY = """
 _DICTIONARY = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 
 # The published prefixes of well-known kinds of access token.
-TOKEN_PREFIXES = ("AIza", "AKIA", "eyJ", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-")
+TOKEN_PREFIXES = tuple(
+    """AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-
+    xoxp-""".split()
+)
 
 _CLASSES = str.maketrans(
     string.ascii_lowercase + string.ascii_uppercase + string.digits + string.punctuation,
@@ -67,13 +86,22 @@ class Finding(NamedTuple):
 
 def candidates(text: str, path: str) -> Iterator[tuple[int, Finding]]:
     """Every candidate of a text, in order and without overlap, with the place where it starts."""
-    for match in _CANDIDATE.finditer(text):
+    for match in _matches(text):
         start, end = match.span(match.lastgroup)
         before = text[max(start - CONTEXT_CHARACTERS, 0) : start]
         after = text[end : end + CONTEXT_CHARACTERS]
         yield start, Finding(match.lastgroup, text[start:end], before, after, path)
 
 
+def _matches(text: str) -> Iterator[re.Match]:
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span(match.lastgroup)
+        if match.lastgroup != "url_password" and _ADDRESS.search(text, start, end):
+            yield from _ADDRESS_PART.finditer(text, start - 1, end)
+        else:
+            yield match
+
+
 def features(finding: Finding) -> list[float]:
     """Length and make-up, character transitions, dictionary coverage, path and neighbours."""
     value, length = finding.value, max(len(finding.value), 1)
@@ -93,6 +121,9 @@ def features(finding: Finding) -> list[float]:
         *(_nearness(path, listed) > 0 for listed in (SENSITIVE_PATH_WORDS, HARMLESS_PATH_WORDS)),
         *(_nearness(side, CREDENTIAL_WORDS) for side in (before, after)),
         *(_nearness(side, HARMLESS_WORDS) for side in (before, after)),
+        bool(_WITHIN_ADDRESS.search(finding.before)),
+        finding.kind == "private_key",
+        finding.kind == "armoured",
         _CANDIDATE.groupindex.get(finding.kind, 0),
     ]
 
