@@ -42,6 +42,11 @@ LAYOUTS = {
     "clutter inside": f"""<article>{STORY}<div>{LINKS}</div><form><p>Sign up, now.</p></form>
         <p hidden>No.</p><p style="display: none">No.</p><script>var p = "<p>No.</p>"</script>
         <!-- No. --><section id="comments"><article>{CHATTER}</article></section></article>""",
+    "run-together and foreign names": f"""<div class="cookiebar">{CHATTER}</div><main>{STORY}
+        <div class="werbung">{CHATTER}</div><ol class="commentlist"><li>{CHATTER}</ol></main>""",
+    "hints for screen readers": f"""<div role="dialog">{CHATTER}</div><div>{STORY}
+        <p aria-hidden="true">No.</p><section aria-label="Reader comments">{CHATTER}</section>""",
+    "frames and a cut tag": f'<noframes>{CHATTER}</noframes><article>{STORY}<a href="/cut',
 }
 
 
@@ -51,6 +56,12 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == "\n\n".join(["The headline", *PARAGRAPHS])
 
 
+def test_a_section_named_after_its_title_stays_and_stray_end_tags_part_words():
+    page = f"""<article>{BODY}<section id="side-effects">one</p>two</br>three</section>
+        <section id="related-posts">{CHATTER}</section></article>"""
+    assert main_text(page) == "\n\n".join([*PARAGRAPHS, "one", "two three"])
+
+
 def test_headings_lists_tables_and_sections_stay_with_their_article():
     page = f"""<article>{BODY}<h2 id="related-work">Part <i>t</i>wo</h2><ul><li>one<li>two</ul>
         <table><tr><td>3<td>4</table><pre>x  =\n1 <span class="comment">set</span></pre>

@@ -14,8 +14,8 @@ _PROSE = set(
     li ol p pre summary table tbody td tfoot th thead tr ul""".split()
 )
 _NEVER_CONTENT = set(
-    """aside audio button canvas datalist dialog footer iframe label menu nav noscript object script
-    select style svg template textarea title video""".split()
+    """aside audio button canvas datalist dialog footer iframe label menu nav noembed noframes
+    noscript object script select style svg template textarea title video""".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCK = LAYOUT_TAGS | _PROSE
@@ -30,16 +30,27 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that mark page furniture, and words that mark the article.
+# Words in a class, id or role that mark page furniture, in English and then in German, French and
+# Spanish; words that mark the article; and words that only say where or what shape a part is.
 _FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright discussion foot
-    footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond responses share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond responses share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    anzeige kommentar kommentare werbung commentaire commentaires publicite
+    anuncio comentario comentarios publicidad""".split()
 )
 _ARTICLE_WORDS = set("article entry main post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"body", "content", "text"}
+_PART_WORDS = set(
+    """area articles bar block bottom box container form left links list page posts reader right
+    section site slot thread top user wrap wrapper""".split()
+)
+_LAYOUT_WORDS = _FURNITURE_WORDS | _CONTENT_WORDS | _PART_WORDS
+
+# A name such as commentlist or cookiebar is two such words run together.
+_RUN_TOGETHER = {word + part: word for word in _FURNITURE_WORDS for part in _PART_WORDS}
 
 # A class such as has-sidebar or tag-social says something about an element, not what it is.
 _FLAG = re.compile(r"\b(?:category|has|layout|no|tag|with)[-_]\S*")
@@ -49,6 +60,7 @@ _DOUBTFUL = 0.005
 
 # Digits inside a name stay in it, so that a generated class such as x3ad7f yields no word.
 _NAME = re.compile(r"[A-Z]?[a-z]+(?:\d+[a-z]+)*|[A-Z]+(?![a-z])")
+_CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,7 +98,8 @@ class _Open(NamedTuple):
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks of a page in order, and the elements that hold them, outer ones first."""
     parser = _BlockParser()
-    parser.feed(html)
+    cut_tag = _CUT_TAG.match(html, html.rfind("<"))
+    parser.feed(html[: cut_tag.start()] if cut_tag else html)
     parser.close()
     parser.end_block()
     for element in reversed(parser.elements[1:]):
@@ -131,6 +144,10 @@ class _BlockParser(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "br":
+            self._break_line()
+        elif tag == "p":
+            self.end_block()
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._stack[-1].tag
@@ -178,11 +195,23 @@ def _names_and_weight(
         return set(), weight
     if "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style") or ""):
         return set(), 0.0
+    if attrs.get("aria-hidden") == "true":
+        weight = _DOUBTFUL
     # In code and headings, classes and ids describe the text itself, not its part in the page.
     if parent.tag == "pre" or tag in ("h1", "h2", "h3", "h4", "h5", "h6") and "class" not in attrs:
         return set(), weight
     labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-    names = {name.lower() for name in _NAME.findall(_FLAG.sub("", labels))}
+    names = _words_of(labels)
+    # A section's id and a spoken label may be a title, such as side-effects or "Social history".
+    if tag == "section" and attrs.keys() == {"id"} and not names <= _LAYOUT_WORDS:
+        names -= _FURNITURE_WORDS
+    if (spoken := attrs.get("aria-label")) and _words_of(spoken) <= _LAYOUT_WORDS:
+        names |= _words_of(spoken)
     if _FURNITURE_WORDS.isdisjoint(names) and ("header" not in names or parent.landmark):
         return names, weight
     return names, 0.0 if _CONTENT_WORDS.isdisjoint(names) else _DOUBTFUL
+
+
+def _words_of(labels: str) -> set[str]:
+    words = map(str.lower, _NAME.findall(_FLAG.sub("", labels)))
+    return {_RUN_TOGETHER.get(word, word) for word in words}
