@@ -51,6 +51,7 @@ class _SnippetMaker(random.Random):
         prefixed = self.choice(TOKEN_PREFIXES) + self._opaque()
         padded = self._opaque() + "=" * self.randint(0, 2)
         header = f"Authorization: {self.choice(['Basic', 'Bearer'])} {padded}"
+        webhook = f"https://hooks.{self._word(2)}.com/{self._opaque()}"
         return self.choice(
             [
                 *[self._setting(CREDENTIAL_WORDS, self._opaque())] * 4,
@@ -58,7 +59,7 @@ class _SnippetMaker(random.Random):
                 self._setting(CREDENTIAL_WORDS + _PLAIN_WORDS, prefixed),
                 prefixed,
                 f"db://{self._word(2)}:{self._password()}@host",
-                self.choice([header, header, f"https://hooks.{self._word(2)}.com/{self._opaque()}"]),
+                self.choice([header, header, webhook]),
                 self._armoured("PRIVATE KEY"),
             ]
         )
