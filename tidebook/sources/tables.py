@@ -133,15 +133,17 @@ class Table:
             rows = clustered(rows, self.partition_by, *self.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path, partitionBy=self.partition_by)
-        self._after_write()
+        self._after_write(replaced_all=(mode, overwrite) == ("overwrite", "static"))
 
     def _stored_columns(self) -> list[str]:
         return self.columns
 
-    def _after_write(self) -> None:
+    def _after_write(self, replaced_all: bool = False) -> None:
+        """Update the catalog. Only a whole overwrite needs the check of every known partition."""
         if self.name and self.spark.catalog.tableExists(self.name):
             if self.partition_by:
-                self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+                action = "SYNC" if replaced_all else "ADD"
+                self.spark.sql(f"REPAIR TABLE {self.name} {action} PARTITIONS")
             self.spark.catalog.refreshTable(self.name)
 
 
