@@ -64,6 +64,16 @@ def test_a_load_of_one_date_leaves_the_others_even_with_a_misfiled_bar(spark, la
     assert sorted(reasons) == [("misfiled",), ("null_ticker",)]
 
 
+def test_a_load_of_some_dates_registers_only_the_folders_that_it_wrote(spark, lake):
+    lake.register_silver()
+    Path(lake.silver, "market_price_daily", f"trade_date={MONDAY}").mkdir(parents=True)
+    bars = raw(spark, "price_bars", [bar("AAA", TUESDAY, 10.0)])
+    store_prices(lake, bars, span=(TUESDAY, WEDNESDAY))
+    partitions = spark.sql(f"SHOW PARTITIONS {lake.prices.name}")
+    assert as_set(partitions, "partition") == {(f"trade_date={TUESDAY}",)}
+    assert as_set(spark.table(lake.prices.name), "ticker", "trade_date") == {("AAA", TUESDAY)}
+
+
 def test_an_end_before_the_start_is_refused(lake):
     with pytest.raises(ValueError, match="before the start"):
         load_prices(lake, start=TUESDAY, end=MONDAY)

@@ -14,7 +14,7 @@ from tidebook.functions.times import run_stamp
 from tidebook.operators.calendar import distinct_dates
 from tidebook.operators.winners import keep_highest
 from tidebook.session import concurrently, materialize
-from tidebook.sources.files import ALL_DATES, Span, range_name, within
+from tidebook.sources.files import ALL_DATES, Span, days_of, range_name, within
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.tables import one_of
 
@@ -115,10 +115,9 @@ def apply_changes(
     rows.
     """
     gets_a_price = dict(changes.groupBy("trade_date").agg(F.count("adj_close") > 0).collect())
-    if loaded is None:
-        base = lake.prices.read_partitions(gets_a_price)
-    else:
-        base = lake.prices.read_partitions(gets_a_price.keys() - distinct_dates(loaded))
+    loaded_dates = [] if loaded is None else distinct_dates(loaded)
+    base = lake.prices.read_partitions(gets_a_price.keys() - loaded_dates)
+    if loaded is not None:
         base = base.unionByName(loaded.select(*base.columns))
     kept = base.join(changes, PRICE_KEY, "left_anti")
     new_rows = stamp_prices(changes.where("adj_close IS NOT NULL"), run_time)
@@ -126,7 +125,8 @@ def apply_changes(
     emptied = {day for day, priced in gets_a_price.items() if not priced}
     if emptied:
         emptied.difference_update(distinct_dates(kept.where(one_of("trade_date", emptied))))
-    lake.prices.replace_partitions(kept.unionByName(new_rows.selectExpr(*kept.columns)))
+    rows = kept.unionByName(new_rows.selectExpr(*kept.columns))
+    lake.prices.replace_partitions(rows, [*gets_a_price, *loaded_dates])
     lake.prices.clear_partitions(emptied)
 
 
@@ -135,7 +135,7 @@ def write_prices(lake: Lakehouse, prices: DataFrame, run_time: datetime | None,
     if lake.price_amendments.exists():
         apply_changes(lake, amendments_within(lake, span), run_time, materialize(prices))
     else:
-        lake.prices.replace_partitions(prices)
+        lake.prices.replace_partitions(prices, days_of(*span))
 
 
 def store_prices(

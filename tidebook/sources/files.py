@@ -43,6 +43,13 @@ def within(day: Column, start: date | None, end: date | None) -> Column:
     return inside
 
 
+def days_of(start: date | None, end: date | None) -> list[date] | None:
+    """Every day of an inclusive range, or None if either end is open."""
+    if not (start and end):
+        return None
+    return [date.fromordinal(day) for day in range(start.toordinal(), end.toordinal() + 1)]
+
+
 def range_name(start: date | None, end: date | None) -> str:
     """A name for the load of a date range, under which its logs are kept."""
     return f"{start or 'first'}_{end or 'last'}" if start or end else "all"

@@ -84,22 +84,32 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "overwrite", "static")
+        self._after_write(replaced_all=True)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, which may be read from this table."""
+    def replace_partitions(
+        self, rows: DataFrame, among: Iterable[PartitionValue] | None = None
+    ) -> None:
+        """Replace the partitions that occur in ``rows``, which may be read from this table.
+
+        If they are known to be ``among`` some values, the catalog is told of just those folders.
+        Otherwise it has to list the whole table.
+        """
         self._write(rows, "overwrite", "dynamic")
+        self._after_write(among)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._write(rows, "append", "static")
+        self._after_write()
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Replace or insert rows by key, rewriting only their partitions.
 
         ``rows`` is read three times, so pass materialised rows.
         """
-        kept = self.read_partitions(self.partitions_of(rows)).join(rows, keys, "left_anti")
-        self.replace_partitions(kept.unionByName(rows.select(*kept.columns)))
+        values = self.partitions_of(rows)
+        kept = self.read_partitions(values).join(rows, keys, "left_anti")
+        self.replace_partitions(kept.unionByName(rows.select(*kept.columns)), values)
 
     def replace_keys(self, values: list[PartitionValue], keys: DataFrame, rows: DataFrame) -> None:
         """In some partitions, put ``rows`` in place of all stored rows that match ``keys``.
@@ -109,17 +119,22 @@ class Table:
         kept = self.read_partitions(values).join(keys, keys.columns, "left_anti")
         result = kept.unionByName(rows.select(*kept.columns))
         emptied = set(values).difference(self.partitions_of(result))
-        self.replace_partitions(result)
+        self.replace_partitions(result, values)
         self.clear_partitions(emptied)
 
     def clear_partitions(self, values: Iterable[PartitionValue]) -> None:
         """Overwrite partitions with no rows, which ``replace_partitions`` cannot express."""
-        folders = [f"{self.path}/{self.partition_by}={value}" for value in values]
-        written_before = [folder for folder in folders if folder_exists(self.spark, folder)]
-        for folder in written_before:
+        written_before = self._written(values)
+        for folder in map(self._folder, written_before):
             self._open([]).drop(self.partition_by).write.mode("overwrite").parquet(folder)
         if written_before:
-            self._after_write()
+            self._after_write(written_before)
+
+    def _folder(self, value: PartitionValue) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
+
+    def _written(self, values: Iterable[PartitionValue]) -> list[PartitionValue]:
+        return [value for value in set(values) if folder_exists(self.spark, self._folder(value))]
 
     def _open(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -133,18 +148,27 @@ class Table:
             rows = clustered(rows, self.partition_by, *self.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path, partitionBy=self.partition_by)
-        self._after_write(replaced_all=(mode, overwrite) == ("overwrite", "static"))
 
     def _stored_columns(self) -> list[str]:
         return self.columns
 
-    def _after_write(self, replaced_all: bool = False) -> None:
+    def _after_write(
+        self, touched: Iterable[PartitionValue] | None = None, replaced_all: bool = False
+    ) -> None:
         """Update the catalog. Only a whole overwrite needs the check of every known partition."""
-        if self.name and self.spark.catalog.tableExists(self.name):
-            if self.partition_by:
-                action = "SYNC" if replaced_all else "ADD"
-                self.spark.sql(f"REPAIR TABLE {self.name} {action} PARTITIONS")
-            self.spark.catalog.refreshTable(self.name)
+        if not (self.name and self.spark.catalog.tableExists(self.name)):
+            return
+        if touched is not None:
+            self._register(self._written(touched))
+        elif self.partition_by:
+            action = "SYNC" if replaced_all else "ADD"
+            self.spark.sql(f"REPAIR TABLE {self.name} {action} PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _register(self, values: list[PartitionValue]) -> None:
+        specs = " ".join(f"PARTITION ({self.partition_by} = {_literal(value)})" for value in values)
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
 
 
 @dataclass
