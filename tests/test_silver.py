@@ -18,6 +18,7 @@ from tests.rows import (
     stored_file,
     weekdays,
 )
+from tidebook.quality.reconciliation import reconcile, silver_prices_stage
 from tidebook.silver import queries
 from tidebook.silver.corrections import merge_payloads, restate_prices
 from tidebook.silver.holdings import invalid_lines, load_holdings, merge_uploads, store_holdings
@@ -74,6 +75,17 @@ def test_a_load_of_some_dates_registers_only_the_folders_that_it_wrote(spark, la
     assert as_set(spark.table(lake.prices.name), "ticker", "trade_date") == {("AAA", TUESDAY)}
 
 
+def test_a_load_keeps_only_winners_and_rejects_but_accounts_for_every_bar(lake):
+    closes = ["4", "5", "5", "null", "null"]
+    lines = [f'{{"ticker":"AAA","date":"{MONDAY}","adjClose":{close}}}' for close in closes]
+    write_text(f"{lake.bar_folder}/trade_date={MONDAY}/AAA.json", "\n".join(lines))
+    bars = load_prices(lake)
+    assert as_set(bars, "adj_close", "copies") == {(5, 3), (None, 1)}
+    assert lake.read_log("rejected_bars").count() == 2
+    counts = reconcile(silver_prices_stage(bars, lake.prices.read()))
+    assert counts.collect() == [("silver_prices", 5, 2, 2, 1)]
+
+
 def test_an_end_before_the_start_is_refused(lake):
     with pytest.raises(ValueError, match="before the start"):
         load_prices(lake, start=TUESDAY, end=MONDAY)

@@ -18,6 +18,8 @@ from tidebook.sources.files import ALL_DATES, Span, days_of, range_name, within
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.tables import one_of
 
+_PRECEDENCE = ["adj_close", "bar_id"]
+
 
 def standardize_bars(bars: DataFrame) -> DataFrame:
     """Give raw bars or corrections Silver's column names and a ``trade_date``.
@@ -68,9 +70,9 @@ def invalid_bars(bars: DataFrame, strict: bool = False, span: Span = ALL_DATES)
 
 def winning_bars(valid: DataFrame, values: list[str], *extra: Column) -> DataFrame:
     """Per ticker and date, ``values`` of the bar with the highest price, then ``bar_id``."""
-    order = ["adj_close", "bar_id"]
-    rest = [column for column in values if column not in order]
-    return keep_highest(valid.selectExpr(*PRICE_KEY, *order, *rest), PRICE_KEY, order, *extra)
+    rest = [column for column in values if column not in _PRECEDENCE]
+    rivals = valid.selectExpr(*PRICE_KEY, *_PRECEDENCE, *rest)
+    return keep_highest(rivals, PRICE_KEY, _PRECEDENCE, *extra)
 
 
 def clean_prices(bars: DataFrame, *values: str, strict: bool = False) -> DataFrame:
@@ -157,15 +159,30 @@ def load_prices(
     end: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load Silver from Bronze, log the invalid and misfiled bars and return all bars read.
+    """Load Silver from Bronze and log the invalid and misfiled bars.
 
-    The JSON is parsed once, and a date range limits the folders.
+    Returns the winning and the excluded bars, with ``copies``: how many of the bars read each
+    stands for. The JSON is parsed once, only these rows are checkpointed, and a date range limits
+    the folders.
     """
     span = (start, end)
-    bars = materialize(stored_bars(lake, span))
+    is_valid = is_valid_bar(strict, span)
+    bars = materialize(_without_losers(standardize_bars(stored_bars(lake, span)), is_valid))
+    rejects = invalid_bars(bars.where(~is_valid), strict, span)
     concurrently(
         lake.spark,
-        lambda: store_prices(lake, bars, run_time, strict, span),
-        lambda: lake.log("rejected_bars", invalid_bars(bars, strict, span), range_name(*span)),
+        lambda: write_prices(lake, stamp_prices(bars.where(is_valid), run_time), run_time, span),
+        lambda: lake.log("rejected_bars", rejects, range_name(*span)),
     )
     return bars
+
+
+def _without_losers(bars: DataFrame, is_valid: Column) -> DataFrame:
+    """Fold each valid bar into its winner, and keep every invalid one as a group of its own.
+
+    The bars come straight from files, so a retried task numbers its invalid ones alike.
+    """
+    reject_no = F.when(~is_valid, F.monotonically_increasing_id()).alias("reject_no")
+    rivals = bars.select(*PRICE_KEY, reject_no, "bar_id", *PRICE_VALUES, "bar_date")
+    copies = F.count("*").alias("copies")
+    return keep_highest(rivals, [*PRICE_KEY, "reject_no"], _PRECEDENCE, copies).drop("reject_no")
