@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined
 from tests.llm.corpus import (
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
 from tidebook.llm.components import smallest_reachable
 from tidebook.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tidebook.llm.queries import near_duplicates
+from tidebook.llm.shingles import shingle_sets
 
 
 def drifting_copies(count, seed):
@@ -96,6 +98,22 @@ def test_odd_rows_borderline_pairs_and_large_groups_equal_the_sql(spark, tmp_pat
     assert_same_rows(near_duplicates(spark, folder), defined("near_duplicates", folder))
 
 
+def test_a_much_repeated_row_is_spread_over_tasks_and_keeps_its_links(spark):
+    copies, text = 50_000, prose("hot", 20)
+    repeats = spark.range(copies, numPartitions=4).select(F.lit(None).cast("long"), F.lit(text))
+    others = [(1, f"{text} tail"), (2, prose(2, 20))]
+    docs = spark.createDataFrame(others, "doc_id long, text string").union(repeats)
+
+    tasks = shingle_sets(docs, 5, Fraction(3, 4)).groupBy(F.spark_partition_id()).count()
+    assert max(task["count"] for task in tasks.collect()) < copies / 2
+    members = jaccard_join(docs).members.groupBy("doc_id", "n_shingles", "class_id", "n_links")
+    assert in_any_order(members.count().collect()) == [
+        (1, 17, 1, copies, 1),
+        (2, 16, 2, 0, 1),
+        (None, 16, None, copies, copies),
+    ]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     stay = [(1, prose(1)), (1, prose(2)), (None, prose(3)), (4, None), (5, None), (6, prose(6))]
     go = [(7, prose(1, 78)), (None, prose(2)), (None, prose(3)), (6, prose(6))]

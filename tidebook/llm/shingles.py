@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.batches import offsets_of, packed_array, packed_values
-from tidebook.llm.frames import DOCUMENT_KEY, keyed_texts, shuffle_width
+from tidebook.llm.frames import DOCUMENT_KEY, keyed_texts, shuffle_width, stored
 from tidebook.llm.words import Words
+from tidebook.operators.skew import broadcast_if_small
 
 _BLOCK_BYTES = 6 * 2**20
 _ROW_BYTES = 64
@@ -33,10 +34,30 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     A set that shares enough shingles to reach ``threshold`` with another also gets a ``digest``
     and ``shared``: its shingles that occur elsewhere, packed as ascending 64-bit tokens. A token's
     top byte is its frequency on a log scale, so ascending order is rarest first.
+
+    Rows equal in id and text fall into one block. Where they would overfill it, two stand in for
+    them, which is enough to mark their shingles as shared, and all the rows then get that set.
     """
-    texts = keyed_texts(docs)
-    size = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    texts, key = keyed_texts(docs), F.struct(*DOCUMENT_KEY)
+    load = F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    loads = stored(texts.groupBy(key.alias("key")).agg(load))
+    size, largest = loads.selectExpr("nvl(sum(bytes), 0)", "nvl(max(bytes), 0)").first()
     blocks = max(math.ceil(size / _BLOCK_BYTES), shuffle_width(docs.sparkSession))
+    if largest <= _BLOCK_BYTES:
+        return _sets_by_block(texts, blocks, width, threshold)
+
+    heavy = broadcast_if_small(loads.where(F.col("bytes") > _BLOCK_BYTES).select("key"))
+    same_key = key == F.col("key")
+    repeats = texts.join(heavy, same_key, "left_semi")
+    stand_ins = stored(repeats.distinct())
+    thinned = texts.join(heavy, same_key, "left_anti").union(stand_ins).union(stand_ins)
+    sets = stored(_sets_by_block(thinned, blocks, width, threshold))
+    heavy_sets = broadcast_if_small(sets.join(heavy, same_key, "left_semi").distinct())
+    repeated = repeats.select(key.alias("key")).join(heavy_sets, same_key).drop("key")
+    return sets.join(heavy, same_key, "left_anti").union(repeated)
+
+
+def _sets_by_block(texts: DataFrame, blocks: int, width: int, threshold: Fraction) -> DataFrame:
     block = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(blocks)).cast("int")
     by_block = texts.withColumn("block", block).groupBy("block")
     answers = (
