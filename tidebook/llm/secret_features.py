@@ -8,9 +8,16 @@ from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+# The published prefixes of well-known kinds of access token.
+TOKEN_PREFIXES = tuple(
+    """AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ hvs. npm_ SG. sk- sk_live_ xoxb-
+    xoxp- ya29.""".split()
+)
+_DOTTED_PREFIX = "|".join(re.escape(prefix) for prefix in TOKEN_PREFIXES if prefix.endswith("."))
+
 _VALUE = r"[!#-&*+0-9<?-~][!#-&(-+\--:<-~]{7,}"
 _URL_PASSWORD = r"://[A-Za-z0-9._%-]*:(?P<url_password>[!#-.0-?A-~]{4,})@"
-_BARE = r"(?P<bare>[A-Za-z0-9+/_-]{20,}(?:\.[A-Za-z0-9_-]{16,})*)"
+_BARE = rf"(?P<bare>(?:{_DOTTED_PREFIX})?[A-Za-z0-9+/_-]{{20,}}(?:\.[A-Za-z0-9_-]{{16,}})*)"
 
 # The lines of an armoured block may follow headers, be indented, escaped, or joined by spaces.
 _HEADERS = r"-----(?:\s|\\[nr])*(?:[A-Za-z-]+: [ -~]{1,80}\r?\n\s*)*"
@@ -61,12 +68,6 @@ DICTIONARY = """
 """.split()
 _DICTIONARY = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 
-# The published prefixes of well-known kinds of access token.
-TOKEN_PREFIXES = tuple(
-    """AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb-
-    xoxp-""".split()
-)
-
 _CLASSES = str.maketrans(
     string.ascii_lowercase + string.ascii_uppercase + string.digits + string.punctuation,
     "a" * 26 + "A" * 26 + "0" * 10 + "." * len(string.punctuation),
