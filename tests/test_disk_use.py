@@ -1,7 +1,9 @@
 """What the large jobs shuffle and store. Every ticker, name and price is made up for the tests."""
 
 import random
+import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -12,9 +14,11 @@ from tidebook.bronze.stored import stored_bars
 from tidebook.gold import facts
 from tidebook.gold.schema import StarSchema
 from tidebook.plans.backfill import rebuild_gold
+from tidebook.session import concurrently, materialize
 from tidebook.silver.holdings import store_holdings
 from tidebook.silver.prices import store_prices
 from tidebook.sources.lakehouse import Lakehouse
+from tidebook.sources.tables import Table
 
 DAYS = weekdays(date(2024, 1, 1), 20)
 TICKERS = ["SPY", "AAA", "BBB"]
@@ -97,3 +101,24 @@ def test_a_landed_bar_log_is_compressed(spark, lake):
     land_bar_log(lake, raw(spark, "price_bars", [bar("AAA", DAYS[0], 1.0) for _ in range(1000)]))
     assert sum(path.stat().st_size for path in data_files(lake.bar_folder)) < 10_000
     assert stored_bars(lake).count() == 1000
+
+
+def test_writes_and_checkpoints_free_their_shuffle_files(spark, tmp_path):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    before, settings = shuffle_files(), spark.conf.getAll
+    rows = spark.range(1000).selectExpr("id", "int(id % 2) AS day").repartition(3)
+    table = Table(spark, str(tmp_path / "table"), "id bigint, day int", "day")
+    kept, _ = concurrently(spark, lambda: materialize(rows), lambda: table.overwrite(rows))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert kept.count() == table.read().count() == 1000
+    assert spark.conf.getAll == settings
+
+    table.clear()
+    assert table.read().isEmpty() and not data_files(table.path)
