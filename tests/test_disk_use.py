@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import as_set, bar, data_files, line, raw, weekdays
+from tests.compare import assert_same_rows, defined
+from tests.rows import as_set, bar, data_files, line, raw, weekdays, write_raw
 from tidebook.analytics.book import Book
 from tidebook.bronze.landing import land_bar_log
 from tidebook.bronze.stored import stored_bars
 from tidebook.gold import facts
 from tidebook.gold.schema import StarSchema
 from tidebook.plans.backfill import rebuild_gold
+from tidebook.plans.queries import gold_kpi_views_job
 from tidebook.session import concurrently, materialize
 from tidebook.silver.holdings import store_holdings
 from tidebook.silver.prices import store_prices
@@ -122,3 +124,12 @@ def test_writes_and_checkpoints_free_their_shuffle_files(spark, tmp_path):
 
     table.clear()
     assert table.read().isEmpty() and not data_files(table.path)
+
+
+def test_the_three_views_share_one_shuffle_of_the_positions(spark, tmp_path):
+    folder = write_raw(tmp_path, price_bars=BARS, raw_holdings=LINES)
+    rows = gold_kpi_views_job(spark, folder)
+    assert shuffled_rows(rows, "position_value") == [len(POSITIONS)]
+    assert shuffled_rows(rows, "position_values") == [len(LINES)]
+    assert shuffled_rows(rows, "sector") == []
+    assert_same_rows(rows, defined("gold_kpi_views_job", folder))
