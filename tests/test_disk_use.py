@@ -16,9 +16,11 @@ from tidebook.gold import facts
 from tidebook.gold.schema import StarSchema
 from tidebook.plans.backfill import rebuild_gold
 from tidebook.plans.queries import gold_kpi_views_job
+from tidebook.plans.refresh import run_holdings_merge
 from tidebook.session import concurrently, materialize
 from tidebook.silver.holdings import store_holdings
 from tidebook.silver.prices import store_prices
+from tidebook.sources import tables
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.tables import Table
 
@@ -54,6 +56,19 @@ def star(spark):
     return load(Lakehouse.scratch(spark))
 
 
+@pytest.fixture
+def rebalanced(monkeypatch):
+    """The columns of all rows that a table shuffles in order to write them."""
+    seen, clustered = [], tables.clustered
+
+    def watched(rows, *order):
+        seen.extend(rows.columns)
+        return clustered(rows, *order)
+
+    monkeypatch.setattr(tables, "clustered", watched)
+    return seen
+
+
 def stored_positions(star):
     named = (
         star.positions.read()
@@ -133,3 +148,22 @@ def test_the_three_views_share_one_shuffle_of_the_positions(spark, tmp_path):
     assert shuffled_rows(rows, "position_values") == [len(LINES)]
     assert shuffled_rows(rows, "sector") == []
     assert_same_rows(rows, defined("gold_kpi_views_job", folder))
+
+
+def test_moved_ids_are_rewritten_without_shuffling_the_facts(spark, lake, rebalanced):
+    star = load(lake)
+    rebalanced.clear()
+    names = [f"Added {n}" for n in range(70)]
+    run_holdings_merge(star, raw(spark, "raw_holdings", [line(n, GAP[1], "SPY", 1) for n in names]))
+    assert (rebalanced.count("position_value"), rebalanced.count("portfolio_value")) == (0, 1)
+    added = {(name, "SPY", day, PRICES["SPY", day]) for name in names for day in DAYS[16:]}
+    assert stored_positions(star) == POSITIONS | added
+
+
+def test_replacing_keys_in_place_does_not_pile_up_small_files(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), "id bigint, day int", "day").in_place
+    for number in (0, 1, 2, 3, 1):
+        keys = spark.range(number, number + 1)
+        table.replace_keys([1], keys, keys.selectExpr("id", "1 AS day"))
+    assert sorted(table.read().collect()) == [(number, 1) for number in range(4)]
+    assert len(data_files(table.path)) == 2
