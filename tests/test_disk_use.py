@@ -5,6 +5,7 @@ import time
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, defined
@@ -167,3 +168,10 @@ def test_replacing_keys_in_place_does_not_pile_up_small_files(spark, tmp_path):
         table.replace_keys([1], keys, keys.selectExpr("id", "1 AS day"))
     assert sorted(table.read().collect()) == [(number, 1) for number in range(4)]
     assert len(data_files(table.path)) == 2
+
+
+def test_stored_tables_are_compressed_with_zstandard(star):
+    stored = (star.lake.prices, star.lake.missing_prices, *star.tables.values())
+    footers = [pq.read_metadata(path) for table in stored for path in data_files(table.path)]
+    codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+    assert codecs == {"ZSTD"}
