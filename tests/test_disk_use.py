@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, defined
-from tests.rows import as_set, bar, data_files, line, raw, weekdays, write_raw
+from tests.rows import as_set, bar, correction, data_files, line, raw, weekdays, write_raw
 from tidebook.analytics.book import Book
 from tidebook.bronze.landing import land_bar_log
 from tidebook.bronze.stored import stored_bars
@@ -17,7 +17,7 @@ from tidebook.gold import facts
 from tidebook.gold.schema import StarSchema
 from tidebook.plans.backfill import rebuild_gold
 from tidebook.plans.queries import gold_kpi_views_job
-from tidebook.plans.refresh import run_holdings_merge
+from tidebook.plans.refresh import run_holdings_merge, run_restatement
 from tidebook.session import concurrently, materialize
 from tidebook.silver.holdings import store_holdings
 from tidebook.silver.prices import store_prices
@@ -175,3 +175,17 @@ def test_stored_tables_are_compressed_with_zstandard(star):
     footers = [pq.read_metadata(path) for table in stored for path in data_files(table.path)]
     codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
     assert codecs == {"ZSTD"}
+
+
+def test_a_restatement_stages_one_portfolio_fact_at_a_time(spark, lake, monkeypatch):
+    star, events, write = load(lake), [], Table.replace_partitions
+
+    def watched(table, *arguments):
+        events.append((table.partition_by, "begun"))
+        write(table, *arguments)
+        events.append((table.partition_by, "ended"))
+
+    monkeypatch.setattr(Table, "replace_partitions", watched)
+    run_restatement(star, raw(spark, "price_corrections", [correction("SPY", DAYS[0], 2.0)]))
+    assert [event for column, event in events if column == "date_id"] == ["begun", "ended"] * 2
+    assert stored_positions(star) - POSITIONS == {("P0", "SPY", DAYS[0], 2.0)}
