@@ -11,6 +11,8 @@ import pytest
 from tests.compare import assert_same_rows, defined
 from tests.rows import as_set, bar, correction, data_files, line, raw, weekdays, write_raw
 from tidebook.analytics.book import Book
+from tidebook.analytics.correlation import pair_correlations
+from tidebook.analytics.market import Market
 from tidebook.bronze.landing import land_bar_log
 from tidebook.bronze.stored import stored_bars
 from tidebook.gold import facts
@@ -19,7 +21,7 @@ from tidebook.plans.backfill import rebuild_gold
 from tidebook.plans.queries import gold_kpi_views_job
 from tidebook.plans.refresh import run_holdings_merge, run_restatement
 from tidebook.session import concurrently, materialize
-from tidebook.silver.holdings import store_holdings
+from tidebook.silver.holdings import clean_holdings, store_holdings
 from tidebook.silver.prices import store_prices
 from tidebook.sources import tables
 from tidebook.sources.lakehouse import Lakehouse
@@ -189,3 +191,18 @@ def test_a_restatement_stages_one_portfolio_fact_at_a_time(spark, lake, monkeypa
     run_restatement(star, raw(spark, "price_corrections", [correction("SPY", DAYS[0], 2.0)]))
     assert [event for column, event in events if column == "date_id"] == ["begun", "ended"] * 2
     assert stored_positions(star) - POSITIONS == {("P0", "SPY", DAYS[0], 2.0)}
+
+
+def random_bars(tickers):
+    chance, days = random.Random(1), weekdays(DAYS[0], 65)
+    return [bar(f"T{n}", day, chance.uniform(5, 15)) for n in range(tickers) for day in days]
+
+
+def test_a_return_series_travels_at_most_once_per_holding(spark, tmp_path):
+    lines = [line(f"P{n // 8}", DAYS[0], f"T{n}", 1) for n in range(80)]
+    lines += [line(f"Q{n}", DAYS[0], f"T{n + step}", 1) for n in range(3) for step in (0, 1)]
+    folder = write_raw(tmp_path, price_bars=random_bars(80), raw_holdings=lines)
+    holdings = clean_holdings(raw(spark, "raw_holdings", lines))
+    pairs = pair_correlations(Market.from_raw(spark, folder), holdings, tickers_per_block=8)
+    assert max(shuffled_rows(pairs, "returns")) <= len(lines)
+    assert_same_rows(pairs, defined("held_pair_correlation", folder))

@@ -1,9 +1,9 @@
 """How closely securities that share a portfolio move together.
 
-The result is a list of pairs, so the work is laid out to touch nothing else. Tickers are hashed
-into blocks, and a tile is a pair of blocks. Identical snapshots are collapsed, and each sends a
-tile only its two short lists of tickers, which the tile's tasks fold into counts. A return
-series then travels once per tile that needs it, not once per pair.
+The result is a list of pairs, so the work is laid out to touch nothing else. Identical snapshots
+are collapsed and the rest are dealt into tiles, a large one as pairs of blocks of its tickers.
+Each pair is measured in just one of the tiles that hold it. A return series travels once per tile
+that holds its ticker, so its copies grow with the holdings and not with the pairs or the market.
 """
 
 import math
@@ -25,10 +25,10 @@ from tidebook.operators.skew import spread_join
 from tidebook.session import concurrently, cores, materialize
 
 TICKERS_PER_BLOCK = 256
+TICKERS_PER_TILE = 4096
 PAIRS_PER_TASK = 8_000_000
 
 _PAIRS_PER_STEP = 256
-_TILE = ["block_a", "block_b"]
 _MOMENTS = ["common_days", "squares_a", "squares_b", "products"]
 
 
@@ -45,13 +45,13 @@ def pair_correlations(
         lambda: materialize(usable_holdings(holdings)),
     )
     held = spread_join(usable, series.select("ticker"), ["ticker"], SNAPSHOT, "left_semi")
-    pairs = _count_shared_snapshots(held, max(1, math.ceil(series.count() / tickers_per_block)))
+    pairs, members = _deal_into_tiles(held, tickers_per_block)
     return (
-        _with_moments(pairs, series)
+        _with_moments(pairs, members.join(series, "ticker"))
         .where(F.col("common_days") >= min_days)
         .selectExpr(
-            "least(a, b) AS ticker_a",
-            "greatest(a, b) AS ticker_b",
+            "a AS ticker_a",
+            "b AS ticker_b",
             "snapshots",
             "int(common_days) AS common_days",
             """if(sqrt(least(squares_a, squares_b) / (common_days - 1)) >= 1e-12,
@@ -68,49 +68,57 @@ def _return_series(market: Market, min_days: int) -> DataFrame:
     return materialize(long_enough.select("ticker", full_curve().alias("returns")))
 
 
-def _count_shared_snapshots(held: DataFrame, blocks: int) -> DataFrame:
-    """Per tile, the tickers ``a`` and ``b`` held together and in how many ``snapshots``."""
+def _deal_into_tiles(held: DataFrame, tickers_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` and ``b`` with their ``snapshots`` and ``tile``, and the tickers of each tile."""
     sets = distinct_sets(held, SNAPSHOT, "ticker")
-    block = hash_bucket(["item"], blocks)
-    lists = materialize(sets.items.groupBy("set_id", "copies", block).agg(F.collect_list("item")))
-
-    work = sets.sets.selectExpr("nvl(sum(pow(size, 2) / 2), 0)").first()[0]
+    blocks = f"ceil(size / {tickers_per_block})"
+    lists = materialize(
+        sets.items.where("size > 1")
+        .groupBy("set_id", "copies", hash_bucket(["item"], F.expr(blocks)))
+        .agg(F.collect_list("item"))
+    )
+    work, listed = sets.sets.selectExpr(
+        "nvl(sum(pow(size, 2) / 2), 0)", f"nvl(sum(size * {blocks}), 0)"
+    ).first()
     tasks = max(cores(held.sparkSession), math.ceil(work / PAIRS_PER_TASK))
-    # Salted this much, even the tiles of the most widely held ticker's block fill every task.
-    salt = hash_bucket(["set_id"], math.ceil(tasks / blocks))
+    tiles = max(tasks, math.ceil(listed / TICKERS_PER_TILE))
+
     left = lists.toDF("set_id", "copies", "block_a", "list_a")
     right = lists.drop("copies").toDF("set_id", "block_b", "list_b")
-    return materialize(
+    piece = ["set_id", "block_a", "block_b"]
+    dealt = (
         spread_join(left, right, ["set_id"], ["block_a"], rows_per_salt=64)
         .where("block_a <= block_b")
-        .repartition(tasks, *_TILE, salt)
-        .selectExpr("*", "explode(list_a) AS a")
-        .selectExpr("*", "explode(list_b) AS b")
-        .where("block_a < block_b OR a < b")
-        .groupBy(*_TILE, "a", "b")
-        .agg(F.sum("copies").alias("snapshots"))
+        .repartition(tasks, *piece)
+        .withColumn("tile", hash_bucket(piece, tiles))
+    )
+    pairs = (
+        dealt.selectExpr("*", "explode(list_a) AS x")
+        .selectExpr("*", "explode(list_b) AS y")
+        .where("block_a < block_b OR x < y")
+        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        .agg(F.sum("copies").alias("snapshots"), F.min("tile").alias("tile"))
     )
+    members = dealt.selectExpr("tile AS home", "explode(array_union(list_a, list_b)) AS ticker")
+    return pairs, members.distinct()
 
 
-def _with_moments(pairs: DataFrame, series: DataFrame) -> DataFrame:
+def _with_moments(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add each pair's common days, sums of squares and cross product, one tile at a time."""
 
     def measure(tile: pa.Table, members: pa.Table) -> pa.Table:
+        known = {name: tile[name] for name in ("a", "b", "snapshots")}
+        if not tile.num_rows:
+            return pa.table(known | dict.fromkeys(_MOMENTS, np.empty(0)))
         returns = to_matrix(members["returns"])
         a, b = (pc.index_in(tile[end], members["ticker"]).to_numpy() for end in "ab")
         steps = (slice(i, i + _PAIRS_PER_STEP) for i in range(0, len(a), _PAIRS_PER_STEP))
         moments = np.vstack([paired_moments(returns[a[step]], returns[b[step]]) for step in steps])
-        known = {name: tile[name] for name in ("a", "b", "snapshots")}
         return pa.table(known | dict(zip(_MOMENTS, moments.T, strict=True)))
 
-    members = (
-        pairs.selectExpr("block_a AS row", "block_b AS column", "explode(array(a, b)) AS ticker")
-        .distinct()
-        .join(series, "ticker")
-    )
     moments = ", ".join(f"{name} double" for name in _MOMENTS)
     return (
-        pairs.groupBy(*_TILE)
-        .cogroup(members.groupBy("row", "column"))
+        pairs.groupBy("tile")
+        .cogroup(members.groupBy("home"))
         .applyInArrow(measure, f"a string, b string, snapshots bigint, {moments}")
     )
