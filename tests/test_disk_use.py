@@ -15,7 +15,7 @@ from tidebook.analytics.correlation import pair_correlations
 from tidebook.analytics.market import Market
 from tidebook.bronze.landing import land_bar_log
 from tidebook.bronze.stored import stored_bars
-from tidebook.gold import facts
+from tidebook.gold import facts, integrity
 from tidebook.gold.schema import StarSchema
 from tidebook.plans.backfill import rebuild_gold
 from tidebook.plans.queries import gold_kpi_views_job
@@ -206,3 +206,10 @@ def test_a_return_series_travels_at_most_once_per_holding(spark, tmp_path):
     pairs = pair_correlations(Market.from_raw(spark, folder), holdings, tickers_per_block=8)
     assert max(shuffled_rows(pairs, "returns")) <= len(lines)
     assert_same_rows(pairs, defined("held_pair_correlation", folder))
+
+
+def test_the_audit_shuffles_keys_and_flags_instead_of_a_counter_per_rule(star):
+    report = integrity.rule_report(star, "fact_portfolio_position_daily")
+    assert shuffled_rows(report, "_broken") == [len(POSITIONS)]
+    assert len(POSITIONS) not in shuffled_rows(report, "count")
+    assert as_set(report, "violations", "rows_checked") == {(0, len(POSITIONS))}
