@@ -213,3 +213,11 @@ def test_the_audit_shuffles_keys_and_flags_instead_of_a_counter_per_rule(star):
     assert shuffled_rows(report, "_broken") == [len(POSITIONS)]
     assert len(POSITIONS) not in shuffled_rows(report, "count")
     assert as_set(report, "violations", "rows_checked") == {(0, len(POSITIONS))}
+
+
+def test_a_large_book_s_performance_is_written_without_a_shuffle(star, rebalanced, monkeypatch):
+    before = star.performance_state.read().toArrow()
+    monkeypatch.setattr(facts, "MIN_SNAPSHOTS_PER_FILE", 2)
+    facts.load_performance(star, Book.from_lakehouse(star.lake))
+    assert "portfolio_value" not in rebalanced
+    assert_same_rows(star.performance_state.read(), before)
