@@ -221,3 +221,10 @@ def test_a_large_book_s_performance_is_written_without_a_shuffle(star, rebalance
     facts.load_performance(star, Book.from_lakehouse(star.lake))
     assert "portfolio_value" not in rebalanced
     assert_same_rows(star.performance_state.read(), before)
+
+
+def test_stored_silver_prices_are_copied_to_gold_without_a_shuffle(lake, rebalanced):
+    star = load(lake)
+    assert rebalanced.count("adj_volume") == 1
+    assert len(data_files(star.prices.path)) == len(DAYS)
+    assert_same_rows(star.prices.read().select(*lake.prices.columns), lake.prices.read())
