@@ -228,3 +228,9 @@ def test_stored_silver_prices_are_copied_to_gold_without_a_shuffle(lake, rebalan
     assert rebalanced.count("adj_volume") == 1
     assert len(data_files(star.prices.path)) == len(DAYS)
     assert_same_rows(star.prices.read().select(*lake.prices.columns), lake.prices.read())
+
+
+def test_foreign_keys_are_checked_without_shuffling_ids(star):
+    report = integrity.orphan_report(star, "fact_portfolio_position_daily")
+    assert sum(shuffled_rows(report)) <= star.positions.read().rdd.getNumPartitions()
+    assert as_set(report, "violations", "rows_checked") == {(0, len(POSITIONS))}
