@@ -17,6 +17,7 @@ from tidebook.bronze.landing import land_bar_log
 from tidebook.bronze.stored import stored_bars
 from tidebook.gold import facts, integrity
 from tidebook.gold.schema import StarSchema
+from tidebook.models import comovement
 from tidebook.plans.backfill import rebuild_gold
 from tidebook.plans.queries import gold_kpi_views_job
 from tidebook.plans.refresh import run_holdings_merge, run_restatement
@@ -234,3 +235,10 @@ def test_foreign_keys_are_checked_without_shuffling_ids(star):
     report = integrity.orphan_report(star, "fact_portfolio_position_daily")
     assert sum(shuffled_rows(report)) <= star.positions.read().rdd.getNumPartitions()
     assert as_set(report, "violations", "rows_checked") == {(0, len(POSITIONS))}
+
+
+def test_a_profile_travels_once_per_shard_and_not_once_per_cell(spark, tmp_path):
+    market = Market.from_raw(spark, write_raw(tmp_path, price_bars=random_bars(80)))
+    peers = comovement.correlated_peers(market)
+    assert shuffled_rows(peers, "vector") == [80, 80]
+    assert len(as_set(peers, "ticker", "peer")) == 80 * 5

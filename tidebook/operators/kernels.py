@@ -4,6 +4,7 @@ The module is shipped with each task, so executors need NumPy and Arrow but not
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,47 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, none of them empty."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def largest_per_row(scores: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's ``count`` largest scores, in no order."""
     count = min(count, scores.shape[1])
     return np.argpartition(-scores, count - 1, axis=1)[:, :count]
 
 
+def best_in_cells(
+    queries: pa.Table, targets: pa.Table, count: int, scores_per_step: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``count`` largest dot products with targets whose ``cell`` is in its ``cells``.
+
+    Returns query rows, target rows and products. Between cells, the earlier target wins a tie.
+    """
+    asking, offered = to_matrix(queries["vector"]), to_matrix(targets["vector"])
+    probed, filed = pc.list_flatten(queries["cells"]).to_numpy(), targets["cell"].to_numpy()
+    askers = np.arange(len(asking)).repeat(pc.list_value_length(queries["cells"]).to_numpy())
+    best = np.full((len(asking), count), -np.inf)
+    peers = np.full(best.shape, -1)
+    for cell in np.unique(filed):
+        members, visitors = np.flatnonzero(filed == cell), askers[probed == cell]
+        vectors, step = offered[members].T, max(scores_per_step // len(members), 1)
+        for start in range(0, len(visitors), step):
+            rows = visitors[start : start + step]
+            scores = asking[rows] @ vectors
+            top = largest_per_row(scores, count)
+            rivals = np.hstack([peers[rows], members[top]])
+            scores = np.hstack([best[rows], np.take_along_axis(scores, top, axis=1)])
+            order = np.lexsort((rivals, -scores, rivals < 0))[:, :count]
+            peers[rows] = np.take_along_axis(rivals, order, axis=1)
+            best[rows] = np.take_along_axis(scores, order, axis=1)
+    found = peers >= 0
+    return np.nonzero(found)[0], peers[found], best[found]
+
+
 def paired_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Compare two matrices row by row, over the columns where neither row is NaN.
 

@@ -9,16 +9,25 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.numbers import hash_bucket
-from tidebook.operators.kernels import largest_per_row, to_lists, to_matrix
+from tidebook.operators.kernels import (
+    best_in_cells,
+    in_chunks,
+    largest_per_row,
+    to_lists,
+    to_matrix,
+)
 from tidebook.operators.skew import BROADCAST_BYTES
 from tidebook.session import cores, materialize
 
-# A task compares at most about this many queries with this many targets at a time.
-TILE_ROWS = 2048
+# A tile holds at most about this many queries and as many targets, in at most these bytes each.
+TILE_ROWS = 32_768
+TILE_BYTES = 64 * 2**20
+# Within a tile, about this many queries are compared with this many targets at a time.
+STEP_ROWS = 2048
 
 
 def nearest_neighbours(
@@ -33,7 +42,8 @@ def nearest_neighbours(
     Vectors have unit length and similarity is their exact dot product. The search is approximate:
     targets are filed in cells around learned centres, and a query looks only into the nearest
     ``probed_share`` of the cells and a few more. A share, unlike a fixed number, keeps the quality
-    from falling as the market grows. Crowded cells are cut into tiles. Pass materialised rows.
+    from falling as the market grows. Cells are packed into shards, crowded ones in pieces, and a
+    query travels once to each shard that it looks into. Pass materialised rows.
     """
     # Among targets with one and the same vector, any count + 1 serve every query equally well.
     copies = Window.partitionBy(F.xxhash64("vector")).orderBy("ticker")
@@ -46,44 +56,56 @@ def nearest_neighbours(
     if centres is None:
         return queries.limit(0).selectExpr("ticker", "1 place", "ticker peer", "0D similarity")
 
-    filed = materialize(_nearest_cells(targets, centres, np.arange(len(centres)), 1))
-    occupied = np.array(sorted(row.cell for row in filed.select("cell").distinct().collect()))
-    probes = count + 1 + math.ceil(probed_share * len(occupied))
-    probing = materialize(_nearest_cells(queries, centres, occupied, probes))
+    tile_rows = max(min(tile_rows, TILE_BYTES // centres[0].nbytes), 1)
+    filed = materialize(_with_nearest_cell(targets, centres))
+    shelving = _pack_cells(dict(filed.groupBy("cell").count().collect()), tile_rows)
+    probes = count + 1 + math.ceil(probed_share * len(shelving["cell"].unique()))
+    probing = _sent_to_shards(queries, centres, shelving, probes)
+    shelved = filed.join(F.broadcast(filed.sparkSession.createDataFrame(shelving)), "cell")
+    shelved = shelved.where(F.col("piece") == hash_bucket(["ticker"], F.col("pieces")))
 
     ranking = Window.partitionBy("ticker").orderBy(F.desc("similarity"), "peer")
     return (
-        _best_per_tile(probing, filed, count + 1, tile_rows)
+        _best_per_tile(probing, shelved, len(shelving["shard"].unique()), count + 1, tile_rows)
         .where("ticker != peer")
         .select("ticker", F.row_number().over(ranking).alias("place"), "peer", "similarity")
         .where(F.col("place") <= count)
     )
 
 
-def _best_per_tile(probing: DataFrame, filed: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    """Each query's best matches in every tile: a block of a cell's queries and a shard of it."""
+def _pack_cells(sizes: dict[int, int], tile_rows: int) -> pa.Table:
+    """The ``shard`` of each ``piece`` of a ``cell``; only a crowded cell has several ``pieces``."""
+    places, shard, filled = [], 0, 0.0
+    for cell, size in sorted(sizes.items()):
+        pieces = math.ceil(size / tile_rows)
+        for piece in range(pieces):
+            if filled + size / pieces > tile_rows:
+                shard, filled = shard + 1, 0.0
+            filled += size / pieces
+            places.append({"cell": cell, "pieces": pieces, "piece": piece, "shard": shard})
+    return pa.Table.from_pylist(places)
 
-    def pieces(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS {name}s"))
 
-    layout = F.broadcast(pieces(probing, "block").join(pieces(filed, "shard"), "cell"))
+def _best_per_tile(
+    probing: DataFrame, shelved: DataFrame, shards: int, count: int, tile_rows: int
+) -> DataFrame:
+    """Each query's best matches in every tile: a shard of targets and a block of its queries."""
+    for_all_cores = math.ceil(cores(probing.sparkSession) / shards)
+    busy = f"least({for_all_cores}, ceil(count(*) / {STEP_ROWS}))"
+    blocks = F.expr(f"int(greatest(ceil(count(*) / {tile_rows}), {busy})) AS blocks")
+    layout = F.broadcast(materialize(probing.groupBy("shard").agg(blocks)))
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(layout, "cell")
-            .withColumn(own, hash_bucket(["ticker"], F.col(f"{own}s")))
-            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
-            .selectExpr("cell", "block", "shard", "ticker", "vector")
-        )
+    def tiled(rows: DataFrame, block: Column, cells: str) -> GroupedData:
+        tile = F.col("shard").alias("shard"), block.alias("block")
+        placed = rows.join(layout, "shard").select(*tile, "ticker", "vector", cells)
+        return placed.groupBy("shard", "block")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         rows = columns = np.empty(0, dtype=np.int64)
         similarity = np.empty(0)
         if asking.num_rows and offered.num_rows:
-            scores = to_matrix(asking["vector"]) @ to_matrix(offered["vector"]).T
-            best = largest_per_row(scores, count)
-            rows, columns = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
-            similarity = scores[rows, columns]
+            offered = offered.sort_by("ticker")
+            rows, columns, similarity = best_in_cells(asking, offered, count, STEP_ROWS**2)
         return pa.table(
             {
                 "ticker": asking["ticker"].take(rows),
@@ -92,11 +114,9 @@ def _best_per_tile(probing: DataFrame, filed: DataFrame, count: int, tile_rows:
             }
         )
 
-    tile = ["cell", "block", "shard"]
     return (
-        tiled(probing, "block", "shard")
-        .groupBy(*tile)
-        .cogroup(tiled(filed, "shard", "block").groupBy(*tile))
+        tiled(probing, hash_bucket(["ticker"], F.col("blocks")), "cells")
+        .cogroup(tiled(shelved, F.expr("explode(sequence(0, blocks - 1))"), "cell"))
         .applyInArrow(search, "ticker string, peer string, similarity double")
     )
 
@@ -119,25 +139,42 @@ def _learn_centres(targets: DataFrame) -> np.ndarray | None:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _nearest_cells(
-    rows: DataFrame, centres: np.ndarray, cells: np.ndarray, count: int
-) -> DataFrame:
-    """Repeat each row for the ``count`` of ``cells`` whose centres are most like its vector."""
-    shared = rows.sparkSession.sparkContext.broadcast((cells, centres[cells]))
+def _with_nearest_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cell`` whose centre is most like each row's vector."""
+    shared = rows.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, directions = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, TILE_ROWS):
-                chunk = batch.slice(start, TILE_ROWS)
-                nearest = largest_per_row(to_matrix(chunk["vector"]) @ directions.T, count)
-                yield chunk.append_column("cells", to_lists(numbers[nearest]))
+        for chunk in in_chunks(batches, STEP_ROWS):
+            nearest = largest_per_row(to_matrix(chunk["vector"]) @ shared.value.T, 1)
+            yield chunk.append_column("cell", pa.array(nearest.ravel()))
 
-    return (
-        rows.select("ticker", "vector")
-        .mapInArrow(assign, "ticker string, vector array<double>, cells array<bigint>")
-        .selectExpr("ticker", "vector", "explode(cells) AS cell")
-    )
+    schema = "ticker string, vector array<double>, cell bigint"
+    return rows.select("ticker", "vector").mapInArrow(assign, schema)
+
+
+def _sent_to_shards(
+    rows: DataFrame, centres: np.ndarray, shelving: pa.Table, probes: int
+) -> DataFrame:
+    """Repeat each row per ``shard`` that has ``cells`` among the ``probes`` nearest to it."""
+    cells, shards = (shelving[name].to_numpy() for name in ("cell", "shard"))
+    occupied, places = np.unique(cells, return_inverse=True)
+    holds = np.zeros((shards.max() + 1, len(occupied)), dtype=bool)
+    holds[shards, places] = True
+    shared = rows.sparkSession.sparkContext.broadcast((occupied, centres[occupied], holds))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, directions, shard_holds = shared.value
+        for chunk in in_chunks(batches, STEP_ROWS):
+            nearest = largest_per_row(to_matrix(chunk["vector"]) @ directions.T, probes)
+            for shard, is_held in enumerate(shard_holds):
+                wanted = is_held[nearest]
+                offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, numbers[nearest[wanted]])
+                sent = chunk.append_column("shard", pa.array(np.full(chunk.num_rows, shard)))
+                yield sent.append_column("cells", lists).filter(wanted.any(axis=1))
+
+    schema = "ticker string, vector array<double>, shard bigint, cells array<bigint>"
+    return rows.select("ticker", "vector").mapInArrow(send, schema)
 
 
 def principal_directions(
