@@ -242,3 +242,13 @@ def test_a_profile_travels_once_per_shard_and_not_once_per_cell(spark, tmp_path)
     peers = comovement.correlated_peers(market)
     assert shuffled_rows(peers, "vector") == [80, 80]
     assert len(as_set(peers, "ticker", "peer")) == 80 * 5
+
+
+def test_sector_votes_move_each_profile_once_and_each_labelled_one_once_more(spark, tmp_path):
+    market = Market.from_raw(spark, write_raw(tmp_path, price_bars=random_bars(80)))
+    securities = comovement.return_profiles(market).selectExpr(
+        "ticker AS shape", "vector", "if(length(ticker) = 3, 'Energy', NULL) AS known_sector"
+    )
+    ballots = comovement._ballots(securities, voters=7)
+    assert sorted(shuffled_rows(ballots, "vector")) == [70, 80]
+    assert len(as_set(ballots, "shape")) == 80

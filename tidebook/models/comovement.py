@@ -117,14 +117,15 @@ def _ballots(securities: DataFrame, voters: int) -> DataFrame:
 
     Securities with equal returns are one shape and vote together, so names never settle a tie.
     """
-
-    def shapes(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("shape AS ticker", "vector").dropDuplicates(["ticker"])
-
+    shapes = materialize(
+        securities.groupBy(F.col("shape").alias("ticker")).agg(
+            F.expr("first(vector) AS vector"), F.expr("count(known_sector) > 0 AS is_labelled")
+        )
+    )
     labelled = securities.where("known_sector IS NOT NULL")
     labels = labelled.groupBy("shape", F.col("known_sector").alias("vote")).count()
     similar = (
-        nearest_neighbours(shapes(securities), shapes(labelled), voters)
+        nearest_neighbours(shapes, shapes.where("is_labelled"), voters)
         .join(labels.withColumnRenamed("shape", "peer"), "peer")
         .selectExpr("ticker", "vote", "count * pow(greatest(similarity, 0), 3)", "0L")
     )
