@@ -27,6 +27,7 @@ from tidebook.silver.prices import store_prices
 from tidebook.sources import tables
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.tables import Table
+from tidebook.streaming.figures import PortfolioValues
 
 DAYS = weekdays(date(2024, 1, 1), 20)
 TICKERS = ["SPY", "AAA", "BBB"]
@@ -252,3 +253,11 @@ def test_sector_votes_move_each_profile_once_and_each_labelled_one_once_more(spa
     ballots = comovement._ballots(securities, voters=7)
     assert sorted(shuffled_rows(ballots, "vector")) == [70, 80]
     assert len(as_set(ballots, "shape")) == 80
+
+
+def test_streamed_values_are_published_where_their_returns_were_worked_out(spark, lake, rebalanced):
+    job = PortfolioValues(lake, clean_holdings(raw(spark, "raw_holdings", LINES)))
+    job.apply(raw(spark, "price_bars", BARS), 0)
+    assert "portfolio_value" not in rebalanced
+    valued = {(name, day) for name, _, day, _ in POSITIONS}
+    assert as_set(job.result(), "portfolio_name", "trade_date") == valued

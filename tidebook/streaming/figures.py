@@ -50,7 +50,7 @@ class PortfolioValues(StreamingJob):
         super().__init__(lake)
         self.holdings = materialize(lake.holdings.read() if holdings is None else holdings)
         self.closes = self.table("closes", f"{CLOSES}, month date", "month", "trade_date")
-        self.values = self.table("values", VALUES, "month", "trade_date")
+        self.values = self.table("values", VALUES, "month", "trade_date").in_place
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Revalue the holders of the batch's tickers on its dates, with all prices seen so far."""
@@ -63,7 +63,9 @@ class PortfolioValues(StreamingJob):
         seen = self.closes.read_partitions(months).where(one_of("trade_date", dates))
         holders = broadcast_if_small(holders_of(self.holdings, arrived))
         if not holders.isEmpty():
-            market = Market(highest_closes(seen), calendar=TradingCalendar(self.spark, dates))
+            # Placed by ticker, the closes need no second shuffle to be packed into curves.
+            closes = highest_closes(seen.repartition("ticker"))
+            market = Market(closes, calendar=TradingCalendar(self.spark, dates))
             book = Book(market, self.holdings.join(holders, SNAPSHOT, "left_semi"))
             self._publish(holders, book.values, dates)
 
@@ -73,24 +75,24 @@ class PortfolioValues(StreamingJob):
         The month before supplies each snapshot's previous value. Older months are read only for
         snapshots that it lacks, and only months in which a row changes are rewritten.
         """
-        columns = [*SNAPSHOT, "trade_date", "portfolio_value"]
+        columns = [*SNAPSHOT, "trade_date", "portfolio_value", "daily_return AS former_return"]
         first_month = dates[0].replace(day=1)
         month_before = F.add_months(F.lit(first_month), -1)
         stored = self.values.read().join(holders, SNAPSHOT, "left_semi")
         kept = stored.where((F.col("month") >= month_before) & ~one_of("trade_date", dates))
-        recent = materialize(revalued.select(*columns).union(kept.select(*columns)))
+        recent = materialize(revalued.selectExpr(*columns).union(kept.selectExpr(*columns)))
         resumed = (
             recent.groupBy(*SNAPSHOT)
             .agg(F.min("trade_date").alias("earliest"))
             .where((F.col("earliest") >= first_month) & (F.col("as_of_date") < month_before))
         )
-        older = stored.where(F.col("month") < month_before).select(*columns)
+        older = stored.where(F.col("month") < month_before).selectExpr(*columns)
         rows = materialize(
             _with_month(recent.union(older.join(broadcast_if_small(resumed), SNAPSHOT, "semi")))
             .withColumn("daily_return", daily_return("portfolio_value", SNAPSHOT))
             .where(F.col("month") >= first_month)
         )
-        differing = rows.select(*stored.columns).subtract(kept)
+        differing = rows.where("daily_return IS DISTINCT FROM former_return")
         months = {day.replace(day=1) for day in dates}.union(self.values.partitions_of(differing))
         self.values.replace_keys(list(months), holders, rows.where(one_of("month", months)))
 

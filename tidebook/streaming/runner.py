@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidebook.session import scratch_folder
+from tidebook.session import freeing_shuffles, scratch_folder
 from tidebook.sources.lakehouse import Lakehouse
 from tidebook.sources.raw import RAW_SCHEMAS, read_raw
 from tidebook.sources.tables import Table
@@ -81,5 +81,7 @@ def replay(spark: SparkSession, data_dir: str, source: str, batches: int = 3) ->
     files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / 2))
     folder = f"{scratch_folder(spark)}/{source}"
     order = ARRIVAL_TIMES[source], F.xxhash64(*rows.columns)
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
+    arrivals = rows.repartitionByRange(batches * files_per_batch, *order)
+    with freeing_shuffles(spark):
+        arrivals.write.parquet(folder, compression="zstd")
     return read_arrivals(spark, folder, source, files_per_batch)
